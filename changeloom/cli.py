@@ -1,0 +1,229 @@
+"""The command line: one sub-command per job. A missing argument fails before Spark starts."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from changeloom.catalogue import all_queries
+from changeloom.jobs import backfill, chain, ingest, maintenance, relay, rollup, unify
+from changeloom.session import start_session
+from changeloom.sketches import heavy
+from changeloom.sources.database import Database
+from changeloom.sources.files import read_archive, stream_captures
+from changeloom.sources.topics import Topic, open_topic
+from changeloom.streaming import counters, novelty, pages
+from changeloom.streaming.runner import EVERY_MINUTE, UNTIL_DRAINED, Cadence
+
+JOBS: dict[str, Callable[..., None]] = {
+    "relay": relay.run_relay,
+    "ingest": ingest.run_ingest,
+    "rollup": rollup.run_rollup,
+    "backfill": backfill.run_backfill,
+    "feed-to-summary": chain.run_feed_to_summary,
+    "ingest-with-quarantine": ingest.run_ingest_with_quarantine,
+    "census": ingest.record_census,
+    "tail": ingest.run_tail,
+    "load-new-files": backfill.load_new_files,
+    "republish": backfill.republish_missing,
+    "merge-summary": rollup.merge_into_summary,
+    "unify": unify.merge_into_unified,
+    "compact": maintenance.compact_by_day,
+    "archive": maintenance.archive_old_events,
+    "widen": maintenance.widen_table,
+    "live-summary": counters.run_hourly_summary,
+    "live-hot-pages": counters.run_hot_pages,
+    "live-leaderboard": counters.run_editor_leaderboard,
+    "live-surges": counters.run_surge_alerts,
+    "live-dedup": novelty.run_dedup_ingest,
+    "live-new-editors": novelty.run_new_editors,
+    "live-page-state": pages.run_page_state,
+    "live-episodes": pages.run_page_episodes,
+    "live-new-page-edits": pages.run_new_page_edits,
+    "live-heavy-pages": heavy.run_heavy_pages,
+}
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+def _required(meaning: str, kind: Callable[[str], object] = str) -> dict:
+    return {"required": True, "type": kind, "help": meaning}
+
+
+def _repeated(meaning: str) -> dict:
+    return {"action": "append", "type": _setting, "metavar": "NAME=VALUE", "help": meaning}
+
+
+_LAYOUT = {"choices": ["text", "bundle"], "default": "text", "help": "text files or Parquet rows"}
+
+# The flags that stand for each parameter of a job. Parameters not listed keep their defaults.
+FLAGS: dict[str, dict[str, dict]] = {
+    "topic": {
+        "--source": _required("kafka://host:port,... or a folder of topics"),
+        "--topic": _required("name of the topic"),
+        "--option": _repeated("option for the topic's connector, such as for authentication"),
+    },
+    "database": {
+        "--database": _required("catalog database, optionally as catalog.database"),
+        "--warehouse": {"help": "folder of the Parquet tables; by default the database's own"},
+        "--table-format": {"default": "parquet", "help": "parquet, or for example iceberg"},
+    },
+    "cadence": {
+        "--interval": {"type": float, "default": EVERY_MINUTE.interval_seconds, "help": "seconds"},
+        "--drain": {"action": "store_true", "help": "end once the input is worked off"},
+    },
+    "captures": {
+        "--captures": _required("folder of Server-Sent Events captures"),
+        "--layout": _LAYOUT,
+        "--crlf": {"action": "store_true", "help": "the captures' lines end in CRLF"},
+    },
+    "producer_settings": {"--producer": _repeated("producer setting, such as linger_ms=5")},
+    "history": {"--history-table": _required("table of the events seen so far")},
+    "events": {"--source-table": _required("table of events to read")},
+    "files": {"--archive": _required("Parquet table with one raw JSON file per row")},
+    "location": {"--location": _required("where the raw JSON files are")},
+    "layout": {"--layout": _LAYOUT},
+    "start": {"--start": {"choices": ["earliest", "latest"], "default": "earliest"}},
+    "checkpoint": {"--checkpoint": _required("folder that keeps the stream's position")},
+    "checkpoint_base": {"--checkpoint-base": _required("folder with a checkpoint per target")},
+    "table": {"--table": _required("table to work on")},
+    "source_table": {"--source-table": _required("table to read")},
+    "target_table": {"--target-table": _required("table to write")},
+    "raw_table": {"--raw-table": _required("table of raw events")},
+    "summary_table": {"--summary-table": _required("table of hourly edit counts")},
+    "side_table": {"--side-table": _required("table for rows without an event id")},
+    "quarantine_table": {"--quarantine-table": _required("table for rejected records")},
+    "ledger_table": {"--ledger-table": _required("table of the files loaded so far")},
+    "run_no": {"--run-no": _required("number of this run; a retry keeps it", int)},
+    "batch_no": {"--batch-no": _required("number of this batch; a retry keeps it", int)},
+    "batch_name": {"--batch-name": _required("name of this batch; a retry keeps it")},
+    "origin": {"--origin": _required("label for the route that the events took")},
+    "file_bytes": {"--file-bytes": {"type": int, "default": maintenance.TARGET_FILE_BYTES}},
+    "export_folder": {"--export-folder": _required("folder for the JSON-lines files")},
+    "cutoff": {"--cutoff": _required("ISO-8601 time, UTC by default", datetime.fromisoformat)},
+}
+
+
+class _Arguments:
+    """Turns parsed flags into job arguments. Those not built here are taken as they are."""
+
+    def __init__(self, spark: SparkSession, flags: argparse.Namespace):
+        self._spark = spark
+        self._flags = flags
+
+    def value_of(self, parameter: str) -> object:
+        return getattr(self if parameter in vars(_Arguments) else self._flags, parameter)
+
+    @cached_property
+    def database(self) -> Database:
+        flags = self._flags
+        return Database(self._spark, flags.database, flags.warehouse, flags.table_format)
+
+    @property
+    def topic(self) -> Topic:
+        flags = self._flags
+        return open_topic(self._spark, flags.source, flags.topic, dict(flags.option or ()))
+
+    @property
+    def cadence(self) -> Cadence:
+        return UNTIL_DRAINED if self._flags.drain else Cadence(self._flags.interval)
+
+    @property
+    def captures(self) -> DataFrame:
+        line_end = "\r\n" if self._flags.crlf else "\n"
+        return stream_captures(self._spark, self._flags.captures, self._flags.layout, line_end)
+
+    @property
+    def producer_settings(self) -> dict[str, str]:
+        return dict(self._flags.producer or ())
+
+    @property
+    def history(self) -> DataFrame:
+        return self.database.read(self._flags.history_table)
+
+    @property
+    def events(self) -> DataFrame:
+        return self.database.read(self._flags.source_table)
+
+    @property
+    def files(self) -> DataFrame:
+        return read_archive(self._spark, self._flags.archive)
+
+
+def _parameters(job: Callable[..., None]) -> list[str]:
+    return [name for name in inspect.signature(job).parameters if name in FLAGS]
+
+
+def _summary(function: Callable[..., object]) -> str:
+    return inspect.getdoc(function).partition("\n")[0].replace("``", "")
+
+
+def _run_job(flags: argparse.Namespace) -> None:
+    job = JOBS[flags.command]
+    arguments = _Arguments(start_session(f"changeloom {flags.command}"), flags)
+    job(**{name: arguments.value_of(name) for name in _parameters(job)})
+
+
+def _run_query(flags: argparse.Namespace) -> None:
+    """Run a query on a dataset folder, and write its result or show the first rows."""
+    result = all_queries()[flags.name](start_session(f"changeloom {flags.name}"), flags.data)
+    if flags.output:
+        result.write.parquet(flags.output)
+    else:
+        result.show(truncate=60)
+
+
+def _list_queries(_: argparse.Namespace) -> None:
+    """List the queries."""
+    for name, query in all_queries().items():
+        print(f"{name:28}{_summary(query)}")
+
+
+def _list_superseded(flags: argparse.Namespace) -> None:
+    """List the folders that a table no longer uses."""
+    database = _Arguments(start_session("changeloom superseded"), flags).database
+    for folder in database.parquet_table(flags.table).superseded_folders():
+        print(folder)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="changeloom", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add(name: str, described_by: Callable, handler: Callable, parameters: Sequence[str] = ()):
+        command = commands.add_parser(
+            name, help=_summary(described_by), description=inspect.getdoc(described_by)
+        )
+        command.set_defaults(handler=handler)
+        for parameter in parameters:
+            for flag, details in FLAGS[parameter].items():
+                command.add_argument(flag, **details)
+        return command
+
+    for name, job in JOBS.items():
+        add(name, job, _run_job, _parameters(job))
+    add("superseded", _list_superseded, _list_superseded, ["database", "table"])
+    add("queries", _list_queries, _list_queries)
+    query = add("query", _run_query, _run_query)
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--data", **_required("dataset folder"))
+    query.add_argument("--output", help="new folder for the result as Parquet")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    flags = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("changeloom").setLevel(logging.INFO)
+    flags.handler(flags)

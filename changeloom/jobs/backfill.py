@@ -110,12 +110,16 @@ def missing_payloads(files: DataFrame, stored: DataFrame) -> DataFrame:
 
 @job
 def republish_missing(
-    files: DataFrame, events: DataFrame, topic: Topic, producer_settings: Settings | None = None
+    files: DataFrame,
+    database: Database,
+    raw_table: str,
+    topic: Topic,
+    producer_settings: Settings | None = None,
 ) -> None:
-    """Publish, once each, the archived events that are not among the stored ``events``.
+    """Publish, once each, the archived events that the raw table never received.
 
     The ordinary ingest then repairs the raw table, and every other consumer gets them too.
     """
-    missing = missing_payloads(files, events)
+    missing = missing_payloads(files, database.read(raw_table))
     values = missing.select(encode_payload(F.col("payload")).alias("value"))
     topic.publish(values, producer_settings)

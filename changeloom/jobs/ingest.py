@@ -54,6 +54,20 @@ def run_ingest(
     table.append_stream(events, checkpoint, cadence)
 
 
+@job
+def record_census(database: Database, source_table: str, target_table: str, run_no: int) -> None:
+    """Log how many rows and distinct event ids of each type the raw table has after a run.
+
+    Rows that grow while ids do not are the sign of records that were stored twice.
+    """
+    census = (
+        database.read(source_table)
+        .groupBy(F.lit(run_no).alias("run_no"), "type")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("meta.id").alias("event_ids"))
+    )
+    database.parquet_table(target_table).append(census, f"run-{run_no}")
+
+
 def verdict() -> Column:
     """The first reason why a parsed record cannot be used, or ``accepted``."""
     return (
@@ -89,14 +103,18 @@ def run_ingest_with_quarantine(
         .withColumn("verdict", verdict())
         .withColumn("value", F.when(~usable, F.col("value")))
     )
+    routes = [
+        (accepted, usable, [*POSITION, *EVENT_SCHEMA.names]),
+        (quarantine, ~usable, [*POSITION, "value", "verdict", event_id()]),
+    ]
 
     def route(batch: DataFrame, load_key: str) -> None:
         with cached(batch):
-            accepted.append(batch.where(usable).select(*POSITION, *EVENT_SCHEMA.names), load_key)
-            quarantine.append(batch.where(~usable).select(*POSITION, "value", "verdict"), load_key)
+            for table, condition, columns in routes:
+                table.append(batch.where(condition).select(*columns), load_key)
 
-    accepted.create(judged.select(*POSITION, *EVENT_SCHEMA.names).schema)
-    quarantine.create(judged.select(*POSITION, "value", "verdict").schema)
+    for table, _, columns in routes:
+        table.create(judged.select(*columns).schema)
     run_batches(judged, route, checkpoint, cadence)
 
 

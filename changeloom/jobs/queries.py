@@ -112,7 +112,7 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     run_ingest_with_quarantine(topic, work, "valid", "rejected", work.checkpoints, UNTIL_DRAINED)
     accepted = work.read("valid").select(*POSITION, F.lit(ACCEPTED).alias("verdict"), event_id())
     kept_bytes = payload_size(F.col("value")).alias("kept_bytes")
-    rejected = work.read("rejected").select(*POSITION, "verdict", kept_bytes)
+    rejected = work.read("rejected").select(*POSITION, "verdict", "meta_id", kept_bytes)
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -165,7 +165,9 @@ def widen_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def republish_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived events that the raw table lacks to a new topic; return its records."""
-    data, topic = Dataset(spark, data_dir), Workspace(spark).topic("repairs")
-    republish_missing(data.archive_files(), data.stream_changes(), topic)
+    data, work = Dataset(spark, data_dir), Workspace(spark)
+    topic = work.topic("repairs")
+    work.link("raw", data.path("stream_changes"))
+    republish_missing(data.archive_files(), work, "raw", topic)
     payload = decode_payload(F.col("value")).alias("payload")
     return parse_events(topic.read(), [payload], event_fields("meta")).select(event_id(), "payload")

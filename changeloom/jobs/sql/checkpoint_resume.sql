@@ -1,0 +1,2 @@
+-- uses: ingest_job
+SELECT * FROM ingest_job

@@ -50,6 +50,11 @@ def stream_captures(
     return reader.text(path, lineSep=line_end * 2, recursiveFileLookup=True).toDF("body")
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """A bundle of raw JSON files: ``file_id``, ``path``, ``landed_at`` and ``content``."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+
+
 def read_payloads(spark: SparkSession, path: str, layout: Layout = "text") -> DataFrame:
     """Read raw JSON files as one ``value`` per payload.
 
@@ -58,7 +63,7 @@ def read_payloads(spark: SparkSession, path: str, layout: Layout = "text") -> Da
     arrays, and so disagree with the streaming ingest.
     """
     if layout == "bundle":
-        return split_payloads(spark.read.schema(ARCHIVE_SCHEMA).parquet(path)).select("value")
+        return split_payloads(read_archive(spark, path)).select("value")
     whole = F.col("_metadata.file_name").endswith(WHOLE_FILE_SUFFIX)
     lines = spark.read.text(path, recursiveFileLookup=True).where(~whole)
     documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(whole)
