@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.functions.payloads import json_members
 from changeloom.operators.parse import expand_struct, flatten_meta
 from changeloom.operators.timeline import with_event_time
 from changeloom.schema import EVENT_SCHEMA, FLAT_FIELDS
@@ -26,7 +27,7 @@ def payload_schema_drift(records: DataFrame) -> DataFrame:
     after a closing one, and makes every string, and nothing else, begin with a space.
     """
     spaced = _replace_quotes(F.col("value").cast("string"), "", " ")
-    parsed = F.struct(F.from_json(spaced, "map<string, string>").alias("members"))
+    parsed = F.struct(json_members(spaced).alias("members"))
     keys = F.map_keys("members")
     later_keys = F.slice("repeating", F.col("index") + 2, F.array_size("repeating"))
     initial = F.substring("text", 1, 1)

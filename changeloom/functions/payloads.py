@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from changeloom.schema import EVENT_SCHEMA
 
+_FLAGGED = "_flagged_payload"
+
 
 def encode_payload(text: Column) -> Column:
     """The UTF-8 bytes of ``text``, whether or not it is JSON."""
@@ -24,11 +26,26 @@ def payload_size(value: Column) -> Column:
     return F.octet_length(value).cast("long")
 
 
+def json_members(text: Column) -> Column:
+    """The top-level keys and values as text; null unless ``text`` begins with a whole object."""
+    return F.from_json(text, "map<string, string>")
+
+
 def parse_payload(value: Column, schema: StructType = EVENT_SCHEMA) -> Column:
     """Binary or text ``value`` as a struct of ``schema``. Never fails.
 
-    Anything that does not begin with a complete JSON object gives null fields. Unknown keys are
-    dropped, and a wrongly typed field is null while its siblings survive. The JSON reader
-    replaces invalid bytes itself, so the text needs no validating pass first.
+    Anything that does not begin with a complete JSON object gives null. Unknown keys are dropped,
+    and a wrongly typed field is null while its siblings survive.
+
+    Spark flags a wrong type and broken text alike, and keeps the fields before a break that lies
+    inside a nested object. The few flagged payloads are therefore read again to tell them apart.
     """
-    return F.from_json(value.cast("string"), schema)
+    text = value.cast("string")
+    flagging = StructType(list(schema)).add(_FLAGGED, "string")
+    parsed = F.from_json(text, flagging, {"columnNameOfCorruptRecord": _FLAGGED})
+
+    def if_complete(fields: Column) -> Column:
+        complete = fields[_FLAGGED].isNull() | json_members(text).isNotNull()
+        return F.when(complete, fields.dropFields(_FLAGGED))
+
+    return F.get(F.transform(F.array(parsed), if_complete), 0)

@@ -73,5 +73,5 @@ class KeyedTable:
         return rows.select(
             *self._columns,
             F.lit(sequence).cast("long").alias("_sequence"),
-            (F.lit(False) if remove is None else remove).alias("_removed"),
+            F.lit(remove).eqNullSafe(True).alias("_removed"),
         )

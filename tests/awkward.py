@@ -98,6 +98,7 @@ def _payload(dice: random.Random, event: dict) -> str:
     text = json.dumps(document, ensure_ascii=dice.random() < 0.5)
     odd = ["", "null", "{}", "nope", f"[{text}]", text[:-9], f" {text} tail}}", "{'type':'edit'}"]
     odd += ['{"type": 1, ' + text[1:], json.dumps(document, indent=1)]
+    odd += [text[: text.find(key) + len(key)] for key in ('"domain":', '"new":', '"target"')]
     return dice.choice(odd) if dice.random() < 0.08 else text
 
 
