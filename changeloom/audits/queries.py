@@ -38,12 +38,12 @@ def change_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of the topic that outlasted the feed's timeout."""
-    return topic.feed_outages(Dataset(spark, data_dir).topic_records())
+    return topic.feed_outages(Dataset(spark, data_dir).topic_records(spread=False))
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance, holes, null records and clock steps of each partition."""
-    return topic.partition_health(Dataset(spark, data_dir).topic_records())
+    return topic.partition_health(Dataset(spark, data_dir).topic_records(spread=False))
 
 
 def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,27 +13,26 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+_ZONE = r"Z|[+-][0-9]{2}:[0-9]{2}"
+_LOCAL_TIME_AND_ZONE = rf"(?U)\A\s*({_DATE}(?:{_CLOCK}|(?!\S)))({_ZONE})?\s*\z"
 
 
 def parse_instant(text: Column) -> Column:
     """Read ISO-8601 text as an instant, or null if it is none.
 
-    Text without a zone is UTC and a bare date is midnight. The usual spelling of the feed goes
-    straight to the cast; only the rare others pay for the patterns.
+    Text without a zone is UTC and a bare date is midnight: each part is laid over a template
+    that shows through where the part ends early. The usual spelling of the feed needs neither,
+    so only the rare others pay for the pattern.
     """
-    usual = text.endswith("Z") & (F.substring(text, 11, 1) == "T")
-    trimmed = F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s+\z", "")
-    zoned = (
-        F.when(text.startswith("0000"), F.lit(None))
-        .when(usual, text)
-        .when(trimmed.rlike(rf"\A{_DATE}{_CLOCK}{_ZONE}\z"), trimmed)
-        .when(trimmed.rlike(rf"\A{_DATE}{_CLOCK}\z"), F.concat(trimmed, F.lit("Z")))
-        .when(trimmed.rlike(rf"\A{_DATE}\z"), F.concat(trimmed, F.lit("T00:00:00Z")))
-    )
-    return zoned.try_cast("timestamp")
+
+    def part(group: int, template: str) -> Column:
+        return F.overlay(F.lit(template), F.regexp_extract(text, _LOCAL_TIME_AND_ZONE, group), 1)
+
+    usual = text.startswith("2") & text.endswith("Z") & (F.substring(text, 11, 1) == "T")
+    completed = F.concat(part(1, "yyyy-MM-ddT00:00:00"), part(2, "Z"))
+    return F.try_to_timestamp(F.when(usual, text).otherwise(completed))
 
 
 def instant(moment: datetime) -> Column:

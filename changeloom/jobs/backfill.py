@@ -12,8 +12,7 @@ from changeloom.jobs.ingest import events_for_table
 from changeloom.lifecycle import job
 from changeloom.operators.lines import split_payloads
 from changeloom.operators.parse import parse_events
-from changeloom.plans.joins import broadcast_if_small
-from changeloom.plans.lineage import materialize_measuring
+from changeloom.plans.lineage import cached, materialize, materialize_measuring
 from changeloom.schema import EVENT_SCHEMA, event_fields
 from changeloom.sources.database import Database
 from changeloom.sources.files import Layout, read_payloads
@@ -56,40 +55,33 @@ def load_new_files(
     table.create(EVENT_SCHEMA)
     ledger.create(LEDGER_SCHEMA)
 
-    def append_events_of(run: int) -> None:
-        entered = ledger.read().where(F.col("run_no") == run)
-        payloads = split_payloads(_contents(files, entered))
-        table.append(events_for_table(payloads, table), f"{ledger_table}-run-{run}")
+    def events_in(chosen: DataFrame) -> DataFrame:
+        payloads = split_payloads(files.join(chosen, "file_id", "left_semi"), keep=["file_id"])
+        return events_for_table(payloads, table, keep=["file_id"])
 
     last_run = ledger.read().agg(F.max("run_no")).first()[0]
     if last_run is not None:
-        append_events_of(last_run)
+        if not table.has_load(last_key := f"{ledger_table}-run-{last_run}"):
+            entered = materialize(ledger.read().where(F.col("run_no") == last_run))
+            table.append(events_in(entered).drop("file_id"), last_key)
         if last_run >= run_no:
             return
     unseen = files.select("file_id", "path").join(ledger.read(), "file_id", "left_anti")
     new_files, new_count = materialize_measuring(unseen, F.count("*"))
     if new_count:
-        ledger.replace(ledger.read().unionByName(_ledger_entries(files, new_files, run_no)))
-        append_events_of(run_no)
+        with cached(events_in(new_files)) as events:
+            ledger.append(_ledger_entries(new_files, events, run_no))
+            table.append(events.drop("file_id"), f"{ledger_table}-run-{run_no}")
 
 
-def _contents(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    return files.join(broadcast_if_small(chosen.select("file_id")), "file_id", "left_semi")
-
-
-def _ledger_entries(files: DataFrame, chosen: DataFrame, run_no: int) -> DataFrame:
-    payloads = split_payloads(_contents(files, chosen), keep=["file_id"])
-    counts = (
-        parse_events(payloads, keep=["file_id"])
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("rows_loaded"),
-            F.count_if(has_no_fields()).alias("null_rows"),
-            F.count_if(is_edit()).alias("edit_rows"),
-        )
+def _ledger_entries(files: DataFrame, events: DataFrame, run_no: int) -> DataFrame:
+    counts = events.groupBy("file_id").agg(
+        F.count("*").alias("rows_loaded"),
+        F.count_if(has_no_fields()).alias("null_rows"),
+        F.count_if(is_edit()).alias("edit_rows"),
     )
-    entries = chosen.join(counts, "file_id", "left").fillna(0)
-    return entries.withColumn("run_no", F.lit(run_no)).to(LEDGER_SCHEMA)
+    entries = files.join(counts, "file_id", "left").fillna(0)
+    return entries.withColumn("run_no", F.lit(run_no))
 
 
 def missing_payloads(files: DataFrame, stored: DataFrame) -> DataFrame:

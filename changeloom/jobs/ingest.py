@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,15 +23,17 @@ from changeloom.streaming.runner import EVERY_MINUTE, Cadence, checkpoint_for, r
 ACCEPTED = "accepted"
 
 
-def events_for_table(records: DataFrame, table: CatalogTable) -> DataFrame:
-    """Parse ``records`` into the columns of an event table, which is created if it is absent.
+def events_for_table(
+    records: DataFrame, table: CatalogTable, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Parse ``records`` into ``keep`` and the columns of an event table, created if it is absent.
 
     The table decides the schema, so loads follow it when it is widened or laid out by day.
     """
     table.create(EVENT_SCHEMA)
     columns = table.read().schema
     payload_fields = StructType([field for field in columns if field.name != "event_day"])
-    events = parse_events(records, schema=payload_fields)
+    events = parse_events(records, keep, payload_fields)
     if "event_day" in columns.names:
         events = events.withColumn("event_day", utc_date(event_time()))
     return events

@@ -71,7 +71,7 @@ def rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived files into a copy of the batch table; return all its rows."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
-    work.table("batch").append(data.batch_changes())
+    work.table("batch").append(data.batch_changes(spread=True))
     run_backfill(data.path("archive_files"), work, "batch", layout="bundle")
     return flatten_meta(work.read("batch"))
 
@@ -87,7 +87,7 @@ def feed_to_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_recount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up a copy of the raw table, ingest the topic, roll up again; return both counts."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
-    work.table("raw").append(data.stream_changes())
+    work.table("raw").append(data.stream_changes(spread=True))
     run_rollup(work, "raw", "summary")
     before = work.read("summary")
     run_ingest(data.topic(), work, "raw", work.checkpoints, UNTIL_DRAINED)
@@ -147,7 +147,7 @@ def raw_table_retention(
     """Archive old events from a copy of the raw table; return table and archive together."""
     work = Workspace(spark)
     export = f"{work.folder}/archive"
-    work.table("raw").append(Dataset(spark, data_dir).stream_changes())
+    work.table("raw").append(Dataset(spark, data_dir).stream_changes(spread=True))
     archive_old_events(work, "raw", export, cutoff)
     kept = work.read("raw").withColumn("stored_in", F.lit("table"))
     archived = parse_events(read_payloads(spark, export)).withColumn("stored_in", F.lit("archive"))
@@ -157,7 +157,7 @@ def raw_table_retention(
 def widen_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the size fields to a copy of the raw table and ingest the topic; return text growth."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
-    work.table("raw").append(data.stream_changes())
+    work.table("raw").append(data.stream_changes(spread=True))
     widen_table(work, "raw")
     run_ingest(data.topic(), work, "raw", work.checkpoints, UNTIL_DRAINED)
     return text_growth_daily(work.read("raw"))

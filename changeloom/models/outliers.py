@@ -45,11 +45,12 @@ def editor_traits(events: DataFrame) -> DataFrame:
         .distinct()
         .drop("meta_id")
     )
+    # An edit without a time still fell in some minute, so no peak is below one.
     pace = (
         edits.groupBy("user", slot_number("event_time", MINUTE))
         .agg(F.count("event_time").alias("count"))
         .groupBy(user_name())
-        .agg(F.max("count").alias("peak_per_minute"))
+        .agg(F.greatest(F.max("count"), F.lit(1)).alias("peak_per_minute"))
     )
     padded = F.count("*") + _PRIOR_EDITS
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from changeloom.sources.storage import Location, OwnFolder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -26,20 +29,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new path under the shared folder. Those of one application lie side by side."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/changeloom-{application}/{uuid.uuid4().hex}"
+@functools.lru_cache(maxsize=8)
+def _scratch_folder(spark: SparkSession, shared: str) -> str:
+    folder = OwnFolder(Location(spark, shared), "changeloom-scratch-")
+    folder.remove_at_exit()
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from the written copy.
+    """Compute ``rows`` once and continue from a written copy that lasts as long as the application.
 
     Unlike a plain checkpoint, the copy has true size statistics. Estimates that are carried
     through a loop of joins grow without bound and end up stalling the optimizer.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
+    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -7,48 +7,53 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changeloom.schema import ARCHIVE_SCHEMA, CAPTURE_SCHEMA, EVENT_SCHEMA
+from changeloom.schema import ARCHIVE_SCHEMA, CAPTURE_SCHEMA, EVENT_SCHEMA, RECORD_SCHEMA
 from changeloom.sources.files import stream_captures
+from changeloom.sources.parquet import read_parquet
 from changeloom.sources.topics import FolderTopic
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Read-only access to ``<folder>/<table>.parquet``, each a file or a folder of files."""
+    """Read-only access to ``<folder>/<table>.parquet``, each a file or a folder of files.
+
+    ``spread`` is as in ``read_parquet``. It is the default for text that is still to be parsed.
+    """
 
     spark: SparkSession
     folder: str
 
     def path(self, table: str) -> str:
+        """Where the table of this name lies."""
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
-    def stream_changes(self) -> DataFrame:
+    def stream_changes(self, spread: bool = False) -> DataFrame:
         """Events that arrived through the topic."""
-        return self._read("stream_changes", EVENT_SCHEMA)
+        return self._read("stream_changes", EVENT_SCHEMA, spread)
 
-    def batch_changes(self) -> DataFrame:
+    def batch_changes(self, spread: bool = False) -> DataFrame:
         """Events that were loaded from files."""
-        return self._read("batch_changes", EVENT_SCHEMA)
+        return self._read("batch_changes", EVENT_SCHEMA, spread)
 
     def topic(self) -> FolderTopic:
         """The records still on the topic, as a topic to subscribe to."""
         return FolderTopic(self.spark, self.folder, "topic_records.parquet")
 
-    def topic_records(self) -> DataFrame:
+    def topic_records(self, spread: bool = True) -> DataFrame:
         """The records still on the topic."""
-        return self.topic().read()
+        return self._read("topic_records", RECORD_SCHEMA, spread)
 
-    def feed_captures(self) -> DataFrame:
+    def feed_captures(self, spread: bool = True) -> DataFrame:
         """Server-Sent Events text, one row per connection."""
-        return self._read("feed_captures", CAPTURE_SCHEMA)
+        return self._read("feed_captures", CAPTURE_SCHEMA, spread)
 
     def capture_stream(self) -> DataFrame:
         """The feed captures as a stream."""
         return stream_captures(self.spark, self.path("feed_captures"), "bundle")
 
-    def archive_files(self) -> DataFrame:
+    def archive_files(self, spread: bool = True) -> DataFrame:
         """Raw JSON files that wait to be loaded, one per row."""
-        return self._read("archive_files", ARCHIVE_SCHEMA)
+        return self._read("archive_files", ARCHIVE_SCHEMA, spread)
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def _read(self, table: str, schema: StructType, spread: bool) -> DataFrame:
+        return read_parquet(self.spark, self.path(table), schema, spread=spread)

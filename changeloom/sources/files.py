@@ -11,26 +11,14 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from changeloom.operators.lines import WHOLE_FILE_SUFFIX, split_payloads
 from changeloom.schema import ARCHIVE_SCHEMA, CAPTURE_SCHEMA
-from changeloom.sources.storage import Location
+from changeloom.sources.parquet import read_parquet, stream_parquet
 
 Layout = Literal["text", "bundle"]
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Stream a folder of Parquet files, or a single one."""
-    if Location(spark, path).is_file():
-        # A file stream takes a folder or a pattern, so name the file by a pattern.
-        folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).options(**(options or {})).parquet(path)
-
-
 def stream_captures(
     spark: SparkSession,
     path: str,
@@ -52,7 +40,7 @@ def stream_captures(
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """A bundle of raw JSON files: ``file_id``, ``path``, ``landed_at`` and ``content``."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    return read_parquet(spark, path, ARCHIVE_SCHEMA, spread=True)
 
 
 def read_payloads(spark: SparkSession, path: str, layout: Layout = "text") -> DataFrame:

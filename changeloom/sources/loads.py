@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
-from changeloom.sources.storage import Location
+from changeloom.sources.storage import Location, OwnFolder
 
 _VALID_KEY = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _VISIBLE = "[^_.]*"
@@ -38,29 +39,38 @@ class LoadJournal:
         return self._receipt(key).exists()
 
     def __len__(self) -> int:
-        return len(self._receipts.names(_VISIBLE))
+        return self._receipts.count(_VISIBLE)
 
     def record(self, key: str) -> None:
         """Remember a load whose files were put in place some other way."""
         if key not in self:
-            self._receipt(key).create_text(new_key())
+            self._receipt(key).create_text("")
 
     def deliver(self, key: str, write: Callable[[str], None], target: Location) -> None:
         """Add the files that ``write(path)`` produces to ``target``, named after ``key``."""
         if key in self:
-            attempt = self._receipt(key).read_text()
-        else:
-            attempt = new_key()
-            write((self._staging / attempt).path)
-            self._receipt(key).create_text(attempt)
-        _move_files(self._staging / attempt, target, key)
+            self.complete_interrupted(target)
+            return
+        attempt = OwnFolder(self._staging, f"{key}+")
+        write((attempt / "files").path)
+        self._receipt(key).create_text(attempt.name)
+        _move_files(attempt / "files", target, key)
+        attempt.remove()
+
+    def complete_interrupted(self, target: Location) -> None:
+        """Move to ``target`` what is left of the loads that a crash stopped after their receipt."""
+        for attempt in self._staging.names():
+            key = attempt.rpartition("+")[0]
+            if key in self and self._receipt(key).read_text() == attempt:
+                _move_files(self._staging / attempt / "files", target, key)
 
 
 def _move_files(source: Location, target: Location, prefix: str) -> None:
-    target.make_folder()
     for name in source.names(_VISIBLE):
-        entry = source / name
-        if not entry.is_file():
-            _move_files(entry, target / name, prefix)
-        elif not (moved := target / f"{prefix}-{name}").exists():
-            entry.move_to(moved)
+        if "=" in name:
+            _move_files(source / name, target / name, prefix)
+            continue
+        target.make_folder()
+        # An object store renames by copying, so a crash can leave a file in both places.
+        with suppress(FileExistsError):
+            (source / name).move_to(target / f"{prefix}-{name}")

@@ -10,7 +10,8 @@ from changeloom.operators.parse import flatten_meta, payload_texts
 from changeloom.operators.rollup import hourly_edit_counts
 from changeloom.schema import EVENT_SCHEMA, POSITION
 from changeloom.sources.dataset import Dataset
-from changeloom.sources.files import read_payloads, stream_parquet
+from changeloom.sources.files import read_payloads
+from changeloom.sources.parquet import stream_parquet
 from changeloom.sources.workspace import Workspace
 from changeloom.streaming.runner import UNTIL_DRAINED
 
@@ -41,8 +42,8 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the stream table and then the batch table to a new table; return it."""
     data, table = Dataset(spark, data_dir), Workspace(spark).table("changes")
-    table.append(data.stream_changes())
-    table.append(data.batch_changes())
+    table.append(data.stream_changes(spread=True))
+    table.append(data.batch_changes(spread=True))
     return flatten_meta(table.read())
 
 

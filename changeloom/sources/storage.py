@@ -1,8 +1,12 @@
-"""Small file operations on any file system that Spark can write to."""
+"""Small file operations on any file system that Spark can write to.
+
+PySpark has no file API of its own, so this module, and no other, calls Hadoop's.
+"""
 
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -13,14 +17,23 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.name = self.path.rpartition("/")[2]
 
     def _java(self, class_name: str):
         return getattr(self._spark._jvm, class_name)
 
+    @cached_property
+    def _hadoop_path(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._hadoop_path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.path}/{name}")
+        child = Location(self._spark, f"{self.path}/{name}")
+        child._files = self._files
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
@@ -32,14 +45,30 @@ class Location:
         if not self.exists():
             self._files.mkdirs(self._hadoop_path)
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus((self / pattern)._hadoop_path) or []
+
     def names(self, pattern: str = "*") -> list[str]:
         """Sorted last path parts of the entries below this folder that match a glob."""
-        found = self._files.globStatus((self / pattern)._hadoop_path) or []
-        return sorted(status.getPath().getName() for status in found)
+        return sorted(status.getPath().getName() for status in self._matches(pattern))
+
+    def count(self, pattern: str = "*") -> int:
+        """The number of entries below this folder that match a glob."""
+        return len(self._matches(pattern))
 
     def size_bytes(self) -> int:
         return self._files.getContentSummary(self._hadoop_path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of pieces of this Parquet file that tasks can read on their own."""
+        as_input = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+        parquet = self._java("org.apache.parquet.hadoop.ParquetFileReader")
+        reader = parquet.open(as_input(self._hadoop_path, self._files.getConf()))
+        try:
+            return len(reader.getRowGroups())
+        finally:
+            reader.close()
+
     def read_text(self) -> str:
         stream = self._files.open(self._hadoop_path)
         try:
@@ -62,5 +91,21 @@ class Location:
         """Rename this entry. Never replaces another."""
         if target.exists():
             raise FileExistsError(target.path)
-        if not self._files.rename(self._hadoop_path, target._hadoop_path):
+        if not target._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
+
+
+class OwnFolder(Location):
+    """A folder that this run creates under a random name. Nothing else can be removed."""
+
+    def __init__(self, parent: Location, prefix: str = ""):
+        super().__init__(parent._spark, f"{parent.path}/{prefix}{uuid.uuid4().hex}")
+        self._files = parent._files
+        self._files.mkdirs(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application's JVM ends."""
+        self._files.deleteOnExit(self._hadoop_path)

@@ -11,9 +11,12 @@ from pyspark.sql.types import StructType
 
 from changeloom.schema import widened
 from changeloom.sources.loads import LoadJournal, new_key
-from changeloom.sources.storage import Location
+from changeloom.sources.storage import Location, OwnFolder
 from changeloom.streaming.runner import Cadence, run_batches, run_writer
 
+# A job that replaces a table again and again keeps this many of its versions for slow readers.
+KEPT_VERSIONS = 4
+
 
 def quoted(name: str) -> str:
     """A dotted catalog name with each part quoted, so that parts may hold hyphens."""
@@ -87,7 +90,8 @@ class ParquetTable(CatalogTable):
     A failed ``replace`` leaves the earlier rows in place, because new rows go to a new folder
     and the catalog is pointed there afterwards. A write with a ``load_key`` happens once, so a
     replayed micro-batch or a rerun is harmless. A note per version lets a catalog that forgets
-    its tables at exit find this one again. One job may write at a time. Nothing is deleted.
+    its tables at exit find this one again. One job may write at a time, and it removes no
+    version but those that it wrote itself.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str):
@@ -95,8 +99,9 @@ class ParquetTable(CatalogTable):
         self._root = Location(spark, root)
         self._loads = LoadJournal(self._root)
         self._version: _Version | None = None
-        self._version_no = max(len(self._root.names("_versions/*.json")) - 1, 0)
+        self._version_no = max(self._root.count("_versions/*.json") - 1, 0)
         self._registered: _Version | None = None
+        self._own_folders: list[OwnFolder] = []
 
     def exists(self) -> bool:
         return self._current() is not None or super().exists()
@@ -143,7 +148,8 @@ class ParquetTable(CatalogTable):
         """Swap in ``rows``, which may be derived from this table, unless the key was applied."""
         self._writable()
         if load_key is None or not self.has_load(load_key):
-            self._commit(self._write_version(rows, load_key, partition_by, rows_per_file))
+            folder = self._write_files(rows, partition_by, rows_per_file)
+            self._switch_to(folder, rows.schema, partition_by, load_key)
 
     def rewrite(
         self,
@@ -155,10 +161,11 @@ class ParquetTable(CatalogTable):
         current = self._existing()
         loads = self.load_count()
         layout = current.partition_by if partition_by is None else partition_by
-        version = self._write_version(transform(self.read()), None, layout, rows_per_file)
+        rows = transform(self.read())
+        folder = self._write_files(rows, layout, rows_per_file)
         if self.load_count() != loads:
             raise RuntimeError(f"Table {self.name} was appended to during a rewrite; try again.")
-        self._commit(version)
+        self._switch_to(folder, rows.schema, layout, None)
 
     def add_columns(self, columns: StructType) -> None:
         """Add the columns that the table lacks. Stored files stay, and read them as null."""
@@ -168,13 +175,16 @@ class ParquetTable(CatalogTable):
             self._commit(replace(current, schema=schema))
 
     def has_load(self, load_key: str) -> bool:
+        """Whether an append or a replacement with this key has taken effect."""
         current = self._current()
         return load_key in self._loads or (current is not None and current.load_key == load_key)
 
     def load_count(self) -> int:
+        """A number that rises with every append."""
         return len(self._loads)
 
     def size_bytes(self) -> int:
+        """The size of the files that hold the current rows."""
         return self._folder(self._existing()).size_bytes()
 
     def generation(self) -> str:
@@ -201,11 +211,15 @@ class ParquetTable(CatalogTable):
             self._version = _Version.from_json(self._note(self._version_no).read_text())
         if self._version is not self._registered:
             self._register(self._version)
+            self._registered = self._version
         return self._version
 
     def _writable(self) -> _Version | None:
+        """The newest version with all its loads in place; none if the name is still free."""
         current = self._current()
-        if current is None and super().exists():
+        if current is not None:
+            self._loads.complete_interrupted(self._folder(current))
+        elif super().exists():
             raise ValueError(f"Table {self.name} exists but is not stored in {self._root.path}")
         return current
 
@@ -215,13 +229,21 @@ class ParquetTable(CatalogTable):
             raise ValueError(f"Table {self.name} does not exist")
         return current
 
-    def _write_version(
-        self, rows: DataFrame, load_key: str | None, partition_by: Sequence[str], rows_per_file: int
-    ) -> _Version:
-        version = _Version(new_key(), rows.schema.toNullable(), partition_by, load_key)
+    def _write_files(
+        self, rows: DataFrame, partition_by: Sequence[str], rows_per_file: int
+    ) -> OwnFolder:
+        folder = OwnFolder(self._root / "data")
         writer = rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self._folder(version).path)
-        return version
+        writer.mode("append").parquet(folder.path)
+        return folder
+
+    def _switch_to(
+        self, folder: OwnFolder, schema: StructType, layout: Sequence[str], load_key: str | None
+    ) -> None:
+        self._commit(_Version(folder.name, schema.toNullable(), layout, load_key))
+        self._own_folders.append(folder)
+        if len(self._own_folders) > KEPT_VERSIONS:
+            self._own_folders.pop(0).remove()
 
     def _commit(self, version: _Version) -> None:
         if self._version is not None and self._version.load_key is not None:
@@ -244,20 +266,20 @@ class ParquetTable(CatalogTable):
     def _register(self, version: _Version) -> None:
         shown = self._registered or self._in_catalog()
         location = f"LOCATION {sql_text(self._folder(version).path)}"
-        if shown and shown.same_layout(version) and shown.folder == version.folder:
-            pass
-        elif shown and shown.same_layout(version) and not version.partition_by:
+        same_layout = shown is not None and shown.same_layout(version)
+        if same_layout and shown.folder == version.folder:
+            return
+        if same_layout and not version.partition_by:
             self.spark.sql(f"ALTER TABLE {self.sql_name} SET {location}")
-        else:
-            if shown:
-                # The table is external, so this drops the catalog entry and no file.
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
-            columns = ", ".join(quoted(name) for name in version.partition_by)
-            self.spark.sql(
-                f"CREATE TABLE {self.sql_name} ({version.schema.toDDL()}) USING parquet "
-                + (f"PARTITIONED BY ({columns}) " if columns else "")
-                + location
-            )
-            if columns:
-                self.spark.catalog.recoverPartitions(self.sql_name)
-        self._registered = version
+            return
+        if shown is not None:
+            # The table is external, so this drops the catalog entry and no file.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
+        columns = ", ".join(quoted(name) for name in version.partition_by)
+        partitioning = f"PARTITIONED BY ({columns})" if columns else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.sql_name} ({version.schema.toDDL()}) "
+            f"USING parquet {partitioning} {location}"
+        )
+        if columns:
+            self.spark.catalog.recoverPartitions(self.sql_name)

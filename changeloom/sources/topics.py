@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from changeloom.plans.joins import broadcast_if_small
 from changeloom.schema import RECORD_SCHEMA
-from changeloom.sources.files import stream_parquet
 from changeloom.sources.loads import LoadJournal, new_key
+from changeloom.sources.parquet import read_parquet, stream_parquet
 from changeloom.sources.storage import Location
 from changeloom.streaming.runner import Cadence, run_batches, run_writer
 
@@ -129,7 +129,7 @@ class FolderTopic(Topic):
         return self._folder.path
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(RECORD_SCHEMA).options(**self.options).parquet(self.path)
+        return read_parquet(self.spark, self.path, RECORD_SCHEMA, self.options, spread=True)
 
     def subscribe(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
         records = stream_parquet(self.spark, self.path, RECORD_SCHEMA, self.options)

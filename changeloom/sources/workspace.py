@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
-from changeloom.plans.lineage import scratch_folder
+from changeloom.plans.lineage import shared_folder
 from changeloom.schema import EVENT_SCHEMA
 from changeloom.sources.database import Database
 from changeloom.sources.topics import FolderTopic
@@ -14,9 +16,9 @@ class Workspace(Database):
     """A new, empty database under ``spark.checkpoint.dir``, with room for topics and files."""
 
     def __init__(self, spark: SparkSession):
-        self.folder = scratch_folder(spark)
+        name = f"workspace_{uuid.uuid4().hex}"
+        self.folder = f"{shared_folder(spark)}/changeloom-workspaces/{name}"
         self.checkpoints = f"{self.folder}/checkpoints"
-        name = f"workspace_{self.folder.rpartition('/')[2]}"
         super().__init__(spark, name, f"{self.folder}/tables")
 
     def topic(self, name: str) -> FolderTopic:
