@@ -1,6 +1,6 @@
 """Entry point of ``python -m changeloom`` and of ``spark-submit``."""
 
-from changeloom.cli import main
+from changeloom.cli.main import main
 
 if __name__ == "__main__":
     main()

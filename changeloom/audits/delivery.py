@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.events import event_id, event_time, has_id, is_edit
-from changeloom.functions.times import parse_instant, utc_date
+from changeloom.functions.times import HOUR, parse_instant, slot_number, slot_start, utc_date
 from changeloom.operators.frames import message_values
 from changeloom.operators.parse import flatten_meta, parse_events
-from changeloom.operators.timeline import with_event_time
+from changeloom.operators.timeline import timed, with_event_time
 from changeloom.plans.joins import attach
 from changeloom.plans.ordered import filter_by_predecessors, number_block
-from changeloom.schema import EVENT_SCHEMA, FLAT_FIELDS, SUMMARY_KEY, event_fields
+from changeloom.schema import EVENT_SCHEMA, FLAT_FIELDS, POSITION, SUMMARY_KEY, event_fields
 
 
 def _versions(stream: DataFrame, batch: DataFrame) -> DataFrame:
@@ -92,13 +92,14 @@ def duplicate_inflation(events: DataFrame) -> DataFrame:
     )
 
 
-def relay_losses(captures: DataFrame, records: DataFrame) -> DataFrame:
+def relay_losses(capture_bundle: DataFrame, records: DataFrame) -> DataFrame:
     """Per capture, empty ones too, how many of its event ids are on no topic record."""
     ids_only = event_fields("meta")
-    messages = parse_events(message_values(captures, ["capture_id"]), ["capture_id"], ids_only)
+    values = message_values(capture_bundle, ["capture_id"])
+    messages = parse_events(values, ["capture_id"], ids_only)
     sent = (
         messages.select("capture_id", event_id(), F.lit(1).alias("messages"))
-        .unionByName(captures.select("capture_id"), allowMissingColumns=True)
+        .unionByName(capture_bundle.select("capture_id"), allowMissingColumns=True)
         .groupBy("capture_id", "meta_id")
         .agg(F.count("messages").alias("messages"))
     )
@@ -117,6 +118,58 @@ def relay_losses(captures: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def ingest_backlog(records: DataFrame, events: DataFrame) -> DataFrame:
+    """Per partition, the records whose event the raw table ``events`` has and still lacks.
+
+    The raw table keeps no offsets, so this is how to find the way back after a checkpoint is
+    lost: an ingest that starts at each ``first_pending_offset`` misses no event that has an id.
+    """
+    arrivals = parse_events(records, [*POSITION, "record_time"], event_fields("meta"))
+    ids = events.where(has_id()).select(event_id(), F.lit(True).alias("stored")).distinct()
+    stored, offset = F.col("stored"), F.col("record_offset")
+    pending = F.col("meta_id").isNotNull() & stored.isNull()
+    return (
+        attach(arrivals.select(*POSITION, "record_time", event_id()), ids, ["meta_id"], "left")
+        .groupBy("partition_id")
+        .agg(
+            F.count_if(stored).alias("stored_records"),
+            F.count_if(pending).alias("pending_records"),
+            F.count_if(F.isnull("meta_id")).alias("unidentified"),
+            F.max(F.when(stored, offset)).alias("last_stored_offset"),
+            F.min(F.when(pending, offset)).alias("first_pending_offset"),
+            F.min(F.when(pending, F.col("record_time"))).alias("pending_since"),
+        )
+    )
+
+
+def volume_dips(
+    events: DataFrame, days: int = 7, min_expected: int = 5, factor: int = 3
+) -> DataFrame:
+    """The hours, empty ones too, with ``factor`` times fewer events than expected: likely losses.
+
+    Expected is the mean at that time of day over the ``days`` before or over those after,
+    whichever is lower. So neither a burst nor either end of the table makes an hour look thin.
+    """
+    count, shift = F.col("count"), F.col("shift")
+
+    def total(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, count)))
+
+    expected = F.col("expected_count")
+    return (
+        timed(events)
+        .groupBy(slot_number("event_time", HOUR).alias("hour"))
+        .count()
+        .withColumn("shift", F.explode(F.sequence(F.lit(-days), F.lit(days))))
+        .groupBy(slot_start(F.col("hour") + 24 * shift, HOUR).alias("event_hour"))
+        .agg(
+            total(shift == 0).alias("event_count"),
+            (F.least(total(shift > 0), total(shift < 0)) / days).alias("expected_count"),
+        )
+        .where((expected >= min_expected) & (factor * F.col("event_count") < expected))
+    )
+
+
 def change_id_gaps(events: DataFrame) -> DataFrame:
     """The runs of change numbers that are missing between the ones each wiki has.
 

@@ -30,7 +30,7 @@ def payload_schema_drift(records: DataFrame) -> DataFrame:
     parsed = F.struct(json_members(spaced).alias("members"))
     keys = F.map_keys("members")
     later_keys = F.slice("repeating", F.col("index") + 2, F.array_size("repeating"))
-    initial = F.substring("text", 1, 1)
+    initial = F.col("initial")
     kind = (
         F.when(initial.isNull(), "null")
         .when(initial == " ", "string")
@@ -40,17 +40,20 @@ def payload_schema_drift(records: DataFrame) -> DataFrame:
         .otherwise("number")
     )
     key_name = _replace_quotes(F.substr("key", F.lit(2)), " ", "")
+    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     return (
         expand_struct(records, parsed, keep=["record_time"])
         .withColumn("repeating", F.when(F.array_distinct(keys) != keys, keys))
         .select("record_time", "repeating", F.posexplode("members").alias("index", "key", "text"))
         .where(F.isnull("repeating") | ~F.array_contains(later_keys, F.col("key")))
-        .groupBy(key_name.alias("key_name"), kind.alias("value_kind"))
+        .groupBy("key", F.substring("text", 1, 1).alias("initial"))
         .agg(
             F.count("*").alias("records"),
             F.min("record_time").alias("first_seen"),
             F.max("record_time").alias("last_seen"),
         )
+        .groupBy(key_name.alias("key_name"), kind.alias("value_kind"))
+        .agg(F.sum("records").alias("records"), *seen)
         .withColumn("in_schema", F.col("key_name").isin(EVENT_SCHEMA.names))
     )
 

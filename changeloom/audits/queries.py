@@ -28,7 +28,18 @@ def duplicate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 def relay_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed connection, the events that never reached the topic."""
     data = Dataset(spark, data_dir)
-    return delivery.relay_losses(data.feed_captures(), data.topic_records())
+    return delivery.relay_losses(data.feed_captures(), data.topic_records(spread=True))
+
+
+def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition, what the raw table still lacks and the offset to ingest from."""
+    data = Dataset(spark, data_dir)
+    return delivery.ingest_backlog(data.topic_records(spread=True), data.stream_changes())
+
+
+def volume_dips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which the raw table is so thin that they should be loaded again."""
+    return delivery.volume_dips(Dataset(spark, data_dir).stream_changes())
 
 
 def change_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,22 +49,27 @@ def change_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of the topic that outlasted the feed's timeout."""
-    return topic.feed_outages(Dataset(spark, data_dir).topic_records(spread=False))
+    return topic.feed_outages(Dataset(spark, data_dir).topic_records())
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance, holes, null records and clock steps of each partition."""
-    return topic.partition_health(Dataset(spark, data_dir).topic_records(spread=False))
+    return topic.partition_health(Dataset(spark, data_dir).topic_records())
 
 
 def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a limit on lateness would cost."""
-    return topic.lateness_costs(Dataset(spark, data_dir).topic_records())
+    return topic.lateness_costs(Dataset(spark, data_dir).topic_records(spread=True))
+
+
+def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a limit on the memory of a deduplication would cost."""
+    return topic.redelivery_delays(Dataset(spark, data_dir).topic_records(spread=True))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value kinds that the feed really sends."""
-    return fields.payload_schema_drift(Dataset(spark, data_dir).topic_records())
+    return fields.payload_schema_drift(Dataset(spark, data_dir).topic_records(spread=True))
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

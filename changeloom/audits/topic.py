@@ -8,11 +8,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeloom.functions.events import is_edit
+from changeloom.functions.events import event_id, has_id, is_edit
 from changeloom.functions.payloads import payload_size
 from changeloom.functions.times import DAY, floor_to_hour, micros, micros_between, slot_number
 from changeloom.operators.parse import parse_events
 from changeloom.operators.timeline import timed
+from changeloom.plans.joins import attach
 from changeloom.plans.lineage import materialize
 from changeloom.plans.ordered import filter_by_predecessors, number_block, with_running
 from changeloom.schema import POSITION, event_fields
@@ -132,3 +133,31 @@ def lateness_costs(
 
     costs = F.array(*map(cost, allowances_seconds))
     return cells.agg(costs.alias("costs")).select(F.inline("costs"))
+
+
+def redelivery_delays(
+    records: DataFrame, memories_seconds: Sequence[int] = ALLOWANCES_SECONDS
+) -> DataFrame:
+    """For each length of memory, the copies that a deduplication so short would let through.
+
+    Every record of an event id but the first is a redelivery. It is missed if it came more than
+    that many seconds after the first.
+    """
+    identified = parse_events(records, ["record_time"], event_fields("meta")).where(has_id())
+    deliveries = materialize(identified.select(event_id(), "record_time"))
+    repeated = (
+        deliveries.groupBy("meta_id")
+        .agg(F.min("record_time").alias("first_time"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    delay = micros_between("first_time", "record_time")
+
+    def cost(seconds: int) -> Column:
+        return F.struct(
+            F.lit(seconds).alias("memory_seconds"),
+            (F.count("*") - F.count_distinct("meta_id")).alias("redeliveries"),
+            F.count_if(delay > micros(timedelta(seconds=seconds))).alias("missed"),
+        )
+
+    costs = F.array(*map(cost, memories_seconds)).alias("costs")
+    return attach(deliveries, repeated, ["meta_id"]).agg(costs).select(F.inline("costs"))

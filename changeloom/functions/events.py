@@ -10,10 +10,21 @@ from changeloom.schema import META_FIELDS, TOP_FIELDS
 
 
 def event_time() -> Column:
-    """When the change happened, by ``meta.dt``. The ``timestamp`` field is only stored."""
+    """When the change happened, by ``meta.dt`` and not by the ``timestamp`` field."""
     return parse_instant(F.col("meta.dt"))
 
 
+def wiki_clock() -> Column:
+    """The ``timestamp`` field as an instant if it is plausible epoch seconds or milliseconds.
+
+    Those have ten and thirteen digits from 2001 until 2286.
+    """
+    stamp = F.col("timestamp")
+    return F.when(stamp.between(10**9, 10**10 - 1), F.timestamp_seconds(stamp)).when(
+        stamp.between(10**12, 10**13 - 1), F.timestamp_millis(stamp)
+    )
+
+
 def event_id() -> Column:
     """The identity that all deliveries of one event share, named ``meta_id``."""
     return F.col("meta.id").alias("meta_id")

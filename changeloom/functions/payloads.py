@@ -6,10 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeloom.schema import EVENT_SCHEMA
-
-_FLAGGED = "_flagged_payload"
-
 
 def encode_payload(text: Column) -> Column:
     """The UTF-8 bytes of ``text``, whether or not it is JSON."""
@@ -31,21 +27,19 @@ def json_members(text: Column) -> Column:
     return F.from_json(text, "map<string, string>")
 
 
-def parse_payload(value: Column, schema: StructType = EVENT_SCHEMA) -> Column:
-    """Binary or text ``value`` as a struct of ``schema``. Never fails.
+def json_fields(value: Column, schema: StructType, flag: str) -> Column:
+    """Binary or text ``value`` as a struct of the fields of ``schema`` and ``flag``. Never fails.
 
-    Anything that does not begin with a complete JSON object gives null. Unknown keys are dropped,
-    and a wrongly typed field is null while its siblings survive.
-
-    Spark flags a wrong type and broken text alike, and keeps the fields before a break that lies
-    inside a nested object. The few flagged payloads are therefore read again to tell them apart.
+    ``flag`` holds the payload if it is broken or has a wrongly typed field, and is null otherwise.
     """
-    text = value.cast("string")
-    flagging = StructType(list(schema)).add(_FLAGGED, "string")
-    parsed = F.from_json(text, flagging, {"columnNameOfCorruptRecord": _FLAGGED})
+    flagging = StructType(list(schema)).add(flag, "string")
+    return F.from_json(value.cast("string"), flagging, {"columnNameOfCorruptRecord": flag})
 
-    def if_complete(fields: Column) -> Column:
-        complete = fields[_FLAGGED].isNull() | json_members(text).isNotNull()
-        return F.when(complete, fields.dropFields(_FLAGGED))
 
-    return F.get(F.transform(F.array(parsed), if_complete), 0)
+def may_spell(value: Column, word: str) -> Column:
+    """A cheap test that holds for every payload with the letters ``word`` in one of its strings.
+
+    JSON writes a letter either as itself or as a Unicode escape.
+    """
+    text = value.cast("string")
+    return text.contains(word) | text.contains("\\u")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.events import has_page
+from changeloom.functions.payloads import may_spell
 from changeloom.functions.times import HOUR, micros
 from changeloom.operators.parse import parse_events
 from changeloom.operators.timeline import timed
@@ -22,7 +23,8 @@ def page_moves(records: DataFrame) -> DataFrame:
     schema = widened(event_fields("meta", "type", "title"), LOG_FIELDS)
     target = F.col("log_params.target")
     is_move = (F.col("type") == "log") & (F.col("log_type") == "move") & target.isNotNull()
-    moves = timed(parse_events(records, schema=schema).where(is_move & has_page()))
+    possible = records.where(may_spell(F.col("value"), "move"))
+    moves = timed(parse_events(possible, schema=schema).where(is_move & has_page()))
     return moves.select(*PAGE, "event_time", target).toDF(*_MOVE).distinct()
 
 

@@ -13,9 +13,14 @@ from changeloom.functions.times import instant
 from changeloom.jobs.backfill import load_new_files, republish_missing, run_backfill
 from changeloom.jobs.chain import run_feed_to_summary
 from changeloom.jobs.ingest import ACCEPTED, run_ingest, run_ingest_with_quarantine
-from changeloom.jobs.maintenance import archive_old_events, widen_table
+from changeloom.jobs.maintenance import archive_old_events, compact_by_day, widen_table
 from changeloom.jobs.relay import run_relay
-from changeloom.jobs.rollup import compare_summaries, merge_into_summary, run_rollup
+from changeloom.jobs.rollup import (
+    compare_summaries,
+    merge_into_summary,
+    roll_up_changed_days,
+    run_rollup,
+)
 from changeloom.jobs.unify import merge_into_unified
 from changeloom.operators.parse import flatten_meta, parse_events, payload_texts
 from changeloom.reports.domains import text_growth_daily
@@ -95,6 +100,17 @@ def late_event_recount(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_summaries(before, work.read("summary"))
 
 
+def rollup_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll up a copy of the raw table, ingest the topic, recount its days; return the summary."""
+    data, work = Dataset(spark, data_dir), Workspace(spark)
+    work.table("raw").append(data.stream_changes(spread=True))
+    compact_by_day(work, "raw")
+    roll_up_changed_days(work, "raw", "summary")
+    run_ingest(data.topic(), work, "raw", work.checkpoints, UNTIL_DRAINED)
+    roll_up_changed_days(work, "raw", "summary")
+    return work.read("summary")
+
+
 def backfill_new_files(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2025, 3, 23, tzinfo=UTC)
 ) -> DataFrame:
@@ -127,7 +143,7 @@ def summary_incremental_merge(
     merge_into_summary(data.stream_changes(), work, "summary", batch_no=0)
     early = F.col("record_time") < instant(split_at)
     for batch_no, period in [(1, early), (2, ~early), (2, ~early)]:
-        records = data.topic_records().where(period)
+        records = data.topic_records(spread=True).where(period)
         events = parse_events(records, schema=event_fields("meta", "type"))
         merge_into_summary(events, work, "summary", batch_no)
     return work.read("summary")

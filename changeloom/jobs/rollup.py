@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.functions.times import utc_date
 from changeloom.lifecycle import job
 from changeloom.operators.rollup import hourly_edit_counts
+from changeloom.plans.lineage import materialize
 from changeloom.schema import SUMMARY_KEY
 from changeloom.sources.database import Database
 
 
+def _check_distinct(source_table: str, target_table: str) -> None:
+    if source_table.lower() == target_table.lower():
+        raise ValueError("The summary would replace the table that it is built from.")
+
+
 @job
 def run_rollup(database: Database, source_table: str, target_table: str) -> None:
     """Rebuild the summary of edits per hour and domain from the whole raw table.
@@ -18,11 +25,39 @@ def run_rollup(database: Database, source_table: str, target_table: str) -> None
     Recounting everything is what puts late events into their own hour. If the write fails, the
     earlier summary stays as it was.
     """
-    if source_table.lower() == target_table.lower():
-        raise ValueError("The summary would replace the table that it is built from.")
+    _check_distinct(source_table, target_table)
     database.table(target_table).replace(hourly_edit_counts(database.read(source_table)))
 
 
+@job
+def roll_up_changed_days(database: Database, source_table: str, target_table: str) -> None:
+    """Give the same summary as ``run_rollup``, but recount only the days that gained rows.
+
+    The raw table must be laid out by day, as ``compact_by_day`` leaves it. Its rows per day,
+    which Parquet tells without reading a column, are compared with those that the last run noted
+    in ``<target>_days``. Any rewrite of the raw table makes all its days count as changed.
+    """
+    _check_distinct(source_table, target_table)
+    raw = database.parquet_table(source_table)
+    generation, events, day = raw.generation(), raw.read(), F.col("event_day")
+    if "event_day" not in events.columns:
+        raise ValueError(f"Table {raw.name} is not laid out by day; compact it first.")
+    sizes = materialize(events.groupBy(day).count().withColumn("generation", F.lit(generation)))
+    summary = database.parquet_table(target_table)
+    noted = database.parquet_table(f"{target_table}_days")
+
+    counts = hourly_edit_counts(events)
+    if summary.exists() and noted.exists():
+        # The days become literals, one per changed partition, so that the scan skips the others.
+        changed = [row.event_day for row in sizes.subtract(noted.read()).collect()]
+        in_changed_day = day.isin(changed) | (day.isNull() & (None in changed))
+        same_day = utc_date("event_hour").eqNullSafe(day)
+        kept = summary.read().join(sizes.intersect(noted.read()), same_day, "left_semi")
+        counts = hourly_edit_counts(events.where(in_changed_day)).unionByName(kept)
+    summary.replace(counts)
+    noted.replace(sizes)
+
+
 @job
 def merge_into_summary(
     events: DataFrame, database: Database, target_table: str, batch_no: int

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.events import is_article, is_edit, user_name
-from changeloom.functions.times import HOUR, MINUTE, micros_between, slot_number
+from changeloom.functions.times import HOUR, MINUTE, instant, micros_between, slot_number, utc_date
+from changeloom.lifecycle import job
 from changeloom.operators.timeline import timed
+from changeloom.plans.lineage import materialize
 from changeloom.sources.storage import Location
 
 UNDECIDED = 0.5
@@ -89,3 +93,15 @@ def score_bots(examples: DataFrame, model_path: str) -> DataFrame:
         return examples.select(*facts, F.lit(UNDECIDED).alias("bot_score"))
     scored = RandomForestClassificationModel.load(model_path).transform(_with_vectors(examples))
     return scored.select(*facts, vector_to_array(F.col("probability"))[1].alias("bot_score"))
+
+
+@job
+def train_bot_model(events: DataFrame, model_path: str, cutoff: datetime) -> None:
+    """Learn what a bot's day looks like from the days before ``cutoff``, and store the model."""
+    examples = daily_behaviour(events).where(F.col("event_day") < utc_date(instant(cutoff)))
+    fit_bot_model(materialize(examples), model_path)
+
+
+def bot_scores(events: DataFrame, model_path: str) -> DataFrame:
+    """How much each user's day looks like a bot's to the stored model."""
+    return score_bots(daily_behaviour(events), model_path)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.times import DAY, HOUR, instant, slot_number, slot_start
+from changeloom.operators.rollup import located_hourly_counts
+from changeloom.plans.lineage import materialize
 
 HOURS_PER_WEEK = 7 * 24
 
@@ -62,6 +64,11 @@ def forecast_week(counts: DataFrame, start: datetime, history_days: int = 28) ->
     )
 
 
+def edit_volume_forecast(events: DataFrame, cutoff: datetime, history_days: int = 28) -> DataFrame:
+    """Each wiki's expected edits in every hour of the week from ``cutoff``."""
+    return forecast_week(materialize(located_hourly_counts(events)), cutoff, history_days)
+
+
 def with_outcomes(forecasts: DataFrame, counts: DataFrame) -> DataFrame:
     """Set each forecast beside the ``actual_count`` and the ``naive_count`` of a week earlier."""
     key = ["domain", "event_hour"]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from changeloom.functions.times import instant, utc_date
 from changeloom.models import bots, forecast, outliers, rhythms, stories, suggestions
 from changeloom.operators.rollup import located_hourly_counts
-from changeloom.operators.timeline import human_page_edits
 from changeloom.plans.lineage import materialize
 from changeloom.sources.dataset import Dataset
 from changeloom.sources.workspace import Workspace
@@ -45,9 +44,9 @@ def page_recommendations(
     spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT
 ) -> DataFrame:
     """Ten pages for each active editor to work on from ``split_at``."""
-    edits = human_page_edits(Dataset(spark, data_dir).stream_changes())
+    events = Dataset(spark, data_dir).stream_changes()
     stored = Workspace(spark).table("suggestions")
-    stored.replace(suggestions.suggest_pages(edits.where(F.col("event_time") < instant(split_at))))
+    stored.replace(suggestions.page_recommendations(events, split_at))
     return stored.read()
 
 

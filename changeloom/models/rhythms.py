@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -39,22 +40,26 @@ def daily_profiles(events: DataFrame, min_edits: int) -> DataFrame:
     )
 
 
-def _distance(mean: list[float]) -> Column:
-    squares = F.zip_with("profile", F.lit(mean), lambda own, other: F.pow(own - other, 2))
+def _distance(mean: Column) -> Column:
+    squares = F.zip_with("profile", mean, lambda own, other: F.pow(own - other, 2))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
 def _means(assigned: DataFrame) -> Means:
-    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
-    return dict(assigned.groupBy("cluster").agg(mean).collect())
+    shares = assigned.select("cluster", F.posexplode("profile").alias("hour", "share"))
+    means: Means = {}
+    for cluster, _, share in sorted(shares.groupBy("cluster", "hour").avg("share").collect()):
+        means.setdefault(cluster, []).append(share)
+    return means
 
 
 def _assign(profiles: DataFrame, means: Means) -> DataFrame:
-    options = (
-        F.struct(_distance(mean).alias("distance"), F.lit(cluster).alias("cluster"))
-        for cluster, mean in means.items()
-    )
-    nearest = profiles.withColumn("nearest", F.array_min(F.array(*options)))
+    def option(entry: Column) -> Column:
+        cluster = entry["key"].cast("int").alias("cluster")
+        return F.struct(_distance(entry["value"]).alias("distance"), cluster)
+
+    entries = F.map_entries(F.from_json(F.lit(json.dumps(means)), "map<string, array<double>>"))
+    nearest = profiles.withColumn("nearest", F.array_min(F.transform(entries, option)))
     return nearest.select(*profiles.columns, "nearest.cluster", "nearest.distance")
 
 

@@ -49,7 +49,8 @@ def _burst_edits(edits: DataFrame) -> DataFrame:
 
 def _term_shares(edits: DataFrame) -> DataFrame:
     """For each word that is used more than once, the ``usual_share`` of summaries with it."""
-    counts = edits.select(F.explode(distinct_terms("comment")).alias("term")).groupBy("term").count()
+    terms = edits.select(F.explode(distinct_terms("comment")).alias("term"))
+    counts = terms.groupBy("term").count()
     share = F.col("count") / edits.agg(F.count("*")).scalar()
     return counts.where(F.col("count") > 1).select("term", share.alias("usual_share"))
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.events import user_name
-from changeloom.functions.times import DAY, slot_number
+from changeloom.functions.times import DAY, instant, slot_number
+from changeloom.operators.timeline import human_page_edits
 from changeloom.plans.joins import attach
 from changeloom.plans.lineage import materialize
 from changeloom.plans.ordered import filter_by_predecessors, top_per_group, with_running
@@ -113,3 +116,9 @@ def suggest_pages(edits: DataFrame, size: int = 10, min_pages: int = 3) -> DataF
     )
     best = top_per_group(scores, ["user"], [F.desc("score"), *PAGE], size)
     return best.select(user_name(), "place", *PAGE)
+
+
+def page_recommendations(events: DataFrame, cutoff: datetime, size: int = 10) -> DataFrame:
+    """Pages for each active editor to work on next, from people's edits before ``cutoff``."""
+    edits = human_page_edits(events).where(F.col("event_time") < instant(cutoff))
+    return suggest_pages(edits, size)

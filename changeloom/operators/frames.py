@@ -13,13 +13,21 @@ from changeloom.operators.lines import with_lf_line_ends
 MESSAGE = "message"
 
 
-def _field_line(name: str) -> str:
-    """Pattern of a line with this field. Flag ``d`` makes LF the only line end."""
-    return rf"(?dm)^{name}(?:: ?(.*))?$"
+def _is_field(line: Column, name: str) -> Column:
+    return line.startswith(f"{name}:") | (line == name)
 
 
-def _field_values(frame: Column, name: str) -> Column:
-    return F.regexp_extract_all(frame, F.lit(_field_line(name)), 1)
+def _field_values(lines: Column, name: str) -> Column:
+    """What follows the colon, less one space, in each of the ``lines`` that has this field."""
+
+    def value(line: Column) -> Column:
+        return F.substr(line, len(name) + 2 + line.startswith(f"{name}: ").cast("int"))
+
+    return F.transform(F.filter(lines, lambda line: _is_field(line, name)), value)
+
+
+def _has_data(lines: Column) -> Column:
+    return F.exists(lines, lambda line: _is_field(line, "data"))
 
 
 def split_frames(captures: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -29,7 +37,7 @@ def split_frames(captures: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     last ``event`` line names it, ``message`` by default. Comments and other fields are ignored.
     """
     blocks = F.split(with_lf_line_ends(F.col("body")), "\n\n")
-    frames = F.filter(blocks, lambda block: block.rlike(r"(?dm)^data(:|$)"))
+    frames = F.filter(F.transform(blocks, lambda block: F.split(block, "\n")), _has_data)
     name = F.try_element_at(_field_values(F.col("frame"), "event"), F.lit(-1))
     return captures.select(*keep, F.posexplode(frames).alias("index", "frame")).select(
         *keep,

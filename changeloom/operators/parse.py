@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeloom.functions.payloads import decode_payload, parse_payload, payload_size
+from changeloom.functions.payloads import decode_payload, json_fields, json_members, payload_size
 from changeloom.schema import EVENT_SCHEMA, META_FIELDS
 
+_FLAGGED = "_flagged_payload"
+
 
 def payload_texts(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` and each ``value`` in readable form, as ``payload`` and ``payload_bytes``."""
@@ -34,9 +36,17 @@ def parse_events(
 ) -> DataFrame:
     """Exactly one event per row of a batch or stream with a binary or text ``value``.
 
-    An unreadable payload gives an all-null event. Of the input's columns only ``keep`` remain.
+    Anything that does not begin with a complete JSON object gives an all-null event. Unknown keys
+    are dropped, and a wrongly typed field is null while its siblings survive. Of the input's
+    columns only ``keep`` remain.
+
+    Spark flags a wrong type and broken text alike, and keeps the fields before a break that lies
+    inside a nested object. The few flagged payloads are therefore read again to tell them apart.
     """
-    return expand_struct(records, parse_payload(F.col("value"), schema), keep)
+    parsed = expand_struct(records, json_fields(F.col("value"), schema, _FLAGGED), keep)
+    complete = F.isnull(_FLAGGED) | json_members(F.col(_FLAGGED)).isNotNull()
+    fields = {name: F.when(complete, F.col(name)) for name in schema.names}
+    return parsed.withColumns(fields).drop(_FLAGGED)
 
 
 def flatten_meta(events: DataFrame) -> DataFrame:

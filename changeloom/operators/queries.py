@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.functions.events import domain, event_id, event_time
-from changeloom.functions.payloads import encode_payload, parse_payload
+from changeloom.functions.payloads import encode_payload
 from changeloom.functions.times import floor_to_hour
 from changeloom.operators import frames, parse, rollup
-from changeloom.schema import POSITION
+from changeloom.plans.lineage import materialize
+from changeloom.schema import EVENT_SCHEMA, POSITION
 from changeloom.sources.dataset import Dataset
 
 
@@ -36,8 +37,8 @@ def payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic record's value as one typed struct, ``event``."""
-    event = parse_payload(F.col("value")).alias("event")
-    return Dataset(spark, data_dir).topic_records().select(*POSITION, event)
+    events = parse.parse_events(Dataset(spark, data_dir).topic_records(), keep=POSITION)
+    return events.select(*POSITION, F.struct(*EVENT_SCHEMA.names).alias("event"))
 
 
 def struct_expand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +95,9 @@ def hourly_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits per hour and domain, numbered and sorted."""
-    return rollup.in_summary_order(hourly_edit_counts(spark, data_dir))
+    return rollup.in_summary_order(materialize(hourly_edit_counts(spark, data_dir)))
+
+
+def repaired_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits per hour and domain, with missing keys recovered from the events' other fields."""
+    return rollup.repaired_hourly_counts(Dataset(spark, data_dir).stream_changes())

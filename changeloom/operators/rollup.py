@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.events import domain, event_time, has_domain, is_edit
+from changeloom.functions.events import domain, event_time, has_domain, is_edit, wiki_clock
 from changeloom.functions.times import floor_to_hour
-from changeloom.operators.timeline import timed
+from changeloom.operators.timeline import timed, with_event_time
 from changeloom.plans.ordered import with_running
 from changeloom.schema import SUMMARY_KEY
 
@@ -42,10 +42,27 @@ def located_hourly_counts(events: DataFrame) -> DataFrame:
     return edits.groupBy(*SUMMARY_KEY).agg(F.count("*").alias("edit_count"))
 
 
+def repaired_hourly_counts(events: DataFrame) -> DataFrame:
+    """``hourly_edit_counts`` with as few edits as possible left under a null key.
+
+    Where ``meta`` gives no time or no domain, the wiki's own clock or the serving host stands in.
+    ``repaired_edits`` counts the edits that got to their row that way.
+    """
+    hour = F.coalesce("event_hour", floor_to_hour(wiki_clock()))
+    host = F.coalesce("domain", "server_name")
+    repaired = ~(hour.eqNullSafe(F.col("event_hour")) & host.eqNullSafe(F.col("domain")))
+    return (
+        with_event_time(keep_edits(events))
+        .groupBy(hour.alias("event_hour"), host.alias("domain"))
+        .agg(F.count("*").alias("edit_count"), F.count_if(repaired).alias("repaired_edits"))
+    )
+
+
 def in_summary_order(summary: DataFrame) -> DataFrame:
     """Sort by hour, then domain, nulls first, and number the rows from 1 in ``place``.
 
-    Each hour is numbered on its own, from an offset summed over one row per hour.
+    Each hour is numbered on its own, from an offset summed over one row per hour. ``summary`` is
+    read twice, so it should be a stored table.
     """
     numbered = with_running(
         summary, "place", "sum", F.lit(1), keys=[], block=F.col("event_hour"), order=["domain"]

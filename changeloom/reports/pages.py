@@ -119,9 +119,7 @@ def new_page_first_response(events: DataFrame) -> DataFrame:
     creations = (
         timed(events.where(creation & has_page()))
         .groupBy(*PAGE)
-        .agg(
-            F.min("event_time").alias("created_at"), F.min(change)["user"].alias("creator")
-        )
+        .agg(F.min("event_time").alias("created_at"), F.min(change)["user"].alias("creator"))
     )
     responds = (
         is_human_edit()

@@ -22,7 +22,7 @@ def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wiki's median and tail delay on the way to the topic."""
-    return lag_quantiles(Dataset(spark, data_dir).topic_records())
+    return lag_quantiles(Dataset(spark, data_dir).topic_records(spread=True))
 
 
 def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,4 +36,4 @@ def approx_seen_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the raw table may already have the event of each topic record."""
     data, stored = Dataset(spark, data_dir), Workspace(spark).table("seen_ids")
     stored.replace(build_seen_filter(data.stream_changes()))
-    return screen_records(data.topic_records(), stored.read())
+    return screen_records(data.topic_records(spread=True), stored.read())

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changeloom.schema import ARCHIVE_SCHEMA, CAPTURE_SCHEMA, EVENT_SCHEMA, RECORD_SCHEMA
-from changeloom.sources.files import stream_captures
+from changeloom.schema import EVENT_SCHEMA, RECORD_SCHEMA
+from changeloom.sources.files import read_archive, read_captures, stream_captures
 from changeloom.sources.parquet import read_parquet
 from changeloom.sources.topics import FolderTopic
 
@@ -17,7 +17,8 @@ from changeloom.sources.topics import FolderTopic
 class Dataset:
     """Read-only access to ``<folder>/<table>.parquet``, each a file or a folder of files.
 
-    ``spread`` is as in ``read_parquet``. It is the default for text that is still to be parsed.
+    ``spread`` is as in ``read_parquet``. Captures and archives, whose rows each hold many events,
+    are always read that way.
     """
 
     spark: SparkSession
@@ -39,21 +40,21 @@ class Dataset:
         """The records still on the topic, as a topic to subscribe to."""
         return FolderTopic(self.spark, self.folder, "topic_records.parquet")
 
-    def topic_records(self, spread: bool = True) -> DataFrame:
+    def topic_records(self, spread: bool = False) -> DataFrame:
         """The records still on the topic."""
         return self._read("topic_records", RECORD_SCHEMA, spread)
 
-    def feed_captures(self, spread: bool = True) -> DataFrame:
+    def feed_captures(self) -> DataFrame:
         """Server-Sent Events text, one row per connection."""
-        return self._read("feed_captures", CAPTURE_SCHEMA, spread)
+        return read_captures(self.spark, self.path("feed_captures"))
 
     def capture_stream(self) -> DataFrame:
         """The feed captures as a stream."""
         return stream_captures(self.spark, self.path("feed_captures"), "bundle")
 
-    def archive_files(self, spread: bool = True) -> DataFrame:
+    def archive_files(self) -> DataFrame:
         """Raw JSON files that wait to be loaded, one per row."""
-        return self._read("archive_files", ARCHIVE_SCHEMA, spread)
+        return read_archive(self.spark, self.path("archive_files"))
 
     def _read(self, table: str, schema: StructType, spread: bool) -> DataFrame:
         return read_parquet(self.spark, self.path(table), schema, spread=spread)

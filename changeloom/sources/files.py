@@ -38,6 +38,11 @@ def stream_captures(
     return reader.text(path, lineSep=line_end * 2, recursiveFileLookup=True).toDF("body")
 
 
+def read_captures(spark: SparkSession, path: str) -> DataFrame:
+    """A bundle of captures: ``capture_id``, ``opened_at`` and ``body``."""
+    return read_parquet(spark, path, CAPTURE_SCHEMA, spread=True)
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """A bundle of raw JSON files: ``file_id``, ``path``, ``landed_at`` and ``content``."""
     return read_parquet(spark, path, ARCHIVE_SCHEMA, spread=True)

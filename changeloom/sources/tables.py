@@ -122,8 +122,14 @@ class ParquetTable(CatalogTable):
         version = self._version
         if unknown := set(rows.columns) - set(version.schema.names):
             raise ValueError(f"Table {self.name} has no columns {sorted(unknown)}")
+        if lacking := set(version.partition_by) - set(rows.columns):
+            raise ValueError(f"Table {self.name} is partitioned by {sorted(lacking)}; add them.")
         writer = rows.to(version.schema).write.partitionBy(*version.partition_by)
-        self._loads.deliver(load_key or new_key(), writer.parquet, self._folder(version))
+        if load_key is None:
+            writer.parquet(self._folder(version).path, mode="append")
+            self._loads.record(new_key())
+        else:
+            self._loads.deliver(load_key, writer.parquet, self._folder(version))
         if version.partition_by:
             self.spark.catalog.recoverPartitions(self.sql_name)
         self.spark.catalog.refreshTable(self.sql_name)

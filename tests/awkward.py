@@ -38,7 +38,8 @@ _LINE_ENDS = ["\n", "\r\n", "\r"]
 def _moment(dice: random.Random) -> datetime:
     """Mostly on or a microsecond beside the half hours, and often within one busy minute."""
     if dice.random() < 0.2:
-        return datetime(2025, 3, 16, 23, 59, tzinfo=UTC) + timedelta(seconds=10 * dice.randrange(14))
+        busy_minute = datetime(2025, 3, 16, 23, 59, tzinfo=UTC)
+        return busy_minute + timedelta(seconds=10 * dice.randrange(14))
     day = datetime(2025, 3, dice.choice([2, 3, 9, 10, 16, 17, 18, 31]), tzinfo=UTC)
     minutes = dice.choice([30 * dice.randrange(-4, 5), dice.randrange(1440)])
     return day + timedelta(minutes=minutes, microseconds=dice.choice([0, 0, 0, -1, 1]))

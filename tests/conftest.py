@@ -16,16 +16,38 @@ from tests import awkward
 pytest.register_assert_rewrite("tests.support")
 
 
+# These cut the fixed cost of thousands of tiny jobs and leave every plan as it is.
+LOW_OVERHEAD = {
+    "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
+        "-XX:+UseSerialGC -XX:+UseTransparentHugePages"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session half an hour off UTC, so that any use of its time zone shows."""
+    """A session half an hour off UTC, so that any use of its time zone shows.
+
+    A failed task is tried once more, as it would be on a cluster.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[4]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+        SparkSession.builder.master("local[4, 2]")
+        .config(map=LOW_OVERHEAD)
         .config("spark.sql.shuffle.partitions", "3")
-        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .getOrCreate()

@@ -1,5 +1,6 @@
 """Graph analyses against plain Python versions."""
 
+import json
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from changeloom.graphs import overlap, queries
 from changeloom.graphs.components import connected_groups
-from changeloom.graphs.renames import page_rename_chains
+from changeloom.graphs.renames import page_moves, page_rename_chains
 from changeloom.plans import joins
 from tests.support import assert_same_rows, event, events_frame, publish, rows_of, sql_rows
 
@@ -91,6 +92,12 @@ def test_a_page_moved_back_and_forth(topic):
     ]
 
 
+def test_a_move_is_found_however_its_letters_are_written(topic):
+    plain = json.dumps(event(type="log", log_type="move", log_params={"target": "Elsewhere"}))
+    publish(topic, plain.replace("move", "m\\u006fve"))
+    assert rows_of(page_moves(topic.read()).select("target")) == [("Elsewhere",)]
+
+
 @pytest.fixture
 def links():
     """Who edited what, with people who edit nearly everything and pages that nearly all edit."""

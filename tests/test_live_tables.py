@@ -111,7 +111,8 @@ def test_deduplication(in_waves, history, awkward_dir):
 
 
 def test_deduplication_of_the_sample(spark, sample_dir):
-    assert_one_whole_record_per_new_event(queries.stream_dedup_ingest(spark, sample_dir), sample_dir)
+    unique = queries.stream_dedup_ingest(spark, sample_dir)
+    assert_one_whole_record_per_new_event(unique, sample_dir)
 
 
 def test_heavy_pages_keep_their_bounds_with_few_counters(in_waves, awkward_dir):

@@ -1,5 +1,6 @@
 """Compaction, retention and widening of the raw table."""
 
+import json
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -7,9 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from changeloom.jobs import rollup
 from changeloom.jobs.backfill import run_backfill
 from changeloom.jobs.ingest import run_ingest
 from changeloom.jobs.maintenance import archive_old_events, compact_by_day, widen_table
+from changeloom.operators.rollup import hourly_edit_counts
 from changeloom.sources import loads
 from changeloom.sources.dataset import Dataset
 from changeloom.sources.tables import ParquetTable
@@ -117,3 +120,38 @@ def test_retention_keeps_the_layout_by_day(spark, database, tmp_path):
     archive_old_events(database, "raw", str(tmp_path / "export"), CUTOFF)
     assert_same_rows(database.read("raw").select("event_day"), [(date(2025, 3, 10),), (None,)])
     assert len(files_per_day(database.read("raw"))) == 2
+
+
+def test_only_changed_days_are_recounted(spark, open_database, tmp_path, monkeypatch):
+    counted = []
+
+    def noting_its_input(events):
+        counted.append(events)
+        return hourly_edit_counts(events)
+
+    def days_recounted():
+        database = open_database()
+        rollup.roll_up_changed_days(database, "raw", "summary")
+        assert_same_rows(database.read("summary"), hourly_edit_counts(database.read("raw")))
+        return {row.event_day for row in counted[-1].collect()}
+
+    def load(name, *events):
+        (tmp_path / name).write_text("\n".join(map(json.dumps, events)))
+        run_backfill(str(tmp_path / name), open_database(), "raw")
+
+    monkeypatch.setattr(rollup, "hourly_edit_counts", noting_its_input)
+    early, later, untimed = event(), event("2025-03-12"), event(dt=None)
+    load("first", early, later, untimed)
+    with pytest.raises(ValueError, match="compact it first"):
+        days_recounted()
+    compact_by_day(open_database(), "raw")
+    assert days_recounted() == {date(2025, 3, 3), date(2025, 3, 12), None}
+    assert days_recounted() == set()
+
+    load("late", early, untimed)
+    assert days_recounted() == {date(2025, 3, 3), None}
+    assert "PartitionFilters: [(" in final_plan(counted[-1])
+
+    archive_old_events(open_database(), "raw", str(tmp_path / "export"), CUTOFF)
+    load("as-many-as-were-archived", *[event(domain="b.example")] * 2)
+    assert date(2025, 3, 3) in days_recounted()

@@ -72,13 +72,13 @@ def test_bot_scores_with_nothing_to_learn_from(spark, tmp_path, training, score)
 
 
 def test_the_forecast_beats_last_weeks_counts(spark, large_dir):
-    counts = {row[:2]: row[2] for row in sql_rows(HOURLY, large_dir)}
+    counts = Counter({row[:2]: row[2] for row in sql_rows(HOURLY, large_dir)})
     found = rows_of(queries.edit_volume_forecast(spark, large_dir))
     week = [SPLIT + timedelta(hours=hours) for hours in range(168)]
     assert_same_rows(
         [row[:4] for row in found],
         [
-            (domain, hour, counts.get((domain, hour), 0), counts.get((domain, hour - timedelta(7)), 0))
+            (domain, hour, counts[domain, hour], counts[domain, hour - timedelta(7)])
             for domain in {domain for domain, hour in counts if hour < SPLIT}
             for hour in week
         ],
@@ -105,10 +105,10 @@ def test_rhythm_clusters_are_settled_and_tight(spark, data_dir):
         hours[domain][hour] += 1
     profiles = {domain: own / own.sum() for domain, own in hours.items() if own.sum() >= 20}
 
-    def means(cluster_of):
+    def means(of):
         return {
-            cluster: np.mean([profiles[name] for name in profiles if cluster_of[name] == cluster], 0)
-            for cluster in set(cluster_of.values())
+            cluster: np.mean([own for name, own in profiles.items() if of[name] == cluster], 0)
+            for cluster in set(of.values())
         }
 
     found = queries.domain_rhythm_clusters(spark, data_dir).collect()
@@ -152,16 +152,15 @@ def test_someone_who_edited_nearly_everything_gets_the_rest(spark):
     others = [event(title=f"P{number}", user="Bo") for number in range(1500)]
     rest = [event(domain="", title=title, user=f"Lone{title}") for title in ("x", "y")]
     edits = human_page_edits(events_frame(spark, everything + others + rest))
-    assert_same_rows(
-        suggest_pages(edits),
-        [(user, place, "", title) for user in ("Ann", "Bo") for place, title in [(1, "x"), (2, "y")]],
-    )
+    expected = [(user, *page) for user in ("Ann", "Bo") for page in [(1, "", "x"), (2, "", "y")]]
+    assert_same_rows(suggest_pages(edits), expected)
 
 
 def test_stories_are_told_apart_and_joined_across_languages(spark):
     def burst(hour, domain, title, comment):
+        subject = {"title": title, "comment": comment}
         return [
-            event(at(hours=hour, minutes=9 * n), domain, title=title, user=f"{domain}{n}", comment=comment)
+            event(at(hours=hour, minutes=9 * n), domain, user=f"{domain}{n}", **subject)
             for n in range(4)
         ]
 
@@ -199,9 +198,9 @@ def test_stories_are_told_apart_and_joined_across_languages(spark):
 def test_planted_vandals_lead_the_review_queue(spark):
     """The spam here is made up for the test."""
 
-    def edits(user, count, seconds, comment="fix {n}", domain="a.example"):
+    def edits(user, count, pause, comment="fix {n}", domain="a.example"):
         return [
-            event(at(seconds=seconds * n), domain.format(n=n), user=user, comment=comment.format(n=n))
+            event(at(seconds=pause * n), domain.format(n=n), user=user, comment=comment.format(n=n))
             for n in range(count)
         ]
 

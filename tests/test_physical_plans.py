@@ -2,13 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from changeloom.catalogue import all_queries
 from changeloom.operators import queries
 from changeloom.operators.parse import parse_events
 from changeloom.operators.rollup import located_hourly_counts
+from changeloom.schema import RECORD_SCHEMA
 from changeloom.sources.dataset import Dataset
+from changeloom.sources.parquet import read_parquet
 from tests.support import final_plan
 
 DECLARATIVE = {
@@ -30,6 +33,20 @@ def test_parsing_shuffles_nothing(spark, sample_dir):
     assert "Exchange" not in final_plan(queries.parse_changes(spark, sample_dir))
 
 
+def test_only_a_lone_file_that_cannot_be_split_is_dealt_out(spark, large_dir, tmp_path):
+    records = pq.read_table(f"{large_dir}/topic_records.parquet")
+    pq.write_table(records, tmp_path / "whole.parquet")
+    pq.write_table(records, tmp_path / "splittable.parquet", row_group_size=5000)
+
+    def is_shuffled(path):
+        rows = read_parquet(spark, str(path), RECORD_SCHEMA, spread=True)
+        return "Exchange" in final_plan(rows.select("partition_id"))
+
+    assert is_shuffled(tmp_path / "whole.parquet")
+    assert not is_shuffled(tmp_path / "splittable.parquet")
+    assert not is_shuffled(tmp_path)
+
+
 def test_filters_do_not_make_a_payload_or_a_time_be_parsed_again(spark, sample_dir):
     events = parse_events(Dataset(spark, sample_dir).topic_records())
     plan = final_plan(located_hourly_counts(events))

@@ -26,7 +26,8 @@ def rows(spark):
     """Three keys with holes in their ids, and values with runs of nulls."""
     noise = F.pmod(F.hash("id"), F.lit(100))
     value = F.when(F.col("id") % 40 > 15, noise - 50).cast("long")
-    return spark.range(300).where(noise % 7 > 1).select("id", noise % 3, value).toDF("id", "key", "v")
+    ids = spark.range(300).where(noise % 7 > 1)
+    return ids.select("id", noise % 3, value).toDF("id", "key", "v")
 
 
 @pytest.mark.parametrize("kind", ["sum", "min", "max"])
@@ -35,7 +36,7 @@ def test_running_aggregates(rows, kind, width):
     block = F.floor(F.col("id") / width)
     assert_same_rows(
         with_running(rows, "so_far", kind, F.col("v"), keys=["key"], block=block, order=["id"]),
-        rows.withColumn("so_far", getattr(F, kind)("v").over(whole_key())).select("key", "id", "v", "so_far"),
+        rows.select("key", "id", "v", getattr(F, kind)("v").over(whole_key())),
     )
 
 
@@ -44,7 +45,8 @@ def test_running_aggregates(rows, kind, width):
 def test_predecessors(rows, depth, width):
     condition = F.coalesce((F.col("id") + F.col(f"previous_{depth}.id")) % 3 == 0, F.lit(True))
     block = F.floor(F.col("id") / width)
-    lags = {f"previous_{n}": F.lag(F.struct("id"), n).over(whole_key()) for n in range(1, depth + 1)}
+    steps = range(1, depth + 1)
+    lags = {f"previous_{step}": F.lag(F.struct("id"), step).over(whole_key()) for step in steps}
     found = filter_by_predecessors(
         rows, condition, keys=["key"], block=block, order=["id"], depth=depth
     )

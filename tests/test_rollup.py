@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changeloom.functions import times
 from changeloom.operators.queries import sort_summary
-from changeloom.operators.rollup import hourly_edit_counts
+from changeloom.operators.rollup import hourly_edit_counts, repaired_hourly_counts
 from tests.support import assert_same_rows, event, events_frame, rows_of, settings
 
 INSTANTS = {
@@ -41,10 +41,11 @@ def test_times_do_not_depend_on_the_session(spark, zone, ansi):
 
 def test_calendar_units(spark):
     sunday_night = times.instant(datetime(1969, 12, 28, 23, 59, 59, 999999))
+    monday = times.instant(datetime(1969, 12, 29))
     units = spark.range(1).select(
         times.week_start(times.utc_date(sunday_night)),
         times.utc_hour_of_day(sunday_night),
-        times.whole_units_between(times.instant(datetime(1969, 12, 29)), sunday_night, times.SECOND),
+        times.whole_units_between(monday, sunday_night, times.SECOND),
     )
     assert rows_of(units) == [(date(1969, 12, 22), 23, -1)]
 
@@ -78,6 +79,18 @@ def test_every_exact_edit_counts_once_somewhere(spark):
     )
 
 
+def test_missing_keys_are_recovered_only_from_plausible_fields(spark):
+    ten, seconds = datetime(2025, 3, 3, 10), 1740996000
+    whole = event(timestamp=seconds + 7200, server_name="mirror.example")
+    mended = [event(None, timestamp=seconds), event("junk", timestamp=seconds * 1000)]
+    mended += [event(domain=None, server_name="a.example")]
+    beyond_repair = [event(None, None, timestamp=stamp) for stamp in (0, None, 2**63 - 1)]
+    assert_same_rows(
+        repaired_hourly_counts(events_frame(spark, [whole, *mended, *beyond_repair])),
+        [(ten, "a.example", 4, 3), (None, None, 3, 0)],
+    )
+
+
 def test_the_sorted_summary_arrives_in_its_order(spark, awkward_dir):
     places = [row.place for row in sort_summary(spark, awkward_dir).collect()]
     assert places == list(range(1, len(places) + 1))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from changeloom.sources.database import Database
 from changeloom.sources.keyed import KeyedTable
 from changeloom.sources.storage import Location
-from changeloom.sources.tables import quoted
+from changeloom.sources.tables import KEPT_VERSIONS, quoted
 from tests.support import Crash, assert_same_rows, failing, rows_of
 
 
@@ -88,6 +88,23 @@ def test_appends_go_by_column_name(spark, database):
         table.append(spark.range(1).withColumn("typo", F.lit(1)))
 
 
+def test_rows_without_the_partition_column_are_refused(spark, database):
+    table = database.table("t")
+    table.replace(spark.range(2).withColumn("part", F.col("id")), partition_by=["part"])
+    with pytest.raises(ValueError, match="partitioned by"):
+        table.append(spark.range(1))
+
+
+def test_a_job_removes_only_old_versions_of_its_own(spark, open_database):
+    open_database().table("t").replace(spark.range(1))
+    table = open_database().table("t")
+    inherited = table.read()
+    for _ in range(KEPT_VERSIONS + 1):
+        table.replace(spark.range(2, numPartitions=1))
+    assert len(table.superseded_folders()) == KEPT_VERSIONS
+    assert ids(inherited) == [0]
+
+
 def test_someone_elses_table_is_read_but_never_written(spark, database):
     spark.range(2).write.saveAsTable(f"{database.name}.theirs")
     assert ids(database.read("theirs")) == [0, 1]

@@ -58,7 +58,8 @@ def test_kafka_records_get_the_common_columns(spark, kafka, monkeypatch):
     load = MagicMock(return_value=spark.createDataFrame([], connector_columns))
     monkeypatch.setattr(DataFrameReader, "load", load)
     monkeypatch.setattr(type(spark.readStream), "load", load)
-    for records, start in [(kafka.read, "earliest"), (lambda: kafka.subscribe("", "latest"), "latest")]:
+    readers = {"earliest": kafka.read, "latest": lambda: kafka.subscribe("", "latest")}
+    for start, records in readers.items():
         assert records().schema == RECORD_SCHEMA
         load.assert_called_with(
             format="kafka", subscribe="changes", startingOffsets=start, **CONNECTION
