@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.operators.timeline import human_page_edits
@@ -14,13 +14,16 @@ from changeloom.schema import PAGE
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that draws the lowest lot."""
+    """Each node chooses its neighbour with the lowest lot, and follows that one's choice if lower.
 
-    def lot(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("lot"), F.col(name).alias("holder"))
-
-    lowest = F.min(F.least(lot("node"), lot("neighbour")))
-    return links.groupBy("node").agg(lowest["holder"].alias("leader"))
+    The second hop folds a hub and all its spokes into one node, whatever lot the hub draws.
+    """
+    lot = F.struct(F.xxhash64(F.lit(seed), "neighbour").alias("number"), "neighbour")
+    choices = materialize(links.groupBy("node").agg(F.min(lot).alias("choice")))
+    followers = choices.withColumn("chosen", F.col("choice.neighbour"))
+    both_hops = attach(followers, choices.toDF("chosen", "onward"), ["chosen"])
+    leader = F.least("choice", "onward")["neighbour"]
+    return materialize(both_hops.select("node", leader.alias("leader")))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -35,9 +38,9 @@ def connected_groups(memberships: DataFrame, node: str, place: Sequence[str]) ->
     """Each ``node`` with a ``component`` label; nodes that share a ``place`` are connected.
 
     The nodes of a place are linked to one of them, not to each other, so a crowded place costs
-    one link per node. The graph is then contracted at random (Bögeholz et al., "In-database
-    connected component analysis", 2020). Each step removes a constant share of the nodes in
-    expectation, so even a long chain takes only logarithmically many.
+    one link per node. The graph is then contracted at random, after Bögeholz et al.,
+    "In-database connected component analysis" (2020). Each step removes a constant share of the
+    nodes in expectation, so even a long chain takes only logarithmically many.
     """
     members = materialize(memberships.select(F.col(node).alias("node"), *place).distinct())
     hubs = members.groupBy(*place).agg(F.min("node").alias("hub"), F.count("*").alias("size"))

@@ -67,6 +67,9 @@ def archive_old_events(
     """
     raw = database.parquet_table(table)
     expired = F.coalesce(event_time() < instant(cutoff), F.lit(False))
+    if "event_day" in raw.read().columns:
+        # This says nothing new, but it lets the export skip the partitions of later days.
+        expired &= F.col("event_day") <= utc_date(instant(cutoff))
     export = Location(database.spark, export_folder)
     export.make_folder()
 
@@ -101,4 +104,4 @@ def widen_table(database: Database, table: str, columns: StructType = SIZE_FIELD
 
     Stored rows read them as null. Ingests and backfills fill them from their next start on.
     """
-    database.parquet_table(table).add_columns(columns)
+    database.table(table).add_columns(columns)

@@ -2,7 +2,7 @@
 
 Each trait is scored by how few accounts have as much of it, as in Li et al., "ECOD: Unsupervised
 Outlier Detection Using Empirical Cumulative Distribution Functions" (2022). That needs no labels
-or weights, and a score can be read directly: 3 means one account in a thousand.
+or weights, and a trait's score can be read directly: 3 means one account in a thousand.
 """
 
 from __future__ import annotations
@@ -27,10 +27,12 @@ _PRIOR_EDITS = 3
 
 
 def editor_traits(events: DataFrame) -> DataFrame:
-    """Pace, reach and style of summaries of each account without the bot flag."""
+    """Pace, reach and style of summaries of each account without the bot flag.
+
+    A blank summary, like any other wording, is a habit only from its second use on.
+    """
     comment = F.trim(F.coalesce("comment", F.lit("")))
     styles = {
-        "blank": comment == "",
         "link": comment.rlike(r"(?i)https?://|www\."),
         "shout": comment.rlike(r"\p{Lu}{6}|[!?]{3}"),
     }
@@ -52,13 +54,14 @@ def editor_traits(events: DataFrame) -> DataFrame:
         .groupBy(user_name())
         .agg(F.greatest(F.max("count"), F.lit(1)).alias("peak_per_minute"))
     )
-    padded = F.count("*") + _PRIOR_EDITS
+    padded, blanks = F.count("*") + _PRIOR_EDITS, F.count_if(F.isnull("wording"))
     return (
         edits.groupBy(user_name())
         .agg(
             F.count("*").alias("edit_count"),
             F.count_distinct("page").alias("pages"),
             F.count_distinct("domain").alias("domains"),
+            (F.greatest(blanks - 1, F.lit(0)) / padded).alias("blank_share"),
             ((F.count("wording") - F.count_distinct("wording")) / padded).alias("repeat_share"),
             *((F.count_if(name) / padded).alias(f"{name}_share") for name in styles),
         )
@@ -92,14 +95,15 @@ def _rarities(traits: DataFrame) -> Column:
 def unusual_editor_scores(events: DataFrame) -> DataFrame:
     """Every unflagged account with its traits, a ``score`` to review it by, and a ``main_reason``.
 
-    An aspect scores as its rarest trait, and the score is the sum of the three aspects.
+    The scores of all traits add up, so several signs of spam outrank one. The main reason is the
+    aspect that adds the most.
     """
     traits = materialize(editor_traits(events))
 
-    def rarest(names: tuple[str, ...]) -> Column:
-        return F.array_max(F.array(*(F.col("rarities")[name][_level(name)] for name in names)))
+    def rarity(name: str) -> Column:
+        return F.col("rarities")[name][_level(name)]
 
-    scores = {f"{aspect}_score": rarest(names) for aspect, names in ASPECTS.items()}
+    scores = {f"{aspect}_score": sum(map(rarity, names)) for aspect, names in ASPECTS.items()}
     reasons = (
         F.struct(F.col(f"{aspect}_score").alias("score"), F.lit(aspect).alias("aspect"))
         for aspect in ASPECTS

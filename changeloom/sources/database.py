@@ -16,7 +16,8 @@ class Database:
     """A database such as ``wiki`` or ``some_catalog.wiki``, created if it is absent.
 
     Parquet tables lie under ``location``, which defaults to the database's own folder. Any other
-    ``table_format`` is left to its catalog, and serves the ingest, backfill and rollup jobs.
+    ``table_format`` is left to its catalog. It serves ingest, backfill, rollup and widening, and
+    all analyses.
     """
 
     def __init__(

@@ -9,7 +9,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changeloom.schema import widened
 from changeloom.sources.loads import LoadJournal, new_key
 from changeloom.sources.storage import Location, OwnFolder
 from changeloom.streaming.runner import Cadence, run_batches, run_writer
@@ -62,6 +61,12 @@ class CatalogTable:
         """Create the table or replace all of it."""
         rows.write.saveAsTable(self.sql_name, format=self._format, mode="overwrite")
 
+    def add_columns(self, columns: StructType) -> None:
+        """Add the columns that the table lacks. Stored files stay, and read them as null."""
+        present = self.read().columns
+        if lacking := StructType([field for field in columns if field.name not in present]):
+            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({lacking.toDDL()})")
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -174,11 +179,12 @@ class ParquetTable(CatalogTable):
         self._switch_to(folder, rows.schema, layout, None)
 
     def add_columns(self, columns: StructType) -> None:
-        """Add the columns that the table lacks. Stored files stay, and read them as null."""
         current = self._existing()
-        schema = widened(current.schema, columns)
-        if schema != current.schema:
-            self._commit(replace(current, schema=schema))
+        super().add_columns(columns)
+        wider = replace(current, schema=self.read().schema)
+        if wider != current:
+            self._registered = wider
+            self._commit(wider)
 
     def has_load(self, load_key: str) -> bool:
         """Whether an append or a replacement with this key has taken effect."""

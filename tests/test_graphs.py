@@ -6,11 +6,12 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import combinations, pairwise
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
-from changeloom.graphs import overlap, queries
+from changeloom.graphs import components, overlap, queries
 from changeloom.graphs.components import connected_groups
 from changeloom.graphs.renames import page_moves, page_rename_chains
 from changeloom.plans import joins
@@ -79,6 +80,14 @@ def test_long_chains_become_one_group_each(spark):
     assert_same_rows(groups.drop("component"), [([0], 300), ([1], 300)])
 
 
+def test_a_crowd_is_folded_in_one_step(spark, monkeypatch):
+    steps = MagicMock(wraps=components._leaders)
+    monkeypatch.setattr(components, "_leaders", steps)
+    crowds = spark.range(900).withColumn("place", F.col("id") % 3)
+    assert connected_groups(crowds, "id", ["place"]).select("component").distinct().count() == 3
+    assert steps.call_count == 1
+
+
 def test_a_page_moved_back_and_forth(topic):
     def move(minute, title, target):
         time = (datetime(2025, 3, 3) + timedelta(minutes=7 * minute)).isoformat()

@@ -12,6 +12,7 @@ from changeloom.jobs import rollup
 from changeloom.jobs.backfill import load_new_files, republish_missing, run_backfill
 from changeloom.jobs.chain import run_feed_to_summary
 from changeloom.jobs.ingest import record_census, run_ingest, run_ingest_with_quarantine, run_tail
+from changeloom.jobs.maintenance import widen_table
 from changeloom.jobs.relay import run_relay
 from changeloom.jobs.rollup import merge_into_summary, run_rollup
 from changeloom.jobs.unify import merge_into_unified
@@ -83,6 +84,11 @@ def test_the_core_jobs_run_on_tables_that_the_catalog_manages(spark, topic, tmp_
     run_backfill(str(tmp_path / "one.json"), database, "batch")
     assert database.read("batch").count() == 1
 
+    widen_table(database, "batch")
+    (tmp_path / "two.json").write_text(json.dumps(event(minor=True)))
+    run_backfill(str(tmp_path / "two.json"), database, "batch")
+    assert_same_rows(database.read("batch").select("minor"), [(None,), (True,)])
+
 
 def test_each_table_has_its_own_position(topic, database, checkpoints):
     publish(topic, event())
