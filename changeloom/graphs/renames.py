@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.events import has_page
 from changeloom.functions.payloads import may_spell
-from changeloom.functions.times import HOUR, micros
 from changeloom.operators.parse import parse_events
 from changeloom.operators.timeline import timed
 from changeloom.plans.joins import attach
 from changeloom.plans.lineage import materialize, materialize_measuring
-from changeloom.plans.ordered import with_running
+from changeloom.plans.ordered import time_block, with_running
 from changeloom.schema import LOG_FIELDS, PAGE, event_fields, widened
 
 _MOVE = (*PAGE, "moved_at", "target")
@@ -52,7 +51,7 @@ def _with_successors(moves: DataFrame) -> DataFrame:
         "min",
         F.col("departure"),
         keys=["domain", "place"],
-        block=-F.floor(F.col("at") / micros(HOUR)),
+        block=-time_block(F.timestamp_micros("at")),
         order=[F.desc("at")],
     )
     successors = timeline.select(*point, F.col("next.move_id").alias("next_id")).dropna()

@@ -1,7 +1,7 @@
 """Order-dependent work on groups that may be too large for one task.
 
 A window sends each group to a single task. The recipes here first cut a group into blocks,
-which are consecutive ranges of its order such as an hour or a run of offsets. Rows are sorted
+which are consecutive ranges of its order such as a minute or a run of offsets. Rows are sorted
 block by block, and only a row or two per block meet to carry results across the cuts.
 """
 
@@ -13,6 +13,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeloom.functions.times import MINUTE, slot_number
+
 _NUMBER_BLOCK_BITS = 16
 
 
@@ -21,6 +23,11 @@ def number_block(number: Column | str) -> Column:
     return F.shiftright(number, _NUMBER_BLOCK_BITS)
 
 
+def time_block(time: Column | str) -> Column:
+    """The minute that holds ``time``. Even a key's single busy hour then spreads over tasks."""
+    return slot_number(time, MINUTE)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
 ) -> DataFrame:

@@ -126,19 +126,25 @@ def activity_cube(events: DataFrame) -> DataFrame:
     """Events and exact distinct users for every subset of domain, type, namespace and bot.
 
     ``rolled_up`` has a bit for each dimension left out: 8, 4, 2 and 1 in that order. Events are
-    reduced to one row per user and combination before the cube multiplies them by sixteen.
+    reduced to one row per user and combination, and each user's rows are brought together before
+    they are multiplied by sixteen. Spark's own ``cube`` would shuffle all sixteen copies.
     """
-    dimensions = ["domain", "type", "namespace", "bot"]
+    bits = {"domain": 8, "type": 4, "namespace": 2, "bot": 1}
+    unless_left_out = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in bits.items()
+    }
     return (
-        events.groupBy(domain(), *dimensions[1:], "user")
+        events.withColumn("domain", domain())
+        .groupBy(*bits, "user")
         .count()
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("count").alias("event_count"),
-            F.count_distinct("user").alias("users"),
-        )
-        .select("rolled_up", *dimensions, "event_count", "users")
+        .repartition("user")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns(unless_left_out)
+        .groupBy("rolled_up", *bits, "user")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("rolled_up", *bits)
+        .agg(F.sum("count").alias("event_count"), F.count("user").alias("users"))
     )
 
 

@@ -12,7 +12,7 @@ from changeloom.functions.times import HOUR, MINUTE, micros, micros_between, slo
 from changeloom.lifecycle import job
 from changeloom.operators.timeline import timed
 from changeloom.plans.intervals import with_session_start
-from changeloom.plans.joins import broadcast_if_small
+from changeloom.plans.joins import attach, broadcast_if_small
 from changeloom.plans.lineage import cached
 from changeloom.schema import PAGE, POSITION
 from changeloom.sources.database import Database
@@ -71,14 +71,10 @@ def run_page_state(
 
 def _activity(edits: DataFrame, gap: timedelta) -> DataFrame:
     """The edits of each page and user in each gap-wide slot; they always share an episode."""
-    return (
-        edits.groupBy(*PAGE, "user", slot_number("event_time", gap).alias("slot"))
-        .agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            F.count("*").alias("edit_count"),
-        )
-        .drop("slot")
+    return edits.groupBy(*PAGE, slot_number("event_time", gap).alias("slot"), "user").agg(
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+        F.count("*").alias("edit_count"),
     )
 
 
@@ -94,6 +90,28 @@ def _episodes(activity: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def _episode_changes(
+    added: DataFrame, activity: DataFrame, episodes: DataFrame, gap: timedelta
+) -> DataFrame:
+    """What ``added`` activity does to ``episodes``, which were derived from ``activity``.
+
+    An episode has edits in every slot that it covers, and no other episode has. So only episodes
+    in or beside an added slot can change. One that was joined to another has a null count.
+    """
+
+    def in_each_slot(rows: DataFrame, margin: int) -> DataFrame:
+        first, last = slot_number("first_time", gap), slot_number("last_time", gap)
+        return rows.withColumn("slot", F.explode(F.sequence(first - margin, last + margin)))
+
+    touched, place = broadcast_if_small(added.select(*PAGE).distinct()), [*PAGE, "slot"]
+    episodes, activity = (rows.join(touched, [*PAGE], "left_semi") for rows in (episodes, activity))
+    beside = attach(in_each_slot(episodes, 1), added.select(*place).distinct(), place, "left_semi")
+    reached = beside.select(*PAGE, "first_time", "last_time").distinct()
+    earlier = attach(activity, in_each_slot(reached, 0), place, "left_semi")
+    derived = _episodes(added.unionByName(earlier), gap)
+    return derived.join(reached.drop("last_time"), [*PAGE, "first_time"], "full")
+
+
 @job
 def run_page_episodes(
     topic: Topic,
@@ -105,9 +123,9 @@ def run_page_episodes(
 ) -> None:
     """Keep the episodes of editing on each page; a pause of more than ``gap`` ends one.
 
-    Spark's session windows need a watermark, which would drop late edits. Instead each batch is
-    added to ``<target>_activity``, the episodes of the pages it touched are derived again, and
-    the differences are stored. An episode that a late edit joined to another is removed.
+    Spark's session windows need a watermark, which would drop late edits. Instead the edits are
+    kept, counted by slot, in ``<target>_activity``, and the episodes that a batch comes near are
+    derived again. An episode that a late edit joined to another is removed.
     """
     live = LiveTable(topic, database, target_table, checkpoint_base, cadence)
     edits = timed(live.events("meta", "type", "title", "user").where(is_edit() & has_page()))
@@ -118,15 +136,9 @@ def run_page_episodes(
 
     def apply(batch: DataFrame, load_key: str) -> None:
         with cached(_activity(batch, gap)) as added:
+            changes = _episode_changes(added, activity.read(), episodes.read(), gap)
+            episodes.upsert(changes, load_key, remove=F.isnull("edit_count"))
             activity.append(added, load_key)
-            touched = broadcast_if_small(added.select(*PAGE).distinct())
-            derived = _episodes(activity.read().join(touched, list(PAGE), "left_semi"), gap)
-            stored = episodes.read().join(touched, list(PAGE), "left_semi")
-            stored = stored.select(*key, F.col("edit_count").alias("stored_count"))
-            # An episode changes only by gaining edits, so equal counts mean equal rows.
-            changed = ~F.col("edit_count").eqNullSafe(F.col("stored_count"))
-            differences = derived.join(stored, key, "full").where(changed)
-            episodes.upsert(differences, load_key, remove=F.isnull("edit_count"))
 
     live.for_each_batch(edits, apply)
 

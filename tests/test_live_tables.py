@@ -5,18 +5,21 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from changeloom.duckdb_sql import sql_for
 from changeloom.operators.parse import flatten_meta
 from changeloom.schema import FLAT_FIELDS, POSITION
 from changeloom.sketches.heavy import heavy_pages, run_heavy_pages
 from changeloom.sources.dataset import Dataset
+from changeloom.sources.tables import ParquetTable
 from changeloom.streaming import counters, novelty, pages, queries
 from changeloom.streaming.runner import UNTIL_DRAINED
 from tests.awkward import write_rows
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    crash,
     event,
     events_frame,
     forget_last_commit,
@@ -138,6 +141,21 @@ def test_a_late_edit_joins_two_episodes(topic, start):
     assert rows_of(episodes()) == [(3, 2)]
 
 
+def test_a_crash_between_the_episodes_and_their_activity(topic, start, monkeypatch):
+    append = ParquetTable.append
+
+    def append_unless_activity(table, rows, load_key):
+        (crash if table.name.endswith("_activity") else append)(table, rows, load_key)
+
+    publish(topic, event("2025-03-03T10:00:00Z"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
+        patch.setattr(ParquetTable, "append", append_unless_activity)
+        start(pages.run_page_episodes)
+    publish(topic, event("2025-03-03T09:30:00Z"))
+    episodes = start(pages.run_page_episodes).read("live")
+    assert rows_of(episodes.select("edit_count", "editors")) == [(2, 1)]
+
+
 def test_an_alert_comes_with_the_batch_that_crosses_the_threshold(spark, topic, start):
     def alerts(history):
         database = start(counters.run_surge_alerts, history=events_frame(spark, history))

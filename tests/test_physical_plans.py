@@ -9,6 +9,7 @@ from changeloom.catalogue import all_queries
 from changeloom.operators import queries
 from changeloom.operators.parse import parse_events
 from changeloom.operators.rollup import located_hourly_counts
+from changeloom.reports.queries import activity_cube
 from changeloom.schema import RECORD_SCHEMA
 from changeloom.sources.dataset import Dataset
 from changeloom.sources.parquet import read_parquet
@@ -54,6 +55,12 @@ def test_filters_do_not_make_a_payload_or_a_time_be_parsed_again(spark, sample_d
     assert len([line for line in plan.splitlines() if "as timestamp" in line]) == 1
 
 
+def test_the_cube_is_aggregated_again_before_it_is_shuffled(spark, awkward_dir):
+    above_the_copies = final_plan(activity_cube(spark, awkward_dir)).split("Generate")[0]
+    (shuffle,) = (line for line in above_the_copies.splitlines() if "Exchange" in line)
+    assert "user#" not in shuffle
+
+
 @pytest.mark.parametrize("name", DECLARATIVE)
 def test_no_python_and_no_join_without_keys(spark, awkward_dir, name):
     plan = DECLARATIVE[name](spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
