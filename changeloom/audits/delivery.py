@@ -183,7 +183,11 @@ def change_id_gaps(events: DataFrame) -> DataFrame:
     )
     first_missing = F.col("previous_1.id") + 1
     after_gap = filter_by_predecessors(
-        present, first_missing < F.col("id"), keys=["wiki"], block=number_block("id"), order=["id"]
+        present,
+        first_missing < F.col("id"),
+        keys=["wiki"],
+        blocks=[number_block("id")],
+        order=["id"],
     )
     return after_gap.select(
         "wiki",

@@ -38,7 +38,7 @@ def feed_outages(records: DataFrame, timeout: timedelta = FEED_TIMEOUT) -> DataF
         slots.select("first", "last"),
         silence > micros(timeout),
         keys=[],
-        block=slot_number("first", DAY),
+        blocks=[slot_number("first", DAY)],
         order=["first", "last"],
     )
     return resumptions.select(

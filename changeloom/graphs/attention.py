@@ -11,7 +11,7 @@ from changeloom.functions.times import MINUTE, micros, micros_between
 from changeloom.operators.timeline import human_page_edits
 from changeloom.plans.joins import attach
 from changeloom.plans.lineage import materialize, materialize_measuring
-from changeloom.plans.ordered import filter_by_predecessors, time_block
+from changeloom.plans.ordered import filter_by_predecessors, time_blocks
 from changeloom.schema import PAGE
 
 
@@ -23,7 +23,7 @@ def page_transitions(events: DataFrame, within: timedelta = 30 * MINUTE) -> Data
         human_page_edits(events).select("user", "event_time", *PAGE).distinct(),
         moved & (micros_between(before["event_time"], "event_time") <= micros(within)),
         keys=["user"],
-        block=time_block("event_time"),
+        blocks=time_blocks("event_time"),
         order=["event_time", *PAGE],
     )
     origin = [before[name].alias(f"from_{name}") for name in PAGE]

@@ -25,6 +25,9 @@ _HALF_WEEK_HOURS = 84
 _MARK_SHARE = 0.3
 _MARK_LIFT = 50
 
+# A key term is at least this many times as common in its story as in all summaries.
+_KEY_LIFT = 4
+
 
 def _burst_edits(edits: DataFrame) -> DataFrame:
     """The edits made during bursts, each with its ``burst``: a page and the hour it began."""
@@ -82,7 +85,7 @@ def _cues(in_bursts: DataFrame, term_shares: DataFrame) -> DataFrame:
 
 
 def _key_terms(in_stories: DataFrame, term_shares: DataFrame, count: int) -> DataFrame:
-    telling = _shared_terms(in_stories, "component", term_shares).where(F.col("lift") > 1)
+    telling = _shared_terms(in_stories, "component", term_shares).where(F.col("lift") >= _KEY_LIFT)
     order = [F.desc(F.col("share") * F.log("lift")), "term"]
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return (

@@ -12,7 +12,12 @@ from changeloom.functions.times import instant
 from changeloom.operators.timeline import human_page_edits
 from changeloom.plans.joins import attach
 from changeloom.plans.lineage import materialize
-from changeloom.plans.ordered import filter_by_predecessors, time_block, top_per_group, with_running
+from changeloom.plans.ordered import (
+    filter_by_predecessors,
+    time_blocks,
+    top_per_group,
+    with_running,
+)
 from changeloom.schema import PAGE
 
 # Two pages are related if people take them up within this many pages of each other.
@@ -33,7 +38,7 @@ def _related_scores(uptakes: DataFrame, users: DataFrame) -> DataFrame:
         uptakes,
         F.col("previous_1").isNotNull(),
         keys=["user"],
-        block=time_block("first_time"),
+        blocks=time_blocks("first_time"),
         order=["first_time", *PAGE],
         depth=_REACH,
     )

@@ -48,9 +48,9 @@ def trailing_distinct(
     """Count the distinct ``members`` of each key within ``(event_time - span, event_time]``.
 
     Time is cut into slots as wide as the span. Within a slot, a member is present until its
-    last event of the slot before expires, and again from its first event in this slot. That is
-    at most three steps up or down per member, which are summed per instant and then accumulated
-    slot by slot.
+    last event of the slot before expires, and again from its first event in this slot. So it
+    leaves and enters at most once. These steps are summed per instant and then accumulated slot
+    by slot, starting from all the members that are yet to leave.
 
     Returns ``keys``, ``event_time``, ``present`` (the count) and ``entering`` (the members whose
     first event of the slot is at that instant), at every instant where a member enters. The
@@ -67,19 +67,19 @@ def trailing_distinct(
         .groupBy(*keys, *members, "slot")
         .agg(F.min("enters").alias("enters"), F.max("expires").alias("expires"))
     )
-    carried, up, down, none = F.col("expires").isNotNull(), F.lit(1), F.lit(-1), F.lit(0)
+    leaves = F.when(F.col("expires").isNotNull(), F.least("expires", "enters"))
     steps = F.array(
-        _named(at=F.when(carried, F.col("slot") * width), step=up, entering=none),
-        _named(at=F.when(carried, F.least("expires", "enters")), step=down, entering=none),
-        _named(at=F.col("enters"), step=up, entering=up),
+        _named(at=leaves, leaving=F.lit(1), entering=F.lit(0)),
+        _named(at=F.col("enters"), leaving=F.lit(0), entering=F.lit(1)),
     )
-    so_far = Window.partitionBy(*keys, "slot").orderBy("at")
+    whole_slot = Window.partitionBy(*keys, "slot")
+    change_so_far = F.sum(F.col("entering") - F.col("leaving")).over(whole_slot.orderBy("at"))
     return (
         presence.select(*keys, "slot", F.inline(steps))
         .where(F.col("at").isNotNull())
         .groupBy(*keys, "slot", "at")
-        .agg(F.sum("step").alias("step"), F.sum("entering").alias("entering"))
-        .withColumn("present", F.sum("step").over(so_far))
+        .agg(F.sum("leaving").alias("leaving"), F.sum("entering").alias("entering"))
+        .withColumn("present", change_so_far + F.sum("leaving").over(whole_slot))
         .where(F.col("entering") > 0)
         .select(*keys, F.timestamp_micros("at").alias("event_time"), "present", "entering")
     )

@@ -1,7 +1,7 @@
 """Order-dependent work on groups that may be too large for one task.
 
 A window sends each group to a single task. The recipes here first cut a group into blocks,
-which are consecutive ranges of its order such as a minute or a run of offsets. Rows are sorted
+which are consecutive ranges of its order such as an hour or a run of offsets. Rows are sorted
 block by block, and only a row or two per block meet to carry results across the cuts.
 """
 
@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeloom.functions.times import MINUTE, slot_number
+from changeloom.functions.times import HOUR, SECOND, slot_number
 
 _NUMBER_BLOCK_BITS = 16
 
@@ -23,9 +23,9 @@ def number_block(number: Column | str) -> Column:
     return F.shiftright(number, _NUMBER_BLOCK_BITS)
 
 
-def time_block(time: Column | str) -> Column:
-    """The minute that holds ``time``. Even a key's single busy hour then spreads over tasks."""
-    return slot_number(time, MINUTE)
+def time_blocks(time: Column | str) -> list[Column]:
+    """The second and the hour that hold ``time``: they spread a short burst and a steady flow."""
+    return [slot_number(time, SECOND), slot_number(time, HOUR)]
 
 
 def top_per_group(
@@ -87,7 +87,7 @@ def filter_by_predecessors(
     condition: Column,
     *,
     keys: Sequence[str],
-    block: Column,
+    blocks: Sequence[Column],
     order: Sequence[str],
     depth: int = 1,
 ) -> DataFrame:
@@ -95,29 +95,24 @@ def filter_by_predecessors(
 
     The condition and the result see structs ``previous_1`` to ``previous_<depth>`` with the
     ``order`` columns of the preceding rows of the group, null where there is none. ``order``
-    must be unique within a group, and ``block`` must not be null or fall as the order rises.
+    must be unique within a group. ``blocks`` go from fine to coarse, each within the next, and
+    none may be null or fall as the order rises.
 
-    Rows well inside a block are settled there. Only the ``depth`` rows at either end of each
-    block are brought together, where the first rows of a block find their predecessors.
+    Rows well inside a block are settled there. Only the ``depth`` rows at either end go on to meet
+    in the next coarser block, and at last in the group, where the first rows of a block find their
+    predecessors. Settled rows pass through the later steps in their finest block.
     """
     steps = {f"previous_{step}": step for step in range(1, depth + 1)}
-    position = F.struct(*order)
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    near_start = F.col(f"previous_{depth}").isNull()
-    settled = (
-        rows.withColumn("_block", block)
-        .withColumns(
-            {name: F.lag(position, step).over(inside) for name, step in steps.items()}
-            | {"_near_end": F.lead("_block", depth).over(inside).isNull()}
+    position, at_cut = F.struct(*order), F.col("_at_cut")
+    inside = Window.partitionBy(*keys, "_at_cut", "_block").orderBy(*order)
+    found = {name: F.coalesce(name, F.lag(position, n).over(inside)) for name, n in steps.items()}
+    behind, ahead = F.lag(at_cut, depth).over(inside), F.lead(at_cut, depth).over(inside)
+
+    rows = rows.withColumns(dict.fromkeys(steps, F.lit(None)) | {"_at_cut": F.lit(True)})
+    for block in [*blocks, F.lit(None)]:
+        rows = (
+            rows.withColumn("_block", F.when(at_cut, block).otherwise(blocks[0]))
+            .withColumns(found | {"_at_cut": at_cut & (behind.isNull() | ahead.isNull())})
+            .where(at_cut | condition)
         )
-        .withColumn("_at_cut", near_start | F.col("_near_end"))
-        .where(F.col("_at_cut") | condition)
-    )
-    across = Window.partitionBy(*keys, F.when(~F.col("_at_cut"), F.col("_block"))).orderBy(*order)
-    return (
-        settled.withColumns(
-            {name: F.coalesce(name, F.lag(position, n).over(across)) for name, n in steps.items()}
-        )
-        .where(condition)
-        .drop("_block", "_near_end", "_at_cut")
-    )
+    return rows.where(condition).drop("_block", "_at_cut")

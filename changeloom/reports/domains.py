@@ -76,7 +76,7 @@ def top_domains_hourly(events: DataFrame, size: int = 5) -> DataFrame:
     )
 
 
-def domain_spikes(events: DataFrame, min_edits: int = 5, min_z_score: float = 3) -> DataFrame:
+def domain_spikes(events: DataFrame, min_edits: int = 5, min_z_score: float = 3.0) -> DataFrame:
     """The hours that stand out from the wiki's 24 clock hours before; silent hours count 0.
 
     The score is computed from whole-number sums with one final division, so that a value exactly

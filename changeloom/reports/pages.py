@@ -19,7 +19,7 @@ from changeloom.functions.times import (
 from changeloom.operators.timeline import human_page_edits, timed
 from changeloom.plans.intervals import earliest_peak, trailing_distinct
 from changeloom.plans.joins import attach
-from changeloom.plans.ordered import filter_by_predecessors, time_block, top_per_group
+from changeloom.plans.ordered import filter_by_predecessors, time_blocks, top_per_group
 from changeloom.schema import PAGE
 
 
@@ -95,7 +95,7 @@ def edit_wars(events: DataFrame, min_comebacks: int = 3, within: timedelta = DAY
         & (user == F.col("previous_2.user"))
         & (micros_between("previous_2.event_time", "event_time") <= micros(within)),
         keys=PAGE,
-        block=time_block("event_time"),
+        blocks=time_blocks("event_time"),
         order=["event_time", "user"],
         depth=2,
     )

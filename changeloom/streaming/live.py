@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from changeloom.operators.parse import parse_events
+from changeloom.plans.lineage import cached
 from changeloom.schema import event_fields
 from changeloom.sources.database import Database
 from changeloom.sources.topics import Topic
 from changeloom.streaming.runner import Cadence, checkpoint_for, run_batches
 
+ROWS_PER_FILE = 250_000
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -48,4 +52,11 @@ class LiveTable:
     def upsert_changes(self, aggregate: DataFrame, keys: Sequence[str]) -> None:
         """Run a streaming aggregate and upsert the rows that each batch changed."""
         table = self.database.keyed_table(self.name, aggregate.schema, keys)
-        self.for_each_batch(aggregate, lambda changed, _: table.upsert(changed), "update")
+
+        def store(changed: DataFrame, _: str) -> None:
+            # Left alone, every partition of the state would write a tiny file in every batch.
+            with cached(changed):
+                if files := math.ceil(changed.count() / ROWS_PER_FILE):
+                    table.upsert(changed.repartition(files, *keys))
+
+        self.for_each_batch(aggregate, store, "update")

@@ -131,6 +131,13 @@ def test_heavy_pages_keep_their_bounds_with_few_counters(in_waves, awkward_dir):
         assert count - true.total() / (size + 1) <= estimates.get(page, 0) <= count
 
 
+def test_a_small_batch_is_one_file_and_an_empty_one_is_none(topic, start):
+    publish(topic, *(event(domain=f"{number}.example") for number in range(20)))
+    start(counters.run_hourly_summary)
+    publish(topic, event(type="log"))
+    assert len(start(counters.run_hourly_summary).read("live").inputFiles()) == 1
+
+
 def test_a_late_edit_joins_two_episodes(topic, start):
     def episodes():
         return start(pages.run_page_episodes).read("live").select("edit_count", "editors")

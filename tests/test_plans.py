@@ -41,14 +41,14 @@ def test_running_aggregates(rows, kind, width):
 
 
 @pytest.mark.parametrize("depth", [1, 2, 3])
-@pytest.mark.parametrize("width", [1, 9, 50])
-def test_predecessors(rows, depth, width):
+@pytest.mark.parametrize("widths", [[1], [9], [50], [1, 9], [25, 100]], ids=str)
+def test_predecessors(rows, depth, widths):
     condition = F.coalesce((F.col("id") + F.col(f"previous_{depth}.id")) % 3 == 0, F.lit(True))
-    block = F.floor(F.col("id") / width)
+    blocks = [F.floor(F.col("id") / width) for width in widths]
     steps = range(1, depth + 1)
     lags = {f"previous_{step}": F.lag(F.struct("id"), step).over(whole_key()) for step in steps}
     found = filter_by_predecessors(
-        rows, condition, keys=["key"], block=block, order=["id"], depth=depth
+        rows, condition, keys=["key"], blocks=blocks, order=["id"], depth=depth
     )
     assert_same_rows(found.collect(), rows.withColumns(lags).where(condition).collect())
 
