@@ -11,25 +11,25 @@ from changeloom.operators.frames import message_values
 from changeloom.operators.parse import flatten_meta, parse_events
 from changeloom.operators.timeline import timed, with_event_time
 from changeloom.plans.joins import attach
+from changeloom.plans.lineage import materialize
 from changeloom.plans.ordered import filter_by_predecessors, number_block
 from changeloom.schema import EVENT_SCHEMA, FLAT_FIELDS, POSITION, SUMMARY_KEY, event_fields
 
 
-def _versions(stream: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each distinct identified row, with its number of ``copies`` and the routes it took."""
+def _deliveries(stream: DataFrame, batch: DataFrame) -> DataFrame:
+    """The flat, identified rows of both routes, with ``streamed`` and a ``fingerprint``.
+
+    Fingerprints are shuffled in place of whole rows. They are compared within one event id only,
+    where two versions pass for one with a chance of 2^-64.
+    """
 
     def marked(events: DataFrame, streamed: bool) -> DataFrame:
         return events.where(has_id()).select(*EVENT_SCHEMA.names, F.lit(streamed).alias("streamed"))
 
-    return (
-        flatten_meta(marked(stream, True).union(marked(batch, False)))
-        .groupBy(*FLAT_FIELDS)
-        .agg(
-            F.count("*").alias("copies"),
-            F.bool_or("streamed").alias("in_stream"),
-            F.bool_or(~F.col("streamed")).alias("in_batch"),
-        )
-    )
+    # The hash skips nulls, so it is also told where they are.
+    fingerprint = F.xxhash64(*FLAT_FIELDS, *map(F.isnull, FLAT_FIELDS))
+    both = flatten_meta(marked(stream, True).union(marked(batch, False)))
+    return both.withColumn("fingerprint", fingerprint)
 
 
 def reconcile_routes(stream: DataFrame, batch: DataFrame) -> DataFrame:
@@ -40,10 +40,16 @@ def reconcile_routes(stream: DataFrame, batch: DataFrame) -> DataFrame:
     """
     in_stream, in_batch = F.col("in_stream"), F.col("in_batch")
     return (
-        _versions(stream, batch)
-        .groupBy("meta_id")
+        _deliveries(stream, batch)
+        .groupBy("meta_id", "fingerprint")
         .agg(
             F.min(utc_date(parse_instant(F.col("meta_dt")))).alias("event_day"),
+            F.bool_or("streamed").alias("in_stream"),
+            F.bool_or(~F.col("streamed")).alias("in_batch"),
+        )
+        .groupBy("meta_id")
+        .agg(
+            F.min("event_day").alias("event_day"),
             F.bool_or(in_stream & in_batch).alias("agreed"),
             F.bool_or(in_stream).alias("in_stream"),
             F.bool_or(in_batch).alias("in_batch"),
@@ -59,22 +65,33 @@ def reconcile_routes(stream: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def conflicting_copies(stream: DataFrame, batch: DataFrame) -> DataFrame:
-    """Event ids that were delivered in several versions, and the fields in which those differ."""
+    """Event ids that were delivered in several versions, and the fields in which those differ.
+
+    Fingerprints single out these few ids, and only their rows are compared field by field.
+    """
 
     def name_if_differing(field: str) -> Column:
         sometimes_null = F.count(field).between(1, F.count("*") - 1)
         return F.when(sometimes_null | (F.min(field) != F.max(field)), F.lit(field))
 
     names = (name_if_differing(field) for field in FLAT_FIELDS if field != "meta_id")
+    deliveries = _deliveries(stream, batch)
+    disputed = materialize(
+        deliveries.groupBy("meta_id")
+        .agg((F.min("fingerprint") < F.max("fingerprint")).alias("disputed"))
+        .where("disputed")
+        .select("meta_id")
+    )
     return (
-        _versions(stream, batch)
+        attach(deliveries, disputed, ["meta_id"], "left_semi")
+        .groupBy(*FLAT_FIELDS)
+        .count()
         .groupBy("meta_id")
         .agg(
-            F.sum("copies").alias("copies"),
+            F.sum("count").alias("copies"),
             F.count("*").alias("versions"),
             F.concat_ws(",", *names).alias("differing_fields"),
         )
-        .where(F.col("versions") > 1)
     )
 
 

@@ -62,6 +62,11 @@ def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.lateness_costs(Dataset(spark, data_dir).topic_records(spread=True))
 
 
+def rollup_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after an hour its edit counts are complete."""
+    return topic.rollup_completeness(Dataset(spark, data_dir).topic_records(spread=True))
+
+
 def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a limit on the memory of a deduplication would cost."""
     return topic.redelivery_delays(Dataset(spark, data_dir).topic_records(spread=True))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.events import event_id, has_id, is_edit
 from changeloom.functions.payloads import payload_size
-from changeloom.functions.times import DAY, floor_to_hour, micros, micros_between, slot_number
+from changeloom.functions.times import DAY, HOUR, floor_to_hour, micros, micros_between, slot_number
 from changeloom.operators.parse import parse_events
 from changeloom.operators.timeline import timed
 from changeloom.plans.joins import attach
 from changeloom.plans.lineage import materialize
 from changeloom.plans.ordered import filter_by_predecessors, number_block, with_running
-from changeloom.schema import POSITION, event_fields
+from changeloom.schema import POSITION, SUMMARY_KEY, event_fields
 
 # A feed connection that stays silent for longer than this is given up.
 FEED_TIMEOUT = timedelta(seconds=30)
@@ -135,6 +135,36 @@ def lateness_costs(
     return cells.agg(costs.alias("costs")).select(F.inline("costs"))
 
 
+def rollup_completeness(
+    records: DataFrame, waits_seconds: Sequence[int] = ALLOWANCES_SECONDS
+) -> DataFrame:
+    """For each wait after the end of an hour, how complete a rollup of that hour would be.
+
+    This tells when to schedule the rollup. An edit is missing if it reached the topic after the
+    wait, and a row of the summary is unsettled if it misses any. Untimed edits are left out.
+    """
+    events = parse_events(records, ["record_time"], event_fields("meta", "type"))
+    overdue = micros_between("event_hour", "record_time") - micros(HOUR)
+    missing = (
+        F.count_if(overdue > micros(timedelta(seconds=seconds))).alias(f"missing_{seconds}")
+        for seconds in waits_seconds
+    )
+    edits = timed(events.where(is_edit()))
+    summary = edits.groupBy(*SUMMARY_KEY).agg(F.count("*").alias("edits"), *missing)
+
+    def completeness(seconds: int) -> Column:
+        return F.struct(
+            F.lit(seconds).alias("wait_seconds"),
+            F.zeroifnull(F.sum("edits")).alias("edit_count"),
+            F.zeroifnull(F.sum(f"missing_{seconds}")).alias("missing_edits"),
+            F.count("*").alias("summary_rows"),
+            F.count_if(F.col(f"missing_{seconds}") > 0).alias("unsettled_rows"),
+        )
+
+    waits = F.array(*map(completeness, waits_seconds))
+    return summary.agg(waits.alias("waits")).select(F.inline("waits"))
+
+
 def redelivery_delays(
     records: DataFrame, memories_seconds: Sequence[int] = ALLOWANCES_SECONDS
 ) -> DataFrame:

@@ -26,6 +26,7 @@ JOBS: dict[str, Callable[..., None]] = {
     "ingest-with-quarantine": ingest.run_ingest_with_quarantine,
     "census": ingest.record_census,
     "tail": ingest.run_tail,
+    "follow-files": backfill.follow_files,
     "load-new-files": backfill.load_new_files,
     "republish": backfill.republish_missing,
     "rollup-changed-days": rollup.roll_up_changed_days,
@@ -34,6 +35,7 @@ JOBS: dict[str, Callable[..., None]] = {
     "compact": maintenance.compact_by_day,
     "archive": maintenance.archive_old_events,
     "widen": maintenance.widen_table,
+    "redact": maintenance.redact_hidden_fields,
     "live-summary": counters.run_hourly_summary,
     "live-hot-pages": counters.run_hot_pages,
     "live-leaderboard": counters.run_editor_leaderboard,
@@ -61,6 +63,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "outages": topic.feed_outages,
     "partition-health": topic.partition_health,
     "lateness": topic.lateness_costs,
+    "completeness": topic.rollup_completeness,
     "redelivery": topic.redelivery_delays,
     "schema-drift": fields.payload_schema_drift,
     "field-profile": fields.field_profile,
@@ -85,6 +88,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "retention": editors.editor_retention,
     "concentration": editors.edit_concentration,
     "fast-editors": editors.unflagged_fast_editors,
+    "undone-edits": editors.undone_edits,
     "daily-sketches": distinct.daily_sketches,
     "distinct-counts": distinct.roll_up_sketches,
     "heavy-pages": heavy.heavy_pages,

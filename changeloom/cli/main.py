@@ -23,7 +23,7 @@ def _summary(function: Callable[..., object]) -> str:
 
 
 def _call(function: Callable[..., Any], given: Namespace) -> Any:
-    spark = start_session(f"changeloom {given.command}")
+    spark = start_session(f"changeloom {given.command}", given.web_ui)
     parameters = parameters_of(function)
     return function(**{name: item.value(spark, given) for name, item in parameters.items()})
 
@@ -43,7 +43,8 @@ def run_analysis(given: Namespace) -> None:
 
 def run_query(given: Namespace) -> None:
     """Try a query on a dataset folder, and write its result or show the first rows."""
-    result = all_queries()[given.name](start_session(f"changeloom {given.name}"), given.data)
+    spark = start_session(f"changeloom {given.name}", given.web_ui)
+    result = all_queries()[given.name](spark, given.data)
     if given.output:
         result.write.parquet(given.output)
     else:
@@ -85,6 +86,7 @@ def build_parser() -> ArgumentParser:
         epilog="@FILE stands for the flags in that file, one per line.",
         fromfile_prefix_chars="@",
     )
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web page meanwhile")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, run in (JOBS | {"superseded": list_superseded}).items():
         _add_command(commands, name, run, run).set_defaults(handler=partial(_call, run))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The two forms in which wikis record a visitor without an account: IPv4 and unshortened IPv6.
 _ADDRESS = r"\A([0-9]{1,3}(\.[0-9]{1,3}){3}|[0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4}){7})\z"
 
+# The words with which a summary begins when its edit takes the one before it back.
+_UNDO = r"(?i)\A(undo|undid|revert|reverted|rv)(?!\p{L})"
+
 
 def distinct_terms(text: Column | str) -> Column:
     """The different runs of Unicode letters in the whole of ``text``, lower-cased."""
@@ -17,3 +20,8 @@ def distinct_terms(text: Column | str) -> Column:
 def is_address(user: Column) -> Column:
     """The whole name is an IP address."""
     return user.rlike(_ADDRESS)
+
+
+def is_undo(comment: Column) -> Column:
+    """The summary says that its edit takes another back."""
+    return comment.rlike(_UNDO)

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from changeloom.functions.times import MINUTE, micros, micros_between
 from changeloom.operators.timeline import human_page_edits
 from changeloom.plans.joins import attach
-from changeloom.plans.lineage import materialize, materialize_measuring
+from changeloom.plans.lineage import cached, materialize, materialize_measuring
 from changeloom.plans.ordered import filter_by_predecessors, time_blocks
 from changeloom.schema import PAGE
 
+# The links out of a page are dealt into bands of about this many, so no task holds a whole hub.
+_BAND_LINKS = 50_000
+
 
 def page_transitions(events: DataFrame, within: timedelta = 30 * MINUTE) -> DataFrame:
     """How often (``weight``) a person's next edit after ``from_*`` was on another page."""
@@ -30,6 +33,53 @@ def page_transitions(events: DataFrame, within: timedelta = 30 * MINUTE) -> Data
     return steps.groupBy(*origin, *PAGE).agg(F.count("*").alias("weight"))
 
 
+def _numbered_pages(transitions: DataFrame) -> DataFrame:
+    """Each page with a ``page_id``, its weight in and out, and the ``bands`` of its links."""
+    weight, none = F.col("weight"), F.lit(None).cast("long")
+    ends = F.stack(F.lit(2), "from_domain", "from_title", weight, none, *PAGE, none, weight)
+    return (
+        transitions.select(ends.alias(*PAGE, "departures", "arrivals"))
+        .groupBy(*PAGE)
+        .agg(
+            F.sum("departures").alias("departures"),
+            F.zeroifnull(F.sum("arrivals")).alias("arrivals"),
+            (F.floor(F.count("departures") / _BAND_LINKS) + 1).alias("bands"),
+        )
+        .withColumn("page_id", F.monotonically_increasing_id())
+    )
+
+
+def _links(transitions: DataFrame, pages: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each page passes to each target.
+
+    A page that nothing leads to passes nothing to itself, which keeps its row in every iteration.
+    """
+    origins = pages.withColumnsRenamed({name: f"from_{name}" for name in PAGE})
+    targets = pages.select(*PAGE, "page_id", "bands").toDF(*PAGE, "target_id", "target_bands")
+    unreached = pages.where(F.col("arrivals") == 0)
+    return (
+        attach(attach(transitions, origins, ["from_domain", "from_title"]), targets, PAGE)
+        .select(
+            "page_id",
+            F.pmod(F.xxhash64("target_id"), "bands").alias("band"),
+            "target_id",
+            "target_bands",
+            (damping * F.col("weight") / F.col("departures")).alias("share"),
+        )
+        .union(unreached.select("page_id", F.lit(0), "page_id", "bands", F.lit(0.0)))
+    )
+
+
+def _passed_on(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``inflow`` that each page receives along ``links``."""
+    per_band = scores.withColumn("band", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
+    return (
+        links.join(per_band.hint("merge"), ["page_id", "band"])
+        .groupBy(F.col("target_id").alias("page_id"), F.col("target_bands").alias("bands"))
+        .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
+    )
+
+
 def page_attention_rank(
     events: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
@@ -37,39 +87,19 @@ def page_attention_rank(
 
     A score is a part that all pages get alike plus the damped inflow along links. The scores sum
     to 1, so the common part, which includes what pages without links out spread evenly, follows
-    from the total inflow. An iteration is thus one join and one sum over integer ids.
+    from the total inflow. The links are partitioned once; after that only scores are shuffled.
     """
-    transitions = materialize(page_transitions(events))
-    weight, none = F.col("weight"), F.lit(0).cast("long")
-    ends = F.stack(F.lit(2), "from_domain", "from_title", weight, none, *PAGE, none, weight)
-    pages, page_count = materialize_measuring(
-        transitions.select(ends.alias(*PAGE, "departures", "arrivals"))
-        .groupBy(*PAGE)
-        .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
-        .withColumn("page_id", F.monotonically_increasing_id()),
-        F.count("*"),
-    )
-    origins = pages.select(*PAGE, "page_id", "departures").withColumnsRenamed(
-        {name: f"from_{name}" for name in PAGE}
-    )
-    targets = pages.select(*PAGE, F.col("page_id").alias("target_id"))
-    links = materialize(
-        attach(attach(transitions, origins, ["from_domain", "from_title"]), targets, PAGE).select(
-            "page_id", "target_id", (damping * weight / F.col("departures")).alias("share")
-        )
-    )
-
-    inflows = pages.select("page_id", F.lit(0.0).alias("inflow"))
-    common = 1 / max(page_count, 1)
-    for _ in range(iterations if page_count else 0):
-        passed_on = F.col("share") * (common + F.zeroifnull("inflow"))
-        inflows, total = materialize_measuring(
-            attach(links, inflows, ["page_id"], "left")
-            .groupBy(F.col("target_id").alias("page_id"))
-            .agg(F.sum(passed_on).alias("inflow")),
-            F.sum("inflow"),
-        )
-        common = (1 - total) / page_count
-    return pages.join(inflows, "page_id", "left").select(
-        *PAGE, "arrivals", (common + F.zeroifnull("inflow")).alias("score")
+    transitions, link_count = materialize_measuring(page_transitions(events), F.count("*"))
+    pages, page_count = materialize_measuring(_numbered_pages(transitions), F.count("*"))
+    most_tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_place = (
+        _links(transitions, pages, damping)
+        .repartition(min(link_count // _BAND_LINKS + 1, most_tasks), "page_id", "band")
+        .sortWithinPartitions("page_id", "band")
     )
+    scores = pages.select("page_id", "bands", F.lit(1 / max(page_count, 1)).alias("score"))
+    with cached(in_place) as links:
+        for _ in range(iterations if page_count else 0):
+            inflows, total = materialize_measuring(_passed_on(scores, links), F.sum("inflow"))
+            scores = inflows.withColumn("score", F.col("inflow") + (1 - total) / page_count)
+    return pages.join(scores, "page_id").select(*PAGE, "arrivals", "score")

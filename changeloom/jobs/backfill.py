@@ -15,8 +15,9 @@ from changeloom.operators.parse import parse_events
 from changeloom.plans.lineage import cached, materialize, materialize_measuring
 from changeloom.schema import EVENT_SCHEMA, event_fields
 from changeloom.sources.database import Database
-from changeloom.sources.files import Layout, read_payloads
+from changeloom.sources.files import Layout, read_payloads, stream_payloads
 from changeloom.sources.topics import Settings, Topic
+from changeloom.streaming.runner import EVERY_MINUTE, Cadence, checkpoint_for
 
 LEDGER_SCHEMA = (
     StructType()
@@ -41,6 +42,26 @@ def run_backfill(
     table.append(events_for_table(read_payloads(database.spark, location, layout), table))
 
 
+@job
+def follow_files(
+    location: str,
+    database: Database,
+    target_table: str,
+    checkpoint_base: str,
+    cadence: Cadence = EVERY_MINUTE,
+    batch_bytes: int = 256 << 30,
+) -> None:
+    """Append the events of each raw JSON file that lands in the folder ``location``, once.
+
+    A file is known by its path and must be complete when it lands. A backlog is worked off in
+    batches of about ``batch_bytes``, so a failure repeats one batch and not the whole load.
+    """
+    table = database.table(target_table)
+    payloads = stream_payloads(database.spark, location, {"maxBytesPerTrigger": batch_bytes})
+    checkpoint = checkpoint_for(checkpoint_base, table.name)
+    table.append_stream(events_for_table(payloads, table), checkpoint, cadence)
+
+
 @job
 def load_new_files(
     files: DataFrame, database: Database, target_table: str, ledger_table: str, run_no: int

@@ -1,4 +1,4 @@
-"""Upkeep of the raw table: its file layout, its age and its columns.
+"""Upkeep of the raw table: its file layout, its age, its columns and what it may no longer show.
 
 Stop the table's ingest first. When it restarts, it follows the new layout and columns.
 """
@@ -8,14 +8,14 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeloom.functions.events import event_time
+from changeloom.functions.events import event_id, event_time, has_id
 from changeloom.functions.times import instant, utc_date
 from changeloom.lifecycle import job
-from changeloom.plans.joins import broadcast_if_small
+from changeloom.plans.joins import attach, broadcast_if_small
 from changeloom.plans.lineage import materialize_measuring
 from changeloom.schema import SIZE_FIELDS
 from changeloom.sources.database import Database
@@ -24,6 +24,10 @@ from changeloom.sources.storage import Location
 
 TARGET_FILE_BYTES = 256 << 20
 
+# The fields that a wiki can hide afterwards, and the text that the feed may send in their place.
+HIDEABLE_FIELDS = ("comment", "user")
+HIDDEN_TEXT = "(hidden)"
+
 
 @job
 def compact_by_day(database: Database, table: str, file_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -105,3 +109,47 @@ def widen_table(database: Database, table: str, columns: StructType = SIZE_FIELD
     Stored rows read them as null. Ingests and backfills fill them from their next start on.
     """
     database.table(table).add_columns(columns)
+
+
+def _is_hidden(field: str) -> Column:
+    return F.isnull(field) | (F.col(field) == HIDDEN_TEXT)
+
+
+def exposed_events(events: DataFrame) -> DataFrame:
+    """Each event id and the fields, ``exposed``, that one of its copies hides and another shows."""
+
+    def name_if_exposed(field: str) -> Column:
+        return F.when(F.bool_or(_is_hidden(field)) & F.bool_or(~_is_hidden(field)), field)
+
+    return (
+        events.where(has_id())
+        .groupBy(event_id())
+        .agg(F.array_compact(F.array(*map(name_if_exposed, HIDEABLE_FIELDS))).alias("exposed"))
+        .where(F.size("exposed") > 0)
+    )
+
+
+@job
+def redact_hidden_fields(database: Database, table: str) -> None:
+    """Blank the summaries and user names that a wiki has hidden since they were stored.
+
+    A wiki hides a field by sending the event again without it, but the earlier copies still show
+    it. They get null there; no row is removed and no count changes. The text is gone for good only
+    once the table's superseded folders are removed.
+    """
+    raw = database.parquet_table(table)
+    exposed, count = materialize_measuring(exposed_events(raw.read()), F.count("*"))
+
+    def blanked(field: str) -> Column:
+        shown = F.array_contains("exposed", field) & ~_is_hidden(field)
+        return F.when(shown, None).otherwise(F.col(field))
+
+    def redact(rows: DataFrame) -> DataFrame:
+        marked = attach(rows.select("*", event_id()), exposed, ["meta_id"], "left")
+        redacted = marked.withColumns({field: blanked(field) for field in HIDEABLE_FIELDS})
+        if "event_day" in rows.columns:
+            redacted = redacted.hint("rebalance", "event_day")
+        return redacted.select(*rows.columns)
+
+    if count:
+        raw.rewrite(redact)

@@ -13,7 +13,12 @@ from changeloom.functions.times import instant
 from changeloom.jobs.backfill import load_new_files, republish_missing, run_backfill
 from changeloom.jobs.chain import run_feed_to_summary
 from changeloom.jobs.ingest import ACCEPTED, run_ingest, run_ingest_with_quarantine
-from changeloom.jobs.maintenance import archive_old_events, compact_by_day, widen_table
+from changeloom.jobs.maintenance import (
+    archive_old_events,
+    compact_by_day,
+    redact_hidden_fields,
+    widen_table,
+)
 from changeloom.jobs.relay import run_relay
 from changeloom.jobs.rollup import (
     compare_summaries,
@@ -170,6 +175,14 @@ def raw_table_retention(
     return flatten_meta(kept.unionByName(archived))
 
 
+def raw_table_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank what wikis have since hidden in a copy of the raw table; return all its rows."""
+    work = Workspace(spark)
+    work.table("raw").append(Dataset(spark, data_dir).stream_changes(spread=True))
+    redact_hidden_fields(work, "raw")
+    return flatten_meta(work.read("raw"))
+
+
 def widen_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the size fields to a copy of the raw table and ingest the topic; return text growth."""
     data, work = Dataset(spark, data_dir), Workspace(spark)

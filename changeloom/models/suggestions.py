@@ -14,6 +14,7 @@ from changeloom.plans.joins import attach
 from changeloom.plans.lineage import materialize
 from changeloom.plans.ordered import (
     filter_by_predecessors,
+    number_block,
     time_blocks,
     top_per_group,
     with_running,
@@ -30,37 +31,52 @@ _MIN_STRENGTH = 0.01
 _OWN_WIKI_WEIGHT = 0.1
 _ALL_WIKIS_WEIGHT = 0.01
 _RANKS_PER_ROW = 1024
+# Scores are added up in whole points, so that ties do not depend on the order of the terms.
+_POINTS = 10**15
 
 
-def _related_scores(uptakes: DataFrame, users: DataFrame) -> DataFrame:
-    """Score the pages related to a user's own by the mean strength of the relation."""
+def _pages_by_popularity(firsts: DataFrame) -> DataFrame:
+    """Each page with its ``editors`` and a number ``page`` that rises as popularity falls."""
+    return (
+        firsts.groupBy(*PAGE)
+        .agg(F.count("*").alias("editors"))
+        .orderBy(F.desc("editors"), *PAGE)
+        .withColumn("page", F.monotonically_increasing_id())
+    )
+
+
+def _relations(uptakes: DataFrame) -> DataFrame:
+    """For each ``page``, the ``related`` pages that people take up around it, with a strength."""
     followed = filter_by_predecessors(
-        uptakes,
+        uptakes.where(F.col("pages") > 1).select("user", "first_time", "page"),
         F.col("previous_1").isNotNull(),
         keys=["user"],
         blocks=time_blocks("first_time"),
-        order=["first_time", *PAGE],
+        order=["first_time", "page"],
         depth=_REACH,
     )
-    earlier = F.array_compact(F.array(*(f"previous_{step + 1}" for step in range(_REACH))))
-    other = ["other.domain", "other.title"]
-    both_ways = F.stack(F.lit(2), *PAGE, *other, *other, *PAGE)
-    meetings = (
-        followed.select(*PAGE, F.explode(earlier).alias("other"))
-        .select(both_ways.alias(*PAGE, "related_domain", "related_title"))
-        .groupBy(*PAGE, "related_domain", "related_title")
+    earlier = F.array(*(f"previous_{step + 1}.page" for step in range(_REACH)))
+    meetings = materialize(
+        followed.select("page", F.explode(earlier).alias("other"))
+        .dropna()
+        .select(F.stack(F.lit(2), "page", "other", "other", "page").alias("page", "related"))
+        .groupBy("page", "related")
         .count()
     )
-    totals = meetings.groupBy(*PAGE).agg(F.sum("count").alias("total"))
-    relations = (
-        attach(meetings, totals, PAGE)
+    totals = meetings.groupBy("page").agg(F.sum("count").alias("total"))
+    return (
+        attach(meetings, totals, ["page"])
         .withColumn("strength", F.col("count") / (F.col("total") + _SMOOTHING))
         .where(F.col("strength") >= _MIN_STRENGTH)
     )
-    reached = attach(attach(uptakes, users, ["user"]), relations, PAGE)
-    return reached.select(
-        "user", "related_domain", "related_title", F.col("strength") / F.col("pages")
-    ).toDF("user", *PAGE, "score")
+
+
+def _related_scores(own: DataFrame, relations: DataFrame) -> DataFrame:
+    """Score the pages related to a user's ``own`` by the mean strength of the relation."""
+    score = F.col("strength") / F.col("pages")
+    return attach(own, relations, ["page"]).select(
+        "user", F.col("related").alias("page"), score.alias("score")
+    )
 
 
 def _in_scopes(rows: DataFrame) -> DataFrame:
@@ -68,23 +84,22 @@ def _in_scopes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("scope", F.explode(F.array(F.concat(F.lit("@"), "domain"), F.lit(""))))
 
 
-def _popular_scores(uptakes: DataFrame, users: DataFrame, size: int) -> DataFrame:
+def _popular_scores(own: DataFrame, pages: DataFrame, size: int) -> DataFrame:
     """Score the most edited pages of each of a user's wikis, and of all wikis.
 
     A user with n pages in a scope is offered its first n + ``size``. So ``size`` of them are new
     to the user whenever that many exist, and the offers grow only as the edits do.
     """
-    pages = materialize(uptakes.groupBy(*PAGE).agg(F.count("*").alias("editors")))
-    scoped_pages = _in_scopes(pages)
-    block = F.struct(-F.col("editors"), F.pmod(F.xxhash64(*PAGE), F.lit(1024)))
+    scoped_pages = _in_scopes(pages).select("scope", "page", "editors")
+    block = number_block("page")
     ranked = with_running(
-        scoped_pages, "rank", "sum", F.lit(1), keys=["scope"], block=block, order=PAGE
+        scoped_pages, "rank", "sum", F.lit(1), keys=["scope"], block=block, order=["page"]
     )
     scope_sizes = scoped_pages.groupBy("scope").agg(F.sum("editors").alias("scope_size"))
 
     last_rank, first_rank = F.col("count") + size, F.col("first_rank")
     weight = F.when(F.col("scope") == "", _ALL_WIKIS_WEIGHT).otherwise(_OWN_WIKI_WEIGHT)
-    interests = attach(_in_scopes(uptakes).groupBy("user", "scope").count(), users, ["user"])
+    interests = _in_scopes(own).groupBy("user", "pages", "scope").count()
     offers = (
         interests.withColumn(
             "first_rank", F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW)))
@@ -97,7 +112,7 @@ def _popular_scores(uptakes: DataFrame, users: DataFrame, size: int) -> DataFram
     )
     chance = F.col("count") / F.col("pages") * F.col("editors") / F.col("scope_size")
     return attach(offers, attach(ranked, scope_sizes, ["scope"]), ["scope", "rank"]).select(
-        "user", *PAGE, (weight * chance).alias("score")
+        "user", "page", (weight * chance).alias("score")
     )
 
 
@@ -108,19 +123,21 @@ def suggest_pages(edits: DataFrame, size: int = 10, min_pages: int = 3) -> DataF
     being taken up by others shortly before or after one of the user's own. Only such neighbours
     in time are related, so the work is linear in the edits. Popular pages fill the list.
     """
-    uptakes = materialize(edits.groupBy("user", *PAGE).agg(F.min("event_time").alias("first_time")))
-    users = uptakes.groupBy("user").agg(F.count("*").alias("pages"))
-    users = users.where(F.col("pages") >= min_pages)
+    firsts = materialize(edits.groupBy("user", *PAGE).agg(F.min("event_time").alias("first_time")))
+    pages = materialize(_pages_by_popularity(firsts))
+    users = firsts.groupBy("user").agg(F.count("*").alias("pages"))
+    numbered = attach(firsts, pages, PAGE).select("user", "domain", "page", "first_time")
+    uptakes = materialize(attach(numbered, users, ["user"]))
+    own = uptakes.where(F.col("pages") >= min_pages)
     scores = (
-        _related_scores(uptakes, users)
-        .unionByName(_popular_scores(uptakes, users, size))
-        .groupBy("user", *PAGE)
-        # A decimal sum does not depend on the order of its terms, so ties stay ties.
-        .agg(F.sum(F.col("score").cast("decimal(18, 15)")).alias("score"))
-        .join(uptakes, ["user", *PAGE], "left_anti")
+        _related_scores(own, _relations(uptakes))
+        .unionByName(_popular_scores(own, pages, size))
+        .groupBy("user", "page")
+        .agg(F.sum((F.col("score") * _POINTS).cast("long")).alias("points"))
+        .join(own, ["user", "page"], "left_anti")
     )
-    best = top_per_group(scores, ["user"], [F.desc("score"), *PAGE], size)
-    return best.select(user_name(), "place", *PAGE)
+    best = top_per_group(scores, ["user"], [F.desc("points"), "page"], size)
+    return attach(best, pages, ["page"]).select(user_name(), "place", *PAGE)
 
 
 def page_recommendations(events: DataFrame, cutoff: datetime, size: int = 10) -> DataFrame:

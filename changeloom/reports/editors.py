@@ -11,13 +11,17 @@ from changeloom.functions.events import (
     domain,
     event_id,
     has_domain,
+    has_page,
     is_edit,
     is_human_edit,
     user_name,
 )
+from changeloom.functions.text import is_undo
 from changeloom.functions.times import MINUTE
 from changeloom.operators.timeline import timed
 from changeloom.plans.intervals import earliest_peak, trailing_distinct, with_session_start
+from changeloom.plans.ordered import filter_by_predecessors, time_blocks
+from changeloom.schema import PAGE
 
 
 def rolling_active_editors(events: DataFrame) -> DataFrame:
@@ -146,3 +150,38 @@ def unflagged_fast_editors(
         )
         .where(F.col("peak_rate") >= min_rate)
     )
+
+
+def undone_edits(events: DataFrame) -> DataFrame:
+    """How often each account's edits are taken back by others, and how often it takes one back.
+
+    An edit is undone if the page's next edit is by another account and its summary calls it an
+    undo. Bots count, and so does a redelivered edit, but only once.
+    """
+    edits = (
+        timed(events.where(is_edit() & has_page() & F.col("user").isNotNull()))
+        .groupBy(*PAGE, "event_time", "user")
+        .agg(F.bool_or(is_undo(F.col("comment"))).alias("says_undo"))
+    )
+    in_turn = filter_by_predecessors(
+        edits,
+        F.lit(True),
+        keys=PAGE,
+        blocks=time_blocks("event_time"),
+        order=["event_time", "user"],
+    )
+    undone = F.when(F.col("says_undo"), F.nullif("previous_1.user", "user"))
+    own_part = F.nvl2(undone, F.lit("undo"), F.lit("edit"))
+    parts = F.stack(F.lit(2), "user", own_part, undone, F.lit("undone"))
+    part = F.col("part")
+    return (
+        in_turn.select(parts.alias("user_name", "part"))
+        .dropna()
+        .groupBy("user_name")
+        .agg(
+            F.count_if(part != "undone").alias("edit_count"),
+            F.count_if(part == "undo").alias("undos_made"),
+            F.count_if(part == "undone").alias("undone_edits"),
+        )
+        .withColumn("undone_share", F.col("undone_edits") / F.col("edit_count"))
+    )

@@ -101,3 +101,8 @@ def edit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def unflagged_fast_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that edit at machine speed without the bot flag."""
     return editors.unflagged_fast_editors(Dataset(spark, data_dir).stream_changes())
+
+
+def undone_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each account's edits are taken back."""
+    return editors.undone_edits(Dataset(spark, data_dir).stream_changes())

@@ -15,11 +15,14 @@ DEFAULTS = {
 }
 
 
-def start_session(name: str) -> SparkSession:
-    """The active session as it is, or a new one with ``DEFAULTS`` where the cluster sets none."""
+def start_session(name: str, web_ui: bool = False) -> SparkSession:
+    """The active session as it is, or a new one with ``DEFAULTS`` where the cluster sets none.
+
+    A new session serves Spark's web page only if ``web_ui`` asks for it.
+    """
     if active := SparkSession.getActiveSession():
         return active
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", web_ui).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in DEFAULTS.items():
         if not submitted.contains(key):

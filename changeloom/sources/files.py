@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from changeloom.operators.lines import WHOLE_FILE_SUFFIX, split_payloads
 from changeloom.schema import ARCHIVE_SCHEMA, CAPTURE_SCHEMA
-from changeloom.sources.parquet import read_parquet, stream_parquet
+from changeloom.sources.parquet import file_stream, read_parquet, stream_parquet
 
 Layout = Literal["text", "bundle"]
 
@@ -34,7 +35,7 @@ def stream_captures(
     """
     if layout == "bundle":
         return stream_parquet(spark, path, CAPTURE_SCHEMA, options)
-    reader = spark.readStream.options(**(options or {}))
+    reader = file_stream(spark, options)
     return reader.text(path, lineSep=line_end * 2, recursiveFileLookup=True).toDF("body")
 
 
@@ -57,7 +58,20 @@ def read_payloads(spark: SparkSession, path: str, layout: Layout = "text") -> Da
     """
     if layout == "bundle":
         return split_payloads(read_archive(spark, path)).select("value")
+    return _text_payloads(spark.read, path)
+
+
+def stream_payloads(
+    spark: SparkSession, path: str, options: Mapping[str, object] | None = None
+) -> DataFrame:
+    """``read_payloads`` as a stream of the text files that land in the folder ``path``."""
+    return _text_payloads(file_stream(spark, options), path)
+
+
+def _text_payloads(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     whole = F.col("_metadata.file_name").endswith(WHOLE_FILE_SUFFIX)
-    lines = spark.read.text(path, recursiveFileLookup=True).where(~whole)
-    documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(whole)
+    lines = reader.text(path, wholetext=False, recursiveFileLookup=True).where(~whole)
+    documents = reader.text(
+        path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{WHOLE_FILE_SUFFIX}"
+    )
     return lines.unionByName(documents.where(F.col("value") != ""))

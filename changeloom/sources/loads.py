@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
 from changeloom.sources.storage import Location, OwnFolder
@@ -12,6 +13,10 @@ from changeloom.sources.storage import Location, OwnFolder
 _VALID_KEY = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _VISIBLE = "[^_.]*"
 
+# An object store renames by copying, so a large load moves its files on several threads.
+_FILES_PER_THREAD = 16
+_MAX_THREADS = 32
+
 
 def new_key() -> str:
     """A load key that was never used."""
@@ -65,12 +70,21 @@ class LoadJournal:
                 _move_files(self._staging / attempt / "files", target, key)
 
 
-def _move_files(source: Location, target: Location, prefix: str) -> None:
-    for name in source.names(_VISIBLE):
-        if "=" in name:
-            _move_files(source / name, target / name, prefix)
-            continue
+def _moves(source: Location, target: Location, prefix: str) -> Iterator[tuple[Location, Location]]:
+    """Each data file below ``source``, in partition folders too, and its place below ``target``."""
+    if names := source.names(_VISIBLE):
         target.make_folder()
-        # An object store renames by copying, so a crash can leave a file in both places.
-        with suppress(FileExistsError):
-            (source / name).move_to(target / f"{prefix}-{name}")
+    for name in names:
+        if "=" in name:
+            yield from _moves(source / name, target / name, prefix)
+        else:
+            yield source / name, target / f"{prefix}-{name}"
+
+
+def _move_files(source: Location, target: Location, prefix: str) -> None:
+    moves = list(_moves(source, target, prefix))
+    with ThreadPoolExecutor(min(len(moves) // _FILES_PER_THREAD + 1, _MAX_THREADS)) as threads:
+        for moving in [threads.submit(file.move_to, place) for file, place in moves]:
+            # A crash during a rename by copy can leave a file in both places.
+            with suppress(FileExistsError):
+                moving.result()

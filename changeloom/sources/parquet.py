@@ -26,11 +26,19 @@ def read_parquet(
     return _over_idle_cores(rows, source) if spread and source.is_file() else rows
 
 
+def file_stream(spark: SparkSession, options: Mapping[str, object] | None) -> DataStreamReader:
+    """A reader with ``options`` that picks up a file however old its date is.
+
+    By default Spark silently skips files that are a week older than the newest it has seen.
+    """
+    return spark.readStream.option("maxFileAge", "36500d").options(**(options or {}))
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Follow the files that land in the folder ``path``, or stream that single file."""
-    reader = spark.readStream.schema(schema).options(**(options or {}))
+    reader = file_stream(spark, options).schema(schema)
     source = Location(spark, path)
     if not source.is_file():
         return reader.parquet(path)

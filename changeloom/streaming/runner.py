@@ -1,16 +1,22 @@
-"""Starting streams: how often they run and where they keep their position."""
+"""Starting streams: how often they run, where they keep their position and what they log."""
 
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from changeloom.sources.storage import Location
 
+_log = logging.getLogger(__name__)
+
+_REPORT_EVERY_SECONDS = 10
+
 
 @dataclass(frozen=True)
 class Cadence:
@@ -44,11 +50,33 @@ def run_writer(
         if cadence.until_drained and cadence.interval_seconds:
             query.processAllAvailable()
         else:
-            query.awaitTermination()
+            _await_reporting(query, cadence)
     finally:
         query.stop()
 
 
+def _await_reporting(query: StreamingQuery, cadence: Cadence) -> None:
+    reported, ended = None, False
+    while not ended:
+        ended = query.awaitTermination(_REPORT_EVERY_SECONDS)
+        latest = query.lastProgress
+        if latest and latest.numInputRows and latest.batchId != reported:
+            reported = latest.batchId
+            report_batch(latest, cadence)
+
+
+def report_batch(batch: StreamingQueryProgress, cadence: Cadence) -> None:
+    """Log a batch's size, time and state, and warn if it took longer than the interval."""
+    seconds = batch.batchDuration / 1000
+    state_rows = sum(operator.numRowsTotal for operator in batch.stateOperators)
+    _log.info(
+        "batch %d read %d rows in %.1f s; %d rows of state",
+        *(batch.batchId, batch.numInputRows, seconds, state_rows),
+    )
+    if 0 < cadence.interval_seconds < seconds:
+        _log.warning("batch %d overran its %g s interval", batch.batchId, cadence.interval_seconds)
+
+
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], None],

@@ -28,7 +28,8 @@ _DOMAINS = ["a.example"] * 8 + ["b.example"] * 3 + ["c.example", "A.example", "
 _TITLES = ["Hot"] * 8 + ["hot", "Café", "Café", "～", "\U0001f331", "", 'It\'s "x"']
 _USERS = ["Ann"] * 5 + ["Bo"] * 3 + ["ann", "", "～", "\U0001f331", "10.0.0.1", "10.0.0.1\n"]
 _USERS += ["1:2:3:4:5:6:7:Ab", "::1"]
-_COMMENTS = ["", "fix typo", "Fix FIX fix2x", "a\nb\r\nc d", "back\\slash {x}?", "Köln 東京"]
+_COMMENTS = ["", "Undo: fix typo", "Undoing Fix FIX fix2x"]
+_COMMENTS += ["a\nb\r\nc d", "back\\slash {x}?", "Köln 東京"]
 _TYPES = ["edit"] * 14 + ["new", "log", "log", "categorize", "Edit", "edit "]
 _NO_TIMES = ["", "unknown", "1741000000", "2025-02-30T10:00:00Z"]
 _FAR_TIMES = ["1969-12-31T23:59:58.25Z", "1969-12-31T23:30:00Z", "2037-08-09T01:00:00Z"]

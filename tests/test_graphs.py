@@ -11,7 +11,7 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
-from changeloom.graphs import components, overlap, queries
+from changeloom.graphs import attention, components, overlap, queries
 from changeloom.graphs.components import connected_groups
 from changeloom.graphs.renames import page_moves, page_rename_chains
 from changeloom.plans import joins
@@ -73,6 +73,12 @@ def test_attention_rank(spark, request, dataset):
     assert_same_rows(queries.page_attention_rank(spark, data_dir), expected)
 
 
+def test_attention_rank_with_hubs_dealt_into_bands(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(attention, "_BAND_LINKS", 4)
+    expected = ranks_by_definition(sql_rows(EDITS, awkward_dir))
+    assert_same_rows(queries.page_attention_rank(spark, awkward_dir), expected)
+
+
 def test_long_chains_become_one_group_each(spark):
     neighbouring = F.explode(F.array(F.col("id"), F.col("id") + 2)).alias("place")
     labelled = connected_groups(spark.range(600).select("id", neighbouring), "id", ["place"])

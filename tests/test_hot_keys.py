@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from changeloom.audits import delivery, fields
 from changeloom.graphs.attention import page_transitions
+from changeloom.jobs.maintenance import exposed_events
 from changeloom.jobs.unify import smallest_copies
 from changeloom.reports import domains, editors, pages, trends
 from changeloom.schema import EVENT_SCHEMA
@@ -64,12 +65,18 @@ def test_a_plain_window_would_be_caught(lopsided, key):
     assert busiest_share(numbered) > FAIR_SHARE
 
 
+def exposed_events_with_a_hidden_user(events):
+    return exposed_events(events.withColumn("user", F.when(F.col("id") % 7 > 0, F.col("user"))))
+
+
 @pytest.mark.parametrize(
     "analysis",
     [
         delivery.change_id_gaps,
         delivery.duplicate_inflation,
         pytest.param(lambda events: delivery.conflicting_copies(events, events), id="conflicts"),
+        pytest.param(lambda events: delivery.reconcile_routes(events, events), id="reconcile"),
+        exposed_events_with_a_hidden_user,
         fields.field_profile,
         smallest_copies,
         domains.activity_cube,
@@ -79,6 +86,7 @@ def test_a_plain_window_would_be_caught(lopsided, key):
         trends.trending_pages,
         editors.rolling_active_editors,
         editors.edit_concentration,
+        editors.undone_edits,
         pytest.param(lambda events: editors.unflagged_fast_editors(events, 2), id="fast_editors"),
         page_transitions,
     ],

@@ -2,14 +2,16 @@
 
 import json
 import logging
+import os
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from changeloom.jobs import rollup
-from changeloom.jobs.backfill import load_new_files, republish_missing, run_backfill
+from changeloom.jobs.backfill import follow_files, load_new_files, republish_missing, run_backfill
 from changeloom.jobs.chain import run_feed_to_summary
 from changeloom.jobs.ingest import record_census, run_ingest, run_ingest_with_quarantine, run_tail
 from changeloom.jobs.maintenance import widen_table
@@ -21,7 +23,7 @@ from changeloom.sources.database import Database
 from changeloom.sources.dataset import Dataset
 from changeloom.sources.files import stream_captures
 from changeloom.sources.topics import FolderTopic
-from changeloom.streaming.runner import UNTIL_DRAINED
+from changeloom.streaming.runner import UNTIL_DRAINED, Cadence, report_batch
 from tests.support import (
     Crash,
     assert_same_rows,
@@ -266,3 +268,48 @@ def test_merging_a_batch_into_the_unified_table_again_changes_nothing(
         merge_into_unified(batch, database, "unified", "side", "batch", "monday")
     assert database.read("unified").count() == batch.agg(F.count_distinct("meta.id")).first()[0]
     assert_same_rows(database.read("side").drop("origin"), batch.where("meta.id IS NULL"))
+
+
+def test_a_stream_logs_its_batches(topic, database, checkpoints, caplog):
+    publish(topic, event(), event(), None)
+    with caplog.at_level(logging.INFO, "changeloom"):
+        run_ingest(topic, database, "raw", checkpoints, UNTIL_DRAINED)
+    assert "batch 0 read 3 rows" in caplog.text and "overran" not in caplog.text
+
+
+@pytest.mark.parametrize(("seconds", "warned"), [(60, False), (61, True)])
+def test_a_stream_warns_when_it_falls_behind(caplog, seconds, warned):
+    batch = SimpleNamespace(batchId=7, numInputRows=1, stateOperators=[])
+    batch.batchDuration = 1000 * seconds
+    report_batch(batch, Cadence(60))
+    assert ("batch 7 overran its 60 s interval" in caplog.text) == warned
+
+
+def land(path, text, days_old=0):
+    path.parent.mkdir(exist_ok=True)
+    path.write_text(text)
+    dated = path.stat().st_mtime - 86400 * days_old
+    os.utime(path, (dated, dated))
+
+
+def test_the_relay_takes_a_capture_with_an_old_date(spark, feed, topic, checkpoints):
+    for name, days_old in [("new", 0), ("old", 30)]:
+        land(feed / f"{name}.sse", f"data: {name}\n\n", days_old)
+        run_relay(stream_captures(spark, str(feed)), topic, checkpoints, cadence=UNTIL_DRAINED)
+    assert_same_rows(topic.read().select("value"), [(b"new",), (b"old",)])
+
+
+@pytest.mark.parametrize("batch_bytes", [1, 1 << 20])
+def test_followed_files_are_loaded_once_however_late(feed, open_database, checkpoints, batch_bytes):
+    def loaded_ids():
+        database = open_database()
+        follow_files(str(feed), database, "batch", checkpoints, UNTIL_DRAINED, batch_bytes)
+        return database.read("batch").select("id")
+
+    land(feed / "a.jsonl", '{"id": 1}\n\n')
+    land(feed / "b.json", '{\n"id": 2\n}')
+    assert_same_rows(loaded_ids(), [(1,), (None,), (2,)])
+    forget_last_commit(checkpoints)
+    land(feed / "older" / "a.jsonl", '{"id": 1}', days_old=30)
+    land(feed / "empty.json", "")
+    assert_same_rows(loaded_ids(), [(1,), (None,), (2,), (1,)])

@@ -1,4 +1,4 @@
-"""Compaction, retention and widening of the raw table."""
+"""Compaction, retention, widening and redaction of the raw table."""
 
 import json
 from collections import Counter
@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from changeloom.jobs import rollup
 from changeloom.jobs.backfill import run_backfill
 from changeloom.jobs.ingest import run_ingest
-from changeloom.jobs.maintenance import archive_old_events, compact_by_day, widen_table
+from changeloom.jobs.maintenance import (
+    archive_old_events,
+    compact_by_day,
+    redact_hidden_fields,
+    widen_table,
+)
 from changeloom.operators.rollup import hourly_edit_counts
 from changeloom.sources import loads
 from changeloom.sources.dataset import Dataset
@@ -155,3 +160,30 @@ def test_only_changed_days_are_recounted(spark, open_database, tmp_path, monkeyp
     archive_old_events(open_database(), "raw", str(tmp_path / "export"), CUTOFF)
     load("as-many-as-were-archived", *[event(domain="b.example")] * 2)
     assert date(2025, 3, 3) in days_recounted()
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_redaction_blanks_only_what_another_copy_hides(spark, database, by_day):
+    before_and_after = [
+        (("1", "Ann", "rude"), ("1", "Ann", None)),
+        (("1", "Ann", "(hidden)"), ("1", "Ann", "(hidden)")),
+        (("2", "Bo", "fine"), ("2", None, "fine")),
+        (("2", None, "fine"), ("2", None, "fine")),
+        (("3", "Cy", ""), ("3", "Cy", "")),
+        (("3", "Cy", "reworded"), ("3", "Cy", "reworded")),
+        ((None, "Di", "kept"), (None, "Di", "kept")),
+        ((None, None, None), (None, None, None)),
+    ]
+    before, after = zip(*before_and_after)
+    stored = [event(meta_id=key, user=user, comment=comment) for key, user, comment in before]
+    database.table("raw").append(events_frame(spark, stored))
+    if by_day:
+        compact_by_day(database, "raw")
+    columns = database.read("raw").columns
+    redact_hidden_fields(database, "raw")
+    assert database.read("raw").columns == columns
+    assert_same_rows(database.read("raw").select("meta.id", "user", "comment"), list(after))
+
+    generation = database.parquet_table("raw").generation()
+    redact_hidden_fields(database, "raw")
+    assert database.parquet_table("raw").generation() == generation

@@ -152,3 +152,8 @@ def test_a_keyed_table_follows_a_dictionary_through_folds_and_restarts(spark, op
         expected = {key: value for key, value in (expected | step).items() if value != -1}
         assert_same_rows(spark.table(table.name), list(expected.items()))
     assert log.read().count() == 2 + 1 + 2
+
+
+def test_a_load_of_many_files_arrives_whole(spark, database):
+    database.table("t").append(spark.range(50, numPartitions=50), "load")
+    assert len(database.read("t").inputFiles()) == database.read("t").distinct().count() == 50
