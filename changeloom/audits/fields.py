@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.payloads import json_members
+from changeloom.functions.payloads import STRING_MARK, json_members, member_name
 from changeloom.operators.parse import expand_struct, flatten_meta
 from changeloom.operators.timeline import with_event_time
 from changeloom.schema import EVENT_SCHEMA, FLAT_FIELDS
@@ -13,33 +13,24 @@ from changeloom.schema import EVENT_SCHEMA, FLAT_FIELDS
 CLOCK_TOLERANCE_SECONDS = 60
 
 
-def _replace_quotes(text: Column, old: str, new: str) -> Column:
-    for quote in "\"'":
-        text = F.replace(text, F.lit(quote + old), F.lit(quote + new))
-    return text
-
-
 def payload_schema_drift(records: DataFrame) -> DataFrame:
     """Each top-level key and JSON kind in the readable payloads, and when it was seen.
 
-    Payloads are read into a map of text by the same lenient parser as in the ingest. Such a map
-    cannot tell ``7`` from ``"7"``, so a space is first put after every quote: it is harmless
-    after a closing one, and makes every string, and nothing else, begin with a space.
+    Payloads are read by the same lenient parser as in the ingest.
     """
-    spaced = _replace_quotes(F.col("value").cast("string"), "", " ")
-    parsed = F.struct(json_members(spaced).alias("members"))
+    parsed = F.struct(json_members(F.col("value").cast("string")).alias("members"))
     keys = F.map_keys("members")
     later_keys = F.slice("repeating", F.col("index") + 2, F.array_size("repeating"))
     initial = F.col("initial")
     kind = (
         F.when(initial.isNull(), "null")
-        .when(initial == " ", "string")
+        .when(initial == STRING_MARK, "string")
         .when(initial == "{", "object")
         .when(initial == "[", "array")
         .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-    key_name = _replace_quotes(F.substr("key", F.lit(2)), " ", "")
+    key_name = member_name(F.col("key"))
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     return (
         expand_struct(records, parsed, keep=["record_time"])

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+STRING_MARK = " "
+
 
 def encode_payload(text: Column) -> Column:
     """The UTF-8 bytes of ``text``, whether or not it is JSON."""
@@ -22,9 +24,31 @@ def payload_size(value: Column) -> Column:
     return F.octet_length(value).cast("long")
 
 
+def _after_quotes(text: Column, old: str, new: str) -> Column:
+    for quote in "\"'":
+        text = F.replace(text, F.lit(quote + old), F.lit(quote + new))
+    return text
+
+
 def json_members(text: Column) -> Column:
-    """The top-level keys and values as text; null unless ``text`` begins with a whole object."""
-    return F.from_json(text, "map<string, string>")
+    """The top-level keys and values as text; null unless ``text`` begins with a whole object.
+
+    A repeated key is there each time. Plain text could not tell ``7`` from ``"7"``, so a space is
+    first put after every quote: it is harmless after a closing one, and makes every key and every
+    string, and nothing else, begin with ``STRING_MARK``.
+    """
+    return F.from_json(_after_quotes(text, "", STRING_MARK), "map<string, string>")
+
+
+def member_name(key: Column) -> Column:
+    """A key of ``json_members`` as it was sent."""
+    return _after_quotes(F.substr(key, F.lit(2)), STRING_MARK, "")
+
+
+def last_member(members: Column, name: str) -> Column:
+    """The last value that ``json_members`` has for the key ``name``."""
+    index = F.array_position(F.reverse(F.map_keys(members)), STRING_MARK + name) - 1
+    return F.get(F.reverse(F.map_values(members)), index.cast("int"))
 
 
 def json_fields(value: Column, schema: StructType, flag: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeloom.functions.times import MINUTE, micros, micros_between
 from changeloom.operators.timeline import human_page_edits
 from changeloom.plans.joins import attach
-from changeloom.plans.lineage import cached, materialize, materialize_measuring
+from changeloom.plans.lineage import cached, materialize_measuring
 from changeloom.plans.ordered import filter_by_predecessors, time_blocks
 from changeloom.schema import PAGE
 

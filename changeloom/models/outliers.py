@@ -7,81 +7,106 @@ or weights, and a trait's score can be read directly: 3 means one account in a t
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeloom.functions.events import event_id, is_human_edit, user_name
-from changeloom.functions.times import MINUTE, slot_number
+from changeloom.functions.times import HOUR, MINUTE, slot_number
 from changeloom.operators.timeline import with_event_time
 from changeloom.plans.lineage import materialize
 
+_HABITS = ("blank", "repeat", "link", "shout")
 ASPECTS = {
     "pace": ("peak_per_minute",),
-    "reach": ("pages", "domains"),
-    "summaries": ("blank_share", "repeat_share", "link_share", "shout_share"),
+    "reach": ("peak_pages_per_hour", "peak_domains_per_hour"),
+    "summaries": tuple(f"{habit}_share" for habit in _HABITS),
 }
 _TRAITS = [trait for traits in ASPECTS.values() for trait in traits]
 
-# Shares are taken as if each account had this many more, ordinary edits, so one edit proves little.
-_PRIOR_EDITS = 3
-
+# A habit counts only as far as its share lies this many standard errors above everyone's.
+_STANDARD_ERRORS = 3
 
-def editor_traits(events: DataFrame) -> DataFrame:
-    """Pace, reach and style of summaries of each account without the bot flag.
 
-    A blank summary, like any other wording, is a habit only from its second use on.
-    """
+def _edit_facts(events: DataFrame) -> DataFrame:
+    """Each human edit once, with hashes of its page and wording and the style of its summary."""
     comment = F.trim(F.coalesce("comment", F.lit("")))
-    styles = {
-        "link": comment.rlike(r"(?i)https?://|www\."),
-        "shout": comment.rlike(r"\p{Lu}{6}|[!?]{3}"),
-    }
-    edits = materialize(
+    return (
         with_event_time(events.where(is_human_edit()))
         .select(
-            *("user", event_id(), "event_time", "domain"),
+            *(user_name(), event_id(), "event_time", "domain"),
             F.when(F.col("title").isNotNull(), F.xxhash64("domain", "title")).alias("page"),
             F.when(comment != "", F.xxhash64(comment)).alias("wording"),
-            *(style.alias(name) for name, style in styles.items()),
+            comment.rlike(r"(?i)https?://|www\.").alias("link"),
+            comment.rlike(r"\p{Lu}{6}|[!?]{3}").alias("shout"),
         )
         .distinct()
         .drop("meta_id")
     )
-    # An edit without a time still fell in some minute, so no peak is below one.
+
+
+def editor_traits(events: DataFrame) -> DataFrame:
+    """Pace, reach and habits in the summaries of each account without the bot flag.
+
+    Pace and reach are peaks and habits are shares, so long and steady work raises none of them.
+    """
+    edits = materialize(_edit_facts(events))
+    timed_edits = edits.where(F.col("event_time").isNotNull())
     pace = (
-        edits.groupBy("user", slot_number("event_time", MINUTE))
-        .agg(F.count("event_time").alias("count"))
-        .groupBy(user_name())
-        .agg(F.greatest(F.max("count"), F.lit(1)).alias("peak_per_minute"))
+        timed_edits.groupBy("user_name", slot_number("event_time", MINUTE))
+        .count()
+        .groupBy("user_name")
+        .agg(F.max("count").alias("peak_per_minute"))
     )
-    padded, blanks = F.count("*") + _PRIOR_EDITS, F.count_if(F.isnull("wording"))
-    return (
-        edits.groupBy(user_name())
-        .agg(
-            F.count("*").alias("edit_count"),
-            F.count_distinct("page").alias("pages"),
-            F.count_distinct("domain").alias("domains"),
-            (F.greatest(blanks - 1, F.lit(0)) / padded).alias("blank_share"),
-            ((F.count("wording") - F.count_distinct("wording")) / padded).alias("repeat_share"),
-            *((F.count_if(name) / padded).alias(f"{name}_share") for name in styles),
-        )
-        .join(pace, "user_name")
+    reach = (
+        timed_edits.groupBy("user_name", slot_number("event_time", HOUR).alias("hour"), "domain")
+        .agg(F.count_distinct("page").alias("pages"))
+        .groupBy("user_name", "hour")
+        .agg(F.sum("pages").alias("pages"), F.count("domain").alias("domains"))
+        .groupBy("user_name")
+        .agg(*(F.max(name).alias(f"peak_{name}_per_hour") for name in ("pages", "domains")))
     )
+    habits = edits.groupBy("user_name").agg(
+        F.count("*").alias("edit_count"),
+        (F.count_if(F.isnull("wording")) / F.count("*")).alias("blank_share"),
+        ((F.count("wording") - F.count_distinct("wording")) / F.count("*")).alias("repeat_share"),
+        *((F.count_if(name) / F.count("*")).alias(f"{name}_share") for name in ("link", "shout")),
+    )
+    # An edit without a time or a page was still made sometime and somewhere.
+    peaks = {name: F.greatest(name, F.lit(1)) for name in (*ASPECTS["pace"], *ASPECTS["reach"])}
+    traits = habits.join(pace, "user_name", "left").join(reach, "user_name", "left")
+    return traits.withColumns(peaks)
+
+
+def _usual_shares(traits: DataFrame) -> dict[str, float]:
+    """The share of all edits that shows each habit."""
+    edits = F.col("edit_count")
+    overall = (
+        F.zeroifnull(F.sum(F.col(name) * edits) / F.sum(edits)).alias(name)
+        for name in ASPECTS["summaries"]
+    )
+    return traits.agg(*overall).first().asDict()
 
 
-def _level(trait: str) -> Column:
-    """The trait on a scale of at most a few hundred steps: percent, or quarter doublings."""
-    scaled = F.col(trait) * 100 if trait.endswith("_share") else F.log2(F.col(trait) + 1) * 4
-    return F.ceil(scaled).alias(trait)
+def _level(trait: str, usual_shares: Mapping[str, float]) -> Column:
+    """The trait on a scale of at most a few hundred steps: quarter doublings, or percent.
+
+    Of a share only the excess counts that neither chance nor one single edit explains.
+    """
+    if trait not in usual_shares:
+        return F.ceil(F.log2(F.col(trait) + 1) * 4).alias(trait)
+    usual, edits = usual_shares[trait], F.col("edit_count")
+    explained = usual + _STANDARD_ERRORS * F.sqrt(usual * (1 - usual) / edits) + 1 / edits
+    return F.ceil(F.greatest(F.col(trait) - explained, F.lit(0)) * 100).alias(trait)
 
 
-def _rarities(traits: DataFrame) -> Column:
+def _rarities(levels: DataFrame) -> Column:
     """A map from trait and level to the base-10 rarity of reaching that level."""
     trait = Window.partitionBy("trait")
     at_or_above = F.sum("count").over(trait.orderBy(F.desc("level")))
     return (
-        traits.select(*map(_level, _TRAITS))
-        .unpivot([], _TRAITS, "trait", "level")
+        levels.unpivot([], _TRAITS, "trait", "level")
         .groupBy("trait", "level")
         .count()
         .withColumn("rarity", F.log10(F.sum("count").over(trait) / at_or_above))
@@ -99,9 +124,11 @@ def unusual_editor_scores(events: DataFrame) -> DataFrame:
     aspect that adds the most.
     """
     traits = materialize(editor_traits(events))
+    usual_shares = _usual_shares(traits)
+    levels = {name: _level(name, usual_shares) for name in _TRAITS}
 
     def rarity(name: str) -> Column:
-        return F.col("rarities")[name][_level(name)]
+        return F.col("rarities")[name][levels[name]]
 
     scores = {f"{aspect}_score": sum(map(rarity, names)) for aspect, names in ASPECTS.items()}
     reasons = (
@@ -109,7 +136,7 @@ def unusual_editor_scores(events: DataFrame) -> DataFrame:
         for aspect in ASPECTS
     )
     return (
-        traits.withColumn("rarities", _rarities(traits))
+        traits.withColumn("rarities", _rarities(traits.select(*levels.values())))
         .withColumns(scores)
         .select(
             "user_name",

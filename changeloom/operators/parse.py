@@ -6,12 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from changeloom.functions.payloads import decode_payload, json_fields, json_members, payload_size
+from pyspark.sql.types import BooleanType, IntegralType, StructField, StructType
+
+from changeloom.functions.payloads import (
+    decode_payload,
+    json_fields,
+    json_members,
+    last_member,
+    payload_size,
+)
 from changeloom.schema import EVENT_SCHEMA, META_FIELDS
 
 _FLAGGED = "_flagged_payload"
+_MEMBERS = "_flagged_members"
 
 
 def payload_texts(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -40,13 +47,25 @@ def parse_events(
     are dropped, and a wrongly typed field is null while its siblings survive. Of the input's
     columns only ``keep`` remain.
 
-    Spark flags a wrong type and broken text alike, and keeps the fields before a break that lies
-    inside a nested object. The few flagged payloads are therefore read again to tell them apart.
+    Spark flags a wrong type and broken text alike. It keeps the fields before a break that lies
+    inside a nested object, and the earlier value of a key that comes again with a wrong type. The
+    few flagged payloads are therefore read again to put that right.
     """
     parsed = expand_struct(records, json_fields(F.col("value"), schema, _FLAGGED), keep)
-    complete = F.isnull(_FLAGGED) | json_members(F.col(_FLAGGED)).isNotNull()
-    fields = {name: F.when(complete, F.col(name)) for name in schema.names}
-    return parsed.withColumns(fields).drop(_FLAGGED)
+    clean = F.isnull(_FLAGGED)
+    fields = {field.name: F.when(clean | _holds(field), F.col(field.name)) for field in schema}
+    reread = parsed.withColumn(_MEMBERS, json_members(F.col(_FLAGGED)))
+    return reread.withColumns(fields).drop(_FLAGGED, _MEMBERS)
+
+
+def _holds(field: StructField) -> Column:
+    """A flagged payload is a whole object, and what was read for ``field`` is its last value."""
+    members = F.col(_MEMBERS)
+    if isinstance(field.dataType, StructType):
+        return last_member(members, field.name).startswith("{")
+    if isinstance(field.dataType, IntegralType | BooleanType):
+        return last_member(members, field.name) == F.col(field.name).cast("string")
+    return members.isNotNull()
 
 
 def flatten_meta(events: DataFrame) -> DataFrame:

@@ -221,3 +221,15 @@ def test_planted_vandals_lead_the_review_queue(spark):
         ("Seller", "summaries"),
     }
     assert [row.score for row in queue if row.user_name == "Echo"] == [0]
+
+
+def test_long_and_steady_work_is_not_suspicious(spark):
+    def edits(user, count):
+        return [
+            event(at(hours=n), user=user, title=f"P{n}", comment=f"fix {n}" if n % 4 else "")
+            for n in range(count)
+        ]
+
+    ordinary = [edit for user in range(40) for edit in edits(f"U{user}", 1 + user % 5)]
+    queue = unusual_editor_scores(events_frame(spark, ordinary + edits("Veteran", 500)))
+    assert queue.where(F.col("user_name") == "Veteran").first().score == 0

@@ -31,6 +31,9 @@ READABLE = {
     '{"Type":"edit"}': {},
     '{"id":1,"id":2}': {"id": 2},
     '{"id":1,"id":null}': {},
+    '{"id":1,"id":"1","bot":true,"bot":0,"namespace":-0}': {"namespace": 0},
+    '{"id":"x","id":2,"bot":false}': {"id": 2, "bot": False},
+    '{"meta":{"id":"a"},"meta":"{}","title":"it\'s \\"x\\""}': {"title": 'it\'s "x"'},
     ' \n{"id":\n1} tail': {"id": 1},
     "{'id':1}": {"id": 1},
     '{"title":"Köln 東京 \\ud83c\\udf31"}': {"title": "Köln 東京 \U0001f331"},
