@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from changeloom.functions.times import MINUTE, micros, micros_between
 from changeloom.operators.timeline import human_page_edits
 from changeloom.plans.joins import attach
-from changeloom.plans.lineage import cached, materialize_measuring
+from changeloom.plans.lineage import cached, materialize, materialize_measuring
 from changeloom.plans.ordered import filter_by_predecessors, time_blocks
 from changeloom.schema import PAGE
 
 # The links out of a page are dealt into bands of about this many, so no task holds a whole hub.
-_BAND_LINKS = 50_000
+_BAND_LINKS = 100_000
+_ORIGIN = ["page_id", "band"]
 
 
 def page_transitions(events: DataFrame, within: timedelta = 30 * MINUTE) -> DataFrame:
@@ -70,11 +72,21 @@ def _links(transitions: DataFrame, pages: DataFrame, damping: float) -> DataFram
     )
 
 
+def _held_in_place(links: DataFrame) -> AbstractContextManager[DataFrame]:
+    """``links`` sorted and cached for the join of every iteration, unless they fit in one band."""
+    written, count = materialize_measuring(links, F.count("*"))
+    if count <= _BAND_LINKS:
+        return nullcontext(written)
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = written.repartition(tasks, *_ORIGIN).sortWithinPartitions(*_ORIGIN)
+    return cached(placed.hint("merge"))
+
+
 def _passed_on(scores: DataFrame, links: DataFrame) -> DataFrame:
     """The ``inflow`` that each page receives along ``links``."""
     per_band = scores.withColumn("band", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
     return (
-        links.join(per_band.hint("merge"), ["page_id", "band"])
+        links.join(per_band, _ORIGIN)
         .groupBy(F.col("target_id").alias("page_id"), F.col("target_bands").alias("bands"))
         .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
     )
@@ -89,16 +101,10 @@ def page_attention_rank(
     to 1, so the common part, which includes what pages without links out spread evenly, follows
     from the total inflow. The links are partitioned once; after that only scores are shuffled.
     """
-    transitions, link_count = materialize_measuring(page_transitions(events), F.count("*"))
+    transitions = materialize(page_transitions(events))
     pages, page_count = materialize_measuring(_numbered_pages(transitions), F.count("*"))
-    most_tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_place = (
-        _links(transitions, pages, damping)
-        .repartition(min(link_count // _BAND_LINKS + 1, most_tasks), "page_id", "band")
-        .sortWithinPartitions("page_id", "band")
-    )
     scores = pages.select("page_id", "bands", F.lit(1 / max(page_count, 1)).alias("score"))
-    with cached(in_place) as links:
+    with _held_in_place(_links(transitions, pages, damping)) as links:
         for _ in range(iterations if page_count else 0):
             inflows, total = materialize_measuring(_passed_on(scores, links), F.sum("inflow"))
             scores = inflows.withColumn("score", F.col("inflow") + (1 - total) / page_count)

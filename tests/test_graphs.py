@@ -15,7 +15,15 @@ from changeloom.graphs import attention, components, overlap, queries
 from changeloom.graphs.components import connected_groups
 from changeloom.graphs.renames import page_moves, page_rename_chains
 from changeloom.plans import joins
-from tests.support import assert_same_rows, event, events_frame, publish, rows_of, sql_rows
+from tests.support import (
+    assert_same_rows,
+    event,
+    events_frame,
+    final_plan,
+    publish,
+    rows_of,
+    sql_rows,
+)
 
 EDITS = '-- uses: human_page_edits\nSELECT "user", event_time, domain, title FROM human_page_edits'
 
@@ -79,6 +87,18 @@ def test_attention_rank_with_hubs_dealt_into_bands(spark, awkward_dir, monkeypat
     assert_same_rows(queries.page_attention_rank(spark, awkward_dir), expected)
 
 
+def test_an_iteration_neither_shuffles_nor_sorts_the_links(spark, monkeypatch):
+    monkeypatch.setattr(attention, "_BAND_LINKS", 4)
+    page, one = F.col("id"), F.lit(1).cast("long")
+    links = spark.range(50).select(page, one - 1, page % 7, one, F.lit(0.5))
+    scores = spark.range(50).select(page, one, page / 50).toDF("page_id", "bands", "score")
+    names = ["page_id", "band", "target_id", "target_bands", "share"]
+    with attention._held_in_place(links.toDF(*names)) as held:
+        plan = final_plan(attention._passed_on(scores, held))
+    above_the_links = plan.split("SortMergeJoin")[1].split("InMemoryTableScan")[0]
+    assert "Exchange" not in above_the_links and "Sort" not in above_the_links
+
+
 def test_long_chains_become_one_group_each(spark):
     neighbouring = F.explode(F.array(F.col("id"), F.col("id") + 2)).alias("place")
     labelled = connected_groups(spark.range(600).select("id", neighbouring), "id", ["place"])
