@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 
 from changeloom.operators.timeline import human_page_edits
 from changeloom.plans.joins import attach
-from changeloom.plans.lineage import materialize, materialize_measuring
+from changeloom.plans.lineage import Scratch, materialize
 from changeloom.schema import PAGE
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _leaders(links: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     """Each node chooses its neighbour with the lowest lot, and follows that one's choice if lower.
 
     The second hop folds a hub and all its spokes into one node, whatever lot the hub draws.
     """
     lot = F.struct(F.xxhash64(F.lit(seed), "neighbour").alias("number"), "neighbour")
-    choices = materialize(links.groupBy("node").agg(F.min(lot).alias("choice")))
+    choices = scratch.keep(links.groupBy("node").agg(F.min(lot).alias("choice")))
     followers = choices.withColumn("chosen", F.col("choice.neighbour"))
     both_hops = attach(followers, choices.toDF("chosen", "onward"), ["chosen"])
     leader = F.least("choice", "onward")["neighbour"]
-    return materialize(both_hops.select("node", leader.alias("leader")))
+    leaders = scratch.keep(both_hops.select("node", leader.alias("leader")))
+    scratch.release(choices)
+    return leaders
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -34,33 +36,50 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return links.where(F.col("node") != F.col("neighbour")).distinct()
 
 
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """Each ``node`` that the two columns of ``pairs`` link to another, with a ``component`` label.
+
+    The label is one of the component's nodes. The graph is contracted at random, after Bögeholz
+    et al., "In-database connected component analysis" (2020). Each step removes a constant share
+    of the nodes in expectation, so even a long chain takes only logarithmically many.
+    """
+    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("node", "neighbour")
+    links = pairs.toDF("one", "other").where(F.col("one") != F.col("other")).select(both_ways)
+    with Scratch(pairs.sparkSession) as scratch:
+        links, remaining = scratch.keep_measuring(links, F.count("*"))
+        steps = []
+        while remaining:
+            steps.append(_leaders(links, len(steps) + 1, scratch))
+            contracted, remaining = scratch.keep_measuring(_contract(links, steps[-1]), F.count("*"))
+            scratch.release(links)
+            links = contracted
+
+        labels = steps.pop() if steps else links
+        for step in reversed(steps):
+            followed = attach(step, labels.toDF("leader", "onward"), ["leader"], "left")
+            labels = followed.select("node", F.coalesce("onward", "leader"))
+        return materialize(labels.toDF("node", "component"))
+
+
+def with_component(rows: DataFrame, labels: DataFrame, node: str, name: str) -> DataFrame:
+    """Add ``name``: the label of each row's ``node``, which is itself if it has no link."""
+    labelled = attach(rows, labels.toDF(node, "_label"), [node], "left")
+    return labelled.withColumn(name, F.coalesce("_label", node)).drop("_label")
+
+
 def connected_groups(memberships: DataFrame, node: str, place: Sequence[str]) -> DataFrame:
     """Each ``node`` with a ``component`` label; nodes that share a ``place`` are connected.
 
     The nodes of a place are linked to one of them, not to each other, so a crowded place costs
-    one link per node. The graph is then contracted at random, after Bögeholz et al.,
-    "In-database connected component analysis" (2020). Each step removes a constant share of the
-    nodes in expectation, so even a long chain takes only logarithmically many.
+    one link per node.
     """
-    members = materialize(memberships.select(F.col(node).alias("node"), *place).distinct())
-    hubs = members.groupBy(*place).agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    both_ways = F.stack(F.lit(2), "node", "hub", "hub", "node").alias("node", "neighbour")
-    spokes = attach(members, hubs.where(F.col("size") > 1), place)
-    links = spokes.where(F.col("node") != F.col("hub")).select(both_ways).distinct()
-
-    steps = [members.select("node", F.col("node").alias("leader")).distinct()]
-    while True:
-        links, remaining = materialize_measuring(links, F.count("*"))
-        if not remaining:
-            break
-        steps.append(_leaders(links, seed=len(steps)))
-        links = _contract(links, steps[-1])
-
-    labels = steps.pop()
-    for step in reversed(steps):
-        followed = attach(step, labels.toDF("leader", "onward"), ["leader"], "left")
-        labels = followed.select("node", F.coalesce("onward", "leader"))
-    return materialize(labels.toDF(node, "component"))
+    with Scratch(memberships.sparkSession) as scratch:
+        members = scratch.keep(memberships.select(node, *place).distinct())
+        hubs = members.groupBy(*place).agg(F.min(node).alias("hub"), F.count("*").alias("size"))
+        spokes = attach(members, hubs.where(F.col("size") > 1), place)
+        labels = connected_components(spokes.select(node, "hub").distinct())
+        nodes = members.select(node).distinct()
+        return materialize(with_component(nodes, labels, node, "component"))
 
 
 def collaboration_groups(events: DataFrame) -> DataFrame:

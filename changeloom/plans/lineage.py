@@ -8,14 +8,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from changeloom.sources.storage import Location, OwnFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, as a URI with its file system.
 
     Only a local session may leave it unset; it then gets a temporary folder.
     """
@@ -26,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="changeloom-"))
         folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    return folder.rstrip("/") if urlsplit(folder).scheme else Location(spark, folder).uri()
 
 
 @functools.lru_cache(maxsize=8)
@@ -36,23 +39,72 @@ def _scratch_folder(spark: SparkSession, shared: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from a written copy that lasts as long as the application.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each write in this block as soon as it is done.
+
+    Otherwise they fill the executors' disks until the JVM happens to collect its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
 
-    Unlike a plain checkpoint, the copy has true size statistics. Estimates that are carried
+class Scratch:
+    """Written copies that a job needs for a while. Leaving a ``with`` block removes them all.
+
+    Unlike a plain checkpoint, a copy has true size statistics. Estimates that are carried
     through a loop of joins grow without bound and end up stalling the optimizer.
     """
-    spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._root = OwnFolder(Location(spark, _scratch_folder(spark, shared_folder(spark))))
+        self._copies: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self._root.remove()
+
+    def folder(self) -> OwnFolder:
+        """A new, empty folder that goes with the copies."""
+        return OwnFolder(self._root)
+
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute ``rows`` once and continue from a written copy."""
+        folder = self.folder()
+        with freeing_shuffles(self._spark):
+            rows.write.parquet(folder.path, "append", partition_by, compression="zstd")
+        copy = self._spark.read.schema(rows.schema).parquet(folder.path)
+        self._copies[copy] = folder
+        return copy
+
+    def keep_measuring(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+        """``keep`` and also return one aggregate of the rows, at no extra pass."""
+        observation = Observation()
+        copy = self.keep(rows.observe(observation, aggregate.alias("measure")))
+        return copy, observation.get["measure"]
+
+    def release(self, *frames: DataFrame) -> None:
+        """Remove those of ``frames`` that are copies kept here. Nothing may read them again."""
+        for frame in frames:
+            if folder := self._copies.pop(frame, None):
+                folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and continue from a copy that lasts as long as the application."""
+    return Scratch(rows.sparkSession).keep(rows)
 
 
 def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """``materialize`` and also return one aggregate of the rows, at no extra pass."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, aggregate.alias("measure")))
-    return written, observation.get["measure"]
+    return Scratch(rows.sparkSession).keep_measuring(rows, aggregate)
 
 
 @contextmanager

@@ -35,6 +35,10 @@ class Location:
         child._files = self._files
         return child
 
+    def uri(self) -> str:
+        """The path with its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
