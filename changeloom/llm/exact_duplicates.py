@@ -85,7 +85,8 @@ def exact_duplicate_groups(
         )
     )
     # A verdict returns to the runs that hold its text, which splits a large group among them.
-    origins = F.filter(F.sequence(F.lit(0), F.lit(_RUNS - 1)), lambda n: F.getbit("origins", n) == 1)
+    all_runs = F.sequence(F.lit(0), F.lit(_RUNS - 1))
+    origins = F.filter(all_runs, lambda run: F.getbit("origins", run) == 1)
     verdicts = (
         _tree_merge(digests, keep, fan_in)
         .where(F.col("group_size") > 1)

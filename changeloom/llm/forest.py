@@ -1,9 +1,9 @@
 """An LSH forest over MinHash signatures, after Bawa, Condie and Ganesan (2005).
 
 Each tree sorts the nodes by another rotation of their signature. The first min-hashes of a rotation
-are its ``root``, and the next ones its ``path``. Nodes that share a long prefix lie side by side and
-are likely to be similar. How long a prefix must be depends on the region: a sparse one ends at the
-root, and a crowded one is followed down the path until its leaves are small.
+are its ``root``, and the next ones its ``path``. Nodes that share a long prefix lie side by side
+and are likely to be similar. How long a prefix must be depends on the region: a sparse one ends at
+the root, and a crowded one is followed down the path until its leaves are small.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ class Forest:
 
         # With its place in it, a min-hash makes roots that no other tree has.
         placed = signatures | np.arange(length, dtype=np.uint64) << 32
-        roots = run_hashes(scramble(placed.ravel()), np.arange(0, placed.size, ROOT_DEPTH), ROOT_DEPTH)
+        starts = np.arange(0, placed.size, ROOT_DEPTH)
+        roots = run_hashes(scramble(placed.ravel()), starts, ROOT_DEPTH)
         paths = np.zeros((len(sets), self.trees), np.uint64)
         for depth in range(ROOT_DEPTH, ROOT_DEPTH + PATH_DEPTH):
             paths = paths << 8 | np.roll(placed, -depth, axis=1)[:, ::ROOT_DEPTH] & 0xFF

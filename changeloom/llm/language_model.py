@@ -149,7 +149,8 @@ def _counts(corpus: Corpus, order: int, shards: int) -> DataFrame:
 def _summarise(tables: list[DataFrame], shards: int, buckets: int, limit: int) -> _Summary:
     def classes(table: DataFrame) -> list:
         counts = table.select(F.explode("count").alias("r")).where(F.col("r") > 0)
-        return counts.groupBy(F.least("r", F.lit(limit + 2))).agg(F.count("r"), F.sum("r")).collect()
+        by_count = counts.groupBy(F.least("r", F.lit(limit + 2)))
+        return by_count.agg(F.count("r"), F.sum("r")).collect()
 
     by_order = [classes(table) for table in tables]
     discounts = [good_turing_discounts({r: n for r, n, _ in rows}, limit) for rows in by_order]

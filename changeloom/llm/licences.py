@@ -35,8 +35,8 @@ _ARROW_MATCH = pa.struct(
 
 def _bigrams(words: Words) -> np.ndarray:
     """The bigram that begins at each normalised word. That of a text's last word means nothing."""
-    hashes = words.hashes()
-    for variant, usual in Words(pa.array(map(" ".join, _SPELLINGS.items()))).hashes().reshape(-1, 2):
+    hashes, spellings = words.hashes(), Words(pa.array(map(" ".join, _SPELLINGS.items())))
+    for variant, usual in spellings.hashes().reshape(-1, 2):
         hashes[hashes == variant] = usual
     return hashes * STEP + np.roll(hashes, -1)
 
@@ -107,13 +107,16 @@ class _Scanner:
         rows = find(self._known, bigrams)
         starts, stops, known_before = bounds[:-1], bounds[1:], bounds_of(rows >= 0)
         hits = known_before[stops - 1] - known_before[starts]
+        # A word that was wrapped to a line of its own is judged by the bigrams on either side.
+        hits += (stops - starts == 1) & ((rows[starts] >= 0) | (rows[starts - 1] >= 0))
         promising = (hits > 0) & (2 * hits >= stops - starts - 1)
         starts, stops = starts[promising], stops[promising]
         holders, results = words.text_of(starts), [[] for _ in range(len(texts))]
         for text in distinct(holders):
             first, own = words.bounds[text], holders == text
             inside, offset = slice(first, words.bounds[text + 1]), words.text_starts[text]
-            found = self._matches(bigrams[inside], rows[inside], starts[own] - first, stops[own] - first)
+            sentences = starts[own] - first, stops[own] - first
+            found = self._matches(bigrams[inside], rows[inside], *sentences)
             for start, stop, name, dice in sorted(found):
                 begin, end = words.starts[first + start], words.stops[first + stop - 1]
                 results[text].append((*name, dice, begin - offset, end - offset))
@@ -135,4 +138,5 @@ def scan_licences(
     if not 0.5 <= min_dice <= 1:
         raise ValueError("min_dice must be between 0.5 and 1.")
     scanner = _Scanner(standard_templates() if templates is None else templates, min_dice)
-    return with_fields(documents, F.struct(text_udf(scanner.scan, _MATCHES)("text").alias("licences")))
+    matches = text_udf(scanner.scan, _MATCHES)("text")
+    return with_fields(documents, F.struct(matches.alias("licences")))

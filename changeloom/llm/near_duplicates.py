@@ -7,7 +7,6 @@ first. Of all others, only those between different components are still worth co
 
 from __future__ import annotations
 
-import functools
 from fractions import Fraction
 
 import numpy as np
@@ -115,7 +114,7 @@ def near_duplicate_groups(
         raise ValueError("shingle_words must be at least 1.")
     forest = Forest.for_similarity(min_similarity, miss_rate, leaf_size)
     similarity = Fraction(min_similarity).limit_denominator(10_000)
-    sign = text_udf(functools.partial(_sign, shingle_words=shingle_words, forest=forest), _SIGNATURE)
+    sign = text_udf(lambda texts: _sign(texts, shingle_words, forest), _SIGNATURE)
     with Scratch(documents.sparkSession) as scratch:
         signed = scratch.keep(documents.select(document_key(), F.inline(F.array(sign("text")))))
         worded = signed.where(F.col("size") > 0)

@@ -103,7 +103,8 @@ def values_for(ngrams: np.ndarray, known: np.ndarray, columns: Sequence[np.ndarr
 def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
     """The stored values in the order in which they were asked for, so no n-gram travels back."""
     names = [name for name in shard.column_names if name not in ("shard", "ngram")]
-    found = values_for(flat(requests["ngram"]), flat(shard["ngram"]), [flat(shard[n]) for n in names])
+    columns = [flat(shard[name]) for name in names]
+    found = values_for(flat(requests["ngram"]), flat(shard["ngram"]), columns)
     bounds = bounds_of(pc.list_value_length(requests["ngram"]).to_numpy())
     arrays = {name: lists(values, bounds) for name, values in zip(names, found)}
     return pa.table({"chunk": requests["chunk"], "shard": requests["shard"], **arrays})
@@ -119,8 +120,8 @@ class Corpus:
 
     @classmethod
     def encode(cls, documents: DataFrame, scratch: Scratch) -> Corpus:
-        texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        chunks = texts.toDF("doc_id", "text").mapInArrow(_encode, _CHUNK)
+        texts = documents.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
+        chunks = texts.mapInArrow(_encode, _CHUNK)
         chunks = chunks.withColumn("chunk", F.monotonically_increasing_id())
         length = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
         chunks, positions = scratch.keep_measuring(chunks, F.sum(length))
@@ -157,7 +158,8 @@ class Corpus:
         requests = self.map(ask, "shard long, ngram array<long>, chunk long")
         schema = f"chunk long, {table.drop('ngram').schema.toDDL()}"
         both = requests.groupBy("shard").cogroup(table.groupBy("shard"))
-        return self.scratch.keep(both.applyInArrow(_answer, schema).withColumn("order", F.lit(order)))
+        answers = self.scratch.keep(both.applyInArrow(_answer, schema))
+        return answers.withColumn("order", F.lit(order))
 
     def map_with_entries(
         self,
@@ -166,7 +168,7 @@ class Corpus:
         function: Callable[[Chunk, list[Entries]], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Like ``map``, but ``function`` also gets what the table of each order has on the chunk."""
+        """Like ``map``, but ``function`` also gets the entries of the table of each order."""
         names = [table.drop("shard", "ngram").columns for table in tables]
 
         def apply(row: pa.Table, answers: pa.Table) -> pa.Table:

@@ -189,7 +189,8 @@ def repeated_passages(
     width = min_words - shingle_words + 1
     if not (shingle_words >= 1 and width >= 2 and 0 < min_similarity <= 1 <= min_votes <= hashes):
         raise ValueError("Need min_words > shingle_words, a similarity and min_votes <= hashes.")
-    search = _Search(shingle_words, width, Fraction(min_similarity).limit_denominator(10_000), hashes)
+    similarity = Fraction(min_similarity).limit_denominator(10_000)
+    search = _Search(shingle_words, width, similarity, hashes)
     texts = documents.select("doc_id", "text").dropna()
     windows = texts.select("doc_id", F.inline(text_udf(search.windows, WINDOWS)("text")))
     with Scratch(documents.sparkSession) as scratch:

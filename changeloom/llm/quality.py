@@ -33,12 +33,13 @@ _KIND_OF_BYTE = bytes(
     next((n for n, kind in enumerate(_KINDS) if chr(code) in kind), len(_KINDS))
     for code in range(256)
 )
-_MEASURES = len(_KINDS) + 3
+_SHARES = len(_KINDS) + 3
+# A share enters as one ramp between each two of these, so its effect can begin and level off.
+_KNOTS = np.array([0, 0.01, 0.03, 0.06, 0.12, 0.25, 0.4, 0.6, 0.8])
+_MEASURES = _SHARES * (len(_KNOTS) - 1)
 # Shares are taken as if a text had this many more plain words, as those of a tiny one are noise.
 _PRIOR_WORDS = 4
 _WORD_BYTES = 6
-# Shares are small numbers. Scaled up, their weights are penalised no harder than those of words.
-_SHAPE_SCALE = 30.0
 _MIN_EXAMPLES_PER_WORD = 3
 _FEATURES = "words array<long>, shape array<double>"
 
@@ -47,7 +48,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of each text's different words, their bounds, and a row of measures per text."""
     words = Words(texts, SPACE_AND_SIGNS)
     kinds = groups(np.frombuffer(words.raw.translate(_KIND_OF_BYTE), np.uint8), words.text_starts)
-    sets, shape = [], np.zeros((len(texts), _MEASURES))
+    sets, shape = [], np.zeros((len(texts), _SHARES))
     for measures, hashes, own in zip(shape, groups(words.hashes(), words.bounds), kinds):
         sets.append(distinct(hashes))
         triples = hashes[:-2] + 3 * hashes[1:-1] + 9 * hashes[2:]
@@ -60,7 +61,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         measures[: len(_KINDS)] = counts / (len(own) + _PRIOR_WORDS * _WORD_BYTES)
         measures[len(_KINDS) :] = np.divide(repeats, len(hashes) + _PRIOR_WORDS)
     hashes = np.concatenate(sets).view(np.int64)
-    return hashes, bounds_of([len(own) for own in sets]), _SHAPE_SCALE * shape
+    ramps = ((shape[:, :, None] - _KNOTS[:-1]) / np.diff(_KNOTS)).clip(0, 1)
+    return hashes, bounds_of([len(own) for own in sets]), ramps.reshape(-1, _MEASURES)
 
 
 def _describe(texts: pa.Array) -> pa.Array:
@@ -105,12 +107,13 @@ class QualityModel:
             tails = sigmoid(self._scores(texts)[:, None] - [-np.inf, *self.thresholds, np.inf])
             expected = (-np.diff(tails) * self.grades).sum(axis=1)
             tail = tails[:, np.searchsorted(self.grades, min_grade)].copy()
-            return structs(expected_grade=expected, tail_probability=tail, kept=tail >= min_probability)
+            kept = tail >= min_probability
+            return structs(expected_grade=expected, tail_probability=tail, kept=kept)
 
         schema = "struct<expected_grade: double, tail_probability: double, kept: boolean>"
-        if not self.grades:
-            return with_fields(documents, F.struct(F.lit(None), F.lit(None), F.lit(True)).cast(schema))
-        return with_fields(documents, text_udf(grade, schema)("text"))
+        no_opinion = F.struct(F.lit(None), F.lit(None), F.lit(True)).cast(schema)
+        results = text_udf(grade, schema)("text") if self.grades else no_opinion
+        return with_fields(documents, results)
 
     def select(self, documents: DataFrame, min_grade: int, **options) -> DataFrame:
         """The rows, unchanged, that ``grade`` keeps."""

@@ -29,8 +29,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(documents, benchmark, window=10).select(
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(*tables, window=10).select(
         "doc_id",
         "n_words",
         "n_hit",

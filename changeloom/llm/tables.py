@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeloom.sources.dataset import Dataset
 
 # The grades that labels stand for, from worst to best.
-JUNK, TOXIC, CLEAN = 0, 1, 2
+TOXIC, JUNK, CLEAN = 0, 1, 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,8 +19,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ``grade`` for each ``doc_id`` of ``labels``, or null where a missing flag leaves it open.
 
-    Text of low ``quality`` is junk. Well-formed text is toxic or clean.
+    Toxic text is worst, however well it is written. Other text is junk or clean by its ``quality``.
     """
-    well_formed = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, CLEAN)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, well_formed)
+    harmless = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, CLEAN)
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, harmless)
     return read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))

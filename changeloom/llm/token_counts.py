@@ -73,7 +73,8 @@ class Tokenizer:
         """The number of tokens in ``text``."""
         if len(text) < _LONG_SEGMENT_CHARS:
             return len(self._splitting.encode_ordinary(text))
-        return sum(len(self._merging.encode_ordinary(part)) for part in regex.findall(PRE_TOKEN, text))
+        pre_tokens = regex.findall(PRE_TOKEN, text)
+        return sum(len(self._merging.encode_ordinary(part)) for part in pre_tokens)
 
     def segments(self, text: str) -> Iterator[tuple[int, int]]:
         """The characters and tokens of each segment. A short rest joins the one before it."""
