@@ -15,11 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.llm.arrays import changes, distinct, lists, ranges, run_hashes, structs, united
-from changeloom.llm.rows import document_key, keyed, text_udf, with_fields
+from changeloom.llm.arrays import distinct, lists, ranges, run_hashes, structs, united
+from changeloom.llm.rows import keyed, text_udf, with_fields
 from changeloom.llm.words import SPACE_AND_SIGNS, Words
 from changeloom.plans.lineage import materialize
 
@@ -30,6 +30,14 @@ _SLOTS_PER_PATTERN = 16
 _LANE_WORDS = 128
 
 
+def _alike(words: Words, starts: np.ndarray, others: Words, theirs: np.ndarray, length: int):
+    """Whether the windows from ``starts`` and from ``theirs`` are the same, byte for byte."""
+    same = np.ones(len(starts), bool)
+    for n in range(length):
+        same &= np.asarray(pc.equal(words.spelled(starts + n), others.spelled(theirs + n)))
+    return same
+
+
 class _Patterns:
     """The shift table and suffix buckets for the windows of one ``length``.
 
@@ -45,11 +53,13 @@ class _Patterns:
         for shift in reversed(range(longest)):
             self.shifts[self._suffix(hashes, starts - shift)] = shift
 
-        keys, whole = self._bucket_key(hashes, starts), run_hashes(hashes, starts, length)
-        order = np.lexsort([whole, keys])
-        firsts = np.flatnonzero(changes(whole[order]))
-        self._keys, self.starts = keys[order][firsts], starts[order][firsts]
-        self.items, self.bounds = words.text_of(starts[order]), np.append(firsts, len(order))
+        keys = self._bucket_key(hashes, starts)
+        order = np.argsort(keys)
+        keys, starts = keys[order], starts[order]
+        repeats = _alike(words, starts[1:], words, starts[:-1], length)
+        firsts = np.flatnonzero(np.append(True, ~repeats))
+        self._keys, self.starts = keys[firsts], starts[firsts]
+        self.items, self.bounds = words.text_of(starts), np.append(firsts, len(starts))
 
     def _suffix(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The table slot of the last block of the window from each start."""
@@ -86,8 +96,8 @@ class _Searcher:
         hashes, lengths = words.hashes(), np.minimum(words.counts, window)
         self._patterns = []
         for length in distinct(lengths[lengths > 0]).tolist():
-            alike = np.flatnonzero(lengths == length)
-            starts = ranges(words.bounds[alike], words.counts[alike] - length + 1)
+            chosen = np.flatnonzero(lengths == length)
+            starts = ranges(words.bounds[chosen], words.counts[chosen] - length + 1)
             self._patterns.append(_Patterns(words, hashes, starts, length))
 
     def _occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
@@ -96,9 +106,7 @@ class _Searcher:
         for patterns in self._patterns:
             starts, found = patterns.candidates(hashes)
             real = words.text_of(starts) == words.text_of(starts + patterns.length - 1)
-            for offset in range(patterns.length):
-                wanted = self._words.spelled(patterns.starts[found] + offset)
-                real &= np.asarray(pc.equal(words.spelled(starts + offset), wanted))
+            real &= _alike(words, starts, self._words, patterns.starts[found], patterns.length)
             starts, count = starts[real], len(patterns.starts)
             texts, found = np.divmod(distinct(words.text_of(starts) * count + found[real]), count)
             sizes = patterns.bounds[found + 1] - patterns.bounds[found]
@@ -143,14 +151,14 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
 
-    def search(block: int, text: str) -> Column:
+    def searched(block: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         searcher = _Searcher(part.toArrow(), window)
-        return F.inline(F.array(text_udf(searcher.search, _FINDINGS)(text)))
+        return with_fields(keyed(documents), text_udf(searcher.search, _FINDINGS)("row.text"))
 
-    found = keyed(documents).select("*", search(0, "row.text"))
+    found = searched(0)
     if blocks > 1:
-        scans = (documents.select(document_key(), search(n, "text")) for n in range(1, blocks))
+        scans = (searched(block).drop("row") for block in range(1, blocks))
         hits = (materialize(scan.where(F.size("spans") > 0)) for scan in scans)
         found = _with_further_hits(found, functools.reduce(DataFrame.union, hits))
 
@@ -162,7 +170,7 @@ def find_contamination(
         F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids"),
         (F.size("spans") > 0).alias("contaminated"),
     )
-    return with_fields(found, results, "row.*")
+    return with_fields(found, results, "row")
 
 
 def _with_further_hits(found: DataFrame, hits: DataFrame) -> DataFrame:

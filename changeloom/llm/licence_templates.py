@@ -50,13 +50,11 @@ _NAMES |= {
 }
 
 # The usual ways to put a licence's name into a notice.
+_SUBJECTS = "work article page content project software program library code file".split()
 _PHRASINGS = [
-    "Licensed under {}.",
-    "Released under {}.",
-    "Distributed under {}.",
-    "This work is licensed under {}.",
-    "This project is licensed under {}.",
+    *(f"{verb} under {{}}." for verb in ("Licensed", "Released", "Distributed")),
     "Text is available under {}.",
+    *(f"This {subject} is licensed under {{}}." for subject in _SUBJECTS),
 ]
 
 # The published texts of the short licences and the standard headers of the long ones, without

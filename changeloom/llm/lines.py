@@ -104,6 +104,7 @@ class LineIndex:
         return counts.groupBy("line").agg(F.sum("documents").alias("documents"))
 
     def _compact(self) -> None:
+        """Merge each level that is full, also one that a crash has left so."""
         while len(level := self.run_sizes()[-self._fan_in :]) == self._fan_in:
             if level[0] > level[-1]:
                 break
@@ -119,6 +120,7 @@ class LineIndex:
         added = sum(self.run_sizes())
         if number > added:
             raise ValueError(f"Batch {added} must be added before batch {number}.")
+        self._compact()
         if number == added:
             lines = F.explode(F.array_distinct(F.array_compact("lines"))).alias("line")
             counts = hashed.select(lines).groupBy("line").agg(F.count("*").alias("documents"))
@@ -126,7 +128,7 @@ class LineIndex:
                 settled = self._read(run).where(self._common).hint("merge")
                 counts = counts.join(settled, "line", "left_anti")
             self._runs.append(self._write(counts, number, number + 1))
-        self._compact()
+            self._compact()
 
     def common_positions(self, hashed: DataFrame) -> DataFrame:
         """Each ``key`` of ``line_hashes`` that has common lines, with their ``positions``."""
@@ -150,7 +152,7 @@ def without_lines(documents: DataFrame, positions: DataFrame) -> DataFrame:
         F.size(dropped).cast("long").alias("n_dropped"),
         F.array_join(F.transform(kept, lambda n: F.get("lines", n)), "\n").alias("kept_text"),
     )
-    return with_fields(split, results, "row.*")
+    return with_fields(split, results, "row")
 
 
 def drop_common_lines(documents: DataFrame, min_documents: int = 10, batches: int = 5) -> DataFrame:

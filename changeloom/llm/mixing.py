@@ -126,5 +126,5 @@ def mix_sources(documents: DataFrame, weights: Weights, **options) -> DataFrame:
     plan = plan_mix(documents, weights, **options).where(F.col("copies") > 0)
     copies = plan.groupBy("key").agg(F.sum("copies").alias("copies"))
     taken = keyed(documents, "source").dropDuplicates(["key"]).join(copies, "key")
-    emitted = taken.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return with_fields(emitted, F.struct("copy"), "row.*")
+    counted = with_fields(taken, F.struct(F.col("copies").alias("copy")), "row")
+    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))

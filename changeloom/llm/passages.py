@@ -241,10 +241,10 @@ def drop_repeated_passages(documents: DataFrame, **options) -> DataFrame:
     id tie, so neither loses words to the other, and repeated rows get the same result. A row with a
     null id has no place in the order and is left alone. No documents give no rows.
     """
-    passage = F.struct("start", "stop", F.col("source_id").cast("long"))
+    passage = F.struct("start", "stop", "source_id")
     found = repeated_passages(documents, **options).groupBy("key")
     found = found.agg(F.sort_array(F.collect_list(passage)).alias("passages"))
     listed = found.schema["passages"].dataType.simpleString()
     cut = text_udf(_cut, f"n_words long, n_removed long, passages {listed}, kept_text string")
     results = cut("row.text", F.coalesce("passages", F.array()))
-    return with_fields(keyed(documents).join(found, "key", "left"), results, "row.*")
+    return with_fields(keyed(documents).join(found, "key", "left"), results, "row")

@@ -26,13 +26,16 @@ def pieces(texts: pa.Array, size: int = _PIECE_BYTES) -> list[slice]:
 
 
 def text_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
-    """An Arrow UDF whose first argument is text. It works piece by piece to bound its memory."""
+    """An Arrow UDF whose first argument is text. It works piece by piece to bound its memory.
+
+    It is declared non-deterministic only so that Spark does not compute it again for a filter.
+    """
 
     def by_pieces(*columns: pa.Array) -> pa.Array:
         parts = (function(*(column[part] for column in columns)) for part in pieces(columns[0]))
         return pa.concat_arrays(list(parts))
 
-    return F.arrow_udf(by_pieces, return_type)
+    return F.arrow_udf(by_pieces, return_type).asNondeterministic()
 
 
 def document_key(*also: str) -> Column:
@@ -45,13 +48,14 @@ def keyed(documents: DataFrame, *also: str) -> DataFrame:
     return documents.select(document_key(*also), F.struct("*").alias("row"))
 
 
-def with_fields(rows: DataFrame, results: Column, columns: str = "*") -> DataFrame:
-    """The ``columns`` of ``rows`` and the fields of the struct ``results``, which win a clash.
+def with_fields(rows: DataFrame, results: Column, unpack: str | None = None) -> DataFrame:
+    """The columns of ``rows``, or the fields of the struct ``unpack``, and those of ``results``.
 
-    The struct passes through a generator, so that later filters do not compute it again.
+    A result replaces a column of the same name.
     """
     name = f"results_{uuid.uuid4().hex}"
-    rows = rows.select(columns, F.explode(F.array(results)).alias(name))
+    rows = rows.withColumn(name, results)
+    rows = rows.select(f"{unpack}.*", name) if unpack else rows
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 

@@ -190,4 +190,4 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer: Tokenizer) -> D
     pending = edits.dropna(subset="doc_id").groupBy("doc_id").agg(in_order.alias("edits"))
     packed = counted.select("doc_id", F.struct("*").alias("row"))
     results = _counted("row.text", F.col("row.token_tree"), F.col("edits"), tokenizer)
-    return with_fields(attach(packed, pending, ["doc_id"], "left"), results, "row.*")
+    return with_fields(attach(packed, pending, ["doc_id"], "left"), results, "row")
