@@ -46,7 +46,8 @@ def fit_cumulative_link(
 
     def newton_step(point: np.ndarray, corner: float) -> np.ndarray:
         lower, upper, gaps = margins(point)
-        too_low, too_high, squeeze = sigmoid(-lower), sigmoid(-upper), 1 / np.expm1(gaps.clip(max=500))
+        too_low, too_high = sigmoid(-lower), sigmoid(-upper)
+        squeeze = np.exp(-gaps) / -np.expm1(-gaps)
         low_curve, high_curve = too_low * (1 - too_low), too_high * (1 - too_high)
         lasso = penalty * point[:width] / np.hypot(point[:width], _CORNER)
         of_weights = features.T @ (too_high - too_low) + lasso

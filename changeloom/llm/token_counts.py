@@ -182,8 +182,8 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer: Tokenizer) -> D
     """Bring the stored result of ``count_tokens`` up to date with a table of edits.
 
     ``edits`` has ``doc_id, sequence, start, length, replacement``. Those of a document are applied
-    to each of its rows, in the order of these columns with nulls first. A repeated edit counts once,
-    and one without a document is ignored.
+    to each of its rows, in the order of these columns with nulls first. A repeated edit counts
+    once, and one without a document is ignored.
     """
     edit = F.struct("sequence", "start", "length", "replacement")
     in_order = F.transform(F.sort_array(F.collect_set(edit)), lambda e: e.dropFields("sequence"))
