@@ -50,9 +50,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         steps = []
         while remaining:
             steps.append(_leaders(links, len(steps) + 1, scratch))
-            contracted, remaining = scratch.keep_measuring(_contract(links, steps[-1]), F.count("*"))
-            scratch.release(links)
-            links = contracted
+            earlier = links
+            links, remaining = scratch.keep_measuring(_contract(links, steps[-1]), F.count("*"))
+            scratch.release(earlier)
 
         labels = steps.pop() if steps else links
         for step in reversed(steps):

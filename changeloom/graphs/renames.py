@@ -11,7 +11,7 @@ from changeloom.functions.times import HOUR, micros
 from changeloom.operators.parse import parse_events
 from changeloom.operators.timeline import timed
 from changeloom.plans.joins import attach
-from changeloom.plans.lineage import materialize, materialize_measuring
+from changeloom.plans.lineage import Scratch, materialize
 from changeloom.plans.ordered import with_running
 from changeloom.schema import LOG_FIELDS, PAGE, event_fields, widened
 
@@ -59,25 +59,32 @@ def _with_successors(moves: DataFrame) -> DataFrame:
     return attach(arrivals, successors, point, "left").drop("place", "at")
 
 
+def _doubled(chains: DataFrame) -> DataFrame:
+    rest = F.struct("next_id", "final_title", "hops").alias("rest")
+    onward = chains.select(F.col("move_id").alias("next_id"), rest)
+    extended = attach(chains, onward, ["next_id"]).withColumns(
+        {
+            "next_id": F.col("rest.next_id"),
+            "final_title": F.col("rest.final_title"),
+            "hops": F.col("hops") + F.col("rest.hops"),
+        }
+    )
+    return chains.where(F.isnull("next_id")).unionByName(extended.drop("rest"))
+
+
 def page_rename_chains(records: DataFrame) -> DataFrame:
     """Each move with the ``final_title`` that later moves lead to, and the number of ``hops``.
 
     Every step lets an unfinished chain skip to where its successor has got to, which doubles the
     distance covered. A chain of a million moves takes twenty steps.
     """
-    moves = materialize(page_moves(records).withColumn("move_id", F.monotonically_increasing_id()))
-    chains = _with_successors(moves).withColumns({"final_title": F.col("target"), "hops": F.lit(1)})
-    while True:
-        chains, unfinished = materialize_measuring(chains, F.count("next_id"))
-        if not unfinished:
-            return chains.select(*_MOVE, "final_title", "hops")
-        rest = F.struct("next_id", "final_title", "hops").alias("rest")
-        onward = chains.select(F.col("move_id").alias("next_id"), rest)
-        extended = attach(chains, onward, ["next_id"]).withColumns(
-            {
-                "next_id": F.col("rest.next_id"),
-                "final_title": F.col("rest.final_title"),
-                "hops": F.col("hops") + F.col("rest.hops"),
-            }
-        )
-        chains = chains.where(F.isnull("next_id")).unionByName(extended.drop("rest"))
+    with Scratch(records.sparkSession) as scratch:
+        moves = page_moves(records).withColumn("move_id", F.monotonically_increasing_id())
+        first_hops = {"final_title": F.col("target"), "hops": F.lit(1)}
+        chains = _with_successors(scratch.keep(moves)).withColumns(first_hops)
+        chains, unfinished = scratch.keep_measuring(chains, F.count("next_id"))
+        while unfinished:
+            earlier = chains
+            chains, unfinished = scratch.keep_measuring(_doubled(earlier), F.count("next_id"))
+            scratch.release(earlier)
+        return materialize(chains.select(*_MOVE, "final_title", "hops"))

@@ -4,50 +4,51 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeloom.functions.times import DAY, HOUR, instant, slot_number, slot_start
 from changeloom.operators.rollup import located_hourly_counts
+from changeloom.plans.joins import attach
 from changeloom.plans.lineage import materialize
 
 HOURS_PER_WEEK = 7 * 24
 
-# A day with less than this share of the typical day's edits holds stray dates or an outage.
-_MIN_DAY_SHARE = 0.2
+# Weights are whole points, so that a median does not depend on the order of the sums.
+_POINTS = 10**6
 
 
-def _observed_days(recent: DataFrame) -> DataFrame:
-    """The properly recorded days, each with its ``volume`` over all wikis."""
-    days = recent.groupBy("day").agg(F.sum("edit_count").alias("volume"))
-    typical = days.agg(F.percentile("volume", 0.5, F.col("volume"))).scalar()
-    return days.where(F.col("volume") >= _MIN_DAY_SHARE * typical)
+def _day_weights(past: DataFrame, start: datetime, half_weight_days: int) -> DataFrame:
+    """A day weighs as much as it has busy hours over all wikis, and less the older it is.
+
+    So stray dates and outages count for little, and no burst can make its day count for much more.
+    """
+    age = slot_number(instant(start), DAY) - F.col("day")
+    weight = F.count("*") * F.ceil(_POINTS / (1 + (age / half_weight_days) ** 2))
+    return past.groupBy("day").agg(weight.alias("weight"))
 
 
-def forecast_week(counts: DataFrame, start: datetime, history_days: int = 28) -> DataFrame:
+def forecast_week(counts: DataFrame, start: datetime, half_weight_days: int = 28) -> DataFrame:
     """A ``forecast`` for the 168 hours from ``start``, for every domain seen before then.
 
     ``counts`` holds ``domain``, ``event_hour`` and ``edit_count``; hours from ``start`` on are
-    not looked at. The forecast is the median count at that time of day, give or take an hour,
-    over the recent days, with silent hours as zeros. A median is not moved by bursts and is the
-    best guess under absolute error.
+    not looked at. The forecast is the weighted median count at that time of day, give or take an
+    hour, over all earlier days, with silent hours as zeros. A median is not moved by bursts and is
+    the best guess under absolute error.
     """
     past = counts.where(F.col("event_hour") < instant(start))
-    recent = past.where(F.col("event_hour") >= instant(start - history_days * DAY)).withColumn(
-        "day", slot_number("event_hour", DAY)
-    )
-    days = _observed_days(recent)
-    hour_no = slot_number("event_hour", HOUR)
-    nearby = F.explode(F.sequence(hour_no - 1, hour_no + 1))
-    samples = 3 * days.agg(F.count("*")).scalar()
-    middle = [F.floor((samples - 1) / 2), F.floor(samples / 2)]
-    low, high = (F.zeroifnull(F.get("descending", index.cast("int"))) for index in middle)
+    past = past.withColumn("day", slot_number("event_hour", DAY))
+    days = _day_weights(past, start, half_weight_days)
+    hour_no, cell = slot_number("event_hour", HOUR), ["domain", "hour_of_day"]
+    at_least = F.sum("weight").over(Window.partitionBy(*cell).orderBy(F.desc("edit_count")))
     medians = (
-        recent.join(days, "day", "left_semi")
-        .withColumn("near_hour", nearby)
-        .groupBy("domain", F.pmod("near_hour", F.lit(24)).alias("hour_of_day"))
-        .agg(F.sort_array(F.collect_list("edit_count"), asc=False).alias("descending"))
-        .select("domain", "hour_of_day", ((low + high) / 2).alias("forecast"))
+        attach(past, days, ["day"])
+        .withColumn("near_hour", F.explode(F.sequence(hour_no - 1, hour_no + 1)))
+        .withColumn("hour_of_day", F.pmod("near_hour", F.lit(24)))
+        .withColumn("at_least", at_least)
+        .where(2 * F.col("at_least") >= 3 * days.agg(F.sum("weight")).scalar())
+        .groupBy(*cell)
+        .agg(F.max("edit_count").cast("double").alias("forecast"))
     )
     first = slot_number(instant(start), HOUR)
     return (
@@ -64,9 +65,11 @@ def forecast_week(counts: DataFrame, start: datetime, history_days: int = 28) ->
     )
 
 
-def edit_volume_forecast(events: DataFrame, cutoff: datetime, history_days: int = 28) -> DataFrame:
+def edit_volume_forecast(
+    events: DataFrame, cutoff: datetime, half_weight_days: int = 28
+) -> DataFrame:
     """Each wiki's expected edits in every hour of the week from ``cutoff``."""
-    return forecast_week(materialize(located_hourly_counts(events)), cutoff, history_days)
+    return forecast_week(materialize(located_hourly_counts(events)), cutoff, half_weight_days)
 
 
 def with_outcomes(forecasts: DataFrame, counts: DataFrame) -> DataFrame:

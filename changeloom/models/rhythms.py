@@ -14,6 +14,7 @@ from changeloom.operators.timeline import timed
 from changeloom.plans.lineage import materialize
 
 _HOURS = range(24)
+_MAX_STEPS = 1000
 _SETTLED = 1e-12
 
 Means = dict[int, list[float]]
@@ -73,9 +74,11 @@ def domain_rhythm_clusters(events: DataFrame, clusters: int = 4, min_edits: int
     part_of_day = F.floor(F.col("peak_hour") * clusters / len(_HOURS)).cast("int")
     assigned = profiles.withColumns({"cluster": part_of_day, "distance": F.lit(0.0)})
     previous: Means = {}
-    while _have_moved(means := _means(assigned), previous):
+    for _ in range(_MAX_STEPS):
+        if not _have_moved(means := _means(assigned), previous):
+            return assigned.drop("profile")
         assigned, previous = _assign(profiles, means), means
-    return assigned.drop("profile")
+    raise RuntimeError(f"The clusters have not settled after {_MAX_STEPS} steps.")
 
 
 def _have_moved(means: Means, previous: Means) -> bool:

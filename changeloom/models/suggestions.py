@@ -11,28 +11,19 @@ from changeloom.functions.events import user_name
 from changeloom.functions.times import instant
 from changeloom.operators.timeline import human_page_edits
 from changeloom.plans.joins import attach
-from changeloom.plans.lineage import materialize
-from changeloom.plans.ordered import (
-    filter_by_predecessors,
-    number_block,
-    time_blocks,
-    top_per_group,
-    with_running,
-)
+from changeloom.plans.lineage import Scratch, materialize
+from changeloom.plans.ordered import number_block, top_per_group, with_running
 from changeloom.schema import PAGE
 
-# Two pages are related if people take them up within this many pages of each other.
-_REACH = 5
-# Added to a page's number of relations, so that one chance meeting is not taken for certainty.
-_SMOOTHING = 10
-# A relation counts if it makes up this share of its page's relations.
-_MIN_STRENGTH = 0.01
-# Weights, against related pages, of being popular on the editor's own wikis and on all.
-_OWN_WIKI_WEIGHT = 0.1
+# Communities are formed in this many steps, each from the one before, and all of them count.
+_STEPS = 3
+# Weights, against a community, of being popular on the editor's own wikis and on all.
+_OWN_WIKI_WEIGHT = 1.0
 _ALL_WIKIS_WEIGHT = 0.01
 _RANKS_PER_ROW = 1024
 # Scores are added up in whole points, so that ties do not depend on the order of the terms.
 _POINTS = 10**15
+_VOTE_POINTS = 10**6
 
 
 def _pages_by_popularity(firsts: DataFrame) -> DataFrame:
@@ -45,47 +36,42 @@ def _pages_by_popularity(firsts: DataFrame) -> DataFrame:
     )
 
 
-def _relations(uptakes: DataFrame) -> DataFrame:
-    """For each ``page``, the ``related`` pages that people take up around it, with a strength."""
-    followed = filter_by_predecessors(
-        uptakes.where(F.col("pages") > 1).select("user", "first_time", "page"),
-        F.col("previous_1").isNotNull(),
-        keys=["user"],
-        blocks=time_blocks("first_time"),
-        order=["first_time", "page"],
-        depth=_REACH,
-    )
-    earlier = F.array(*(f"previous_{step + 1}.page" for step in range(_REACH)))
-    meetings = materialize(
-        followed.select("page", F.explode(earlier).alias("other"))
-        .dropna()
-        .select(F.stack(F.lit(2), "page", "other", "other", "page").alias("page", "related"))
-        .groupBy("page", "related")
-        .count()
-    )
-    totals = meetings.groupBy("page").agg(F.sum("count").alias("total"))
-    return (
-        attach(meetings, totals, ["page"])
-        .withColumn("strength", F.col("count") / (F.col("total") + _SMOOTHING))
-        .where(F.col("strength") >= _MIN_STRENGTH)
-    )
+def _voted(votes: DataFrame, voter: str) -> DataFrame:
+    """The ``community`` with the most weight for each ``voter``, and among equals the lowest."""
+    points = F.sum((F.col("weight") * _VOTE_POINTS).cast("long")).alias("points")
+    totals = votes.groupBy(voter, "community").agg(points)
+    best = F.min(F.struct(-F.col("points"), "community"))["community"]
+    return totals.groupBy(voter).agg(best.alias("community"))
 
 
-def _related_scores(own: DataFrame, relations: DataFrame) -> DataFrame:
-    """Score the pages related to a user's ``own`` by the mean strength of the relation."""
-    score = F.col("strength") / F.col("pages")
-    return attach(own, relations, ["page"]).select(
-        "user", F.col("related").alias("page"), score.alias("score")
-    )
+def _with_communities(pages: DataFrame, uptakes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each page's ``communities``, one per step of a label propagation through all uptakes.
+
+    A user joins the community of most of their pages, and a page that of most of its users. A vote
+    weighs less the busier its page or user is, so that hubs do not swallow everything.
+    """
+    labelled = pages.withColumns({"community": F.col("page"), "communities": F.array()})
+    for _ in range(_STEPS):
+        held = attach(uptakes, labelled.select("page", "editors", "community"), ["page"])
+        shared = (F.col("editors") - 1) / F.col("editors") ** 1.5
+        of_users = _voted(held.withColumn("weight", shared), "user")
+        joined = attach(uptakes, of_users, ["user"]).withColumn("weight", 1 / F.sqrt("pages"))
+        relabelled = labelled.drop("community").join(_voted(joined, "page"), "page")
+        so_far = F.concat("communities", F.array("community"))
+        labelled, earlier = scratch.keep(relabelled.withColumn("communities", so_far)), labelled
+        scratch.release(earlier)
+    return labelled
 
 
 def _in_scopes(rows: DataFrame) -> DataFrame:
-    """Each row twice: in the ``scope`` of its own wiki, and in that of all, which is empty."""
-    return rows.withColumn("scope", F.explode(F.array(F.concat(F.lit("@"), "domain"), F.lit(""))))
+    """Each row in every ``scope`` of its page: its communities, its wiki and, as "", all wikis."""
+    communities = F.transform("communities", lambda label, step: F.concat_ws("/", step, label))
+    wikis = F.array(F.concat(F.lit("@"), "domain"), F.lit(""))
+    return rows.withColumn("scope", F.explode(F.concat(communities, wikis)))
 
 
 def _popular_scores(own: DataFrame, pages: DataFrame, size: int) -> DataFrame:
-    """Score the most edited pages of each of a user's wikis, and of all wikis.
+    """Score the most edited pages of each scope that a user has pages in.
 
     A user with n pages in a scope is offered its first n + ``size``. So ``size`` of them are new
     to the user whenever that many exist, and the offers grow only as the edits do.
@@ -98,7 +84,8 @@ def _popular_scores(own: DataFrame, pages: DataFrame, size: int) -> DataFrame:
     scope_sizes = scoped_pages.groupBy("scope").agg(F.sum("editors").alias("scope_size"))
 
     last_rank, first_rank = F.col("count") + size, F.col("first_rank")
-    weight = F.when(F.col("scope") == "", _ALL_WIKIS_WEIGHT).otherwise(_OWN_WIKI_WEIGHT)
+    weight = F.when(F.col("scope") == "", _ALL_WIKIS_WEIGHT)
+    weight = weight.when(F.col("scope").startswith("@"), _OWN_WIKI_WEIGHT).otherwise(1.0)
     interests = _in_scopes(own).groupBy("user", "pages", "scope").count()
     offers = (
         interests.withColumn(
@@ -119,25 +106,26 @@ def _popular_scores(own: DataFrame, pages: DataFrame, size: int) -> DataFrame:
 def suggest_pages(edits: DataFrame, size: int = 10, min_pages: int = 3) -> DataFrame:
     """For each user with ``min_pages``, the best ``size`` pages of ``edits`` that are new to them.
 
-    ``edits`` needs ``user``, ``domain``, ``title`` and ``event_time``. Pages score mainly for
-    being taken up by others shortly before or after one of the user's own. Only such neighbours
-    in time are related, so the work is linear in the edits. Popular pages fill the list.
+    ``edits`` needs ``user``, ``domain`` and ``title``. A page scores for being popular in the
+    communities and wikis of the user's own pages. Every pair of a user and a page has a say, and
+    the work is linear in their number.
     """
-    firsts = materialize(edits.groupBy("user", *PAGE).agg(F.min("event_time").alias("first_time")))
-    pages = materialize(_pages_by_popularity(firsts))
-    users = firsts.groupBy("user").agg(F.count("*").alias("pages"))
-    numbered = attach(firsts, pages, PAGE).select("user", "domain", "page", "first_time")
-    uptakes = materialize(attach(numbered, users, ["user"]))
-    own = uptakes.where(F.col("pages") >= min_pages)
-    scores = (
-        _related_scores(own, _relations(uptakes))
-        .unionByName(_popular_scores(own, pages, size))
-        .groupBy("user", "page")
-        .agg(F.sum((F.col("score") * _POINTS).cast("long")).alias("points"))
-        .join(own, ["user", "page"], "left_anti")
-    )
-    best = top_per_group(scores, ["user"], [F.desc("points"), "page"], size)
-    return attach(best, pages, ["page"]).select(user_name(), "place", *PAGE)
+    with Scratch(edits.sparkSession) as scratch:
+        firsts = scratch.keep(edits.select("user", *PAGE).distinct())
+        pages = scratch.keep(_pages_by_popularity(firsts))
+        users = firsts.groupBy("user").agg(F.count("*").alias("pages"))
+        numbered = attach(firsts, pages, PAGE).select("user", "page")
+        uptakes = scratch.keep(attach(numbered, users, ["user"]))
+        pages = _with_communities(pages, uptakes, scratch)
+        own = uptakes.where(F.col("pages") >= min_pages)
+        scores = (
+            _popular_scores(attach(own, pages, ["page"]), pages, size)
+            .groupBy("user", "page")
+            .agg(F.sum((F.col("score") * _POINTS).cast("long")).alias("points"))
+            .join(own, ["user", "page"], "left_anti")
+        )
+        best = top_per_group(scores, ["user"], [F.desc("points"), "page"], size)
+        return materialize(attach(best, pages, ["page"]).select(user_name(), "place", *PAGE))
 
 
 def page_recommendations(events: DataFrame, cutoff: datetime, size: int = 10) -> DataFrame:
