@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeloom.functions.events import event_id, event_time, has_id, is_edit
@@ -10,7 +10,7 @@ from changeloom.functions.times import HOUR, parse_instant, slot_number, slot_st
 from changeloom.operators.frames import message_values
 from changeloom.operators.parse import flatten_meta, parse_events
 from changeloom.operators.timeline import timed, with_event_time
-from changeloom.plans.joins import attach
+from changeloom.plans.joins import attach, attach_where_known
 from changeloom.plans.lineage import materialize
 from changeloom.plans.ordered import filter_by_predecessors, number_block
 from changeloom.schema import EVENT_SCHEMA, FLAT_FIELDS, POSITION, SUMMARY_KEY, event_fields
@@ -121,9 +121,10 @@ def relay_losses(capture_bundle: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.count("messages").alias("messages"))
     )
     received = parse_events(records, schema=ids_only).where(has_id()).select(event_id()).distinct()
+    received = received.withColumn("arrived", F.lit(True))
     identified = F.col("meta_id").isNotNull()
     return (
-        attach(sent, received.withColumn("arrived", F.lit(True)), ["meta_id"], "left")
+        attach_where_known(sent, received, "meta_id", F.col("capture_id"))
         .groupBy("capture_id")
         .agg(
             F.sum("messages").alias("messages"),
@@ -146,7 +147,7 @@ def ingest_backlog(records: DataFrame, events: DataFrame) -> DataFrame:
     stored, offset = F.col("stored"), F.col("record_offset")
     pending = F.col("meta_id").isNotNull() & stored.isNull()
     return (
-        attach(arrivals.select(*POSITION, "record_time", event_id()), ids, ["meta_id"], "left")
+        attach_where_known(arrivals.select("*", event_id()), ids, "meta_id", offset)
         .groupBy("partition_id")
         .agg(
             F.count_if(stored).alias("stored_records"),
@@ -164,26 +165,38 @@ def volume_dips(
 ) -> DataFrame:
     """The hours, empty ones too, with ``factor`` times fewer events than expected: likely losses.
 
-    Expected is the mean at that time of day over the ``days`` before or over those after,
-    whichever is lower. So neither a burst nor either end of the table makes an hour look thin.
+    Expected is the mean at that time of day over the ``days`` before or over those after, whichever
+    is lower, so a burst makes no hour look thin. Only hours that the table covers count, and a side
+    without any is left out. An hour is covered if there are ordinary ones within ``days`` on both
+    sides, which stray dates and late stragglers are not: an ordinary hour has a ``factor``-th of
+    the second highest count at its time of day, and that count is at least ``min_expected``.
     """
-    count, shift = F.col("count"), F.col("shift")
-
-    def total(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, count)))
-
-    expected = F.col("expected_count")
-    return (
+    count, hour, reach = F.col("event_count"), F.col("hour"), 24 * days
+    grid = (
         timed(events)
         .groupBy(slot_number("event_time", HOUR).alias("hour"))
         .count()
-        .withColumn("shift", F.explode(F.sequence(F.lit(-days), F.lit(days))))
-        .groupBy(slot_start(F.col("hour") + 24 * shift, HOUR).alias("event_hour"))
+        .withColumn("shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach), F.lit(24))))
+        .groupBy((hour + F.col("shift")).alias("hour"))
         .agg(
-            total(shift == 0).alias("event_count"),
-            (F.least(total(shift > 0), total(shift < 0)) / days).alias("expected_count"),
+            F.zeroifnull(F.sum(F.when(F.col("shift") == 0, F.col("count")))).alias("event_count"),
+            F.collect_list(F.when(F.col("shift") != 0, F.col("count"))).alias("others"),
         )
-        .where((expected >= min_expected) & (factor * F.col("event_count") < expected))
+    )
+    level = F.get(F.sort_array("others", asc=False), 1)
+    ordinary = F.when((level >= min_expected) & (factor * count >= level), hour)
+    covered = (hour - F.max(ordinary).over(Window.orderBy(hour)) <= reach) & (
+        F.min(ordinary).over(Window.orderBy(hour.desc())) - hour <= reach
+    )
+    same_time = Window.partitionBy(F.pmod(hour, F.lit(24))).orderBy(hour)
+    sides = same_time.rangeBetween(-reach, -1), same_time.rangeBetween(1, reach)
+    expected = F.col("expected_count")
+    return (
+        grid.withColumn("covered", covered)
+        .where("covered")
+        .withColumn("expected_count", F.least(*map(F.avg(count).over, sides)))
+        .where((expected >= min_expected) & (factor * count < expected))
+        .select(slot_start(hour, HOUR).alias("event_hour"), count, expected)
     )
 
 

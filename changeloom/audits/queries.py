@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.audits import delivery, fields, topic
+from changeloom.audits import delivery, fields, revisions, topic
 from changeloom.sources.dataset import Dataset
 
 
@@ -28,13 +28,13 @@ def duplicate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 def relay_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed connection, the events that never reached the topic."""
     data = Dataset(spark, data_dir)
-    return delivery.relay_losses(data.feed_captures(), data.topic_records(spread=True))
+    return delivery.relay_losses(data.feed_captures(), data.topic_records())
 
 
 def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, what the raw table still lacks and the offset to ingest from."""
     data = Dataset(spark, data_dir)
-    return delivery.ingest_backlog(data.topic_records(spread=True), data.stream_changes())
+    return delivery.ingest_backlog(data.topic_records(), data.stream_changes())
 
 
 def volume_dips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,22 +59,22 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a limit on lateness would cost."""
-    return topic.lateness_costs(Dataset(spark, data_dir).topic_records(spread=True))
+    return topic.lateness_costs(Dataset(spark, data_dir).topic_records())
 
 
 def rollup_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after an hour its edit counts are complete."""
-    return topic.rollup_completeness(Dataset(spark, data_dir).topic_records(spread=True))
+    return topic.rollup_completeness(Dataset(spark, data_dir).topic_records())
 
 
 def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a limit on the memory of a deduplication would cost."""
-    return topic.redelivery_delays(Dataset(spark, data_dir).topic_records(spread=True))
+    return topic.redelivery_delays(Dataset(spark, data_dir).topic_records())
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value kinds that the feed really sends."""
-    return fields.payload_schema_drift(Dataset(spark, data_dir).topic_records(spread=True))
+    return fields.payload_schema_drift(Dataset(spark, data_dir).topic_records())
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +85,10 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_agreement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per domain, how often an event's time and host fields contradict each other."""
     return fields.field_agreement(Dataset(spark, data_dir).stream_changes())
+
+
+def revision_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits that no route delivered, though a later edit of their page builds on them."""
+    data = Dataset(spark, data_dir)
+    routes = data.topic_records(), data.feed_captures(), data.archive_files()
+    return revisions.revision_chain_breaks(*routes)

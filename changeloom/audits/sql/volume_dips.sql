@@ -2,14 +2,26 @@
 WITH counts AS (
     SELECT event_hour AS hour, count(*) AS n FROM raw_events WHERE event_time IS NOT NULL GROUP BY ALL
 ),
-hours AS (
-    SELECT DISTINCT hour + to_days(unnest(range(-7, 8))::INTEGER) AS event_hour FROM counts
+ordinary AS (
+    SELECT own.hour
+    FROM counts AS own
+    JOIN counts AS other
+      ON hour(other.hour) = hour(own.hour) AND abs(date_diff('day', other.hour, own.hour)) BETWEEN 1 AND 7
+    GROUP BY own.hour, own.n
+    HAVING 3 * own.n >= list(other.n ORDER BY other.n DESC)[2] AND list(other.n ORDER BY other.n DESC)[2] >= 5
+),
+covered AS (
+    SELECT hour, coalesce(n, 0) AS n
+    FROM (SELECT DISTINCT hour + to_days(unnest(range(-7, 8))::INTEGER) AS hour FROM counts) AS grid
+    LEFT JOIN counts USING (hour)
+    WHERE EXISTS (FROM ordinary WHERE date_diff('hour', ordinary.hour, grid.hour) BETWEEN 0 AND 168)
+      AND EXISTS (FROM ordinary WHERE date_diff('hour', grid.hour, ordinary.hour) BETWEEN 0 AND 168)
 )
-SELECT event_hour,
-       coalesce(max(n) FILTER (hour = event_hour), 0) AS event_count,
-       least(coalesce(sum(n) FILTER (hour < event_hour), 0),
-             coalesce(sum(n) FILTER (hour > event_hour), 0)) / 7 AS expected_count
-FROM hours
-JOIN counts ON hour(hour) = hour(event_hour) AND abs(date_diff('day', hour, event_hour)) <= 7
-GROUP BY event_hour
+SELECT own.hour AS event_hour, own.n AS event_count,
+       least(avg(other.n) FILTER (other.hour < own.hour),
+             avg(other.n) FILTER (other.hour > own.hour)) AS expected_count
+FROM covered AS own
+JOIN covered AS other
+  ON hour(other.hour) = hour(own.hour) AND abs(date_diff('day', other.hour, own.hour)) <= 7
+GROUP BY own.hour, own.n
 HAVING expected_count >= 5 AND 3 * event_count < expected_count

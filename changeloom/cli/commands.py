@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from changeloom.audits import delivery, fields, topic
+from changeloom.audits import delivery, fields, revisions, topic
 from changeloom.graphs import attention, components, overlap, renames
-from changeloom.jobs import backfill, chain, ingest, maintenance, relay, rollup, unify
-from changeloom.models import bots, forecast, outliers, rhythms, stories, suggestions
+from changeloom.jobs import backfill, chain, ingest, maintenance, relay, rollup, unify, upkeep
+from changeloom.models import bots, forecast, outliers, rhythms, stories, suggestions, undo_risk
 from changeloom.operators.rollup import in_summary_order, repaired_hourly_counts
-from changeloom.reports import domains, editors, pages, trends
+from changeloom.reports import categories, domains, editors, pages, trends
 from changeloom.sketches import distinct, heavy, lags, seen
 from changeloom.streaming import counters, novelty
 from changeloom.streaming import pages as live_pages
@@ -23,6 +23,7 @@ JOBS: dict[str, Callable[..., None]] = {
     "rollup": rollup.run_rollup,
     "backfill": backfill.run_backfill,
     "feed-to-summary": chain.run_feed_to_summary,
+    "continuous": chain.run_continuously,
     "ingest-with-quarantine": ingest.run_ingest_with_quarantine,
     "census": ingest.record_census,
     "tail": ingest.run_tail,
@@ -36,6 +37,8 @@ JOBS: dict[str, Callable[..., None]] = {
     "archive": maintenance.archive_old_events,
     "widen": maintenance.widen_table,
     "redact": maintenance.redact_hidden_fields,
+    "upkeep": upkeep.run_upkeep,
+    "fold": maintenance.fold_log,
     "live-summary": counters.run_hourly_summary,
     "live-hot-pages": counters.run_hot_pages,
     "live-leaderboard": counters.run_editor_leaderboard,
@@ -46,7 +49,9 @@ JOBS: dict[str, Callable[..., None]] = {
     "live-episodes": live_pages.run_page_episodes,
     "live-new-page-edits": live_pages.run_new_page_edits,
     "live-heavy-pages": heavy.run_heavy_pages,
+    "live-undo-risk": undo_risk.run_undo_risk,
     "train-bot-model": bots.train_bot_model,
+    "train-undo-model": undo_risk.train_undo_model,
 }
 
 # Analyses return a DataFrame, which the ``analyse`` command stores as a table.
@@ -60,6 +65,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "backlog": delivery.ingest_backlog,
     "dips": delivery.volume_dips,
     "id-gaps": delivery.change_id_gaps,
+    "revision-breaks": revisions.revision_chain_breaks,
     "outages": topic.feed_outages,
     "partition-health": topic.partition_health,
     "lateness": topic.lateness_costs,
@@ -76,6 +82,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "weekly-rhythm": domains.weekly_rhythm,
     "bot-share": domains.bot_share_daily,
     "text-growth": domains.text_growth_daily,
+    "categories": categories.category_activity,
     "top-pages": pages.top_pages_daily,
     "cross-site-titles": pages.cross_site_titles,
     "bursts": pages.page_bursts,

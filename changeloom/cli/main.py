@@ -59,7 +59,7 @@ def list_queries(_: Namespace) -> None:
 
 def list_superseded(database: Database, table: str) -> None:
     """List the folders that a Parquet table no longer uses."""
-    for folder in database.parquet_table(table).superseded_folders():
+    for folder in database.file_table(table).superseded_folders():
         print(folder)
 
 

@@ -79,9 +79,10 @@ def _cadence(_: SparkSession, given: Namespace) -> Cadence:
 
 
 def _capture_stream(spark: SparkSession, given: Namespace) -> DataFrame:
-    return stream_captures(spark, given.captures, given.layout, "\r\n" if given.crlf else "\n")
+    return stream_captures(spark, given.captures, given.layout, _LINE_ENDS.get(given.line_end))
 
 
+_LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
 _LAYOUT = {"choices": ["text", "bundle"], "default": "text", "help": "text files or Parquet rows"}
 _DATABASE_FLAGS = {
     "--database": _required("catalog database, optionally as catalog.database"),
@@ -100,7 +101,7 @@ _CADENCE_FLAGS = {
 _CAPTURE_FLAGS = {
     "--captures": _required("folder of Server-Sent Events captures"),
     "--layout": _LAYOUT,
-    "--crlf": {"action": "store_true", "help": "the captures' lines end in CRLF"},
+    "--line-end": {"choices": _LINE_ENDS, "help": "if all captures have the same; saves shuffles"},
 }
 
 # Parameters whose value is built from one or more flags.
@@ -142,6 +143,7 @@ _GIVEN = {
     "source_table": _required("table to read"),
     "target_table": _required("table to write"),
     "raw_table": _required("table of raw events"),
+    "batch_table": _required("table of the events from files"),
     "summary_table": _required("table of hourly edit counts"),
     "side_table": _required("table for rows without an event id"),
     "quarantine_table": _required("table for rejected records"),

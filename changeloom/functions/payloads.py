@@ -37,7 +37,12 @@ def json_members(text: Column) -> Column:
     first put after every quote: it is harmless after a closing one, and makes every key and every
     string, and nothing else, begin with ``STRING_MARK``.
     """
-    return F.from_json(_after_quotes(text, "", STRING_MARK), "map<string, string>")
+    return inner_members(_after_quotes(text, "", STRING_MARK))
+
+
+def inner_members(value: Column) -> Column:
+    """``json_members`` of an object that is itself one of their values."""
+    return F.from_json(value, "map<string, string>")
 
 
 def member_name(key: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from changeloom.functions.times import MINUTE, micros, micros_between
 from changeloom.operators.timeline import human_page_edits
 from changeloom.plans.joins import attach
-from changeloom.plans.lineage import cached, materialize, materialize_measuring
-from changeloom.plans.ordered import filter_by_predecessors, time_blocks
+from changeloom.plans.lineage import Scratch, cached, materialize
+from changeloom.plans.ordered import filter_by_predecessors
 from changeloom.schema import PAGE
 
 # The links out of a page are dealt into bands of about this many, so no task holds a whole hub.
@@ -28,7 +28,6 @@ def page_transitions(events: DataFrame, within: timedelta = 30 * MINUTE) -> Data
         human_page_edits(events).select("user", "event_time", *PAGE).distinct(),
         moved & (micros_between(before["event_time"], "event_time") <= micros(within)),
         keys=["user"],
-        blocks=time_blocks("event_time"),
         order=["event_time", *PAGE],
     )
     origin = [before[name].alias(f"from_{name}") for name in PAGE]
@@ -73,13 +72,9 @@ def _links(transitions: DataFrame, pages: DataFrame, damping: float) -> DataFram
 
 
 def _held_in_place(links: DataFrame) -> AbstractContextManager[DataFrame]:
-    """``links`` sorted and cached for the join of every iteration, unless they fit in one band."""
-    written, count = materialize_measuring(links, F.count("*"))
-    if count <= _BAND_LINKS:
-        return nullcontext(written)
+    """``links`` sorted and cached for the join of every iteration."""
     tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = written.repartition(tasks, *_ORIGIN).sortWithinPartitions(*_ORIGIN)
-    return cached(placed.hint("merge"))
+    return cached(links.repartition(tasks, *_ORIGIN).sortWithinPartitions(*_ORIGIN).hint("merge"))
 
 
 def _passed_on(scores: DataFrame, links: DataFrame) -> DataFrame:
@@ -101,11 +96,15 @@ def page_attention_rank(
     to 1, so the common part, which includes what pages without links out spread evenly, follows
     from the total inflow. The links are partitioned once; after that only scores are shuffled.
     """
-    transitions = materialize(page_transitions(events))
-    pages, page_count = materialize_measuring(_numbered_pages(transitions), F.count("*"))
-    scores = pages.select("page_id", "bands", F.lit(1 / max(page_count, 1)).alias("score"))
-    with _held_in_place(_links(transitions, pages, damping)) as links:
-        for _ in range(iterations if page_count else 0):
-            inflows, total = materialize_measuring(_passed_on(scores, links), F.sum("inflow"))
-            scores = inflows.withColumn("score", F.col("inflow") + (1 - total) / page_count)
-    return pages.join(scores, "page_id").select(*PAGE, "arrivals", "score")
+    with Scratch(events.sparkSession) as scratch:
+        transitions = scratch.keep(page_transitions(events))
+        pages, page_count = scratch.keep_measuring(_numbered_pages(transitions), F.count("*"))
+        even = F.lit(1 / max(page_count, 1)).alias("score")
+        scores = inflows = pages.select("page_id", "bands", even)
+        with _held_in_place(scratch.keep(_links(transitions, pages, damping))) as links:
+            for _ in range(iterations if page_count else 0):
+                earlier = inflows
+                inflows, total = scratch.keep_measuring(_passed_on(scores, links), F.sum("inflow"))
+                scratch.release(earlier)
+                scores = inflows.withColumn("score", F.col("inflow") + (1 - total) / page_count)
+        return materialize(pages.join(scores, "page_id").select(*PAGE, "arrivals", "score"))

@@ -72,12 +72,12 @@ def load_new_files(
     appends their events under the run's load key. Every run begins by completing the last one in
     the ledger, so a crash at any point neither loses nor repeats a file. Run numbers must rise.
     """
-    table, ledger = database.parquet_table(target_table), database.parquet_table(ledger_table)
+    table, ledger = database.file_table(target_table), database.file_table(ledger_table)
     table.create(EVENT_SCHEMA)
     ledger.create(LEDGER_SCHEMA)
 
     def events_in(chosen: DataFrame) -> DataFrame:
-        payloads = split_payloads(files.join(chosen, "file_id", "left_semi"), keep=["file_id"])
+        payloads = split_payloads(chosen_files(files, chosen), keep=["file_id"])
         return events_for_table(payloads, table, keep=["file_id"])
 
     last_run = ledger.read().agg(F.max("run_no")).first()[0]
@@ -87,7 +87,7 @@ def load_new_files(
             table.append(events_in(entered).drop("file_id"), last_key)
         if last_run >= run_no:
             return
-    unseen = files.select("file_id", "path").join(ledger.read(), "file_id", "left_anti")
+    unseen = files.drop("content").join(ledger.read(), "file_id", "left_anti")
     new_files, new_count = materialize_measuring(unseen, F.count("*"))
     if new_count:
         with cached(events_in(new_files)) as events:
@@ -95,13 +95,29 @@ def load_new_files(
             table.append(events.drop("file_id"), f"{ledger_table}-run-{run_no}")
 
 
+def chosen_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``files`` with a ``file_id`` of ``chosen``.
+
+    The span of their ids, and of their landing times if known, goes into the scan as literals, so
+    that the content of files outside it is not read.
+    """
+    numbers = {"file_id": (F.col, F.lit), "landed_at": (F.unix_micros, F.timestamp_micros)}
+    for name, (to_number, from_number) in numbers.items():
+        if name in chosen.columns:
+            ends = F.min(to_number(name)), F.max(to_number(name)), F.bool_or(F.isnull(name))
+            *span, any_null = chosen.agg(*ends).first()
+            if any_null is False:
+                files = files.where(F.col(name).between(*(from_number(F.lit(n)) for n in span)))
+    return files.join(chosen, "file_id", "left_semi")
+
+
 def _ledger_entries(files: DataFrame, events: DataFrame, run_no: int) -> DataFrame:
     counts = events.groupBy("file_id").agg(
         F.count("*").alias("rows_loaded"),
         F.count_if(has_no_fields()).alias("null_rows"),
         F.count_if(is_edit()).alias("edit_rows"),
     )
-    entries = files.join(counts, "file_id", "left").fillna(0)
+    entries = files.select("file_id", "path").join(counts, "file_id", "left").fillna(0)
     return entries.withColumn("run_no", F.lit(run_no))
 
 

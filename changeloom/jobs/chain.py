@@ -1,16 +1,19 @@
-"""Feed to topic to raw table to summary, as one scheduled job."""
+"""Jobs that take the feed through several stages."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
-from changeloom.jobs.ingest import run_ingest
+from changeloom.functions.times import HOUR
+from changeloom.jobs.ingest import run_ingest, running_ingest
 from changeloom.jobs.relay import run_relay
 from changeloom.jobs.rollup import run_rollup
 from changeloom.lifecycle import job
 from changeloom.sources.database import Database
 from changeloom.sources.topics import Settings, Topic
-from changeloom.streaming.runner import UNTIL_DRAINED, checkpoint_for
+from changeloom.streaming.runner import EVERY_MINUTE, UNTIL_DRAINED, checkpoint_for
 
 
 @job
@@ -31,3 +34,22 @@ def run_feed_to_summary(
     run_relay(captures, topic, relay_checkpoint, producer_settings, UNTIL_DRAINED)
     run_ingest(topic, database, raw_table, checkpoint_base, UNTIL_DRAINED)
     run_rollup(database, raw_table, summary_table)
+
+
+@job
+def run_continuously(
+    topic: Topic,
+    database: Database,
+    raw_table: str,
+    summary_table: str,
+    checkpoint_base: str,
+    interval_seconds: float = float(EVERY_MINUTE.interval_seconds),
+    rollup_every: timedelta = HOUR,
+) -> None:
+    """Ingest without end, and rebuild the summary from the growing raw table on a schedule.
+
+    The job ends when its stream is stopped, or with the first error of either part.
+    """
+    with running_ingest(topic, database, raw_table, checkpoint_base, interval_seconds) as ingest:
+        while not ingest.awaitTermination(rollup_every.total_seconds()):
+            run_rollup(database, raw_table, summary_table)

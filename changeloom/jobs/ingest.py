@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from changeloom.functions.events import event_id, event_time, has_no_fields
@@ -18,7 +21,15 @@ from changeloom.schema import EVENT_SCHEMA, POSITION, event_fields
 from changeloom.sources.database import Database
 from changeloom.sources.tables import CatalogTable
 from changeloom.sources.topics import Start, Topic
-from changeloom.streaming.runner import EVERY_MINUTE, Cadence, checkpoint_for, run_batches
+from changeloom.streaming.runner import (
+    EVERY_MINUTE,
+    Cadence,
+    await_end,
+    checkpoint_for,
+    start_batches,
+)
+
+_log = logging.getLogger(__name__)
 
 ACCEPTED = "accepted"
 
@@ -39,6 +50,14 @@ def events_for_table(
     return events
 
 
+def _start(
+    topic: Topic, table: CatalogTable, checkpoint_base: str, cadence: Cadence, start: Start
+) -> StreamingQuery:
+    checkpoint = checkpoint_for(checkpoint_base, table.name)
+    events = events_for_table(topic.subscribe(checkpoint, start), table)
+    return table.start_append(events, checkpoint, cadence)
+
+
 @job
 def run_ingest(
     topic: Topic,
@@ -52,10 +71,31 @@ def run_ingest(
 
     Nothing is dropped for being late, repeated or unreadable, and nothing is shuffled.
     """
-    table = database.table(target_table)
-    checkpoint = checkpoint_for(checkpoint_base, table.name)
-    events = events_for_table(topic.subscribe(checkpoint, start), table)
-    table.append_stream(events, checkpoint, cadence)
+    await_end(_start(topic, database.table(target_table), checkpoint_base, cadence, start), cadence)
+
+
+@contextmanager
+def running_ingest(
+    topic: Topic,
+    database: Database,
+    target_table: str,
+    checkpoint_base: str,
+    interval_seconds: float = EVERY_MINUTE.interval_seconds,
+) -> Iterator[StreamingQuery]:
+    """Keep an ingest running beside the work of a ``with`` block, also while the topic is idle.
+
+    Leaving the block stops it. If it has failed by then, its error is logged and raised.
+    """
+    table = database.reopened().table(target_table)
+    query = _start(topic, table, checkpoint_base, Cadence(interval_seconds), "earliest")
+    try:
+        yield query
+    finally:
+        failure = query.exception()
+        query.stop()
+        if failure:
+            _log.error("the ingest into %s failed: %s", table.name, failure)
+            raise failure
 
 
 @job
@@ -69,7 +109,7 @@ def record_census(database: Database, source_table: str, target_table: str, run_
         .groupBy(F.lit(run_no).alias("run_no"), "type")
         .agg(F.count("*").alias("row_count"), F.count_distinct("meta.id").alias("event_ids"))
     )
-    database.parquet_table(target_table).append(census, f"run-{run_no}")
+    database.file_table(target_table).append(census, f"run-{run_no}")
 
 
 def verdict() -> Column:
@@ -98,8 +138,8 @@ def run_ingest_with_quarantine(
     Both tables keep the topic position. Each remembers the batches it has, so a crash between
     the two writes is completed by the restart and every record ends up in one table, once.
     """
-    accepted = database.parquet_table(target_table)
-    quarantine = database.parquet_table(quarantine_table)
+    accepted = database.file_table(target_table)
+    quarantine = database.file_table(quarantine_table)
     checkpoint = checkpoint_for(checkpoint_base, accepted.name)
     usable = F.col("verdict") == ACCEPTED
     judged = (
@@ -119,7 +159,7 @@ def run_ingest_with_quarantine(
 
     for table, _, columns in routes:
         table.create(judged.select(*columns).schema)
-    run_batches(judged, route, checkpoint, cadence)
+    await_end(start_batches(judged, route, checkpoint, cadence), cadence)
 
 
 @job
@@ -134,7 +174,7 @@ def run_tail(
 
     The backlog at the very first start is skipped. A restart skips nothing.
     """
-    table = database.table(target_table)
+    table = database.stream_table(target_table)
     checkpoint = checkpoint_for(checkpoint_base, table.name)
     size = payload_size(F.col("value")).alias("value_bytes")
     records = topic.subscribe(checkpoint, "latest")

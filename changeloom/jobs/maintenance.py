@@ -1,6 +1,6 @@
-"""Upkeep of the raw table: its file layout, its age, its columns and what it may no longer show.
+"""Upkeep of a table: its file layout, its age, its columns and what it may no longer show.
 
-Stop the table's ingest first. When it restarts, it follows the new layout and columns.
+Stop the stream that writes to it first. A restarted ingest follows the new layout and columns.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from pyspark.sql.types import StructType
 from changeloom.functions.events import event_id, event_time, has_id
 from changeloom.functions.times import instant, utc_date
 from changeloom.lifecycle import job
-from changeloom.plans.joins import attach, broadcast_if_small
-from changeloom.plans.lineage import materialize_measuring
+from changeloom.plans.joins import attach, attach_where_known, broadcast_if_small
+from changeloom.plans.lineage import materialize, materialize_measuring
 from changeloom.schema import SIZE_FIELDS
 from changeloom.sources.database import Database
-from changeloom.sources.loads import LoadJournal, new_key
+from changeloom.sources.keyed import KeyedTable
 from changeloom.sources.storage import Location
 
 TARGET_FILE_BYTES = 256 << 20
@@ -29,6 +29,11 @@ HIDEABLE_FIELDS = ("comment", "user")
 HIDDEN_TEXT = "(hidden)"
 
 
+def _place_in_file() -> Column:
+    """A hash that spreads even identical rows of a Parquet table, and is the same in a retry."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 @job
 def compact_by_day(database: Database, table: str, file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the table partitioned by ``event_day``, in files of up to about ``file_bytes``.
@@ -36,7 +41,7 @@ def compact_by_day(database: Database, table: str, file_bytes: int = TARGET_FILE
     Each day gets as many files, and writing tasks, as its share of the rows calls for. Rows
     without an event time are kept under a null day. No row changes.
     """
-    raw = database.parquet_table(table)
+    raw = database.file_table(table)
     day = utc_date(event_time())
     per_day = raw.read().groupBy(day.alias("sized_day")).count()
     day_sizes, total_rows = materialize_measuring(per_day, F.sum("count"))
@@ -46,11 +51,9 @@ def compact_by_day(database: Database, table: str, file_bytes: int = TARGET_FILE
     tasks = max(math.ceil(table_bytes / file_bytes), database.spark.sparkContext.defaultParallelism)
 
     def lay_out(rows: DataFrame) -> DataFrame:
-        # A row's place in its old file spreads even identical rows, and is the same in a retry.
-        spread = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         same_day = F.col("event_day").eqNullSafe(F.col("sized_day"))
         return (
-            rows.withColumns({"event_day": day, "spread": spread})
+            rows.withColumns({"event_day": day, "spread": _place_in_file()})
             .join(broadcast_if_small(files), same_day, "left")
             .repartition(tasks, "event_day", F.pmod("spread", "files"))
             .drop("spread", "sized_day", "files")
@@ -67,9 +70,10 @@ def archive_old_events(
     """Move the events from before ``cutoff`` into JSON-lines files, one folder per event day.
 
     The backfill reads the files back without loss. Rows without an event time stay. Rows leave
-    the table only after their export is complete, and a rerun exports none of them again.
+    the table only after their export is complete, and a rerun exports none of them again. Files of
+    days, or of loads, without such events are not touched.
     """
-    raw = database.parquet_table(table)
+    raw = database.file_table(table)
     expired = F.coalesce(event_time() < instant(cutoff), F.lit(False))
     if "event_day" in raw.read().columns:
         # This says nothing new, but it lets the export skip the partitions of later days.
@@ -81,25 +85,31 @@ def archive_old_events(
         _export(rows.where(expired).drop("event_day"), export, raw.generation())
         return rows.where(~expired)
 
-    if not raw.read().where(expired).isEmpty():
-        raw.rewrite(export_then_remove)
+    raw.rewrite(export_then_remove, raw.stored().where(expired))
 
 
 def _export(events: DataFrame, folder: Location, generation: str) -> None:
-    """Write ``events`` as text files named after the table ``generation`` they come from.
+    """Write ``events`` as text files, within each day under the ``generation`` they come from.
 
-    Files with that name are left only by a run that failed before it replaced the table. Their
-    rows are still in the table, and are not written again.
+    Files are already there only if a run failed before it changed the table. Their rows are still
+    in the table, and are not written again.
     """
     lines = events.select(
         F.to_json(F.struct(*events.columns)).alias("value"),
         utc_date(event_time()).alias("event_day"),
+        F.lit(generation).alias("generation"),
     )
-    if folder.names(f"event_day=*/{generation}-*"):
-        reader = events.sparkSession.read.schema(lines.schema)
-        lines = lines.exceptAll(reader.text(folder.path, pathGlobFilter=f"{generation}-*"))
-    writer = lines.hint("rebalance", "event_day").write.partitionBy("event_day")
-    LoadJournal(folder).deliver(f"{generation}-{new_key()}", writer.text, folder)
+    if folder.names(f"event_day=*/generation={generation}"):
+        exported = events.sparkSession.read.schema(lines.schema).text(folder.path)
+        lines = lines.exceptAll(exported.where(F.col("generation") == generation))
+    writer = lines.hint("rebalance", "event_day").write.partitionBy("event_day", "generation")
+    writer.mode("append").text(folder.path)
+
+
+@job
+def fold_log(database: Database, table: str) -> None:
+    """Shorten the log of a live table that is updated by key to one entry per key."""
+    KeyedTable(f"{database.name}.{table}", database.file_table(f"{table}_log")).fold()
 
 
 @job
@@ -134,22 +144,25 @@ def redact_hidden_fields(database: Database, table: str) -> None:
     """Blank the summaries and user names that a wiki has hidden since they were stored.
 
     A wiki hides a field by sending the event again without it, but the earlier copies still show
-    it. They get null there; no row is removed and no count changes. The text is gone for good only
-    once the table's superseded folders are removed.
+    it. They get null there; no row is removed and no count changes. Only the days, or loads, with
+    such a copy are written again. The text is gone for good once their old folders are removed,
+    which ``superseded`` lists.
     """
-    raw = database.parquet_table(table)
-    exposed, count = materialize_measuring(exposed_events(raw.read()), F.count("*"))
+    raw = database.file_table(table)
+    exposed = broadcast_if_small(materialize(exposed_events(raw.read())))
+
+    def shows(field: str) -> Column:
+        return F.array_contains("exposed", field) & ~_is_hidden(field)
 
     def blanked(field: str) -> Column:
-        shown = F.array_contains("exposed", field) & ~_is_hidden(field)
-        return F.when(shown, None).otherwise(F.col(field))
+        return F.when(shows(field), None).otherwise(F.col(field))
 
     def redact(rows: DataFrame) -> DataFrame:
-        marked = attach(rows.select("*", event_id()), exposed, ["meta_id"], "left")
+        identified = rows.select("*", event_id(), _place_in_file().alias("place"))
+        marked = attach_where_known(identified, exposed, "meta_id", F.col("place"))
         redacted = marked.withColumns({field: blanked(field) for field in HIDEABLE_FIELDS})
-        if "event_day" in rows.columns:
-            redacted = redacted.hint("rebalance", "event_day")
-        return redacted.select(*rows.columns)
+        redacted = redacted.select(*rows.columns)
+        return redacted.hint("rebalance", "event_day") if "event_day" in rows.columns else redacted
 
-    if count:
-        raw.rewrite(redact)
+    copies = attach(raw.stored().where(has_id()).select("*", event_id()), exposed, ["meta_id"])
+    raw.rewrite(redact, copies.where(F.greatest(*map(shows, HIDEABLE_FIELDS))))

@@ -27,13 +27,15 @@ from changeloom.jobs.rollup import (
     run_rollup,
 )
 from changeloom.jobs.unify import merge_into_unified
+from changeloom.jobs.upkeep import run_upkeep
 from changeloom.operators.parse import flatten_meta, parse_events, payload_texts
+from changeloom.operators.timeline import with_event_time
 from changeloom.reports.domains import text_growth_daily
-from changeloom.schema import POSITION, event_fields
+from changeloom.schema import POSITION, SUMMARY_KEY, event_fields
 from changeloom.sources.dataset import Dataset
 from changeloom.sources.files import read_payloads
 from changeloom.sources.workspace import Workspace
-from changeloom.streaming.runner import UNTIL_DRAINED, Cadence
+from changeloom.streaming.runner import UNTIL_DRAINED
 
 
 def relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,24 +54,6 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_meta(work.read("raw"))
 
 
-def micro_batch_trigger(
-    spark: SparkSession, data_dir: str, interval_seconds: float = 0.5
-) -> DataFrame:
-    """Ingest on a fixed interval until the topic is drained; return the raw table."""
-    work = Workspace(spark)
-    paced = Cadence(interval_seconds, until_drained=True)
-    run_ingest(Dataset(spark, data_dir).topic(), work, "raw", work.checkpoints, paced)
-    return flatten_meta(work.read("raw"))
-
-
-def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest, then restart from the checkpoint; return the raw table, still a row per record."""
-    data, work = Dataset(spark, data_dir), Workspace(spark)
-    run_ingest(data.topic(), work, "raw", work.checkpoints, UNTIL_DRAINED)
-    run_ingest(data.topic(), work.reopened(), "raw", work.checkpoints, UNTIL_DRAINED)
-    return flatten_meta(work.read("raw"))
-
-
 def rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly summary table from the raw table; return it."""
     work = Workspace(spark)
@@ -81,7 +65,7 @@ def rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived files into a copy of the batch table; return all its rows."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
-    work.table("batch").append(data.batch_changes(spread=True))
+    work.table("batch").append(data.batch_changes())
     run_backfill(data.path("archive_files"), work, "batch", layout="bundle")
     return flatten_meta(work.read("batch"))
 
@@ -97,7 +81,7 @@ def feed_to_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_recount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up a copy of the raw table, ingest the topic, roll up again; return both counts."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
-    work.table("raw").append(data.stream_changes(spread=True))
+    work.table("raw").append(data.stream_changes())
     run_rollup(work, "raw", "summary")
     before = work.read("summary")
     run_ingest(data.topic(), work, "raw", work.checkpoints, UNTIL_DRAINED)
@@ -108,7 +92,7 @@ def late_event_recount(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up a copy of the raw table, ingest the topic, recount its days; return the summary."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
-    work.table("raw").append(data.stream_changes(spread=True))
+    work.table("raw").append(data.stream_changes())
     compact_by_day(work, "raw")
     roll_up_changed_days(work, "raw", "summary")
     run_ingest(data.topic(), work, "raw", work.checkpoints, UNTIL_DRAINED)
@@ -148,7 +132,7 @@ def summary_incremental_merge(
     merge_into_summary(data.stream_changes(), work, "summary", batch_no=0)
     early = F.col("record_time") < instant(split_at)
     for batch_no, period in [(1, early), (2, ~early), (2, ~early)]:
-        records = data.topic_records(spread=True).where(period)
+        records = data.topic_records().where(period)
         events = parse_events(records, schema=event_fields("meta", "type"))
         merge_into_summary(events, work, "summary", batch_no)
     return work.read("summary")
@@ -168,7 +152,7 @@ def raw_table_retention(
     """Archive old events from a copy of the raw table; return table and archive together."""
     work = Workspace(spark)
     export = f"{work.folder}/archive"
-    work.table("raw").append(Dataset(spark, data_dir).stream_changes(spread=True))
+    work.table("raw").append(Dataset(spark, data_dir).stream_changes())
     archive_old_events(work, "raw", export, cutoff)
     kept = work.read("raw").withColumn("stored_in", F.lit("table"))
     archived = parse_events(read_payloads(spark, export)).withColumn("stored_in", F.lit("archive"))
@@ -178,7 +162,7 @@ def raw_table_retention(
 def raw_table_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank what wikis have since hidden in a copy of the raw table; return all its rows."""
     work = Workspace(spark)
-    work.table("raw").append(Dataset(spark, data_dir).stream_changes(spread=True))
+    work.table("raw").append(Dataset(spark, data_dir).stream_changes())
     redact_hidden_fields(work, "raw")
     return flatten_meta(work.read("raw"))
 
@@ -186,7 +170,7 @@ def raw_table_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def widen_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the size fields to a copy of the raw table and ingest the topic; return text growth."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
-    work.table("raw").append(data.stream_changes(spread=True))
+    work.table("raw").append(data.stream_changes())
     widen_table(work, "raw")
     run_ingest(data.topic(), work, "raw", work.checkpoints, UNTIL_DRAINED)
     return text_growth_daily(work.read("raw"))
@@ -200,3 +184,21 @@ def republish_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     republish_missing(data.archive_files(), work, "raw", topic)
     payload = decode_payload(F.col("value")).alias("payload")
     return parse_events(topic.read(), [payload], event_fields("meta")).select(event_id(), "payload")
+
+
+def catalog_upkeep_job(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 17, tzinfo=UTC)
+) -> DataFrame:
+    """Expire and repair a copy of the raw table; return its rows per hour beside the summary."""
+    data, work = Dataset(spark, data_dir), Workspace(spark)
+    work.table("raw").append(data.stream_changes())
+    work.link("batch", data.path("batch_changes"))
+    run_rollup(work, "raw", "summary")
+    run_upkeep(work, "raw", "batch", "summary", cutoff)
+    raw_rows = with_event_time(work.read("raw")).select(*SUMMARY_KEY, F.lit(1).alias("raw_rows"))
+    return (
+        work.read("summary")
+        .unionByName(raw_rows, allowMissingColumns=True)
+        .groupBy(*SUMMARY_KEY)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("edit_count", "raw_rows")))
+    )

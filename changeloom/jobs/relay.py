@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from changeloom.lifecycle import job
-from changeloom.operators.frames import message_values
+from changeloom.operators.frames import as_bodies, message_values
 from changeloom.sources.topics import Settings, Topic
 from changeloom.streaming.runner import EVERY_MINUTE, Cadence
 
@@ -23,4 +23,8 @@ def run_relay(
     Nothing is validated or deduplicated here, so the topic is a faithful copy of the feed.
     A restart continues with the first capture that was not completely published.
     """
-    topic.publish_stream(message_values(captures), checkpoint, cadence, producer_settings)
+
+    def messages(batch: DataFrame) -> DataFrame:
+        return message_values(as_bodies(batch))
+
+    topic.publish_stream(captures, messages, checkpoint, cadence, producer_settings)

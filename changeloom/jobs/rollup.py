@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.times import utc_date
@@ -11,6 +11,7 @@ from changeloom.operators.rollup import hourly_edit_counts
 from changeloom.plans.lineage import materialize
 from changeloom.schema import SUMMARY_KEY
 from changeloom.sources.database import Database
+from changeloom.sources.file_tables import PIECE
 
 
 def _check_distinct(source_table: str, target_table: str) -> None:
@@ -31,31 +32,34 @@ def run_rollup(database: Database, source_table: str, target_table: str) -> None
 
 @job
 def roll_up_changed_days(database: Database, source_table: str, target_table: str) -> None:
-    """Give the same summary as ``run_rollup``, but recount only the days that gained rows.
+    """Give the same summary as ``run_rollup``, but recount only the days whose files changed.
 
-    The raw table must be laid out by day, as ``compact_by_day`` leaves it. Its rows per day,
-    which Parquet tells without reading a column, are compared with those that the last run noted
-    in ``<target>_days``. Any rewrite of the raw table makes all its days count as changed.
+    The raw table must be laid out by day, as ``compact_by_day`` leaves it. The folders of each day,
+    which are told without reading a column, are compared with those that the last run noted in
+    ``<target>_days``.
     """
     _check_distinct(source_table, target_table)
-    raw = database.parquet_table(source_table)
-    generation, events, day = raw.generation(), raw.read(), F.col("event_day")
+    raw = database.file_table(source_table)
+    events = raw.read()
     if "event_day" not in events.columns:
         raise ValueError(f"Table {raw.name} is not laid out by day; compact it first.")
-    sizes = materialize(events.groupBy(day).count().withColumn("generation", F.lit(generation)))
-    summary = database.parquet_table(target_table)
-    noted = database.parquet_table(f"{target_table}_days")
+    pieces = raw.stored().select(PIECE, F.unix_date("event_day")).toDF("piece", "day")
+    pieces = materialize(pieces.distinct())
+    summary, noted = database.file_table(target_table), database.file_table(f"{target_table}_days")
 
     counts = hourly_edit_counts(events)
     if summary.exists() and noted.exists():
-        # The days become literals, one per changed partition, so that the scan skips the others.
-        changed = [row.event_day for row in sizes.subtract(noted.read()).collect()]
-        in_changed_day = day.isin(changed) | (day.isNull() & (None in changed))
-        same_day = utc_date("event_hour").eqNullSafe(day)
-        kept = summary.read().join(sizes.intersect(noted.read()), same_day, "left_semi")
-        counts = hourly_edit_counts(events.where(in_changed_day)).unionByName(kept)
+        sightings = pieces.union(noted.read()).groupBy("piece", "day").count()
+        days = [row.day for row in sightings.where("count = 1").select("day").distinct().collect()]
+
+        def changed(date: Column) -> Column:
+            """The days are literals, so that the scan skips the partitions of all others."""
+            return F.unix_date(date).isin(days).eqNullSafe(True) | (date.isNull() & (None in days))
+
+        kept = summary.read().where(~changed(utc_date("event_hour")))
+        counts = hourly_edit_counts(events.where(changed(F.col("event_day")))).unionByName(kept)
     summary.replace(counts)
-    noted.replace(sizes)
+    noted.replace(pieces)
 
 
 @job
@@ -67,7 +71,7 @@ def merge_into_summary(
     Only the batch and the summary, which has one row per hour and domain, are read. A batch
     number that was applied before is ignored. ``last_batch`` is the highest that added to a row.
     """
-    summary = database.parquet_table(target_table)
+    summary = database.file_table(target_table)
     counts = hourly_edit_counts(events).withColumn("last_batch", F.lit(batch_no).cast("int"))
     if summary.exists():
         counts = (

@@ -44,7 +44,7 @@ def merge_into_unified(
     A stored event is never replaced, so merge the more trusted route first. Rows without an id
     cannot be matched and go to the side table. A ``batch_name`` is merged once per origin.
     """
-    unified, side = database.parquet_table(target_table), database.parquet_table(side_table)
+    unified, side = database.file_table(target_table), database.file_table(side_table)
     load_key, marked = f"{origin}-{batch_name}", F.lit(origin).alias("origin")
     fresh = smallest_copies(events)
     if unified.exists():

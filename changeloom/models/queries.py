@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.functions.times import instant, utc_date
-from changeloom.models import bots, forecast, outliers, rhythms, stories, suggestions
+from changeloom.models import bots, forecast, outliers, rhythms, stories, suggestions, undo_risk
 from changeloom.operators.rollup import located_hourly_counts
 from changeloom.plans.lineage import materialize
 from changeloom.sources.dataset import Dataset
 from changeloom.sources.workspace import Workspace
+from changeloom.streaming.runner import UNTIL_DRAINED
 
 SPLIT_AT = datetime(2025, 3, 17, tzinfo=UTC)
 
@@ -63,3 +64,12 @@ def story_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_editor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts scored for review by how unusual their pace, reach and summaries are."""
     return outliers.unusual_editor_scores(Dataset(spark, data_dir).stream_changes())
+
+
+def stream_undo_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each edit on the topic is to be undone, by a model of the whole raw table."""
+    data, work = Dataset(spark, data_dir), Workspace(spark)
+    model = f"{work.folder}/undo_model"
+    undo_risk.train_undo_model(data.stream_changes(), model)
+    undo_risk.run_undo_risk(data.topic(), model, work, "risks", work.checkpoints, UNTIL_DRAINED)
+    return work.read("risks")

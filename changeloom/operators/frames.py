@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.payloads import encode_payload
 from changeloom.operators.lines import with_lf_line_ends
+from changeloom.plans.ordered import with_running
 
 MESSAGE = "message"
 
@@ -30,6 +31,23 @@ def _has_data(lines: Column) -> Column:
     return F.exists(lines, lambda line: _is_field(line, "data"))
 
 
+def as_bodies(captures: DataFrame) -> DataFrame:
+    """A batch of ``stream_captures`` as rows with a ``body`` of whole frames.
+
+    Single lines belong to the same frame if their file has equally many empty lines before them.
+    """
+    if "body" in captures.columns:
+        return captures
+    lines = captures.withColumn("place", F.monotonically_increasing_id())
+    empty = (F.col("line") == "").cast("long")
+    counted = with_running(
+        lines, "frame", "sum", empty, keys=["file"], block=F.col("split"), order=["place"]
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"]
+    frames = counted.where(F.col("line") != "").groupBy("file", "frame")
+    return frames.agg(F.array_join(in_order, "\n").alias("body"))
+
+
 def split_frames(captures: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per frame with data in each ``body``: ``keep``, ``frame_no``, ``event``, ``data``.
 

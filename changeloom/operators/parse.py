@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegralType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegralType, StringType, StructField, StructType
 
 from changeloom.functions.payloads import (
     decode_payload,
+    inner_members,
     json_fields,
     json_members,
     last_member,
@@ -53,19 +54,25 @@ def parse_events(
     """
     parsed = expand_struct(records, json_fields(F.col("value"), schema, _FLAGGED), keep)
     clean = F.isnull(_FLAGGED)
-    fields = {field.name: F.when(clean | _holds(field), F.col(field.name)) for field in schema}
+    checked = {f.name: _last_value(F.col(f.name), f, F.col(_MEMBERS)) for f in schema}
+    fields = {name: F.when(clean, F.col(name)).otherwise(value) for name, value in checked.items()}
     reread = parsed.withColumn(_MEMBERS, json_members(F.col(_FLAGGED)))
     return reread.withColumns(fields).drop(_FLAGGED, _MEMBERS)
 
 
-def _holds(field: StructField) -> Column:
-    """A flagged payload is a whole object, and what was read for ``field`` is its last value."""
-    members = F.col(_MEMBERS)
+def _last_value(value: Column, field: StructField, members: Column) -> Column:
+    """``value``, as far as it is what the ``members`` of a whole object last give for ``field``."""
+    text = last_member(members, field.name)
     if isinstance(field.dataType, StructType):
-        return last_member(members, field.name).startswith("{")
+        checked = value
+        for inner in field.dataType:
+            if not isinstance(inner.dataType, StringType):
+                leaf = _last_value(value[inner.name], inner, inner_members(text))
+                checked = checked.withField(inner.name, leaf)
+        return F.when(text.startswith("{"), checked)
     if isinstance(field.dataType, IntegralType | BooleanType):
-        return last_member(members, field.name) == F.col(field.name).cast("string")
-    return members.isNotNull()
+        return F.when(text == value.cast("string"), value)
+    return F.when(members.isNotNull(), value)
 
 
 def flatten_meta(events: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeloom.functions.times import micros, micros_between, slot_number
+from changeloom.functions.times import SECOND, micros, micros_between, slot_number
 from changeloom.plans.joins import attach
+from changeloom.plans.ordered import with_running
 
 
 def with_session_start(
@@ -49,8 +50,8 @@ def trailing_distinct(
 
     Time is cut into slots as wide as the span. Within a slot, a member is present until its
     last event of the slot before expires, and again from its first event in this slot. So it
-    leaves and enters at most once. These steps are summed per instant and then accumulated slot
-    by slot, starting from all the members that are yet to leave.
+    leaves and enters at most once. These steps are summed per instant and then accumulated second
+    by second within a slot, starting from all the members that are yet to leave.
 
     Returns ``keys``, ``event_time``, ``present`` (the count) and ``entering`` (the members whose
     first event of the slot is at that instant), at every instant where a member enters. The
@@ -68,20 +69,24 @@ def trailing_distinct(
         .agg(F.min("enters").alias("enters"), F.max("expires").alias("expires"))
     )
     leaves = F.when(F.col("expires").isNotNull(), F.least("expires", "enters"))
+    before_the_slot = F.when(F.col("expires").isNotNull(), F.col("slot") * width - 1)
     steps = F.array(
-        _named(at=leaves, leaving=F.lit(1), entering=F.lit(0)),
-        _named(at=F.col("enters"), leaving=F.lit(0), entering=F.lit(1)),
+        _named(at=before_the_slot, change=F.lit(1), entering=F.lit(0)),
+        _named(at=leaves, change=F.lit(-1), entering=F.lit(0)),
+        _named(at=F.col("enters"), change=F.lit(1), entering=F.lit(1)),
     )
-    whole_slot = Window.partitionBy(*keys, "slot")
-    change_so_far = F.sum(F.col("entering") - F.col("leaving")).over(whole_slot.orderBy("at"))
-    return (
+    instants = (
         presence.select(*keys, "slot", F.inline(steps))
         .where(F.col("at").isNotNull())
         .groupBy(*keys, "slot", "at")
-        .agg(F.sum("leaving").alias("leaving"), F.sum("entering").alias("entering"))
-        .withColumn("present", change_so_far + F.sum("leaving").over(whole_slot))
-        .where(F.col("entering") > 0)
-        .select(*keys, F.timestamp_micros("at").alias("event_time"), "present", "entering")
+        .agg(F.sum("change").alias("change"), F.sum("entering").alias("entering"))
+    )
+    second, change = F.floor(F.col("at") / micros(SECOND)), F.col("change")
+    counted = with_running(
+        instants, "present", "sum", change, keys=[*keys, "slot"], block=second, order=["at"]
+    )
+    return counted.where(F.col("entering") > 0).select(
+        *keys, F.timestamp_micros("at").alias("event_time"), "present", "entering"
     )
 
 

@@ -30,6 +30,13 @@ def attach(
     )
 
 
+def attach_where_known(rows: DataFrame, lookup: DataFrame, key: str, apart: Column) -> DataFrame:
+    """A left ``attach`` in which rows with a null ``key`` are dealt out by ``apart``."""
+    spread = rows.withColumn("_apart", F.when(F.isnull(key), F.xxhash64(apart)).otherwise(0))
+    lookup = lookup.withColumn("_apart", F.lit(0).cast("long"))
+    return attach(spread, lookup, [key, "_apart"], "left").drop("_apart")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], size: str, ids: tuple[str, str]
 ) -> DataFrame:
@@ -60,13 +67,3 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> D
     text = F.concat_ws("", *(rows[name].cast("string") for name in rows.columns))
     size = rows.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
     return F.broadcast(rows) if size <= limit_bytes else rows
-
-
-def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a cached ``batch``, one per key, whose key is in no row of ``stored``.
-
-    While the batch is small, the key columns of ``stored`` are scanned but never shuffled.
-    """
-    wanted = broadcast_if_small(batch.select(*keys))
-    present = attach(stored.select(*keys), wanted, keys, "left_semi").distinct()
-    return batch.join(present, list(keys), "left_anti")

@@ -13,9 +13,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeloom.functions.times import HOUR, SECOND, slot_number
-
 _NUMBER_BLOCK_BITS = 16
+# Spark's row ids hold the position within a task in this many low bits.
+ROW_BITS = 33
 
 
 def number_block(number: Column | str) -> Column:
@@ -23,11 +23,6 @@ def number_block(number: Column | str) -> Column:
     return F.shiftright(number, _NUMBER_BLOCK_BITS)
 
 
-def time_blocks(time: Column | str) -> list[Column]:
-    """The second and the hour that hold ``time``: they spread a short burst and a steady flow."""
-    return [slot_number(time, SECOND), slot_number(time, HOUR)]
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
 ) -> DataFrame:
@@ -82,13 +77,24 @@ def with_running(
     )
 
 
+def _with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_range``, which names a run of consecutive rows in ``order``.
+
+    A sorted task of n rows has as many as the cube root of n: enough to even out when they are
+    dealt by hash, and few enough for all their ends to meet.
+    """
+    ordered = rows.orderBy(*order).withColumn("_range", F.monotonically_increasing_id())
+    in_task = F.col("_range").bitwiseAND((1 << ROW_BITS) - 1)
+    return ordered.withColumn("_range", F.col("_range") - in_task + F.floor(F.cbrt(in_task)))
+
+
 def filter_by_predecessors(
     rows: DataFrame,
     condition: Column,
     *,
     keys: Sequence[str],
-    blocks: Sequence[Column],
     order: Sequence[str],
+    blocks: Sequence[Column] | None = None,
     depth: int = 1,
 ) -> DataFrame:
     """Keep the rows for which ``condition`` holds, given the rows just before them.
@@ -96,7 +102,8 @@ def filter_by_predecessors(
     The condition and the result see structs ``previous_1`` to ``previous_<depth>`` with the
     ``order`` columns of the preceding rows of the group, null where there is none. ``order``
     must be unique within a group. ``blocks`` go from fine to coarse, each within the next, and
-    none may be null or fall as the order rises.
+    none may be null or fall as the order rises. Without them, blocks come from a distributed sort,
+    which takes one more shuffle but also cuts through rows that differ only in a tie-break.
 
     Rows well inside a block are settled there. Only the ``depth`` rows at either end go on to meet
     in the next coarser block, and at last in the group, where the first rows of a block find their
@@ -108,6 +115,8 @@ def filter_by_predecessors(
     found = {name: F.coalesce(name, F.lag(position, n).over(inside)) for name, n in steps.items()}
     behind, ahead = F.lag(at_cut, depth).over(inside), F.lead(at_cut, depth).over(inside)
 
+    if blocks is None:
+        rows, blocks = _with_ranges(rows, [*keys, *order]), [F.col("_range")]
     rows = rows.withColumns(dict.fromkeys(steps, F.lit(None)) | {"_at_cut": F.lit(True)})
     for block in [*blocks, F.lit(None)]:
         rows = (
@@ -115,4 +124,4 @@ def filter_by_predecessors(
             .withColumns(found | {"_at_cut": at_cut & (behind.isNull() | ahead.isNull())})
             .where(at_cut | condition)
         )
-    return rows.where(condition).drop("_block", "_at_cut")
+    return rows.where(condition).drop("_block", "_at_cut", "_range")

@@ -20,7 +20,7 @@ from changeloom.functions.text import is_undo
 from changeloom.functions.times import MINUTE
 from changeloom.operators.timeline import timed
 from changeloom.plans.intervals import earliest_peak, trailing_distinct, with_session_start
-from changeloom.plans.ordered import filter_by_predecessors, time_blocks
+from changeloom.plans.ordered import filter_by_predecessors
 from changeloom.schema import PAGE
 
 
@@ -163,25 +163,14 @@ def undone_edits(events: DataFrame) -> DataFrame:
         .groupBy(*PAGE, "event_time", "user")
         .agg(F.bool_or(is_undo(F.col("comment"))).alias("says_undo"))
     )
-    in_turn = filter_by_predecessors(
-        edits,
-        F.lit(True),
-        keys=PAGE,
-        blocks=time_blocks("event_time"),
-        order=["event_time", "user"],
-    )
-    undone = F.when(F.col("says_undo"), F.nullif("previous_1.user", "user"))
-    own_part = F.nvl2(undone, F.lit("undo"), F.lit("edit"))
-    parts = F.stack(F.lit(2), "user", own_part, undone, F.lit("undone"))
-    part = F.col("part")
+    takes_back = F.col("says_undo") & (F.col("previous_1.user") != F.col("user"))
+    undos = filter_by_predecessors(edits, takes_back, keys=PAGE, order=["event_time", "user"])
+    parts = F.stack(F.lit(2), "user", F.lit("undos_made"), "previous_1.user", F.lit("undone_edits"))
+    names = ["edit_count", "undos_made", "undone_edits"]
     return (
-        in_turn.select(parts.alias("user_name", "part"))
-        .dropna()
+        edits.select(user_name(), F.lit("edit_count").alias("part"))
+        .union(undos.select(parts))
         .groupBy("user_name")
-        .agg(
-            F.count_if(part != "undone").alias("edit_count"),
-            F.count_if(part == "undo").alias("undos_made"),
-            F.count_if(part == "undone").alias("undone_edits"),
-        )
+        .agg(*(F.count_if(F.col("part") == name).alias(name) for name in names))
         .withColumn("undone_share", F.col("undone_edits") / F.col("edit_count"))
     )

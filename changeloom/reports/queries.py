@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.reports import domains, editors, pages, trends
+from changeloom.reports import categories, domains, editors, pages, trends
 from changeloom.sources.dataset import Dataset
 
 
@@ -106,3 +106,8 @@ def unflagged_fast_editors(spark: SparkSession, data_dir: str) -> DataFrame:
 def undone_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each account's edits are taken back."""
     return editors.undone_edits(Dataset(spark, data_dir).stream_changes())
+
+
+def category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's daily edits, counted by membership at the time of the edit."""
+    return categories.category_activity(Dataset(spark, data_dir).stream_changes())

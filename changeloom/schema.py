@@ -36,6 +36,9 @@ LOG_FIELDS = (
     StructType().add("log_type", "string").add("log_params", StructType().add("target", "string"))
 )
 
+# The revision that an edit builds on, and the one that it makes.
+REVISION_FIELDS = StructType().add("revision", StructType().add("old", "long").add("new", "long"))
+
 RECORD_SCHEMA = (
     StructType()
     .add("record_offset", "long")

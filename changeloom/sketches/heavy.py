@@ -15,7 +15,7 @@ from changeloom.lifecycle import job
 from changeloom.schema import PAGE
 from changeloom.sources.database import Database
 from changeloom.sources.topics import Topic
-from changeloom.streaming.live import LiveTable
+from changeloom.streaming.live import VERSION_LIFETIME, LiveTable
 from changeloom.streaming.runner import EVERY_MINUTE, Cadence
 
 COUNTERS = 4000
@@ -56,10 +56,11 @@ def run_heavy_pages(
     live = LiveTable(topic, database, target_table, checkpoint_base, cadence)
     edits = live.events("meta", "type", "title").where(is_edit() & has_page())
     pages = edits.select(domain(), "title")
-    summary = database.parquet_table(target_table)
+    summary = database.file_table(target_table)
 
     def merge(batch: DataFrame, load_key: str) -> None:
         summary.replace(merge_counters(summary.read(), batch, counters), load_key)
+        summary.expire(VERSION_LIFETIME)
 
     summary.create(pages.withColumn("edits", F.lit(0).cast("long")).schema)
     live.for_each_batch(pages, merge)

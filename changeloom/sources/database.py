@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from changeloom.sources.file_tables import FileTable
 from changeloom.sources.keyed import KeyedTable
-from changeloom.sources.tables import CatalogTable, ParquetTable, quoted, sql_text
+from changeloom.sources.storage import Location
+from changeloom.sources.tables import CatalogTable, StreamTable, quoted, sql_text
+
+FILE_FORMATS = ("parquet", "orc")
 
 
 class Database:
     """A database such as ``wiki`` or ``some_catalog.wiki``, created if it is absent.
 
-    Parquet tables lie under ``location``, which defaults to the database's own folder. Any other
-    ``table_format`` is left to its catalog. It serves ingest, backfill, rollup and widening, and
-    all analyses.
+    Tables of plain files lie under ``location``, which defaults to the database's own folder. Any
+    other ``table_format`` is left to its catalog.
     """
 
     def __init__(
@@ -37,39 +40,46 @@ class Database:
         placed = f" LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(name)}{placed}")
 
+    def reopened(self) -> Database:
+        """The same database as another job sees it, knowing only what is stored."""
+        return Database(self.spark, self.name, self._location, self._format)
+
     def table(self, name: str) -> CatalogTable:
         """The table of this name, which need not exist yet."""
-        if name not in self._tables:
-            full_name = f"{self.name}.{name}"
-            self._tables[name] = (
-                ParquetTable(self.spark, full_name, f"{self._folder()}/{name}")
-                if self._format == "parquet"
-                else CatalogTable(self.spark, full_name, self._format)
-            )
-        return self._tables[name]
+        return self._open(name, FileTable)
+
+    def stream_table(self, name: str) -> CatalogTable:
+        """Like ``table``, for one that nothing but a single stream will ever write to."""
+        return self._open(name, StreamTable)
 
-    def parquet_table(self, name: str) -> ParquetTable:
+    def file_table(self, name: str) -> FileTable:
         """Like ``table``, for jobs that rely on load keys or rewrite files themselves."""
         table = self.table(name)
-        if not isinstance(table, ParquetTable):
-            raise ValueError(f"This job needs Parquet tables, not {self._format}.")
+        if not isinstance(table, FileTable):
+            raise ValueError(f"This job needs {table.name} to be a table of plain files.")
         return table
 
     def keyed_table(
-        self,
-        name: str,
-        schema: StructType,
-        keys: Sequence[str],
-        merge: Mapping[str, str] | None = None,
+        self, name: str, schema: StructType, keys: Sequence[str], **rules
     ) -> KeyedTable:
         """The updatable table of this name, with its changes in ``<name>_log``."""
-        log = self.parquet_table(f"{name}_log")
-        return KeyedTable(f"{self.name}.{name}", log, schema, keys, merge)
+        log = self.file_table(f"{name}_log")
+        return KeyedTable.create(f"{self.name}.{name}", log, schema, keys, **rules)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table or view."""
         return self.table(name).read()
 
+    def _open(self, name: str, kind: type[FileTable | StreamTable]) -> CatalogTable:
+        identity = self.spark, f"{self.name}.{name}", self._format
+        if self._format not in FILE_FORMATS:
+            return CatalogTable(*identity)
+        if name not in self._tables:
+            root = Location(self.spark, self._folder()) / name
+            kind = StreamTable if (root / "_spark_metadata").exists() else kind
+            self._tables[name] = kind(*identity, root.path)
+        return self._tables[name]
+
     def _folder(self) -> str:
         if self._location is None:
             self._location = unquote(self.spark.catalog.getDatabase(quoted(self.name)).locationUri)

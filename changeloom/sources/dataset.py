@@ -15,11 +15,7 @@ from changeloom.sources.topics import FolderTopic
 
 @dataclass(frozen=True)
 class Dataset:
-    """Read-only access to ``<folder>/<table>.parquet``, each a file or a folder of files.
-
-    ``spread`` is as in ``read_parquet``. Captures and archives, whose rows each hold many events,
-    are always read that way.
-    """
+    """Read-only access to ``<folder>/<table>.parquet``, each a file or a folder of files."""
 
     spark: SparkSession
     folder: str
@@ -28,21 +24,21 @@ class Dataset:
         """Where the table of this name lies."""
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
-    def stream_changes(self, spread: bool = False) -> DataFrame:
+    def stream_changes(self) -> DataFrame:
         """Events that arrived through the topic."""
-        return self._read("stream_changes", EVENT_SCHEMA, spread)
+        return self._read("stream_changes", EVENT_SCHEMA)
 
-    def batch_changes(self, spread: bool = False) -> DataFrame:
+    def batch_changes(self) -> DataFrame:
         """Events that were loaded from files."""
-        return self._read("batch_changes", EVENT_SCHEMA, spread)
+        return self._read("batch_changes", EVENT_SCHEMA)
 
     def topic(self) -> FolderTopic:
         """The records still on the topic, as a topic to subscribe to."""
         return FolderTopic(self.spark, self.folder, "topic_records.parquet")
 
-    def topic_records(self, spread: bool = False) -> DataFrame:
+    def topic_records(self) -> DataFrame:
         """The records still on the topic."""
-        return self._read("topic_records", RECORD_SCHEMA, spread)
+        return self._read("topic_records", RECORD_SCHEMA)
 
     def feed_captures(self) -> DataFrame:
         """Server-Sent Events text, one row per connection."""
@@ -56,5 +52,5 @@ class Dataset:
         """Raw JSON files that wait to be loaded, one per row."""
         return read_archive(self.spark, self.path("archive_files"))
 
-    def _read(self, table: str, schema: StructType, spread: bool) -> DataFrame:
-        return read_parquet(self.spark, self.path(table), schema, spread=spread)
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return read_parquet(self.spark, self.path(table), schema)

@@ -24,29 +24,32 @@ def stream_captures(
     spark: SparkSession,
     path: str,
     layout: Layout = "text",
-    line_end: str = "\n",
+    line_end: str | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stream Server-Sent Events captures as rows with a ``body`` of whole frames.
+    """Stream Server-Sent Events captures, in batches that ``as_bodies`` turns into whole frames.
 
-    Text files are cut at doubled ``line_end``, so that many tasks can share one long capture.
-    A capture with other line ends gives the same frames but is read in one piece. Files must be
-    complete when they land.
+    Many tasks share one long text file. If all files are known to have the same ``line_end``, they
+    are cut at its doubling, which needs no shuffle. Otherwise they are read line by line, with the
+    ``file`` and the ``split`` that each line is from. Files must be complete when they land.
     """
     if layout == "bundle":
         return stream_parquet(spark, path, CAPTURE_SCHEMA, options)
-    reader = file_stream(spark, options)
-    return reader.text(path, lineSep=line_end * 2, recursiveFileLookup=True).toDF("body")
+    reader = file_stream(spark, options).option("recursiveFileLookup", True)
+    if line_end:
+        return reader.text(path, lineSep=line_end * 2).toDF("body")
+    lines = reader.text(path).select("_metadata.file_path", "_metadata.file_block_start", "value")
+    return lines.toDF("file", "split", "line")
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """A bundle of captures: ``capture_id``, ``opened_at`` and ``body``."""
-    return read_parquet(spark, path, CAPTURE_SCHEMA, spread=True)
+    return read_parquet(spark, path, CAPTURE_SCHEMA)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """A bundle of raw JSON files: ``file_id``, ``path``, ``landed_at`` and ``content``."""
-    return read_parquet(spark, path, ARCHIVE_SCHEMA, spread=True)
+    return read_parquet(spark, path, ARCHIVE_SCHEMA)
 
 
 def read_payloads(spark: SparkSession, path: str, layout: Layout = "text") -> DataFrame:
@@ -54,7 +57,8 @@ def read_payloads(spark: SparkSession, path: str, layout: Layout = "text") -> Da
 
     A ``.json`` file holds one payload, any other file one per line, and an empty file none.
     The files are read as text, because Spark's JSON reader would skip blank lines and unroll
-    arrays, and so disagree with the streaming ingest.
+    arrays, and so disagree with the streaming ingest. Spark takes names that begin with ``_`` or
+    ``.`` for unfinished files and skips them.
     """
     if layout == "bundle":
         return split_payloads(read_archive(spark, path)).select("value")

@@ -2,56 +2,60 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeloom.sources.tables import ParquetTable, quoted
+from changeloom.sources.file_tables import FileTable
+from changeloom.sources.tables import quoted
 
-UPSERTS_PER_FOLD = 120
+_RULES = "keys.json"
 
 
 class KeyedTable:
-    """A catalog view with the current row of each key, over a log of changed rows.
+    """A catalog view with the current row of each key, over an existing log of changed rows.
 
     An upsert appends to the log, and the view merges each key's entries. The newest entry wins,
     except in the columns for which ``merge`` gives a SQL aggregate, such as a sum of partial
-    counts. Every ``upserts_per_fold`` upserts the log is folded back to one entry per key, which
-    bounds the entries that a reader has to merge. Null is a key value like any other.
+    counts. Null is a key value like any other.
     """
 
-    def __init__(
-        self,
-        name: str,
-        log: ParquetTable,
-        schema: StructType,
-        keys: Sequence[str],
-        merge: Mapping[str, str] | None = None,
-        upserts_per_fold: int = UPSERTS_PER_FOLD,
-    ):
-        self.name = name
-        self._log = log
-        self._columns = schema.fieldNames()
-        self._keys = list(keys)
-        self._merge = dict(merge or {})
-        self._upserts_per_fold = upserts_per_fold
-        log.create(StructType(list(schema)).add("_sequence", "long").add("_removed", "boolean"))
-        self._sequence = log.load_count()
-
+    def __init__(self, name: str, log: FileTable):
+        self.name, self._log, self._sequence = name, log, log.load_count()
+        self._keys, self._merge = json.loads((log.root / _RULES).read_text())
+        self._columns = log.read().drop("_sequence", "_removed").columns
         merged = {name: f"max_by({quoted(name)}, _sequence)" for name in self._columns}
-        merged |= {key: quoted(key) for key in keys} | self._merge
+        merged |= {key: quoted(key) for key in self._keys} | self._merge
         log.spark.sql(
             f"CREATE OR REPLACE VIEW {quoted(name)} AS "
             f"SELECT {', '.join(f'{value} AS {quoted(alias)}' for alias, value in merged.items())} "
-            f"FROM {log.sql_name} GROUP BY {', '.join(map(quoted, keys))} "
+            f"FROM {log.sql_name} GROUP BY {', '.join(map(quoted, self._keys))} "
             "HAVING NOT max_by(_removed, _sequence)"
         )
 
+    @classmethod
+    def create(
+        cls,
+        name: str,
+        log: FileTable,
+        schema: StructType,
+        keys: Sequence[str],
+        merge: Mapping[str, str] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> KeyedTable:
+        """Open the table, and make its log if need be. A filter on a partition key skips files."""
+        entries = StructType(list(schema)).add("_sequence", "long").add("_removed", "boolean")
+        log.create(entries, partition_by)
+        if not (log.root / _RULES).exists():
+            (log.root / _RULES).create_text(json.dumps([list(keys), dict(merge or {})]))
+        return cls(name, log)
+
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._log.read().sparkSession.read.table(quoted(self.name))
+        return self._log.spark.read.table(quoted(self.name))
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         """Merge ``rows`` to one per key. Every other column needs a ``merge`` aggregate."""
@@ -62,16 +66,17 @@ class KeyedTable:
         self, rows: DataFrame, load_key: str | None = None, remove: Column | None = None
     ) -> None:
         """Update or insert ``rows``, one per key; delete the keys where ``remove`` holds."""
-        replayed = load_key is not None and self._log.has_load(load_key)
-        self._log.append(self._entries(rows, self._sequence + 1, remove), load_key)
-        if not replayed:
+        if load_key is None or not self._log.has_load(load_key):
             self._sequence += 1
-            if self._sequence % self._upserts_per_fold == 0:
-                self._log.replace(self._entries(self.read(), self._sequence, None))
+            self._log.append(self._entries(rows, remove), load_key)
+
+    def fold(self) -> None:
+        """Shorten the log to one entry per key, so that readers have less to merge."""
+        self._log.rewrite(lambda _: self._entries(self.read(), None))
 
-    def _entries(self, rows: DataFrame, sequence: int, remove: Column | None) -> DataFrame:
+    def _entries(self, rows: DataFrame, remove: Column | None) -> DataFrame:
         return rows.select(
             *self._columns,
-            F.lit(sequence).cast("long").alias("_sequence"),
+            F.lit(self._sequence).cast("long").alias("_sequence"),
             F.lit(remove).eqNullSafe(True).alias("_removed"),
         )

@@ -1,21 +1,14 @@
-"""Appends to a folder that happen exactly once, however often they are tried."""
+"""Writes that count exactly once, however often they are tried."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
 
 from changeloom.sources.storage import Location, OwnFolder
 
 _VALID_KEY = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
-_VISIBLE = "[^_.]*"
-
-# An object store renames by copying, so a large load moves its files on several threads.
-_FILES_PER_THREAD = 16
-_MAX_THREADS = 32
+_RECEIPT = ".done"
 
 
 def new_key() -> str:
@@ -23,68 +16,33 @@ def new_key() -> str:
     return uuid.uuid4().hex
 
 
-class LoadJournal:
-    """Remembers, by key, which loads a table or topic has received.
+def checked(key: str) -> str:
+    """``key``, if it is safe to use as the name of a folder."""
+    if not _VALID_KEY.fullmatch(key):
+        raise ValueError(f"A load key may hold letters, digits and _.- only: {key!r}")
+    return key
+
 
-    Spark first writes a load to a hidden folder. A receipt then names that folder, and from
-    this moment the load counts. Last, its files move to their place. A repeat that finds the
-    receipt computes nothing and only moves the files that a crash left behind.
+class Loads:
+    """The folders ``<key>/<label>-<random>`` below ``root``, each written once and never moved.
+
+    An attempt counts from the moment that an empty receipt stands beside it.
     """
 
     def __init__(self, root: Location):
-        self._receipts = root / "_receipts"
-        self._staging = root / "_staging"
-
-    def _receipt(self, key: str) -> Location:
-        if not _VALID_KEY.fullmatch(key):
-            raise ValueError(f"A load key may hold letters, digits and _.- only: {key!r}")
-        return self._receipts / key
+        self.root = root
 
     def __contains__(self, key: str) -> bool:
-        return self._receipt(key).exists()
-
-    def __len__(self) -> int:
-        return self._receipts.count(_VISIBLE)
-
-    def record(self, key: str) -> None:
-        """Remember a load whose files were put in place some other way."""
-        if key not in self:
-            self._receipt(key).create_text("")
-
-    def deliver(self, key: str, write: Callable[[str], None], target: Location) -> None:
-        """Add the files that ``write(path)`` produces to ``target``, named after ``key``."""
-        if key in self:
-            self.complete_interrupted(target)
-            return
-        attempt = OwnFolder(self._staging, f"{key}+")
-        write((attempt / "files").path)
-        self._receipt(key).create_text(attempt.name)
-        _move_files(attempt / "files", target, key)
-        attempt.remove()
-
-    def complete_interrupted(self, target: Location) -> None:
-        """Move to ``target`` what is left of the loads that a crash stopped after their receipt."""
-        for attempt in self._staging.names():
-            key = attempt.rpartition("+")[0]
-            if key in self and self._receipt(key).read_text() == attempt:
-                _move_files(self._staging / attempt / "files", target, key)
-
-
-def _moves(source: Location, target: Location, prefix: str) -> Iterator[tuple[Location, Location]]:
-    """Each data file below ``source``, in partition folders too, and its place below ``target``."""
-    if names := source.names(_VISIBLE):
-        target.make_folder()
-    for name in names:
-        if "=" in name:
-            yield from _moves(source / name, target / name, prefix)
-        else:
-            yield source / name, target / f"{prefix}-{name}"
-
-
-def _move_files(source: Location, target: Location, prefix: str) -> None:
-    moves = list(_moves(source, target, prefix))
-    with ThreadPoolExecutor(min(len(moves) // _FILES_PER_THREAD + 1, _MAX_THREADS)) as threads:
-        for moving in [threads.submit(file.move_to, place) for file, place in moves]:
-            # A crash during a rename by copy can leave a file in both places.
-            with suppress(FileExistsError):
-                moving.result()
+        return bool((self.root / checked(key)).names(f"*{_RECEIPT}"))
+
+    def attempt(self, key: str, label: object) -> OwnFolder:
+        """A new folder for a try at the load ``key``."""
+        return OwnFolder(self.root / checked(key), f"{label}-")
+
+    def confirm(self, key: str, attempt: str = "elsewhere") -> None:
+        """Let the attempt of this name count, or just remember the key."""
+        (self.root / f"{checked(key)}/{attempt}{_RECEIPT}").touch()
+
+    def confirmed(self, label: object = "*") -> list[str]:
+        """The attempts with this label that count, as paths below ``root``. Lists every load."""
+        return [path.removesuffix(_RECEIPT) for path in self.root.names(f"*/{label}-*{_RECEIPT}")]

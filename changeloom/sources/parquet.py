@@ -5,25 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from changeloom.sources.storage import Location
 
-# A smaller share of a compressed file is not worth a task of its own.
-MIN_TASK_BYTES = 128 << 10
-
 
 def read_parquet(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    options: Mapping[str, object] | None = None,
-    spread: bool = False,
+    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Read ``path``. Set ``spread`` if each row will cost more than it takes to move it."""
-    rows = spark.read.schema(schema).options(**(options or {})).parquet(path)
-    source = Location(spark, path)
-    return _over_idle_cores(rows, source) if spread and source.is_file() else rows
+    """Read ``path`` without looking for its schema."""
+    return spark.read.schema(schema).options(**(options or {})).parquet(path)
 
 
 def file_stream(spark: SparkSession, options: Mapping[str, object] | None) -> DataStreamReader:
@@ -38,23 +30,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Follow the files that land in the folder ``path``, or stream that single file."""
-    reader = file_stream(spark, options).schema(schema)
     source = Location(spark, path)
-    if not source.is_file():
-        return reader.parquet(path)
-    # A file stream takes a folder or a pattern, so name the file by a pattern.
-    pattern = f"{source.path.removesuffix(source.name)}{{{source.name}}}"
-    return _over_idle_cores(reader.parquet(pattern), source)
-
-
-def _over_idle_cores(rows: DataFrame, file: Location) -> DataFrame:
-    """Deal out the rows of a file whose few row groups would leave most cores idle.
-
-    This moves at most half a row group per core. Larger input is never shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, file.size_bytes() // MIN_TASK_BYTES)
-    if tasks < 2 or 2 * file.row_groups() > tasks:
-        return rows
-    numbered = rows.withColumn("_row", rows.metadataColumn("_metadata")["row_index"])
-    return numbered.repartition(tasks, "_row").drop("_row")
+    if source.is_file():
+        # A file stream takes a folder or a pattern, so name the file by a pattern.
+        path = f"{source.path.removesuffix(source.name)}{{{source.name}}}"
+    return file_stream(spark, options).schema(schema).parquet(path)

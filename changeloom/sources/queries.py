@@ -20,7 +20,7 @@ def topic_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the topic from its first record; return all that is received."""
     work = Workspace(spark)
     records = Dataset(spark, data_dir).topic().subscribe(work.checkpoints)
-    work.table("received").append_stream(records, work.checkpoints, UNTIL_DRAINED)
+    work.stream_table("received").append_stream(records, work.checkpoints, UNTIL_DRAINED)
     return payload_texts(work.read("received"), keep=["topic", *POSITION, "record_time"])
 
 
@@ -42,8 +42,8 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the stream table and then the batch table to a new table; return it."""
     data, table = Dataset(spark, data_dir), Workspace(spark).table("changes")
-    table.append(data.stream_changes(spread=True))
-    table.append(data.batch_changes(spread=True))
+    table.append(data.stream_changes())
+    table.append(data.batch_changes())
     return flatten_meta(table.read())
 
 
@@ -51,7 +51,7 @@ def stream_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the batch table's files as a stream into a new table; return it."""
     work = Workspace(spark)
     events = stream_parquet(spark, Dataset(spark, data_dir).path("batch_changes"), EVENT_SCHEMA)
-    work.table("changes").append_stream(events, work.checkpoints, UNTIL_DRAINED)
+    work.stream_table("changes").append_stream(events, work.checkpoints, UNTIL_DRAINED)
     return flatten_meta(work.read("changes"))
 
 

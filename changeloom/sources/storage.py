@@ -6,6 +6,7 @@ PySpark has no file API of its own, so this module, and no other, calls Hadoop's
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -49,30 +50,15 @@ class Location:
         if not self.exists():
             self._files.mkdirs(self._hadoop_path)
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus((self / pattern)._hadoop_path) or []
-
     def names(self, pattern: str = "*") -> list[str]:
-        """Sorted last path parts of the entries below this folder that match a glob."""
-        return sorted(status.getPath().getName() for status in self._matches(pattern))
-
-    def count(self, pattern: str = "*") -> int:
-        """The number of entries below this folder that match a glob."""
-        return len(self._matches(pattern))
+        """The sorted paths, from this folder, of the entries below it that match a glob."""
+        found = self._files.globStatus((self / pattern)._hadoop_path) or []
+        paths = (status.getPath().toString().split("/") for status in found)
+        return sorted("/".join(parts[-1 - pattern.count("/") :]) for parts in paths)
 
     def size_bytes(self) -> int:
         return self._files.getContentSummary(self._hadoop_path).getLength()
 
-    def row_groups(self) -> int:
-        """The number of pieces of this Parquet file that tasks can read on their own."""
-        as_input = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
-        parquet = self._java("org.apache.parquet.hadoop.ParquetFileReader")
-        reader = parquet.open(as_input(self._hadoop_path, self._files.getConf()))
-        try:
-            return len(reader.getRowGroups())
-        finally:
-            reader.close()
-
     def read_text(self) -> str:
         stream = self._files.open(self._hadoop_path)
         try:
@@ -80,10 +66,23 @@ class Location:
         finally:
             stream.close()
 
+    def touch(self) -> None:
+        """Make this an empty file."""
+        self._files.create(self._hadoop_path, True).close()
+
+    def _draft(self) -> Location:
+        """A place beside this one that readers overlook."""
+        return Location(self._spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+
+    def create_folder(self, write: Callable[[str], None]) -> None:
+        """Make this folder appear with all that ``write(path)`` puts there. Fails if it exists."""
+        draft = self._draft()
+        write(draft.path)
+        draft.move_to(self)
+
     def create_text(self, text: str) -> None:
         """Make this file appear with all of ``text`` at once. Fails if it exists."""
-        parent = self.path.rpartition("/")[0]
-        draft = Location(self._spark, f"{parent}/_draft-{uuid.uuid4().hex}")
+        draft = self._draft()
         stream = self._files.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode("utf-8"))
@@ -107,9 +106,30 @@ class OwnFolder(Location):
         self._files = parent._files
         self._files.mkdirs(self._hadoop_path)
 
-    def remove(self) -> None:
-        self._files.delete(self._hadoop_path, True)
+    def remove(self, *below: str) -> None:
+        """Remove the folder, or only the entry that these names lead to inside it."""
+        self._files.delete((self / "/".join(below))._hadoop_path, True)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application's JVM ends."""
         self._files.deleteOnExit(self._hadoop_path)
+
+
+class Numbered:
+    """The entries 1, 2, 3 and so on of a folder that may be too long to list."""
+
+    def __init__(self, folder: Location):
+        self._folder, self._known = folder, 0
+
+    def entry(self, number: int) -> Location:
+        return self._folder / f"{number:010d}"
+
+    def last(self) -> int:
+        """The highest number, or 0, found in doubling steps from the highest one known."""
+        step = 1
+        while step:
+            if self.entry(self._known + step).exists():
+                self._known, step = self._known + step, 2 * step
+            else:
+                step //= 2
+        return self._known

@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from changeloom.sources.loads import LoadJournal, new_key
-from changeloom.sources.storage import Location, OwnFolder
-from changeloom.streaming.runner import Cadence, run_batches, run_writer
-
-# A job that replaces a table again and again keeps this many of its versions for slow readers.
-KEPT_VERSIONS = 4
+from changeloom.streaming.runner import Cadence, await_end, start_writer
 
 
 def quoted(name: str) -> str:
@@ -28,7 +21,7 @@ def sql_text(value: str) -> str:
 
 
 class CatalogTable:
-    """A table whose format, such as Iceberg or Delta, commits each write by itself."""
+    """A table in a transactional catalog, such as Iceberg's. Each change is one commit there."""
 
     def __init__(self, spark: SparkSession, name: str, table_format: str):
         self.spark = spark
@@ -51,15 +44,26 @@ class CatalogTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if it is absent."""
-        rows.write.saveAsTable(self.sql_name, format=self._format, mode="append")
+        self.create(rows.schema)
+        rows.writeTo(self.sql_name).append()
+
+    def start_append(self, stream: DataFrame, checkpoint: str, cadence: Cadence) -> StreamingQuery:
+        """Begin to append every micro-batch exactly once."""
+        writer = stream.writeStream.format(self._format)
+        return start_writer(stream.sparkSession, writer, checkpoint, cadence, self.sql_name)
 
     def append_stream(self, stream: DataFrame, checkpoint: str, cadence: Cadence) -> None:
-        """Append every micro-batch exactly once. Returns when the stream ends."""
-        run_writer(stream.writeStream.format(self._format), checkpoint, cadence, self.sql_name)
+        """``start_append``, and return when the stream ends."""
+        await_end(self.start_append(stream, checkpoint, cadence), cadence)
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table or replace all of it."""
-        rows.write.saveAsTable(self.sql_name, format=self._format, mode="overwrite")
+        rows.writeTo(self.sql_name).using(self._format).createOrReplace()
+
+    def delete(self, condition: Column) -> None:
+        """Remove the rows for which ``condition`` is true."""
+        merge = self.spark.range(0).toDF("_nothing").mergeInto(self.sql_name, F.lit(False))
+        merge.whenNotMatchedBySource(condition).delete().merge()
 
     def add_columns(self, columns: StructType) -> None:
         """Add the columns that the table lacks. Stored files stay, and read them as null."""
@@ -68,230 +72,21 @@ class CatalogTable:
             self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({lacking.toDDL()})")
 
 
-@dataclass(frozen=True)
-class _Version:
-    """What it takes to register one generation of a Parquet table in a catalog."""
-
-    folder: str
-    schema: StructType
-    partition_by: Sequence[str] = ()
-    load_key: str | None = None
-
-    def to_json(self) -> str:
-        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
-
-    @classmethod
-    def from_json(cls, text: str) -> _Version:
-        fields = json.loads(text)
-        return cls(**fields | {"schema": StructType.fromJson(fields["schema"])})
-
-    def same_layout(self, other: _Version) -> bool:
-        return self.schema == other.schema and list(self.partition_by) == list(other.partition_by)
-
+class StreamTable(CatalogTable):
+    """Plain files that one stream alone appends to, through Spark's own file sink.
 
-class ParquetTable(CatalogTable):
-    """An external Parquet table with the two guarantees that plain Parquet lacks.
-
-    A failed ``replace`` leaves the earlier rows in place, because new rows go to a new folder
-    and the catalog is pointed there afterwards. A write with a ``load_key`` happens once, so a
-    replayed micro-batch or a rerun is harmless. A note per version lets a catalog that forgets
-    its tables at exit find this one again. One job may write at a time, and it removes no
-    version but those that it wrote itself.
+    The sink's log belongs to the stream's checkpoint, so a new checkpoint needs a new table.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str):
-        super().__init__(spark, name, "parquet")
-        self._root = Location(spark, root)
-        self._loads = LoadJournal(self._root)
-        self._version: _Version | None = None
-        self._version_no = max(self._root.count("_versions/*.json") - 1, 0)
-        self._registered: _Version | None = None
-        self._own_folders: list[OwnFolder] = []
-
-    def exists(self) -> bool:
-        return self._current() is not None or super().exists()
+    def __init__(self, spark: SparkSession, name: str, table_format: str, root: str):
+        super().__init__(spark, name, table_format)
+        self._root = root
 
     def read(self) -> DataFrame:
-        self._current()
+        if not self.exists():
+            self.spark.catalog.createTable(self.sql_name, self._root, self._format)
         return super().read()
 
-    def create(self, schema: StructType) -> None:
-        if self._writable() is None:
-            version = _Version(new_key(), schema.toNullable())
-            self._folder(version).make_folder()
-            self._commit(version)
-
-    def append(self, rows: DataFrame, load_key: str | None = None) -> None:
-        """Add ``rows`` by column name, unless a load with this key was added before."""
-        self.create(rows.schema)
-        version = self._version
-        if unknown := set(rows.columns) - set(version.schema.names):
-            raise ValueError(f"Table {self.name} has no columns {sorted(unknown)}")
-        if lacking := set(version.partition_by) - set(rows.columns):
-            raise ValueError(f"Table {self.name} is partitioned by {sorted(lacking)}; add them.")
-        writer = rows.to(version.schema).write.partitionBy(*version.partition_by)
-        if load_key is None:
-            writer.parquet(self._folder(version).path, mode="append")
-            self._loads.record(new_key())
-        else:
-            self._loads.deliver(load_key, writer.parquet, self._folder(version))
-        if version.partition_by:
-            self.spark.catalog.recoverPartitions(self.sql_name)
-        self.spark.catalog.refreshTable(self.sql_name)
-
-    def append_stream(self, stream: DataFrame, checkpoint: str, cadence: Cadence) -> None:
-        def store(batch: DataFrame, load_key: str) -> None:
-            if self.has_load(load_key):
-                # A stateful stream saves its state only if the replayed batch is computed.
-                batch.write.save(format="noop", mode="append")
-            self.append(batch, load_key)
-
-        self.create(stream.schema)
-        run_batches(stream, store, checkpoint, cadence)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        load_key: str | None = None,
-        partition_by: Sequence[str] = (),
-        rows_per_file: int = 0,
-    ) -> None:
-        """Swap in ``rows``, which may be derived from this table, unless the key was applied."""
-        self._writable()
-        if load_key is None or not self.has_load(load_key):
-            folder = self._write_files(rows, partition_by, rows_per_file)
-            self._switch_to(folder, rows.schema, partition_by, load_key)
-
-    def rewrite(
-        self,
-        transform: Callable[[DataFrame], DataFrame],
-        partition_by: Sequence[str] | None = None,
-        rows_per_file: int = 0,
-    ) -> None:
-        """Replace the rows by ``transform(rows)``. Fails rather than lose a concurrent append."""
-        current = self._existing()
-        loads = self.load_count()
-        layout = current.partition_by if partition_by is None else partition_by
-        rows = transform(self.read())
-        folder = self._write_files(rows, layout, rows_per_file)
-        if self.load_count() != loads:
-            raise RuntimeError(f"Table {self.name} was appended to during a rewrite; try again.")
-        self._switch_to(folder, rows.schema, layout, None)
-
-    def add_columns(self, columns: StructType) -> None:
-        current = self._existing()
-        super().add_columns(columns)
-        wider = replace(current, schema=self.read().schema)
-        if wider != current:
-            self._registered = wider
-            self._commit(wider)
-
-    def has_load(self, load_key: str) -> bool:
-        """Whether an append or a replacement with this key has taken effect."""
-        current = self._current()
-        return load_key in self._loads or (current is not None and current.load_key == load_key)
-
-    def load_count(self) -> int:
-        """A number that rises with every append."""
-        return len(self._loads)
-
-    def size_bytes(self) -> int:
-        """The size of the files that hold the current rows."""
-        return self._folder(self._existing()).size_bytes()
-
-    def generation(self) -> str:
-        """A name for the stored files that changes whenever the table is replaced."""
-        return self._existing().folder
-
-    def superseded_folders(self) -> list[str]:
-        """Folders of earlier or failed versions, which can be removed while no job runs."""
-        data = self._root / "data"
-        return [(data / name).path for name in data.names() if name != self.generation()]
-
-    def _folder(self, version: _Version) -> Location:
-        return self._root / f"data/{version.folder}"
-
-    def _note(self, number: int) -> Location:
-        return self._root / f"_versions/{number:010d}.json"
-
-    def _current(self) -> _Version | None:
-        """The newest version, registered in the catalog; none if nothing is stored here."""
-        known = self._version_no
-        while self._note(self._version_no + 1).exists():
-            self._version_no += 1
-        if self._version_no != known:
-            self._version = _Version.from_json(self._note(self._version_no).read_text())
-        if self._version is not self._registered:
-            self._register(self._version)
-            self._registered = self._version
-        return self._version
-
-    def _writable(self) -> _Version | None:
-        """The newest version with all its loads in place; none if the name is still free."""
-        current = self._current()
-        if current is not None:
-            self._loads.complete_interrupted(self._folder(current))
-        elif super().exists():
-            raise ValueError(f"Table {self.name} exists but is not stored in {self._root.path}")
-        return current
-
-    def _existing(self) -> _Version:
-        current = self._writable()
-        if current is None:
-            raise ValueError(f"Table {self.name} does not exist")
-        return current
-
-    def _write_files(
-        self, rows: DataFrame, partition_by: Sequence[str], rows_per_file: int
-    ) -> OwnFolder:
-        folder = OwnFolder(self._root / "data")
-        writer = rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", rows_per_file)
-        writer.mode("append").parquet(folder.path)
-        return folder
-
-    def _switch_to(
-        self, folder: OwnFolder, schema: StructType, layout: Sequence[str], load_key: str | None
-    ) -> None:
-        self._commit(_Version(folder.name, schema.toNullable(), layout, load_key))
-        self._own_folders.append(folder)
-        if len(self._own_folders) > KEPT_VERSIONS:
-            self._own_folders.pop(0).remove()
-
-    def _commit(self, version: _Version) -> None:
-        if self._version is not None and self._version.load_key is not None:
-            self._loads.record(self._version.load_key)
-        self._note(self._version_no + 1).create_text(version.to_json())
-        self._current()
-
-    def _in_catalog(self) -> _Version | None:
-        """The version that the catalog shows under this table's name."""
-        if not super().exists():
-            return None
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} AS JSON")
-        entry = json.loads(described.first()[0])
-        folder = entry.get("location", "").rstrip("/").rpartition("/")[2]
-        if entry["type"] != "EXTERNAL" or not (self._root / f"data/{folder}").exists():
-            raise ValueError(f"Table {self.name} exists but is not stored in {self._root.path}")
-        schema = self.spark.read.table(self.sql_name).schema
-        return _Version(folder, schema, entry.get("partition_columns", ()))
-
-    def _register(self, version: _Version) -> None:
-        shown = self._registered or self._in_catalog()
-        location = f"LOCATION {sql_text(self._folder(version).path)}"
-        same_layout = shown is not None and shown.same_layout(version)
-        if same_layout and shown.folder == version.folder:
-            return
-        if same_layout and not version.partition_by:
-            self.spark.sql(f"ALTER TABLE {self.sql_name} SET {location}")
-            return
-        if shown is not None:
-            # The table is external, so this drops the catalog entry and no file.
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
-        columns = ", ".join(quoted(name) for name in version.partition_by)
-        partitioning = f"PARTITIONED BY ({columns})" if columns else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.sql_name} ({version.schema.toDDL()}) "
-            f"USING parquet {partitioning} {location}"
-        )
-        if columns:
-            self.spark.catalog.recoverPartitions(self.sql_name)
+    def start_append(self, stream: DataFrame, checkpoint: str, cadence: Cadence) -> StreamingQuery:
+        writer = stream.writeStream.format(self._format).option("path", self._root)
+        return start_writer(stream.sparkSession, writer, checkpoint, cadence, self.sql_name)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.plans.joins import broadcast_if_small
+from changeloom.plans.ordered import ROW_BITS
 from changeloom.schema import RECORD_SCHEMA
-from changeloom.sources.loads import LoadJournal, new_key
+from changeloom.sources.loads import checked, new_key
 from changeloom.sources.parquet import read_parquet, stream_parquet
-from changeloom.sources.storage import Location
-from changeloom.streaming.runner import Cadence, run_batches, run_writer
+from changeloom.sources.storage import Location, Numbered
+from changeloom.streaming.runner import Cadence, await_end, start_batches
 
 Settings = Mapping[str, object]
 Start = Literal["earliest", "latest"]
@@ -24,9 +25,6 @@ KAFKA_SCHEME = "kafka://"
 # Kafka producer defaults: wait for all replicas, and batch up to 64 KiB for up to 5 ms.
 PRODUCER_DEFAULTS = {"acks": "all", "linger.ms": 5, "batch.size": 65536}
 
-# Spark's row ids hold the position within a task in this many low bits.
-_ROW_BITS = 33
-
 
 def producer_options(settings: Settings | None = None) -> dict[str, str]:
     """Writer options for producer ``settings`` over the defaults; ``_`` in a name is ``.``."""
@@ -60,14 +58,25 @@ class Topic(ABC):
         """Stream the records. ``start`` matters only while ``checkpoint`` is new."""
 
     @abstractmethod
-    def publish(self, values: DataFrame, settings: Settings | None = None) -> None:
-        """Publish the binary column ``value``."""
+    def publish(
+        self, values: DataFrame, settings: Settings | None = None, load_key: str | None = None
+    ) -> None:
+        """Publish the binary column ``value``. A topic may ignore a repeated ``load_key``."""
 
-    @abstractmethod
     def publish_stream(
-        self, values: DataFrame, checkpoint: str, cadence: Cadence, settings: Settings | None = None
+        self,
+        stream: DataFrame,
+        to_values: Callable[[DataFrame], DataFrame],
+        checkpoint: str,
+        cadence: Cadence,
+        settings: Settings | None = None,
     ) -> None:
-        """Publish the binary column ``value`` of a stream. Returns when the stream ends."""
+        """Publish ``to_values`` of each micro-batch. Returns when the stream ends."""
+
+        def send(batch: DataFrame, load_key: str) -> None:
+            self.publish(to_values(batch), settings, load_key)
+
+        await_end(start_batches(stream, send, checkpoint, cadence), cadence)
 
 
 class KafkaTopic(Topic):
@@ -85,14 +94,11 @@ class KafkaTopic(Topic):
     def subscribe(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
         return self._records(self.spark.readStream, start)
 
-    def publish(self, values: DataFrame, settings: Settings | None = None) -> None:
-        self._producer(values.select("value").write.mode("append"), settings).save()
-
-    def publish_stream(
-        self, values: DataFrame, checkpoint: str, cadence: Cadence, settings: Settings | None = None
+    def publish(
+        self, values: DataFrame, settings: Settings | None = None, load_key: str | None = None
     ) -> None:
-        writer = self._producer(values.select("value").writeStream, settings)
-        run_writer(writer, checkpoint, cadence)
+        options = producer_options(settings) | self.options | {"topic": self.name}
+        values.select("value").write.mode("append").format("kafka").options(**options).save()
 
     def _records(self, reader, start: Start) -> DataFrame:
         options = {"subscribe": self.name, "startingOffsets": start} | self.options
@@ -105,44 +111,46 @@ class KafkaTopic(Topic):
             "value",
         )
 
-    def _producer(self, writer, settings: Settings | None):
-        options = producer_options(settings) | self.options | {"topic": self.name}
-        return writer.format("kafka").options(**options)
-
 
 class FolderTopic(Topic):
-    """A topic kept as Parquet files in ``<source>/<name>``. Publishing is exactly once.
+    """A topic kept as Parquet files below ``<source>/<name>``. Publishing is exactly once.
 
-    Each writing task is a partition, and each publication takes a new range of offsets, so
-    offsets rise but have holes.
+    A publication is a folder, named after its load key, that appears with one rename. Each writing
+    task is a partition, and each publication takes a new range of offsets, so offsets rise but
+    have holes.
     """
 
     def __init__(
         self, spark: SparkSession, source: str, name: str, options: Settings | None = None
     ):
         super().__init__(spark, source, name, options)
+        self.options["recursiveFileLookup"] = True
         self._folder = Location(spark, source) / name
-        self._loads = LoadJournal(self._folder)
+        self._ranges = Numbered(self._folder / "_ranges")
 
     @property
     def path(self) -> str:
         return self._folder.path
 
+    def create(self) -> None:
+        """Make the topic, without records, unless it exists."""
+        self._folder.make_folder()
+
     def read(self) -> DataFrame:
-        return read_parquet(self.spark, self.path, RECORD_SCHEMA, self.options, spread=True)
+        return read_parquet(self.spark, self.path, RECORD_SCHEMA, self.options)
 
     def subscribe(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
         records = stream_parquet(self.spark, self.path, RECORD_SCHEMA, self.options)
         position = Location(self.spark, checkpoint)
-        journal, skipped = LoadJournal(position), position / "skipped"
-        is_new = not (position / "metadata").exists()
-        if "backlog" not in journal and not (is_new and start == "latest"):
-            return records
-        ends = self.read().groupBy("partition_id").agg(F.max("record_offset").alias("skip_to"))
-        journal.deliver("backlog", ends.write.parquet, skipped)
-        stored_ends = broadcast_if_small(self.spark.read.schema(ends.schema).parquet(skipped.path))
+        skipped = position / "skipped"
+        if not skipped.exists():
+            if start == "earliest" or (position / "metadata").exists():
+                return records
+            ends = self.read().groupBy("partition_id").agg(F.max("record_offset").alias("skip_to"))
+            skipped.create_folder(ends.write.parquet)
+        ends = broadcast_if_small(self.spark.read.parquet(skipped.path))
         return (
-            records.join(stored_ends, "partition_id", "left")
+            records.join(ends, "partition_id", "left")
             .where(F.col("skip_to").isNull() | (F.col("record_offset") > F.col("skip_to")))
             .select(*RECORD_SCHEMA.names)
         )
@@ -150,25 +158,24 @@ class FolderTopic(Topic):
     def publish(
         self, values: DataFrame, settings: Settings | None = None, load_key: str | None = None
     ) -> None:
-        row_no = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+        publication = self._folder / checked(load_key or new_key())
+        if publication.exists():
+            return
+        taken = self._ranges.last()
+        self._ranges.entry(taken + 1).touch()
+        row_no = F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1)
         records = values.select(
-            (row_no + (len(self._loads) << _ROW_BITS)).alias("record_offset"),
+            (row_no + (taken << ROW_BITS)).alias("record_offset"),
             F.spark_partition_id().alias("partition_id"),
             F.lit(self.name).alias("topic"),
             F.current_timestamp().alias("record_time"),
             "value",
         ).to(RECORD_SCHEMA)
-        writer = records.write.options(**producer_options(settings))
-        self._loads.deliver(load_key or new_key(), writer.parquet, self._folder)
+        publication.create_folder(records.write.options(**producer_options(settings)).parquet)
 
-    def publish_stream(
-        self, values: DataFrame, checkpoint: str, cadence: Cadence, settings: Settings | None = None
-    ) -> None:
-        def send(batch: DataFrame, load_key: str) -> None:
-            self.publish(batch, settings, load_key)
-
-        self._folder.make_folder()
-        run_batches(values, send, checkpoint, cadence)
+    def publish_stream(self, *arguments, **named) -> None:
+        self.create()
+        super().publish_stream(*arguments, **named)
 
 
 def open_topic(

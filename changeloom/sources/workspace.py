@@ -28,7 +28,3 @@ class Workspace(Database):
     def link(self, name: str, path: str) -> None:
         """Make the Parquet events at ``path`` readable, but not writable, as a table."""
         self.spark.catalog.createTable(self.table(name).sql_name, path, "parquet", EVENT_SCHEMA)
-
-    def reopened(self) -> Database:
-        """The same database as a newly started job sees it, knowing only what is stored."""
-        return Database(self.spark, self.name, f"{self.folder}/tables")

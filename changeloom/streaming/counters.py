@@ -20,7 +20,7 @@ from changeloom.plans.ordered import top_per_group
 from changeloom.schema import PAGE, SUMMARY_KEY
 from changeloom.sources.database import Database
 from changeloom.sources.topics import Topic
-from changeloom.streaming.live import LiveTable
+from changeloom.streaming.live import VERSION_LIFETIME, LiveTable
 from changeloom.streaming.runner import EVERY_MINUTE, Cadence
 
 
@@ -81,7 +81,7 @@ def run_editor_leaderboard(
     totals = edits.groupBy(domain(), F.col("user").alias("user_name")).agg(
         F.count("*").alias("edit_count")
     )
-    board = database.parquet_table(target_table)
+    board = database.file_table(target_table)
 
     def ranked(contenders: DataFrame) -> DataFrame:
         newest = contenders.groupBy("domain", "user_name").agg(
@@ -92,6 +92,7 @@ def run_editor_leaderboard(
 
     def refresh(changed: DataFrame, _: str) -> None:
         board.replace(ranked(changed.unionByName(board.read().drop("place"))))
+        board.expire(VERSION_LIFETIME)
 
     board.create(ranked(totals).schema)
     live.for_each_batch(totals, refresh, "update")

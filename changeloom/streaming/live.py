@@ -8,14 +8,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from changeloom.functions.times import DAY
 from changeloom.operators.parse import parse_events
 from changeloom.plans.lineage import cached
 from changeloom.schema import event_fields
 from changeloom.sources.database import Database
+from changeloom.sources.parquet import read_parquet, stream_parquet
+from changeloom.sources.storage import Location
 from changeloom.sources.topics import Topic
-from changeloom.streaming.runner import Cadence, checkpoint_for, run_batches
+from changeloom.streaming.runner import Cadence, await_end, checkpoint_for, start_batches
 
 ROWS_PER_FILE = 250_000
+# A stream that replaces its table in every batch leaves each version to its readers for this long.
+VERSION_LIFETIME = DAY
+
+
+def in_few_files(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cached ``rows`` in as few partitions as their number calls for.
+
+    Left alone, every partition of a shuffle would write a tiny file in every batch.
+    """
+    return rows.repartition(max(math.ceil(rows.count() / ROWS_PER_FILE), 1), *keys)
 
 
 @dataclass(frozen=True)
@@ -38,25 +51,33 @@ class LiveTable:
 
     def frozen(self, suffix: str, rows: DataFrame) -> DataFrame:
         """``rows`` as they were at the stream's first start, kept in ``<name>_<suffix>``."""
-        table = self.database.parquet_table(f"{self.name}_{suffix}")
+        table = self.database.file_table(f"{self.name}_{suffix}")
         if not table.exists():
             table.replace(rows)
         return table.read()
 
+    def seeds(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``rows`` as they were at the first start, and a stream of them for the first batch."""
+        spark = rows.sparkSession
+        folder = Location(spark, self.checkpoint) / "seeds"
+        if not folder.exists():
+            folder.create_folder(rows.write.parquet)
+        source = spark, folder.path, rows.schema
+        return read_parquet(*source), stream_parquet(*source)
+
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
     ) -> None:
         """Run ``stream``, calling ``handle(batch, load_key)``."""
-        run_batches(stream, handle, self.checkpoint, self.cadence, mode)
+        await_end(start_batches(stream, handle, self.checkpoint, self.cadence, mode), self.cadence)
 
     def upsert_changes(self, aggregate: DataFrame, keys: Sequence[str]) -> None:
         """Run a streaming aggregate and upsert the rows that each batch changed."""
         table = self.database.keyed_table(self.name, aggregate.schema, keys)
 
         def store(changed: DataFrame, _: str) -> None:
-            # Left alone, every partition of the state would write a tiny file in every batch.
             with cached(changed):
-                if files := math.ceil(changed.count() / ROWS_PER_FILE):
-                    table.upsert(changed.repartition(files, *keys))
+                if changed.count():
+                    table.upsert(in_few_files(changed, keys))
 
         self.for_each_batch(aggregate, store, "update")

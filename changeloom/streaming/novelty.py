@@ -1,8 +1,7 @@
 """Live tables of what has not been seen before: events and editors.
 
-The memory of these streams is their tables, so it reaches back for as long as those do. Each
-batch is reduced to one row per key and looked up in the stored keys, which are scanned but, while
-the batch is small enough to broadcast, not shuffled.
+The memory of these streams is Spark's state store, without a watermark. What the history holds at
+the first start enters it with the first batch. After that, a batch reads no stored row.
 """
 
 from __future__ import annotations
@@ -10,16 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.events import domain, event_id, has_domain, has_id, is_human_edit
+from changeloom.functions.events import (
+    domain,
+    event_id,
+    has_domain,
+    has_id,
+    is_human_edit,
+    user_name,
+)
 from changeloom.lifecycle import job
 from changeloom.operators.timeline import timed
-from changeloom.plans.joins import not_yet_stored
 from changeloom.plans.lineage import cached
 from changeloom.schema import EVENT_SCHEMA, POSITION
 from changeloom.sources.database import Database
 from changeloom.sources.topics import Topic
-from changeloom.streaming.live import LiveTable
-from changeloom.streaming.runner import EVERY_MINUTE, Cadence
+from changeloom.streaming.live import LiveTable, in_few_files
+from changeloom.streaming.runner import EVERY_MINUTE, Cadence, is_first_batch
 
 _EDITOR = ("domain", "user_name")
 
@@ -36,26 +41,34 @@ def run_dedup_ingest(
 ) -> None:
     """Append each event once, unless ``history`` has it, however much later a copy comes.
 
-    Of the copies within one batch, that at the lowest topic position is kept. Records without an
-    event id go to the side table.
+    ``history`` is read at the first start only. Records without an event id go to the side table.
     """
     live = LiveTable(topic, database, target_table, checkpoint_base, cadence)
     columns = [*EVENT_SCHEMA.names, *POSITION]
     records = live.events(*EVENT_SCHEMA.names, keep=POSITION).select(*columns)
-    unique, side = database.parquet_table(target_table), database.parquet_table(side_table)
+    unique, side = database.file_table(target_table), database.file_table(side_table)
+    known, seeds = live.seeds(history.where(has_id()).select(event_id()).distinct())
+    # A record without an id is told apart by its position, so that it passes.
+    position = F.when(~has_id(), F.concat_ws("/", *POSITION)).alias("position")
+    first_copies = (
+        records.select("*", event_id(), position)
+        .unionByName(seeds, allowMissingColumns=True)
+        .dropDuplicates(["meta_id", "position"])
+    )
 
     def store(batch: DataFrame, load_key: str) -> None:
-        first_copy = F.min_by(F.struct(*columns), F.struct(*POSITION)).alias("record")
-        first_copies = batch.where(has_id()).groupBy(event_id()).agg(first_copy)
-        stored_ids = history.select(event_id()).union(unique.read().select(event_id()))
-        with cached(batch):
-            fresh = not_yet_stored(first_copies, stored_ids, ["meta_id"])
-            unique.append(fresh.select("record.*"), load_key)
-            side.append(batch.where(~has_id()), load_key)
+        with cached(batch.dropna(subset="partition_id")) as arrived:
+            arrived = in_few_files(arrived, POSITION)
+            fresh = arrived.where(has_id())
+            if is_first_batch(load_key):
+                # Here alone a record may have reached the state before the seed with its id.
+                fresh = fresh.join(known, "meta_id", "left_anti")
+            unique.append(fresh.select(*columns), load_key)
+            side.append(arrived.where(~has_id()).select(*columns), load_key)
 
     unique.create(records.schema)
     side.create(records.schema)
-    live.for_each_batch(records, store)
+    live.for_each_batch(first_copies, store)
 
 
 @job
@@ -73,23 +86,16 @@ def run_new_editors(
     start, so newcomers stay listed when their edits reach the history.
     """
     live = LiveTable(topic, database, target_table, checkpoint_base, cadence)
-    user_name = F.col("user").alias("user_name")
-    known = live.frozen("known", history.select(domain(), user_name).dropna().distinct())
+    _, seeds = live.seeds(history.select(domain(), user_name()).dropna().distinct())
     events = live.events("meta", "type", "title", "user", "bot")
-    edits = timed(events.where(is_human_edit() & has_domain())).select(
-        "domain",
-        user_name,
-        F.col("event_time").alias("first_time"),
-        F.col("title").alias("first_title"),
+    edit = F.struct("event_time", F.isnull("title"), "title").alias("edit")
+    newcomers = (
+        timed(events.where(is_human_edit() & has_domain()))
+        .select("domain", user_name(), edit)
+        .unionByName(seeds, allowMissingColumns=True)
+        .groupBy(*_EDITOR)
+        .agg(F.min("edit").alias("first"), F.bool_or(F.isnull("edit")).alias("known"))
+        .where(~F.col("known"))
+        .withColumns({"first_time": F.col("first.event_time"), "first_title": F.col("first.title")})
     )
-    earliest = {
-        "first_time": "min(first_time)",
-        "first_title": "min(struct(first_time, first_title IS NULL, first_title)).first_title",
-    }
-    newcomers = database.keyed_table(target_table, edits.schema, _EDITOR, earliest)
-
-    def store(batch: DataFrame, load_key: str) -> None:
-        with cached(newcomers.reduce(batch)) as firsts:
-            newcomers.upsert(not_yet_stored(firsts, known, _EDITOR), load_key)
-
-    live.for_each_batch(edits, store)
+    live.upsert_changes(newcomers.drop("first", "known"), _EDITOR)

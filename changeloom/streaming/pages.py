@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.events import has_page, is_edit
-from changeloom.functions.times import HOUR, MINUTE, micros, micros_between, slot_number
+from changeloom.functions.times import DAY, HOUR, MINUTE, micros, micros_between, slot_number
 from changeloom.lifecycle import job
 from changeloom.operators.timeline import timed
 from changeloom.plans.intervals import with_session_start
 from changeloom.plans.joins import attach, broadcast_if_small
-from changeloom.plans.lineage import cached
+from changeloom.plans.lineage import Scratch, cached
 from changeloom.schema import PAGE, POSITION
 from changeloom.sources.database import Database
+from changeloom.sources.tables import quoted
 from changeloom.sources.topics import Topic
-from changeloom.streaming.live import LiveTable
+from changeloom.streaming.live import LiveTable, in_few_files
 from changeloom.streaming.runner import EVERY_MINUTE, Cadence
 
+_SPAN = ("first_time", "last_time")
 _LATEST = "max(struct(last_time, last_id, last_user, last_comment))"
 _PAGE_STATE_MERGE = {
     "first_time": "min(first_time)",
@@ -56,11 +58,11 @@ def run_page_state(
     """Keep each page's latest change and its number of changes, starting from ``history``.
 
     States merge in any order, so a late event never hides a newer one, and a batch is applied
-    without reading the table.
+    without reading the table. ``fold_log`` shortens what readers have to merge.
     """
     live = LiveTable(topic, database, target_table, checkpoint_base, cadence)
     states = _as_page_states(live.events("meta", "id", "type", "title", "comment", "user"))
-    pages = database.keyed_table(target_table, states.schema, PAGE, _PAGE_STATE_MERGE)
+    pages = database.keyed_table(target_table, states.schema, PAGE, merge=_PAGE_STATE_MERGE)
 
     def apply(batch: DataFrame, load_key: str) -> None:
         pages.upsert(pages.reduce(batch), load_key)
@@ -75,6 +77,7 @@ def _activity(edits: DataFrame, gap: timedelta) -> DataFrame:
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
         F.count("*").alias("edit_count"),
+        slot_number(F.min("event_time"), DAY).alias("day"),
     )
 
 
@@ -90,26 +93,26 @@ def _episodes(activity: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _episode_changes(
-    added: DataFrame, activity: DataFrame, episodes: DataFrame, gap: timedelta
-) -> DataFrame:
-    """What ``added`` activity does to ``episodes``, which were derived from ``activity``.
+def _days(first: Column | str, last: Column | str) -> Column:
+    """One row per UTC ``day`` number from one instant to another."""
+    return F.explode(F.sequence(slot_number(first, DAY), slot_number(last, DAY))).alias("day")
 
-    An episode has edits in every slot that it covers, and no other episode has. So only episodes
-    in or beside an added slot can change. One that was joined to another has a null count.
+
+def _near(stored: DataFrame, spans: DataFrame, margin: timedelta) -> DataFrame:
+    """The rows of the pages of ``spans`` on the days that those reach, give or take ``margin``.
+
+    The days become literals, so that the scan skips the partitions of all others.
     """
+    first, last = (F.unix_micros(name) for name in _SPAN)
+    reach = _days(*map(F.timestamp_micros, (first - micros(margin), last + micros(margin))))
+    days = [row.day for row in spans.select(reach).distinct().collect()]
+    pages = broadcast_if_small(spans.select(*PAGE).distinct())
+    return stored.where(F.col("day").isin(days)).join(pages, [*PAGE], "left_semi")
 
-    def in_each_slot(rows: DataFrame, margin: int) -> DataFrame:
-        first, last = slot_number("first_time", gap), slot_number("last_time", gap)
-        return rows.withColumn("slot", F.explode(F.sequence(first - margin, last + margin)))
 
-    touched, place = broadcast_if_small(added.select(*PAGE).distinct()), [*PAGE, "slot"]
-    episodes, activity = (rows.join(touched, [*PAGE], "left_semi") for rows in (episodes, activity))
-    beside = attach(in_each_slot(episodes, 1), added.select(*place).distinct(), place, "left_semi")
-    reached = beside.select(*PAGE, "first_time", "last_time").distinct()
-    earlier = attach(activity, in_each_slot(reached, 0), place, "left_semi")
-    derived = _episodes(added.unionByName(earlier), gap)
-    return derived.join(reached.drop("last_time"), [*PAGE, "first_time"], "full")
+def _in_each_slot(spans: DataFrame, gap: timedelta, margin: int) -> DataFrame:
+    first, last = slot_number("first_time", gap), slot_number("last_time", gap)
+    return spans.withColumn("slot", F.explode(F.sequence(first - margin, last + margin)))
 
 
 @job
@@ -124,64 +127,60 @@ def run_page_episodes(
     """Keep the episodes of editing on each page; a pause of more than ``gap`` ends one.
 
     Spark's session windows need a watermark, which would drop late edits. Instead the edits are
-    kept, counted by slot, in ``<target>_activity``, and the episodes that a batch comes near are
-    derived again. An episode that a late edit joined to another is removed.
+    kept, counted by slot, in ``<target>_activity``, and each episode under every day that it covers
+    in ``<target>_days``. An episode has edits in every slot that it covers, so only those in or
+    beside a slot of the batch can change. They are derived again from the days that they reach,
+    and one that a late edit joined to another is removed.
     """
     live = LiveTable(topic, database, target_table, checkpoint_base, cadence)
     edits = timed(live.events("meta", "type", "title", "user").where(is_edit() & has_page()))
-    activity = database.parquet_table(f"{target_table}_activity")
-    activity.create(_activity(edits, gap).schema)
-    key = [*PAGE, "first_time"]
-    episodes = database.keyed_table(target_table, _episodes(activity.read(), gap).schema, key)
+    activity = database.file_table(f"{target_table}_activity")
+    activity.create(_activity(edits, gap).schema, partition_by=["day"])
+    key, place, each_day = [*PAGE, "first_time", "day"], [*PAGE, "slot"], _days(*_SPAN)
+    shape = _episodes(activity.read(), gap)
+    schema = shape.select("*", each_day).schema
+    episodes = database.keyed_table(f"{target_table}_days", schema, key, partition_by=["day"])
+    database.spark.sql(
+        f"CREATE OR REPLACE VIEW {quoted(f'{database.name}.{target_table}')} AS "
+        f"SELECT {', '.join(shape.columns)} FROM {quoted(episodes.name)} "
+        f"WHERE day = floor(unix_seconds(first_time) / {int(DAY.total_seconds())})"
+    )
 
     def apply(batch: DataFrame, load_key: str) -> None:
-        with cached(_activity(batch, gap)) as added:
-            changes = _episode_changes(added, activity.read(), episodes.read(), gap)
-            episodes.upsert(changes, load_key, remove=F.isnull("edit_count"))
-            activity.append(added, load_key)
+        with cached(_activity(batch, gap)) as added, Scratch(database.spark) as scratch:
+            beside = _in_each_slot(_near(episodes.read(), added, 2 * gap), gap, 1)
+            reached = attach(beside, added.select(*place).distinct(), place, "left_semi")
+            reached = scratch.keep(reached.select(*PAGE, *_SPAN).distinct())
+            stored = _near(activity.read(), reached, timedelta(0))
+            earlier = attach(stored, _in_each_slot(reached, gap, 0), place, "left_semi")
+            derived = _episodes(added.unionByName(earlier), gap).select("*", each_day)
+            changes = derived.join(reached.select(*PAGE, "first_time", each_day), key, "full")
+            episodes.upsert(changes.hint("rebalance", "day"), load_key, F.isnull("edit_count"))
+            activity.append(in_few_files(added, place), load_key)
 
     live.for_each_batch(edits, apply)
 
 
-def early_edits(events: DataFrame, within: timedelta = HOUR, spread: int = 16) -> DataFrame:
-    """Pair each page creation with the page's edits from then until ``within`` later.
+def early_edits(creations: DataFrame, edits: DataFrame, within: timedelta) -> DataFrame:
+    """Pair each of the ``creations`` with its page's ``edits`` from then until ``within`` later.
 
-    Works on a batch or a stream of events with their topic position. The join key holds a time
-    slot, so a creation meets only the edits of two slots, and a salt, so the edits of a page in
-    the news lie on ``spread`` tasks. Creations are rare and are copied to each slot and salt.
+    Both are records with their topic position, of which those of other types are ignored. The join
+    key holds a time slot, so a creation meets only the edits of two slots.
     """
-    placed = timed(events.where(has_page()))
     slot = slot_number("event_time", within)
-    creations = (
-        placed.where(F.col("type") == "new")
-        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .select(
-            *PAGE,
-            "slot",
-            F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("salt"),
-            F.col("partition_id").alias("new_partition"),
-            F.col("record_offset").alias("new_offset"),
-            F.col("event_time").alias("created_at"),
-            F.col("user").alias("creator"),
-        )
+    made = creations.where(F.col("type") == "new").select(
+        *PAGE, F.explode(F.array(slot, slot + 1)), *POSITION, "event_time", "user"
     )
-    edits = placed.where(is_edit()).select(
-        *PAGE,
-        slot.alias("slot"),
-        F.pmod(F.hash(*POSITION), F.lit(spread)).alias("salt"),
-        F.col("partition_id").alias("edit_partition"),
-        F.col("record_offset").alias("edit_offset"),
-        F.col("event_time").alias("edited_at"),
-        F.col("user").alias("editor"),
+    changed = edits.where(is_edit()).select(*PAGE, slot, *POSITION, "event_time", "user")
+    pairs = attach(
+        changed.toDF(*PAGE, "slot", "edit_partition", "edit_offset", "edited_at", "editor"),
+        made.toDF(*PAGE, "slot", "new_partition", "new_offset", "created_at", "creator"),
+        [*PAGE, "slot"],
     )
-    return (
-        creations.join(edits, [*PAGE, "slot", "salt"])
-        .where(micros_between("created_at", "edited_at").between(0, micros(within)))
-        .select(
-            *("new_partition", "new_offset", "edit_partition", "edit_offset"),
-            *(*PAGE, "created_at", "edited_at"),
-            (F.col("creator") == F.col("editor")).alias("same_user"),
-        )
+    return pairs.where(micros_between("created_at", "edited_at").between(0, micros(within))).select(
+        *("new_partition", "new_offset", "edit_partition", "edit_offset"),
+        *(*PAGE, "created_at", "edited_at"),
+        (F.col("creator") == F.col("editor")).alias("same_user"),
     )
 
 
@@ -192,11 +191,28 @@ def run_new_page_edits(
     target_table: str,
     checkpoint_base: str,
     cadence: Cadence = EVERY_MINUTE,
+    within: timedelta = HOUR,
 ) -> None:
     """Append each pair of a page creation and an edit in its first hour, once both are there.
 
-    Either record may come first and any time later, so the join keeps both sides in its state.
+    Either record may come first and any time later. Both kinds are kept by event day in
+    ``<target>_records``, and a batch is joined only with the days that it reaches.
     """
     live = LiveTable(topic, database, target_table, checkpoint_base, cadence)
-    pairs = early_edits(live.events("meta", "type", "title", "user", keep=POSITION))
-    database.table(target_table).append_stream(pairs, live.checkpoint, cadence)
+    events = live.events("meta", "type", "title", "user", keep=POSITION)
+    records = timed(events.where(F.col("type").isin("new", "edit") & has_page())).select(
+        *PAGE, *POSITION, "type", "user", "event_time", slot_number("event_time", DAY).alias("day")
+    )
+    pairs, seen = database.file_table(target_table), database.file_table(f"{target_table}_records")
+    seen.create(records.schema, partition_by=["day"])
+    pairs.create(early_edits(seen.read(), seen.read(), within).schema)
+
+    def apply(batch: DataFrame, load_key: str) -> None:
+        with cached(batch):
+            spans = batch.withColumns(dict.fromkeys(_SPAN, F.col("event_time")))
+            earlier = _near(seen.read(), spans, within)
+            of_new_pages = early_edits(batch, batch.unionByName(earlier), within)
+            pairs.append(of_new_pages.union(early_edits(earlier, batch, within)), load_key)
+            seen.append(batch, load_key)
+
+    live.for_each_batch(records, apply)

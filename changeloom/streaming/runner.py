@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -17,6 +17,14 @@ _log = logging.getLogger(__name__)
 
 _REPORT_EVERY_SECONDS = 10
 
+# No stream drops a late event, so state belongs on disk and not on the executors' heaps.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Cadence:
@@ -40,12 +48,39 @@ def checkpoint_for(base: str, target: str) -> str:
     return f"{str(base).rstrip('/')}/{target}"
 
 
-def run_writer(
-    writer: DataStreamWriter, checkpoint: str, cadence: Cadence, table: str | None = None
-) -> None:
-    """Start ``writer``, or resume it from ``checkpoint``, and wait until it ends or fails."""
+def start_writer(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    cadence: Cadence,
+    table: str | None = None,
+) -> StreamingQuery:
+    """Start ``writer``, or resume it from ``checkpoint``.
+
+    Its state is kept in RocksDB unless the session names a provider. The session stays as it is.
+    """
     writer = writer.option("checkpointLocation", checkpoint).trigger(**cadence.trigger())
-    query = writer.toTable(table) if table else writer.start()
+    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, _STATE_DEFAULTS[key])
+        return writer.toTable(table) if table else writer.start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running ``query`` has stored all that its source holds now.
+
+    The first wait may be ended by a trigger that looked at the source before this call.
+    """
+    for _ in range(2):
+        query.processAllAvailable()
+
+
+def await_end(query: StreamingQuery, cadence: Cadence) -> None:
+    """Wait until ``query`` fails, is stopped, or has drained its input if ``cadence`` says so."""
     try:
         if cadence.until_drained and cadence.interval_seconds:
             query.processAllAvailable()
@@ -77,14 +112,14 @@ def report_batch(batch: StreamingQueryProgress, cadence: Cadence) -> None:
         _log.warning("batch %d overran its %g s interval", batch.batchId, cadence.interval_seconds)
 
 
-def run_batches(
+def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], None],
     checkpoint: str,
     cadence: Cadence,
     output_mode: str = "append",
-) -> None:
-    """Call ``handle(batch, load_key)`` for each micro-batch.
+) -> StreamingQuery:
+    """Begin to call ``handle(batch, load_key)`` for each micro-batch.
 
     A batch that is replayed after a crash has the same key as before. The key holds the
     stream's id, so the batches of a new checkpoint are never mistaken for those of an old one.
@@ -94,4 +129,10 @@ def run_batches(
     def keyed(batch: DataFrame, batch_id: int) -> None:
         handle(batch, f"{json.loads(identity.read_text())['id']}-{batch_id}")
 
-    run_writer(stream.writeStream.outputMode(output_mode).foreachBatch(keyed), checkpoint, cadence)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(keyed)
+    return start_writer(stream.sparkSession, writer, checkpoint, cadence)
+
+
+def is_first_batch(load_key: str) -> bool:
+    """Whether ``start_batches`` gave this key to the very first batch of a checkpoint."""
+    return load_key.endswith("-0")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +115,19 @@ def crash(*_args, **_kwargs):
     raise Crash
 
 
+@contextmanager
+def dying_at_statement(spark: SparkSession, number: int) -> Iterator[SimpleNamespace]:
+    """End the block at its SQL statement of this number, from 0, and tell if it ``died``."""
+    run, numbers, outcome = spark.sql, itertools.count(), SimpleNamespace(died=True)
+
+    def run_or_crash(statement: str) -> DataFrame:
+        return (crash if next(numbers) == number else run)(statement)
+
+    with mock.patch.object(spark, "sql", run_or_crash), suppress(Crash):
+        yield outcome
+        outcome.died = False
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}

@@ -87,8 +87,7 @@ def test_attention_rank_with_hubs_dealt_into_bands(spark, awkward_dir, monkeypat
     assert_same_rows(queries.page_attention_rank(spark, awkward_dir), expected)
 
 
-def test_an_iteration_neither_shuffles_nor_sorts_the_links(spark, monkeypatch):
-    monkeypatch.setattr(attention, "_BAND_LINKS", 4)
+def test_an_iteration_neither_shuffles_nor_sorts_the_links(spark):
     page, one = F.col("id"), F.lit(1).cast("long")
     links = spark.range(50).select(page, one - 1, page % 7, one, F.lit(0.5))
     scores = spark.range(50).select(page, one, page / 50).toDF("page_id", "bands", "score")

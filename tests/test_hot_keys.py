@@ -100,3 +100,25 @@ def test_a_hot_key_is_spread_when_all_its_rows_fall_in_ten_minutes(lopsided):
     burst = lopsided.withColumn("meta", F.col("meta").withField("dt", time))
     assert busiest_share(page_transitions(burst)) < FAIR_SHARE
     assert busiest_share(pages.page_bursts(burst)) < FAIR_SHARE
+
+
+def with_times(events, time):
+    return events.withColumn("meta", F.col("meta").withField("dt", time))
+
+
+def test_a_hot_key_is_spread_when_all_its_rows_have_one_bare_date(lopsided):
+    number = F.col("id").cast("string")
+    midnight = with_times(lopsided, F.lit("2025-03-03")).withColumn("comment", F.lit("undo"))
+    crowd = midnight.withColumn("user", F.concat(F.lit("The same prefix "), number))
+    comeback = with_times(crowd.limit(2), F.lit("2025-03-04")).withColumn("title", F.lit("War"))
+    war = crowd.union(comeback).union(with_times(comeback, F.lit("2025-03-04 00:01:00")))
+    assert busiest_share(editors.undone_edits(crowd)) < FAIR_SHARE
+    assert busiest_share(pages.edit_wars(war, min_comebacks=1)) < FAIR_SHARE
+    assert busiest_share(page_transitions(midnight.withColumn("title", number))) < FAIR_SHARE
+
+
+def test_a_hot_key_is_spread_when_each_row_has_its_own_millisecond(lopsided):
+    number = F.col("id").cast("string")
+    burst = with_times(lopsided, F.timestamp_micros("id").cast("string"))
+    assert busiest_share(pages.page_bursts(burst.withColumn("user", number))) < FAIR_SHARE
+    assert busiest_share(editors.unflagged_fast_editors(burst)) < FAIR_SHARE

@@ -3,17 +3,23 @@
 import json
 import logging
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from changeloom.jobs import rollup
+from changeloom.jobs import chain, rollup
 from changeloom.jobs.backfill import follow_files, load_new_files, republish_missing, run_backfill
 from changeloom.jobs.chain import run_feed_to_summary
-from changeloom.jobs.ingest import record_census, run_ingest, run_ingest_with_quarantine, run_tail
+from changeloom.jobs.ingest import (
+    record_census,
+    run_ingest,
+    run_ingest_with_quarantine,
+    run_tail,
+    running_ingest,
+)
 from changeloom.jobs.maintenance import widen_table
 from changeloom.jobs.relay import run_relay
 from changeloom.jobs.rollup import merge_into_summary, run_rollup
@@ -21,9 +27,10 @@ from changeloom.jobs.unify import merge_into_unified
 from changeloom.schema import ARCHIVE_SCHEMA, EVENT_SCHEMA
 from changeloom.sources.database import Database
 from changeloom.sources.dataset import Dataset
+from changeloom.sources.file_tables import FileTable
 from changeloom.sources.files import stream_captures
 from changeloom.sources.topics import FolderTopic
-from changeloom.streaming.runner import UNTIL_DRAINED, Cadence, report_batch
+from changeloom.streaming.runner import UNTIL_DRAINED, Cadence, catch_up, report_batch
 from tests.support import (
     Crash,
     assert_same_rows,
@@ -75,7 +82,7 @@ def test_ingest_and_rollup_through_late_repeated_and_broken_records(
     assert step("nope") == (6, {TEN: 3, ELEVEN: 1})
 
 
-def test_the_core_jobs_run_on_tables_that_the_catalog_manages(spark, topic, tmp_path, checkpoints):
+def test_the_core_jobs_run_on_another_file_format(spark, topic, tmp_path, checkpoints):
     database = Database(spark, "managed", str(tmp_path / "managed"), table_format="orc")
     for expected in (1, 2):
         publish(topic, event())
@@ -313,3 +320,40 @@ def test_followed_files_are_loaded_once_however_late(feed, open_database, checkp
     land(feed / "older" / "a.jsonl", '{"id": 1}', days_old=30)
     land(feed / "empty.json", "")
     assert_same_rows(loaded_ids(), [(1,), (None,), (2,), (1,)])
+
+
+def test_one_running_ingest_serves_many_ticks_and_rollups(topic, database, checkpoints):
+    with running_ingest(topic, database, "raw", checkpoints, interval_seconds=0.1) as ingest:
+        catch_up(ingest)
+        for expected in (1, 2, 3):
+            publish(topic, event())
+            catch_up(ingest)
+            run_rollup(database, "raw", "summary")
+            assert rows_of(database.read("summary")) == [(TEN, "a.example", expected)]
+        assert ingest.isActive and database.table("raw").load_count() == 3
+    assert not ingest.isActive
+
+
+def test_the_failure_of_a_running_ingest_ends_the_job(
+    topic, database, checkpoints, monkeypatch, caplog
+):
+    publish(topic, event())
+    monkeypatch.setattr(FileTable, "append", crash)
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        chain.run_continuously(topic, database, "raw", "summary", checkpoints, 0.1)
+    assert "the ingest into" in caplog.text
+
+
+def test_scheduled_rollups_go_on_until_the_stream_is_stopped(
+    spark, topic, database, checkpoints, monkeypatch
+):
+    def roll_up_then_stop(*arguments):
+        run_rollup(*arguments)
+        if database.read("summary").count():
+            spark.streams.active[0].stop()
+
+    publish(topic, event())
+    monkeypatch.setattr(chain, "run_rollup", roll_up_then_stop)
+    schedule = {"interval_seconds": 0.1, "rollup_every": timedelta(seconds=1)}
+    chain.run_continuously(topic, database, "raw", "summary", checkpoints, **schedule)
+    assert rows_of(database.read("summary")) == [(TEN, "a.example", 1)]

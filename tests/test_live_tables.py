@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from changeloom.operators.parse import flatten_meta
 from changeloom.schema import FLAT_FIELDS, POSITION
 from changeloom.sketches.heavy import heavy_pages, run_heavy_pages
 from changeloom.sources.dataset import Dataset
-from changeloom.sources.tables import ParquetTable
+from changeloom.sources.file_tables import FileTable
 from changeloom.streaming import counters, novelty, pages, queries
 from changeloom.streaming.runner import UNTIL_DRAINED
 from tests.awkward import write_rows
@@ -149,14 +150,14 @@ def test_a_late_edit_joins_two_episodes(topic, start):
 
 
 def test_a_crash_between_the_episodes_and_their_activity(topic, start, monkeypatch):
-    append = ParquetTable.append
+    append = FileTable.append
 
     def append_unless_activity(table, rows, load_key):
         (crash if table.name.endswith("_activity") else append)(table, rows, load_key)
 
     publish(topic, event("2025-03-03T10:00:00Z"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
-        patch.setattr(ParquetTable, "append", append_unless_activity)
+        patch.setattr(FileTable, "append", append_unless_activity)
         start(pages.run_page_episodes)
     publish(topic, event("2025-03-03T09:30:00Z"))
     episodes = start(pages.run_page_episodes).read("live")
@@ -172,3 +173,48 @@ def test_an_alert_comes_with_the_batch_that_crosses_the_threshold(spark, topic,
     assert alerts([event()] * 2) == []
     publish(topic, event())
     assert alerts([event()] * 50) == [(7, 2.0)]
+
+
+@pytest.mark.parametrize(
+    ("job", "needs", "old_files", "rows"),
+    [
+        (novelty.run_dedup_ingest, ["history", "side_table"], "*.parquet", 3),
+        (novelty.run_new_editors, ["history"], "*.parquet", 2),
+        (pages.run_page_state, ["history"], "*.parquet", 1),
+        (pages.run_page_episodes, [], "day=20150/*.parquet", 2),
+        (pages.run_new_page_edits, [], "day=20150/*.parquet", 3),
+    ],
+)
+def test_a_batch_reads_nothing_of_days_that_it_does_not_reach(
+    spark, topic, start, tmp_path, checkpoints, job, needs, old_files, rows
+):
+    given = {"history": events_frame(spark, [event(meta_id="0", user="Old")]), "side_table": "side"}
+    arguments = {name: given[name] for name in needs}
+    publish(topic, event(meta_id="1"), event("2025-03-20T10:00:00Z", meta_id="2", type="new"))
+    start(job, **arguments)
+    folders = [Path(checkpoints), tmp_path / "tables"]
+    contents = {path: path.read_bytes() for folder in folders for path in folder.rglob(old_files)}
+    # The old files are corrupted on purpose, so that reading any of them fails.
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    publish(topic, *(event("2025-03-20T10:10:00Z", meta_id=key, user="Bo") for key in "013"))
+    database = start(job, **arguments)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert contents and database.read("live").count() == rows
+
+
+def test_an_episode_is_followed_back_through_days(topic, start):
+    halves = [f"{hour:02}:{minute:02}:00" for hour in range(24) for minute in (0, 30)]
+    publish(topic, *(event(f"2025-03-0{day} {half}") for day in (3, 4, 5) for half in halves))
+    start(pages.run_page_episodes)
+    publish(topic, event("2025-03-06", user="Bo"))
+    episodes = start(pages.run_page_episodes).read("live")
+    assert rows_of(episodes.select("edit_count", "editors")) == [(3 * 48 + 1, 2)]
+
+
+def test_state_is_kept_in_rocksdb_and_the_session_is_left_alone(spark, topic, start, checkpoints):
+    publish(topic, event())
+    start(counters.run_hot_pages)
+    assert "RocksDBStateStoreProvider" in next(Path(checkpoints).rglob("offsets/0")).read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -1,11 +1,13 @@
 """Compaction, retention, widening and redaction of the raw table."""
 
+import itertools
 import json
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from changeloom.jobs import rollup
@@ -17,20 +19,22 @@ from changeloom.jobs.maintenance import (
     redact_hidden_fields,
     widen_table,
 )
+from changeloom.jobs.upkeep import run_upkeep
 from changeloom.operators.rollup import hourly_edit_counts
-from changeloom.sources import loads
 from changeloom.sources.dataset import Dataset
-from changeloom.sources.tables import ParquetTable
+from changeloom.sources.file_tables import FileTable
 from changeloom.streaming.runner import UNTIL_DRAINED
 from tests.support import (
     Crash,
     assert_same_rows,
     crash,
+    dying_at_statement,
     event,
     events_frame,
     final_plan,
     forget_last_commit,
     publish,
+    rows_of,
     sql_rows,
 )
 
@@ -46,6 +50,10 @@ def files_per_day(frame):
     return Counter(Path(path).parent.name for path in frame.inputFiles())
 
 
+def skips_days(frame):
+    return "event_day" in final_plan(frame).split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
 def test_compaction_keeps_every_row_in_one_file_per_day(database, changes, awkward_dir):
     database.table("raw").append(changes.repartition(12))
     compact_by_day(database, "raw")
@@ -55,20 +63,20 @@ def test_compaction_keeps_every_row_in_one_file_per_day(database, changes, awkwa
     assert_same_rows(compacted.select("meta.dt", "event_day"), days)
     assert set(files_per_day(compacted).values()) == {1}
     one_day = compacted.where(F.col("event_day") == date(2025, 3, 3))
-    assert "PartitionFilters: [isnotnull(event_day" in final_plan(one_day)
+    assert skips_days(one_day)
 
 
 def test_a_day_of_identical_rows_is_split_by_the_size_setting(spark, database):
     raw = database.table("raw")
     raw.append(events_frame(spark, [event()] * 900))
     compact_by_day(database, "raw", file_bytes=raw.size_bytes() // 3)
-    sizes = raw.read().groupBy("_metadata.file_path").count().collect()
+    sizes = raw.stored().groupBy("_metadata.file_path").count().collect()
     assert 3 <= len(sizes) <= 6 and max(size["count"] for size in sizes) <= 300
 
 
 def test_a_failed_compaction_keeps_the_table(database, changes, monkeypatch):
     database.table("raw").append(changes)
-    monkeypatch.setattr(ParquetTable, "_commit", crash)
+    monkeypatch.setattr(FileTable, "_commit", crash)
     with pytest.raises(Crash):
         compact_by_day(database, "raw")
     assert_same_rows(database.read("raw"), changes)
@@ -94,7 +102,7 @@ def test_the_ingest_follows_a_compacted_and_widened_table(topic, open_database,
 
 
 @pytest.mark.parametrize(
-    "dying_step", [None, (ParquetTable, "_commit"), (loads, "_move_files")], ids=str
+    "dying_step", [None, (FileTable, "_commit"), (DataFrameWriter, "text")], ids=str
 )
 def test_archive_and_backfill_restore_the_table(
     open_database, changes, tmp_path, monkeypatch, dying_step, spark
@@ -155,7 +163,7 @@ def test_only_changed_days_are_recounted(spark, open_database, tmp_path, monkeyp
 
     load("late", early, untimed)
     assert days_recounted() == {date(2025, 3, 3), None}
-    assert "PartitionFilters: [(" in final_plan(counted[-1])
+    assert skips_days(counted[-1])
 
     archive_old_events(open_database(), "raw", str(tmp_path / "export"), CUTOFF)
     load("as-many-as-were-archived", *[event(domain="b.example")] * 2)
@@ -184,6 +192,61 @@ def test_redaction_blanks_only_what_another_copy_hides(spark, database, by_day):
     assert database.read("raw").columns == columns
     assert_same_rows(database.read("raw").select("meta.id", "user", "comment"), list(after))
 
-    generation = database.parquet_table("raw").generation()
+    generation = database.file_table("raw").generation()
+    redact_hidden_fields(database, "raw")
+    assert database.file_table("raw").generation() == generation
+
+
+def test_days_beyond_the_calendar_are_recounted_too(spark, database, tmp_path):
+    database.table("raw").append(events_frame(spark, [event()]))
+    compact_by_day(database, "raw")
+    rollup.roll_up_changed_days(database, "raw", "summary")
+    far_off = [event("0001-01-01T00:00:00+02:00"), event("9999-12-31T23:00:00-02:00")]
+    (tmp_path / "far").write_text("\n".join(map(json.dumps, far_off)))
+    run_backfill(str(tmp_path / "far"), database, "raw")
+    rollup.roll_up_changed_days(database, "raw", "summary")
+    rollup.run_rollup(database, "raw", "recount")
+    hours = [database.read(n).select(F.unix_seconds("event_hour")) for n in ("summary", "recount")]
+    assert hours[0].count() == 3
+    assert_same_rows(*hours)
+
+
+def test_upkeep_leaves_the_files_of_other_days_where_they_are(spark, database, tmp_path):
+    copies = [event("2025-03-11", meta_id="1", comment=text) for text in ("rude", None)]
+    raw = database.file_table("raw")
+    raw.append(events_frame(spark, [event(), *copies, event("2025-03-12"), {}]))
+    compact_by_day(database, "raw")
+    before = set(raw.read().inputFiles())
+    archive_old_events(database, "raw", str(tmp_path / "export"), CUTOFF)
     redact_hidden_fields(database, "raw")
-    assert database.parquet_table("raw").generation() == generation
+    unmoved = {Path(path).parent.name for path in before & set(raw.read().inputFiles())}
+    assert unmoved == {"event_day=2025-03-12", "event_day=__HIVE_DEFAULT_PARTITION__"}
+    assert len(raw.superseded_folders()) == 3
+
+    raw.expire(timedelta(0))
+    every_file = [str(path) for path in Path(raw.root.path).rglob("*.parquet")]
+    assert_same_rows(spark.read.parquet(*every_file).select("comment"), [(None,)] * 4)
+    assert raw.read().count() == 4
+
+
+def test_an_upkeep_that_stops_at_any_step_is_simply_run_again(spark, database):
+    old, new = event(meta_id="old"), event("2025-03-10", meta_id="new")
+    lost, redated = event("2025-03-11", meta_id="lost"), event("2025-03-11", meta_id="old")
+    database.table("raw").append(events_frame(spark, [old, new, event(dt=None)]))
+    offered = [event(meta_id="expired"), new, lost, lost, redated, event("2025-03-11")]
+    database.table("batch").append(events_frame(spark, offered))
+    rollup.run_rollup(database, "raw", "summary")
+    with pytest.raises(ValueError, match="full UTC hour"):
+        run_upkeep(database, "raw", "batch", "summary", CUTOFF + timedelta(minutes=1))
+    for step in itertools.count(1):
+        fresh = database.reopened()
+        with dying_at_statement(spark, step) as outcome:
+            run_upkeep(fresh, "raw", "batch", "summary", CUTOFF)
+        assert spark.table(f"{database.name}.raw").count() in (3, 2, 5)
+        if not outcome.died:
+            break
+    run_upkeep(database.reopened(), "raw", "batch", "summary", CUTOFF)
+    ids = ["new", None, "lost", "lost", "old"]
+    assert_same_rows(database.read("raw").select("meta.id"), [(name,) for name in ids])
+    counts = {hour and hour.day: count for hour, _, count in rows_of(database.read("summary"))}
+    assert counts == {3: 1, 10: 1, 11: 3, None: 1}

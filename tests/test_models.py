@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from changeloom.models import bots, queries
-from changeloom.models.forecast import forecast_week
+from changeloom.functions.times import utc_date
+from changeloom.models import bots, queries, undo_risk
+from changeloom.models.forecast import forecast_week, with_outcomes
 from changeloom.models.outliers import unusual_editor_scores
 from changeloom.models.stories import detect_stories
 from changeloom.models.suggestions import suggest_pages
 from changeloom.operators.rollup import located_hourly_counts
-from changeloom.operators.timeline import human_page_edits
+from changeloom.operators.timeline import human_page_edits, timed
 from changeloom.sources.dataset import Dataset
 from tests.support import assert_same_rows, event, events_frame, rows_of, sql_rows
 
@@ -28,6 +29,17 @@ GROUP BY ALL
 """
 EDITS = '-- uses: human_page_edits\nSELECT "user", event_time, domain, title FROM human_page_edits'
 HOURLY = "-- uses: located_hourly_counts\nSELECT * FROM located_hourly_counts"
+UNDONE_ON_THE_TOPIC = """-- uses: topic_events
+WITH edits AS (
+    SELECT *, dense_rank() OVER (PARTITION BY domain, title ORDER BY event_time) AS turn
+    FROM topic_events WHERE type = 'edit' AND has_page AND event_time IS NOT NULL
+)
+SELECT partition_id, record_offset, domain, title, EXISTS (
+    FROM edits AS later
+    WHERE later.domain = edits.domain AND later.title = edits.title AND later.turn = edits.turn + 1
+      AND later."user" <> edits."user" AND later.comment ILIKE 'undo%')
+FROM edits
+"""
 HUMAN_HOURS = """-- uses: raw_events
 SELECT domain, hour(event_time)
 FROM raw_events WHERE is_human_edit AND domain IS NOT NULL AND event_time IS NOT NULL
@@ -43,14 +55,17 @@ def at(**offset):
     return (SPLIT + timedelta(**offset)).isoformat()
 
 
+def area_under_curve(scores, truths):
+    positives, negatives = truths.sum(), (~truths).sum()
+    return (scores.rank()[truths].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
 def test_bots_are_recognised_on_later_days(spark, sample_dir):
     scored = queries.bot_classifier(spark, sample_dir)
     assert_same_rows(scored.drop("bot_score"), sql_rows(HELD_OUT_DAYS, sample_dir))
     days = scored.toPandas()
     assert days.bot_score.between(0, 1).all()
-    bot_days, other_days = days.is_bot.sum(), (~days.is_bot).sum()
-    rank_sum = days.bot_score.rank()[days.is_bot].sum()
-    assert (rank_sum - bot_days * (bot_days + 1) / 2) / (bot_days * other_days) > 0.95
+    assert area_under_curve(days.bot_score, days.is_bot) > 0.95
 
 
 def test_bot_features_ignore_name_and_flag(spark, awkward_dir):
@@ -99,6 +114,47 @@ def test_the_forecast_ignores_bursts_stray_dates_and_the_future(spark):
         assert extreme.to_dict() == pytest.approx({"a.example": 2, "old.example": 0}, abs=0.1)
 
 
+def test_a_day_with_most_of_all_edits_does_not_spoil_the_forecast(spark, large_dir):
+    counts = located_hourly_counts(Dataset(spark, large_dir).stream_changes())
+    one_wiki = F.col("domain") == counts.agg(F.mode("domain")).first()[0]
+    burst = one_wiki & (utc_date("event_hour") == "2025-03-05")
+    counts = counts.withColumn("edit_count", F.col("edit_count") + 5000 * burst.cast("int"))
+    found = rows_of(with_outcomes(forecast_week(counts, SPLIT), counts))
+    actual, naive, forecast = np.array([row[2:] for row in found]).T
+    assert abs(forecast - actual).sum() <= 0.85 * abs(naive - actual).sum()
+
+
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    long_ago = [event(at(days=-100, hours=hours)) for hours in range(72)] * 2
+    forecasts = forecast_week(located_hourly_counts(events_frame(spark, long_ago)), SPLIT)
+    assert rows_of(forecasts.select("forecast").distinct()) == [(2.0,)]
+
+
+def test_edits_that_get_undone_score_higher_on_the_topic(spark, large_dir):
+    undone = {row[:4]: row[4] for row in sql_rows(UNDONE_ON_THE_TOPIC, large_dir)}
+    scored = queries.stream_undo_risk(spark, large_dir)
+    assert_same_rows(scored.drop("risk"), list(undone))
+    edits = scored.toPandas()
+    truths = np.array([undone[row[:4]] for row in edits.itertuples(index=False)])
+    assert edits.risk.between(0, 1).all() and truths.sum() >= 100
+    assert area_under_curve(edits.risk, truths) >= 0.85
+
+
+def test_only_the_very_next_edit_of_another_user_undoes(spark):
+    turns = [
+        (0, "Ann", "", True),
+        (0, "Bo", "", False),
+        (0, None, "", False),
+        (1, "Bo", "UNDO it", False),
+        (2, "Cy", "no undo", False),
+        (3, None, "undo", False),
+        (4, "Di", "undone", False),
+    ]
+    events = [event(at(minutes=n), user=user, comment=text) for n, user, text, _ in turns]
+    marked = undo_risk.with_undone(timed(events_frame(spark, events)))
+    assert_same_rows(marked.select("user", "comment", "undone"), [turn[1:] for turn in turns])
+
+
 def test_rhythm_clusters_are_settled_and_tight(spark, data_dir):
     hours = defaultdict(lambda: np.zeros(24))
     for domain, hour in sql_rows(HUMAN_HOURS, data_dir):

@@ -2,17 +2,15 @@
 
 import re
 
-import pyarrow.parquet as pq
 import pytest
 
 from changeloom.catalogue import all_queries
+from changeloom.jobs.backfill import chosen_files
 from changeloom.operators import queries
 from changeloom.operators.parse import parse_events
 from changeloom.operators.rollup import located_hourly_counts
 from changeloom.reports.queries import activity_cube
-from changeloom.schema import RECORD_SCHEMA
 from changeloom.sources.dataset import Dataset
-from changeloom.sources.parquet import read_parquet
 from tests.support import final_plan
 
 DECLARATIVE = {
@@ -30,22 +28,16 @@ def test_the_summary_reads_three_fields_and_shuffles_counts_once(spark, sample_d
     assert plan.index("Exchange") < plan.index("partial_count")
 
 
-def test_parsing_shuffles_nothing(spark, sample_dir):
-    assert "Exchange" not in final_plan(queries.parse_changes(spark, sample_dir))
+def test_parsing_shuffles_nothing(spark, large_dir):
+    assert "Exchange" not in final_plan(queries.parse_changes(spark, large_dir))
 
 
-def test_only_a_lone_file_that_cannot_be_split_is_dealt_out(spark, large_dir, tmp_path):
-    records = pq.read_table(f"{large_dir}/topic_records.parquet")
-    pq.write_table(records, tmp_path / "whole.parquet")
-    pq.write_table(records, tmp_path / "splittable.parquet", row_group_size=5000)
-
-    def is_shuffled(path):
-        rows = read_parquet(spark, str(path), RECORD_SCHEMA, spread=True)
-        return "Exchange" in final_plan(rows.select("partition_id"))
-
-    assert is_shuffled(tmp_path / "whole.parquet")
-    assert not is_shuffled(tmp_path / "splittable.parquet")
-    assert not is_shuffled(tmp_path)
+def test_one_new_file_is_loaded_without_reading_the_others(spark, sample_dir):
+    files = Dataset(spark, sample_dir).archive_files()
+    plan = final_plan(chosen_files(files, files.drop("content").orderBy("file_id").limit(1)))
+    (scan,) = (line for line in plan.splitlines() if "content:string" in line)
+    pushed = scan.split("PushedFilters")[1]
+    assert "LessThanOrEqual(file_id" in pushed and "GreaterThanOrEqual(landed_at" in pushed
 
 
 def test_filters_do_not_make_a_payload_or_a_time_be_parsed_again(spark, sample_dir):

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changeloom.plans import joins
 from changeloom.plans.intervals import trailing_distinct
-from changeloom.plans.lineage import materialize, shared_folder
+from changeloom.plans.lineage import Scratch, materialize, shared_folder
 from changeloom.plans.ordered import filter_by_predecessors, top_per_group, with_running
 from tests.support import assert_same_rows, final_plan, rows_of, settings
 
@@ -41,10 +42,10 @@ def test_running_aggregates(rows, kind, width):
 
 
 @pytest.mark.parametrize("depth", [1, 2, 3])
-@pytest.mark.parametrize("widths", [[1], [9], [50], [1, 9], [25, 100]], ids=str)
+@pytest.mark.parametrize("widths", [None, [1], [9], [50], [1, 9], [25, 100]], ids=str)
 def test_predecessors(rows, depth, widths):
     condition = F.coalesce((F.col("id") + F.col(f"previous_{depth}.id")) % 3 == 0, F.lit(True))
-    blocks = [F.floor(F.col("id") / width) for width in widths]
+    blocks = widths and [F.floor(F.col("id") / width) for width in widths]
     steps = range(1, depth + 1)
     lags = {f"previous_{step}": F.lag(F.struct("id"), step).over(whole_key()) for step in steps}
     found = filter_by_predecessors(
@@ -117,3 +118,17 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(cluster)
     cluster.conf.get.return_value = "hdfs://shared/checkpoints/"
     assert shared_folder(cluster) == "hdfs://shared/checkpoints"
+
+
+def test_a_shared_folder_without_a_scheme_gets_the_default_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: str(tmp_path))
+    assert shared_folder(spark) == f"file:{tmp_path}"
+
+
+def test_scratch_copies_go_when_they_are_released_or_the_work_ends(spark):
+    with Scratch(spark) as scratch:
+        copies = [scratch.keep(spark.range(1, numPartitions=1)) for _ in range(2)]
+        first, second = (Path(copy.inputFiles()[0].removeprefix("file:")) for copy in copies)
+        scratch.release(copies[0], spark.range(1))
+        assert not first.exists() and second.exists()
+    assert not second.exists()

@@ -1,16 +1,19 @@
 """The guarantees of tables: atomic replacement, loads that happen once, recovery."""
 
+import itertools
+from datetime import timedelta
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changeloom.jobs.maintenance import fold_log
 from changeloom.sources.database import Database
-from changeloom.sources.keyed import KeyedTable
-from changeloom.sources.storage import Location
-from changeloom.sources.tables import KEPT_VERSIONS, quoted
-from tests.support import Crash, assert_same_rows, failing, rows_of
+from changeloom.sources.storage import Location, Numbered
+from changeloom.sources.tables import CatalogTable, quoted
+from tests.support import Crash, assert_same_rows, dying_at_statement, failing, rows_of
 
 
 def ids(frame):
@@ -48,24 +51,46 @@ def test_a_load_key_is_remembered_across_restarts_and_rewrites(spark, open_datab
     assert ids(table.read()) == [0, 1]
 
 
-def test_a_load_that_died_while_moving_its_files_is_completed(spark, open_database, monkeypatch):
-    move, moved = Location.move_to, []
-
-    def move_one_data_file(source, target):
-        if source.path.endswith(".parquet"):
-            if moved:
-                raise Crash
-            moved.append(source)
-        move(source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(Location, "move_to", move_one_data_file)
-        open_database().table("t").append(spark.range(9, numPartitions=3), "load")
-    table = open_database().table("t")
+def test_a_load_that_died_after_its_receipt_is_completed(spark, database):
+    database.table("t").append(spark.range(1))
+    with dying_at_statement(spark, 0) as outcome:
+        database.table("t").append(spark.range(1, 9, numPartitions=3), "load")
+    assert outcome.died and ids(spark.table(f"{database.name}.t")) == [0]
+    table = database.reopened().table("t")
     table.append(failing(spark.range(9)), "load")
     assert ids(table.read()) == list(range(9))
 
 
+def test_any_reader_sees_a_change_of_layout_wholly_or_not_at_all(spark, database):
+    parts = spark.range(4).withColumn("part", F.nullif(F.col("id") % 3, F.lit(0)))
+    for step in itertools.count():
+        table = database.table(f"t{step}")
+        table.append(spark.range(2))
+        with dying_at_statement(spark, step) as outcome:
+            table.replace(parts, partition_by=["part"])
+        assert ids(spark.table(table.name)) == ([0, 1] if outcome.died else [0, 1, 2, 3])
+        assert_same_rows(database.reopened().read(f"t{step}"), parts)
+        if not outcome.died:
+            break
+    assert step == 3
+
+
+def test_an_append_moves_no_file_and_lists_only_its_own(spark, database, monkeypatch):
+    rows, table = spark.range(2).withColumn("part", F.lit("a/b=c%")), database.table("t")
+    table.replace(rows, partition_by=["part"])
+    names, listed = Location.names, []
+
+    def noting(folder, pattern="*"):
+        listed.append(f"{folder.path}/{pattern}")
+        return names(folder, pattern)
+
+    monkeypatch.setattr(Location, "names", noting)
+    monkeypatch.setattr(Location, "move_to", MagicMock(side_effect=Crash))
+    table.append(rows, "mine")
+    assert listed and all("/mine/" in pattern for pattern in listed)
+    assert_same_rows(spark.table(table.name), rows.union(rows))
+
+
 def test_a_rewrite_refuses_to_lose_a_concurrent_append(spark, database):
     table = database.table("t")
     table.append(spark.range(1))
@@ -95,14 +120,39 @@ def test_rows_without_the_partition_column_are_refused(spark, database):
         table.append(spark.range(1))
 
 
-def test_a_job_removes_only_old_versions_of_its_own(spark, open_database):
+def test_old_versions_last_until_they_expire_and_only_own_files_go(spark, open_database):
     open_database().table("t").replace(spark.range(1))
     table = open_database().table("t")
-    inherited = table.read()
-    for _ in range(KEPT_VERSIONS + 1):
-        table.replace(spark.range(2, numPartitions=1))
-    assert len(table.superseded_folders()) == KEPT_VERSIONS
-    assert ids(inherited) == [0]
+    table.replace(spark.range(2, numPartitions=1))
+    held = table.read()
+    for _ in range(10):
+        table.replace(spark.range(3, numPartitions=1))
+        table.expire(timedelta(hours=1))
+    assert ids(held) == [0, 1]
+    table.expire(timedelta(0))
+    (inherited,) = table.superseded_folders()
+    assert ids(spark.read.parquet(inherited)) == [0] and ids(table.read()) == [0, 1, 2]
+
+
+def test_a_transactional_catalog_gets_one_statement_per_change(spark):
+    session, rows, condition = MagicMock(), MagicMock(), MagicMock()
+    table = CatalogTable(session, "lake.wiki.t", "iceberg")
+    table.append(rows)
+    table.replace(rows)
+    table.delete(condition)
+    rows.writeTo.assert_called_with("`lake`.`wiki`.`t`")
+    rows.writeTo().append.assert_called_once_with()
+    rows.writeTo().using("iceberg").createOrReplace.assert_called_once_with()
+    unmatched = session.range().toDF().mergeInto().whenNotMatchedBySource
+    unmatched.assert_called_once_with(condition)
+    unmatched().delete().merge.assert_called_once_with()
+
+
+def test_the_last_of_many_numbered_entries_is_found(spark, tmp_path):
+    following = Numbered(Location(spark, str(tmp_path)))
+    for number in range(1, 20):
+        following.entry(number).touch()
+        assert following.last() == Numbered(Location(spark, str(tmp_path))).last() == number
 
 
 def test_someone_elses_table_is_read_but_never_written(spark, database):
@@ -143,15 +193,16 @@ def test_a_keyed_table_follows_a_dictionary_through_folds_and_restarts(spark, op
     schema = StructType().add("key", "string").add("value", "long")
     steps = [{"a": 1, None: 2}, {"a": None, "b": 3}, {None: -1}, {"b": -1}, {None: 4, "c": -1}]
     expected = {}
-    for step in steps:
+    for number, step in enumerate(steps):
+        if number == 3:
+            fold_log(open_database(), "t")
         database = open_database()
-        log = database.table("t_log")
-        table = KeyedTable(f"{database.name}.t", log, schema, ["key"], upserts_per_fold=3)
+        table = database.keyed_table("t", schema, ["key"])
         rows = spark.createDataFrame(list(step.items()), schema)
         table.upsert(rows, remove=F.col("value") < 0)
         expected = {key: value for key, value in (expected | step).items() if value != -1}
         assert_same_rows(spark.table(table.name), list(expected.items()))
-    assert log.read().count() == 2 + 1 + 2
+    assert database.read("t_log").count() == 2 + 1 + 2
 
 
 def test_a_load_of_many_files_arrives_whole(spark, database):

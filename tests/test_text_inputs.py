@@ -7,11 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from changeloom.operators.frames import keep_messages, split_frames
+from changeloom.operators.frames import as_bodies, keep_messages, split_frames
 from changeloom.operators.lines import split_payloads
 from changeloom.sources.files import read_payloads, stream_captures
-from changeloom.streaming.runner import UNTIL_DRAINED
-from tests import awkward
+from changeloom.streaming.runner import UNTIL_DRAINED, await_end, start_batches
+from tests import awkward, support
 from tests.support import assert_same_rows, rows_of
 
 PIECES = ["data", "data:", "event:", "event", "message", ":", " ", "x", "\n", "\n", "\r", "\r\n"]
@@ -90,18 +90,42 @@ def test_payloads_of_any_text(spark, contents, path):
     )
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def streamed(captures, checkpoints):
+    """The frames of a stream of captures, and the size of the longest text that one row held."""
+    frames, longest = [], []
+
+    def note(batch, _):
+        frames.extend(rows_of(split_frames(as_bodies(batch)).drop("frame_no")))
+        longest.append(batch.agg(F.max(F.length(batch.columns[-1]))).first()[0])
+
+    with support.settings(captures.sparkSession, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        await_end(start_batches(captures, note, checkpoints, UNTIL_DRAINED), UNTIL_DRAINED)
+    return frames, max(longest)
+
+
+def land(folder, bodies):
+    folder.mkdir()
+    for number, body in enumerate(bodies):
+        (folder / f"{number}.sse").write_bytes(body.encode())
+    return str(folder)
+
+
+@pytest.mark.parametrize("line_end", [None, "\n", "\r\n"])
 def test_capture_files_give_the_same_frames_wherever_they_are_cut(
-    spark, tmp_path, database, checkpoints, line_end
+    spark, tmp_path, checkpoints, line_end
 ):
     bodies = [row["body"] for row in awkward.tables(seed=2, size=300)["feed_captures"]]
-    (tmp_path / "feed").mkdir()
-    for number, body in enumerate(bodies):
-        (tmp_path / "feed" / f"{number}.sse").write_bytes(body.encode())
-    frames = split_frames(stream_captures(spark, str(tmp_path / "feed"), line_end=line_end))
-    database.table("frames").append_stream(frames.drop("frame_no"), checkpoints, UNTIL_DRAINED)
+    captures = stream_captures(spark, land(tmp_path / "feed", bodies), line_end=line_end)
     expected = [frame for body in bodies for frame in frames_by_line(body)]
-    assert_same_rows(database.read("frames"), expected)
+    assert_same_rows(streamed(captures, checkpoints)[0], expected)
+
+
+def test_long_captures_with_mixed_line_ends_are_all_cut(spark, tmp_path, checkpoints):
+    body = "".join(f"event: e{n}\ndata: {n}\ndata: more\n\n" for n in range(300))
+    bodies = [body.replace("\n", line_end) for line_end in ("\n", "\r\n", "\r")]
+    frames, longest = streamed(stream_captures(spark, land(tmp_path / "feed", bodies)), checkpoints)
+    assert_same_rows(frames, frames_by_line(body) * 3)
+    assert longest < 20
 
 
 def test_a_folder_of_raw_files(spark, tmp_path):
