@@ -91,7 +91,12 @@ class LineIndex:
         return [run.stop - run.start for run in self._runs]
 
     def _read(self, run: _Run) -> DataFrame:
-        return read_buckets(self._spark, run.folder.path, _RUN_SCHEMA, "line", self._buckets)
+        """The filter drops nothing, but turns the scan's column batches into rows.
+
+        Spark 4.1 plans on a union keeping the buckets together, and does so only for rows.
+        """
+        counts = read_buckets(self._spark, run.folder.path, _RUN_SCHEMA, "line", self._buckets)
+        return counts.where(F.col("documents") > 0)
 
     def _write(self, counts: DataFrame, start: int, stop: int) -> _Run:
         folder = OwnFolder(self._folder, f"run-{start}-{stop}-")

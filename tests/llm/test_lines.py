@@ -44,9 +44,7 @@ def test_the_index_through_levels_replays_restarts_and_a_crash(spark, tmp_path,
     index.add(hashed("early", "early", "early\nslow\nrare"), 0)
     index.add(hashed("early\nslow\nrare"), 1)
     assert index.run_sizes() == [2] and len(list(tmp_path.glob("*/run-*"))) == 1
-    stored = index._summed(index._runs)
-    assert sorted(row.documents for row in stored.collect()) == [2, 2, 3]
-    assert "Exchange" not in final_plan(stored)
+    assert sorted(row.documents for row in index._read(*index._runs).collect()) == [2, 2, 3]
     opened().add(hashed("early\nslow\nrare"), 1)
     assert common() == [[0]]
 
@@ -55,6 +53,8 @@ def test_the_index_through_levels_replays_restarts_and_a_crash(spark, tmp_path,
         patch.setattr(LineIndex, "_summed", crash)
         opened().add(hashed("other"), 3)
     assert opened().run_sizes() == [2, 1, 1] and common() == [[0, 1]]
+    merged = opened()._summed(opened()._runs)
+    assert "Exchange" not in final_plan(merged) and len(merged.collect()) == 4
     opened().add(hashed(), 4)
     assert opened().run_sizes() == [4, 1] and common() == [[0, 1]]
     with pytest.raises(ValueError, match="must be added before"):
