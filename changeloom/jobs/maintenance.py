@@ -88,21 +88,28 @@ def archive_old_events(
     raw.rewrite(export_then_remove, raw.stored().where(expired))
 
 
+def _files_since(day_folder: Location, generation: str) -> list[str]:
+    """The files that a day's folder gained since the export of ``generation`` was first tried."""
+    note, names = day_folder / f"_before-{generation}", day_folder.names("part-*")
+    if not note.exists():
+        note.create_text("\n".join(names))
+    return [(day_folder / name).path for name in {*names} - {*note.read_text().split("\n")}]
+
+
 def _export(events: DataFrame, folder: Location, generation: str) -> None:
-    """Write ``events`` as text files, within each day under the ``generation`` they come from.
+    """Add ``events``, which come from this ``generation`` of the table, to the text files.
 
-    Files are already there only if a run failed before it changed the table. Their rows are still
-    in the table, and are not written again.
+    A run that failed before it changed the table may have written some. Those are left out.
     """
     lines = events.select(
         F.to_json(F.struct(*events.columns)).alias("value"),
         utc_date(event_time()).alias("event_day"),
-        F.lit(generation).alias("generation"),
     )
-    if folder.names(f"event_day=*/generation={generation}"):
-        exported = events.sparkSession.read.schema(lines.schema).text(folder.path)
-        lines = lines.exceptAll(exported.where(F.col("generation") == generation))
-    writer = lines.hint("rebalance", "event_day").write.partitionBy("event_day", "generation")
+    days = lines.select(F.concat(F.lit("event_day="), "event_day")).distinct().collect()
+    if written := [path for (day,) in days for path in _files_since(folder / day, generation)]:
+        reader = events.sparkSession.read.schema(lines.schema).option("basePath", folder.path)
+        lines = lines.exceptAll(reader.text(written))
+    writer = lines.hint("rebalance", "event_day").write.partitionBy("event_day")
     writer.mode("append").text(folder.path)
 
 

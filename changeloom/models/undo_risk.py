@@ -101,7 +101,7 @@ def run_undo_risk(
     checkpoint_base: str,
     cadence: Cadence = EVERY_MINUTE,
 ) -> None:
-    """Append the risk of every edit on the topic, once, so that reviewers see the worst first."""
+    """Append the risk of every edit on the topic, once, so that patrollers see the worst first."""
     live = LiveTable(topic, database, target_table, checkpoint_base, cadence)
     fields = "meta", "type", "namespace", "title", "comment", "user", "bot"
     scored = with_risk(_page_edits(live.events(*fields, keep=POSITION)), model_path)

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
-from changeloom.plans.lineage import shared_folder
+from changeloom.plans.lineage import Scratch
 from changeloom.schema import EVENT_SCHEMA
 from changeloom.sources.database import Database
 from changeloom.sources.topics import FolderTopic
 
 
 class Workspace(Database):
-    """A new, empty database under ``spark.checkpoint.dir``, with room for topics and files."""
+    """A new, empty database under ``spark.checkpoint.dir``, with room for topics and files.
+
+    Its files are removed when the application ends.
+    """
 
     def __init__(self, spark: SparkSession):
-        name = f"workspace_{uuid.uuid4().hex}"
-        self.folder = f"{shared_folder(spark)}/changeloom-workspaces/{name}"
-        self.checkpoints = f"{self.folder}/checkpoints"
-        super().__init__(spark, name, f"{self.folder}/tables")
+        own = Scratch(spark).folder()
+        self.folder, self.checkpoints = own.path, f"{own.path}/checkpoints"
+        super().__init__(spark, f"workspace_{own.name}", f"{own.path}/tables")
 
     def topic(self, name: str) -> FolderTopic:
         """The folder topic of this name, which need not exist yet."""

@@ -61,7 +61,7 @@ def _event(dice: random.Random, number: int) -> dict:
     moment, domain = _moment(dice), dice.choice(_DOMAINS)
     circle = dice.randrange(12) if dice.random() < 0.4 else None
     meta = {"id": f"e{number}", "dt": _time_text(dice, moment), "domain": domain}
-    return holes(
+    event = holes(
         {
             "meta": holes(meta),
             "id": dice.choice([0, 65536, 2**32]) + dice.randrange(-150, 150),
@@ -76,6 +76,19 @@ def _event(dice: random.Random, number: int) -> dict:
             "wiki": dice.choice(["awiki", "bwiki", "Awiki"]),
         }
     )
+    return event | _filing(number) if event["type"] == "categorize" else event
+
+
+def _filing(number: int) -> dict:
+    dice = random.Random(number)
+    action = dice.choice(["filed here"] * 3 + ["taken out", "filed here\ntoo", "]] filed here", ""])
+    return {"comment": f"[[:{dice.choice(_TITLES)}]] {action}"}
+
+
+def _revision(event: dict) -> dict:
+    dice = random.Random(str(event.get("meta")))
+    new = dice.randrange(60_000, 70_000)
+    return {"old": dice.choice([new - 1, new - 3, new, None, str(new - 1)]), "new": new}
 
 
 def _deliveries(dice: random.Random, events: list[dict]) -> list[dict]:
@@ -91,6 +104,7 @@ def _payload(dice: random.Random, event: dict) -> str:
     extras = {
         "minor": dice.choice([True, False, "yes", None]),
         "length": dice.choice([{"old": 7, "new": dice.randrange(99)}, {"old": "7", "new": 1}, 3]),
+        "revision": _revision(event),
         "log_type": dice.choice(["move", "move", "Move"]),
         "log_params": dice.choice([{"target": dice.choice(_TITLES)}] * 4 + [[], {}]),
     }
