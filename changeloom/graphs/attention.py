@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -71,10 +72,14 @@ def _links(transitions: DataFrame, pages: DataFrame, damping: float) -> DataFram
     )
 
 
-def _held_in_place(links: DataFrame) -> AbstractContextManager[DataFrame]:
-    """``links`` sorted and cached for the join of every iteration."""
+@contextmanager
+def _held_in_place(links: DataFrame) -> Iterator[DataFrame]:
+    """``links`` written, sorted and cached for the join of every iteration."""
     tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cached(links.repartition(tasks, *_ORIGIN).sortWithinPartitions(*_ORIGIN).hint("merge"))
+    with Scratch(links.sparkSession) as scratch:
+        placed = scratch.keep(links).repartition(tasks, *_ORIGIN).sortWithinPartitions(*_ORIGIN)
+        with cached(placed.hint("merge")) as held:
+            yield held
 
 
 def _passed_on(scores: DataFrame, links: DataFrame) -> DataFrame:
@@ -101,7 +106,7 @@ def page_attention_rank(
         pages, page_count = scratch.keep_measuring(_numbered_pages(transitions), F.count("*"))
         even = F.lit(1 / max(page_count, 1)).alias("score")
         scores = inflows = pages.select("page_id", "bands", even)
-        with _held_in_place(scratch.keep(_links(transitions, pages, damping))) as links:
+        with _held_in_place(_links(transitions, pages, damping)) as links:
             for _ in range(iterations if page_count else 0):
                 earlier = inflows
                 inflows, total = scratch.keep_measuring(_passed_on(scores, links), F.sum("inflow"))
