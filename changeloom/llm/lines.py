@@ -144,10 +144,13 @@ class LineIndex:
 
 
 def without_lines(documents: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add ``n_lines``, ``n_dropped`` and the ``kept_text`` that lacks ``common_positions``."""
+    """Add ``n_lines``, ``n_dropped`` and the ``kept_text`` that lacks ``common_positions``.
+
+    The positions grow with the corpus, so they are never broadcast, however well they compress.
+    """
     split = (
         keyed(documents)
-        .join(positions, "key", "left")
+        .join(positions.hint("merge"), "key", "left")
         .withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
     )
     dropped, count = F.coalesce("positions", F.array()), F.size("lines")
