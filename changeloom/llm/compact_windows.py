@@ -8,12 +8,14 @@ them. After Peng, Wang and Deng, "Near-duplicate sequence search at scale" (2023
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 from changeloom.llm.arrays import STEP, changes, lists, scramble, structs
 
-WINDOWS = "array<struct<signature: long, tree: int, centre: int, start: int, stop: int>>"
+WINDOWS = "array<struct<signature: long, centre: int, start: int, stop: int>>"
 
 
 def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -33,17 +35,22 @@ def _ancestors(values: np.ndarray, side: int) -> np.ndarray:
     return ancestors
 
 
+def _plateaus(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last place of each run of equal nodes that are the minimum of some stretch."""
+    minima = _sliding(np.minimum, hashes, width)
+    inner = hashes[width - 1 : len(hashes) - width + 1]
+    nodes = width - 1 + np.flatnonzero(_sliding(np.maximum, minima, width) == inner)
+    opens = changes(hashes[nodes])
+    return nodes[opens], nodes[np.roll(opens, -1)]
+
+
 def wide_nodes(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per compact window: its centre, and the range in which its stretches of ``width`` begin.
 
     Zeros separate the texts, and ``width`` of them stand at either end. Nodes with equal hashes
     that follow each other are one window, so a repetitive text has few.
     """
-    minima = _sliding(np.minimum, hashes, width)
-    inner = hashes[width - 1 : len(hashes) - width + 1]
-    nodes = width - 1 + np.flatnonzero(_sliding(np.maximum, minima, width) == inner)
-    opens = changes(hashes[nodes])
-    first, last = nodes[opens], nodes[np.roll(opens, -1)]
+    first, last = _plateaus(hashes, width)
     values = hashes[first]
     real = np.flatnonzero(values)
     left, right = last[_ancestors(values, -1)[real]] + 1, first[_ancestors(values, 1)[real]]
@@ -51,28 +58,43 @@ def wide_nodes(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray,
     return centres, np.maximum(left, centres - width + 1), np.minimum(last[real], right - width) + 1
 
 
-def compact_windows(tokens: np.ndarray, bounds: np.ndarray, width: int, trees: int) -> pa.Array:
-    """The ``WINDOWS`` of each text's token hashes, under each of ``trees`` hash functions.
+class Trees:
+    """The Cartesian trees of a batch of texts' token hashes, under ``count`` hash functions."""
 
-    A stretch of ``width`` tokens that begins from ``start`` up to ``stop`` has the min-hash
-    ``signature``, which comes from the token at ``centre``.
-    """
-    fenced = np.pad(np.insert(tokens, bounds[1:], 0), width)
-    firsts = width + bounds + np.arange(len(bounds))
-    multipliers = scramble(STEP * np.arange(1, trees + 1, dtype=np.uint64)) | 1
-    found = []
-    for tree, multiplier in enumerate(multipliers):
-        hashes = fenced * multiplier
-        centres, starts, stops = wide_nodes(hashes, width)
-        found.append((hashes[centres], np.full(len(centres), tree), centres, starts, stops))
-    signatures, numbers, centres, starts, stops = map(np.concatenate, zip(*found))
-    order = np.argsort(centres, kind="stable")
-    window_bounds = np.searchsorted(centres[order], firsts)
-    offsets = np.repeat(firsts[:-1], np.diff(window_bounds))
-    places = {"centre": centres, "start": starts, "stop": stops}
-    windows = structs(
-        signature=signatures[order],
-        tree=numbers[order].astype(np.int32),
-        **{name: (values[order] - offsets).astype(np.int32) for name, values in places.items()},
-    )
-    return lists(windows, window_bounds)
+    def __init__(self, tokens: np.ndarray, bounds: np.ndarray, width: int, count: int):
+        self._tokens, self._width = np.pad(np.insert(tokens | 1, bounds[1:], 0), width), width
+        self._firsts = width + bounds + np.arange(len(bounds))
+        self._multipliers = scramble(STEP * np.arange(1, count + 1, dtype=np.uint64)) | 1
+
+    def _orders(self) -> Iterator[tuple[np.uint64, np.ndarray]]:
+        """A signature is a token times a multiplier. Its low half is enough to order a tree."""
+        halves = self._tokens.astype(np.uint32)
+        return ((factor, halves * factor.astype(np.uint32)) for factor in self._multipliers)
+
+    def signatures(self) -> np.ndarray:
+        """Just the signatures of all ``windows``."""
+        centres = ((factor, _plateaus(hashes, self._width)[0]) for factor, hashes in self._orders())
+        signatures = np.concatenate([self._tokens[places] * factor for factor, places in centres])
+        return signatures[signatures > 0]
+
+    def windows(self) -> pa.Array:
+        """The ``WINDOWS`` of each text.
+
+        The token at ``centre`` gives the min-hash ``signature`` to the stretches that begin from
+        ``start`` up to ``stop``, both counted from the centre.
+        """
+        found = []
+        for factor, hashes in self._orders():
+            centres, starts, stops = wide_nodes(hashes, self._width)
+            found.append((self._tokens[centres] * factor, centres, starts, stops))
+        signatures, centres, starts, stops = map(np.concatenate, zip(*found))
+        order = np.argsort(centres, kind="stable")
+        bounds = np.searchsorted(centres[order], self._firsts)
+        offsets = np.repeat(self._firsts[:-1], np.diff(bounds))
+        windows = structs(
+            signature=signatures[order],
+            centre=(centres[order] - offsets).astype(np.int32),
+            start=(starts - centres)[order].astype(np.int32),
+            stop=(stops - centres)[order].astype(np.int32),
+        )
+        return lists(windows, bounds)

@@ -24,23 +24,15 @@ from pyspark.sql import functions as F
 
 from changeloom.llm.arrays import flat
 from changeloom.llm.bucketed import bucket_count, read_buckets, write_buckets
-from changeloom.llm.ngrams import (
-    BEGIN,
-    SHARD_TOKENS,
-    Chunk,
-    Corpus,
-    Entries,
-    dealt,
-    summed,
-    values_for,
-)
+from changeloom.llm.ngrams import BEGIN, SHARD_TOKENS, Chunk, Corpus, Entries, values_for
+from changeloom.llm.shards import dealt, summed
 from changeloom.plans.lineage import Scratch, materialize
 from changeloom.sources.storage import Location
 
-_COUNTS = "shard long, ngram array<long>, count array<long>"
+_COUNTS = "shard long, hash array<long>, count array<long>"
 _WITH_BACKOFF = f"{_COUNTS}, total array<long>, log_backoff array<double>"
 _CONTEXT_SUMS = (
-    "shard long, ngram array<long>, seen array<long>, freed array<double>, covered array<double>"
+    "shard long, hash array<long>, seen array<long>, freed array<double>, covered array<double>"
 )
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _SHARDS_PER_BUCKET = 4
@@ -107,7 +99,7 @@ class _Summary:
 
     def with_backoff(self, counts: pa.Table, sums: pa.Table) -> pa.Table:
         """One shard of counts, with the total and the backoff weight of each as a context."""
-        ngrams = flat(counts["ngram"]).view(np.uint64)
+        ngrams = flat(counts["hash"]).view(np.uint64)
         seen, freed, covered = values_for(ngrams, *summed(sums, ["seen", "freed", "covered"]))
         total = seen.astype(np.int64) + (freed == 0)
         uncovered = np.maximum(1 - covered, np.finfo(float).eps)

@@ -1,9 +1,7 @@
 """Tables of n-grams that are too large for one machine, and look-ups in them.
 
-A corpus is stored as *chunks* of a few million tokens. An n-gram is a 64-bit hash, and a *shard* is
-a range of hashes. A chunk sends each n-gram to its shard once, however often it occurs, so no word
-makes a hot key. A row carries all that goes from one chunk to one shard, as arrays, which spares
-Spark a row per token.
+A corpus is stored as *chunks* of a few million tokens, and an n-gram is a 64-bit hash. A chunk asks
+the shard of each n-gram once, however often it occurs, and the answers return to the chunk.
 """
 
 from __future__ import annotations
@@ -19,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.llm.arrays import STEP, bounds_of, changes, distinct, find, flat, lists, scramble
+from changeloom.llm.arrays import STEP, bounds_of, distinct, find, flat, lists, scramble
 from changeloom.llm.rows import pieces
+from changeloom.llm.shards import dealt
 from changeloom.llm.words import Words
 from changeloom.plans.lineage import Scratch
 
@@ -79,21 +78,6 @@ class Chunk:
         return words, places[self._numbers]
 
 
-def dealt(ngrams: np.ndarray, shards: int, **values: np.ndarray) -> pa.Table:
-    """Ascending ``ngrams`` and their ``values`` as one row of arrays per shard."""
-    homes = ((ngrams >> 32) * np.uint64(shards) >> 32).view(np.int64)
-    firsts = np.flatnonzero(changes(homes))
-    bounds = np.append(firsts, len(ngrams))
-    arrays = {name: lists(column, bounds) for name, column in {"ngram": ngrams, **values}.items()}
-    return pa.table({"shard": homes[firsts], **arrays})
-
-
-def summed(rows: pa.Table, names: Sequence[str]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The different n-grams in the ``dealt`` rows of a shard, and their sums of these values."""
-    ngrams, places = np.unique(flat(rows["ngram"]).view(np.uint64), return_inverse=True)
-    return ngrams, [np.bincount(places, flat(rows[name]), len(ngrams)) for name in names]
-
-
 def values_for(ngrams: np.ndarray, known: np.ndarray, columns: Sequence[np.ndarray]):
     """The entries of ``columns`` for each n-gram, or 0 if it is not among the ``known`` ones."""
     places = find(known.view(np.uint64), ngrams.view(np.uint64))
@@ -102,10 +86,10 @@ def values_for(ngrams: np.ndarray, known: np.ndarray, columns: Sequence[np.ndarr
 
 def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
     """The stored values in the order in which they were asked for, so no n-gram travels back."""
-    names = [name for name in shard.column_names if name not in ("shard", "ngram")]
+    names = [name for name in shard.column_names if name not in ("shard", "hash")]
     columns = [flat(shard[name]) for name in names]
-    found = values_for(flat(requests["ngram"]), flat(shard["ngram"]), columns)
-    bounds = bounds_of(pc.list_value_length(requests["ngram"]).to_numpy())
+    found = values_for(flat(requests["hash"]), flat(shard["hash"]), columns)
+    bounds = bounds_of(pc.list_value_length(requests["hash"]).to_numpy())
     arrays = {name: lists(values, bounds) for name, values in zip(names, found)}
     return pa.table({"chunk": requests["chunk"], "shard": requests["shard"], **arrays})
 
@@ -150,13 +134,13 @@ class Corpus:
             copy = int(scramble(np.array([chunk.number], np.uint64))[0]) % copies
             address = pc.add(rows["shard"], shards * copy)
             sender = np.full(len(rows), chunk.number)
-            return pa.table({"shard": address, "ngram": rows["ngram"], "chunk": sender})
+            return pa.table({"shard": address, "hash": rows["hash"], "chunk": sender})
 
         if copies > 1:
             last = F.col("shard") + shards * (copies - 1)
             table = table.withColumn("shard", F.explode(F.sequence("shard", last, F.lit(shards))))
-        requests = self.map(ask, "shard long, ngram array<long>, chunk long")
-        schema = f"chunk long, {table.drop('ngram').schema.toDDL()}"
+        requests = self.map(ask, "shard long, hash array<long>, chunk long")
+        schema = f"chunk long, {table.drop('hash').schema.toDDL()}"
         both = requests.groupBy("shard").cogroup(table.groupBy("shard"))
         answers = self.scratch.keep(both.applyInArrow(_answer, schema))
         return answers.withColumn("order", F.lit(order))
@@ -169,7 +153,7 @@ class Corpus:
         schema: str,
     ) -> DataFrame:
         """Like ``map``, but ``function`` also gets the entries of the table of each order."""
-        names = [table.drop("shard", "ngram").columns for table in tables]
+        names = [table.drop("shard", "hash").columns for table in tables]
 
         def apply(row: pa.Table, answers: pa.Table) -> pa.Table:
             chunk, entries = Chunk(row), []

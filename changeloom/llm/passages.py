@@ -6,30 +6,32 @@ with the earliest one of its signature, so a passage in a million documents make
 An interval join finds the stretches on which enough hashes agree, and their tokens are compared.
 
 The earliest holder of a signature may have only a part of a passage. Stretches that are left over
-although all their min-hashes occurred before are therefore looked up exactly, among all holders.
+although all their min-hashes occurred before are therefore looked up exactly, among all holders of
+their rarest signature.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeloom.llm.arrays import bounds_of, distinct, find, lists, structs, united
-from changeloom.llm.compact_windows import WINDOWS, compact_windows
-from changeloom.llm.rows import document_key, keyed, text_udf, with_fields
+from changeloom.llm.arrays import bounds_of, distinct, find, flat, lists, ranges, structs, united
+from changeloom.llm.compact_windows import WINDOWS, Trees
+from changeloom.llm.rows import document_key, keyed, pieces, text_udf, with_fields
+from changeloom.llm.shards import dealt, summed
 from changeloom.llm.words import Words
 from changeloom.plans.joins import attach, broadcast_if_small
 from changeloom.plans.lineage import Scratch, materialize
 
 _SPANS = "array<struct<start: int, stop: int>>"
-_ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+_SHARDS_PER_TASK = 4
 _STRETCHES_AT_ONCE = 4096
 
 
@@ -48,38 +50,75 @@ class _Search:
     trees: int
 
     def tokens(self, texts: pa.Array) -> pa.Array:
-        return lists(*Words(texts).shingles(self.shingle_words))
+        """Half a hash tells apart the few tokens that are compared with each other."""
+        shingles, bounds = Words(texts).shingles(self.shingle_words)
+        return lists(shingles.astype(np.int32), bounds)
+
+    def _trees(self, texts: pa.Array) -> Trees:
+        return Trees(*Words(texts).shingles(self.shingle_words), self.width, self.trees)
 
     def windows(self, texts: pa.Array) -> pa.Array:
-        return compact_windows(*Words(texts).shingles(self.shingle_words), self.width, self.trees)
-
-    def _passages(self, own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
-        """The words covered by stretches of ``own`` that are similar to those beside them."""
-        own, other = own[: len(other)], other[: len(own)]
-        if len(own) < self.width:
-            return []
-        equal = bounds_of(own == other)
-        similar = equal[self.width :] - equal[: -self.width] == self.width
-        shared = find(distinct(other), own) >= 0
+        return self._trees(texts).windows()
+
+    def signatures(self, texts: pa.Array) -> np.ndarray:
+        return np.concatenate([self._trees(texts[part]).signatures() for part in pieces(texts)])
+
+    def _per_stretch(self, marks: np.ndarray) -> np.ndarray:
+        before = bounds_of(marks)
+        return before[self.width :] - before[: -self.width]
+
+    def _are_similar(self, own: np.ndarray, other: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        both = [tokens[starts[:, None] + np.arange(self.width)] for tokens in (own, other)]
+        union = _set_sizes(np.hstack(both))
+        overlap = _set_sizes(both[0]) + _set_sizes(both[1]) - union
+        return overlap * self.similarity.denominator >= union * self.similarity.numerator
+
+    def verify(self, slices: pa.Array, sources: pa.Array) -> pa.Array:
+        """Per slice of tokens, the words in stretches that are similar to the source's beside them.
+
+        A source is at least as long as its slice. Stretches that are equal, or that share too few
+        tokens with the whole source, need no comparison of their sets.
+        """
+        sizes, theirs = (pc.list_value_length(column).to_numpy() for column in (slices, sources))
+        own, other = flat(slices), flat(sources)[ranges(bounds_of(theirs)[:-1], sizes)]
+        bounds, rows = bounds_of(sizes), np.repeat(np.arange(len(sizes)), sizes)
+        tagged, tagged_other = (rows << 32 | tokens.view(np.uint32) for tokens in (own, other))
+        shared = find(distinct(tagged_other), tagged) >= 0
+        repeats = sizes - np.bincount(distinct(tagged) >> 32, minlength=len(sizes))
+
+        starts = ranges(bounds[:-1], np.maximum(sizes - self.width + 1, 0))
+        most_overlap = self._per_stretch(shared)[starts] * self.similarity.denominator
+        fewest_tokens = self.width - repeats[rows[starts]]
+        starts = starts[most_overlap >= fewest_tokens * self.similarity.numerator]
+        similar = self._per_stretch(own == other)[starts] == self.width
         unsure = np.flatnonzero(~similar)
-        for first in range(0, len(unsure), _STRETCHES_AT_ONCE):
-            starts = unsure[first : first + _STRETCHES_AT_ONCE]
-            both = [sliding_window_view(tokens, self.width)[starts] for tokens in (own, other)]
-            union = _set_sizes(np.hstack(both))
-            overlap = _set_sizes(both[0]) + _set_sizes(both[1]) - union
-            needed = union * self.similarity.numerator
-            similar[starts] = overlap * self.similarity.denominator >= needed
-
-        starts, passages = np.flatnonzero(similar), []
-        for start, stop in zip(*united(starts, starts + self.width)):
-            inside = start + np.flatnonzero(shared[start:stop])
-            if inside[-1] - inside[0] + 1 >= self.width:
-                passages.append((inside[0], inside[-1] + self.shingle_words))
-        return passages
-
-    def verify(self, own: pa.Array, other: pa.Array) -> pa.Array:
-        pairs = ((a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(own, other))
-        return pa.array([self._passages(*pair) for pair in pairs], _ARROW_SPANS)
+        for part in np.array_split(unsure, 1 + len(unsure) // _STRETCHES_AT_ONCE):
+            similar[part] = self._are_similar(own, other, starts[part])
+
+        starts, stops = united(starts[similar], starts[similar] + self.width)
+        marks = np.flatnonzero(shared)
+        first, last = marks[marks.searchsorted(starts)], marks[marks.searchsorted(stops) - 1]
+        first, last = (ends[last - first + 1 >= self.width] for ends in (first, last))
+        ends = {"start": first, "stop": last + self.shingle_words}
+        spans = {name: (end - bounds[rows[first]]).astype(np.int32) for name, end in ends.items()}
+        return lists(structs(**spans), first.searchsorted(bounds))
+
+
+def _repeated_signatures(texts: DataFrame, search: _Search) -> DataFrame:
+    """The few signatures that more than one window has."""
+    shards = _SHARDS_PER_TASK * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signatures, counts = np.unique(search.signatures(batch["text"]), return_counts=True)
+            yield from dealt(signatures, shards, count=counts.astype(np.int32)).to_batches()
+
+    def repeated(rows: pa.Table) -> pa.Table:
+        signatures, (counts,) = summed(rows, ["count"])
+        return pa.table({"signature": signatures[counts > 1].view(np.int64)})
+
+    counted = texts.mapInArrow(count, "shard long, hash array<long>, count array<int>")
+    return counted.groupBy("shard").applyInArrow(repeated, "signature long")
 
 
 def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
@@ -105,7 +144,9 @@ def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame
 
 def _matches(shared: DataFrame) -> DataFrame:
     """Each window with the earlier document that first has its signature, ``shift`` tokens on."""
-    origins = shared.groupBy("signature").agg(F.min(F.struct("doc_id", "centre")).alias("origin"))
+    origins = shared.groupBy("signature").agg(
+        F.min(F.struct("doc_id", "centre")).alias("origin"), F.count("*").alias("holders")
+    )
     return (
         attach(shared, origins, ["signature"])
         .where(F.col("origin.doc_id") < F.col("doc_id"))
@@ -117,10 +158,6 @@ def _matches(shared: DataFrame) -> DataFrame:
 
 def _verified(candidates: DataFrame, tokens: DataFrame, search: _Search) -> DataFrame:
     """The passages in and around the candidate ranges. Only those slices of the texts meet."""
-
-    def verify(own: pa.Array, other: pa.Array) -> pa.Array:
-        return search.verify(own, other)
-
     first = F.greatest(F.col("start") - search.width, -F.col("shift"), F.lit(0))
     length = F.col("stop") + 2 * search.width - first
     sources = tokens.select(F.col("doc_id").alias("source_id"), "tokens")
@@ -132,37 +169,56 @@ def _verified(candidates: DataFrame, tokens: DataFrame, search: _Search) -> Data
     )
     own = F.slice("tokens", F.col("first") + 1, F.size("other"))
     both = attach(sliced, tokens, ["doc_id"]).withColumn("own", own).drop("tokens")
-    found = both.select("*", F.inline(F.arrow_udf(verify, _SPANS)("own", "other")))
+    found = both.select("*", F.inline(text_udf(search.verify, _SPANS)("own", "other")))
     ends = ((F.col("first") + F.col(name)).alias(name) for name in ("start", "stop"))
     return found.select("key", *ends, "source_id")
 
 
 def _left_over(matches: DataFrame, passages: DataFrame, search: _Search) -> DataFrame:
-    """The first tree's signatures of stretches that matched in all trees but are in no passage."""
+    """The ranges of stretches that matched in all trees but lie in no passage."""
     last_start = F.col("stop") - (search.width + search.shingle_words - 1)
     settled = passages.select("key.doc_id", "start", last_start + 1, F.lit(-1))
     votes = matches.select("doc_id", "start", "stop", "votes").union(settled)
-    ranges = _covered(votes, ["doc_id"], search.trees)
-    ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
-    touched = F.exists("ranges", lambda r: (r.start < F.col("stop")) & (F.col("start") < r.stop))
-    first_tree = matches.where(F.col("tree") == 0)
-    return attach(first_tree, ranges, ["doc_id"]).where(touched).select("signature").distinct()
-
-
-def _exact_repeats(windows: DataFrame, tokens: DataFrame, search: _Search) -> DataFrame:
-    """The passages made of stretches of ``windows`` that an earlier document has word for word."""
-    begins = F.explode(F.sequence("start", F.col("stop") - 1)).alias("begin")
-    content = F.xxhash64(F.slice("tokens", F.col("begin") + 1, search.width))
-    stretches = (
-        attach(windows, tokens, ["doc_id"])
-        .select("*", begins)
-        .select("key", "signature", F.col("begin").alias("start"), content.alias("content"))
+    return _covered(votes, ["doc_id"], search.trees)
+
+
+def _places_to_look(left_over: DataFrame, matches: DataFrame, shared: DataFrame) -> DataFrame:
+    """The ranges of stretches that have the rarest signature of one that is ``left_over``."""
+    span = F.struct("start", "stop")
+    spans = left_over.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    touched = F.filter("spans", lambda s: (s.start < F.col("stop")) & (F.col("start") < s.stop))
+    begins = F.sequence(F.greatest("start", "span.start"), F.least("stop", "span.stop") - 1)
+    # Among equally rare signatures, all copies of a stretch choose the same one.
+    rarity = F.col("holders") + F.col("signature") / 2.0**64
+    rarest = (
+        matches.select("doc_id", "start", "stop", "signature", "holders")
+        .join(spans, "doc_id")
+        .withColumn("span", F.explode(touched))
+        .withColumn("begin", F.explode(begins))
+        .groupBy("doc_id", "begin")
+        .agg(F.min_by("signature", rarity).alias("signature"))
     )
-    origins = stretches.groupBy("signature", "content").agg(F.min("key.doc_id").alias("source_id"))
+    holders = attach(shared, rarest.select("signature").distinct(), ["signature"], "left_semi")
+    return _covered(holders.withColumn("votes", F.lit(1)), ["doc_id"], 1)
+
+
+def _exact_repeats(
+    wanted: DataFrame, places: DataFrame, tokens: DataFrame, search: _Search
+) -> DataFrame:
+    """The passages made of ``wanted`` stretches that an earlier document has in ``places``."""
+
+    def stretches(spans: DataFrame) -> DataFrame:
+        begins = F.explode(F.sequence("start", F.col("stop") - 1))
+        content = F.xxhash64(F.slice("tokens", F.col("start") + 1, search.width)).alias("hash")
+        each = attach(spans, tokens, ["doc_id"]).withColumn("start", begins)
+        return each.select("doc_id", "key", "start", content)
+
+    ids = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+    origins = stretches(places).groupBy("hash").agg(*ids).where("source_id < last_id")
     stop = F.col("start") + (search.width + search.shingle_words - 1)
     repeats = (
-        attach(stretches, origins, ["signature", "content"])
-        .where(F.col("source_id") < F.col("key.doc_id"))
+        attach(stretches(wanted), origins, ["hash"])
+        .where(F.col("source_id") < F.col("doc_id"))
         .withColumns({"stop": stop, "votes": F.lit(1)})
     )
     return _covered(repeats, ["key", "source_id"], 1)
@@ -195,24 +251,24 @@ def repeated_passages(
     windows = texts.select("doc_id", F.inline(text_udf(search.windows, WINDOWS)("text")))
     with Scratch(documents.sparkSession) as scratch:
         # Most signatures occur once. Making the windows twice costs less than storing them.
-        repeated = windows.groupBy("signature").count().where(F.col("count") > 1)
-        repeated = scratch.keep(repeated.select("signature"))
-        shared = scratch.keep(attach(windows, repeated, ["signature"], "left_semi"))
+        repeated = scratch.keep(_repeated_signatures(texts, search))
+        places = {name: F.col("centre") + F.col(name) for name in ("start", "stop")}
+        shared = scratch.keep(windows.join(repeated, "signature", "left_semi")).withColumns(places)
         matches = scratch.keep(_matches(shared))
         candidates = scratch.keep(_covered(matches, ["doc_id", "source_id", "shift"], min_votes))
 
         def tokens_of(ids: DataFrame) -> DataFrame:
             wanted = broadcast_if_small(scratch.keep(ids.toDF("doc_id").distinct()))
             chosen = attach(texts, wanted, ["doc_id"], "left_semi").select("*", document_key())
-            tokens = text_udf(search.tokens, "array<long>")("text").alias("tokens")
+            tokens = text_udf(search.tokens, "array<int>")("text").alias("tokens")
             return scratch.keep(chosen.dropDuplicates(["key"]).select("doc_id", "key", tokens))
 
         tokens = tokens_of(candidates.select(F.explode(F.array("doc_id", "source_id"))))
         near = scratch.keep(_verified(candidates, tokens, search))
-        scratch.release(tokens)
-        contested = _left_over(matches, near, search)
-        holders = scratch.keep(attach(shared, contested, ["signature"], "left_semi"))
-        exact = _exact_repeats(holders, tokens_of(holders.select("doc_id")), search)
+        left_over = scratch.keep(_left_over(matches, near, search))
+        where = scratch.keep(_places_to_look(left_over, matches, shared))
+        further = tokens_of(where.select("doc_id").subtract(tokens.select("doc_id")))
+        exact = _exact_repeats(left_over, where, tokens.union(further), search)
         return materialize(near.unionByName(exact).distinct())
 
 
@@ -247,4 +303,4 @@ def drop_repeated_passages(documents: DataFrame, **options) -> DataFrame:
     listed = found.schema["passages"].dataType.simpleString()
     cut = text_udf(_cut, f"n_words long, n_removed long, passages {listed}, kept_text string")
     results = cut("row.text", F.coalesce("passages", F.array()))
-    return with_fields(keyed(documents).join(found, "key", "left"), results, "row")
+    return with_fields(keyed(documents).join(found.hint("merge"), "key", "left"), results, "row")

@@ -19,8 +19,12 @@ _ROW_BYTES = 64
 
 
 def pieces(texts: pa.Array, size: int = _PIECE_BYTES) -> list[slice]:
-    """Consecutive slices of whole texts, each with at most ``size`` bytes and one more text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
+    """Consecutive slices of whole texts, each with at most ``size`` bytes and one more text.
+
+    Texts that are arrays of tokens are measured in tokens.
+    """
+    length = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    sizes = length(texts).fill_null(0).to_numpy() + _ROW_BYTES
     cuts = np.flatnonzero(changes(bounds_of(sizes)[:-1] // size))[1:].tolist()
     return [slice(*ends) for ends in itertools.pairwise([0, *cuts, len(texts)])]
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from changeloom.llm.arrays import bounds_of, groups, scramble
-from changeloom.llm.compact_windows import compact_windows, wide_nodes
+from changeloom.llm.compact_windows import Trees, wide_nodes
 from changeloom.llm.rows import pieces
 from changeloom.llm.words import Words
 from tests.llm.corpus import runs, words_of
@@ -50,7 +50,10 @@ def test_every_stretch_is_in_one_window_with_its_minimum(values, width):
 def test_windows_are_few_and_stay_within_their_text():
     bounds = bounds_of([20_000, 0, 30, 5_000])
     tokens = scramble(np.minimum(np.arange(1, bounds[-1] + 1, dtype=np.uint64), 20_030))
-    varied, empty, short, monotonous = compact_windows(tokens, bounds, 46, 2).to_pylist()
+    trees = Trees(tokens, bounds, 46, 2)
+    varied, empty, short, monotonous = trees.windows().to_pylist()
+    signatures = [window["signature"] for window in varied + monotonous]
+    assert sorted(trees.signatures().view(np.int64)) == sorted(signatures)
     assert len(varied) < 2 * 2.2 * 20_000 / 46 and len(monotonous) == 2 and empty == short == []
     for windows, own in zip((varied, monotonous), groups(tokens, bounds)[::3]):
         assert sum(window["stop"] - window["start"] for window in windows) == 2 * (len(own) - 45)
