@@ -211,7 +211,8 @@ def _exact_repeats(
         begins = F.explode(F.sequence("start", F.col("stop") - 1))
         content = F.xxhash64(F.slice("tokens", F.col("start") + 1, search.width)).alias("hash")
         each = attach(spans, tokens, ["doc_id"]).withColumn("start", begins)
-        return each.select("doc_id", "key", "start", content)
+        fits = F.col("start") + search.width <= F.size("tokens")
+        return each.where(fits).select("doc_id", "key", "start", content)
 
     ids = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
     origins = stretches(places).groupBy("hash").agg(*ids).where("source_id < last_id")
@@ -240,7 +241,8 @@ def repeated_passages(
     they share, and is then at least ``min_words`` long. Passages may overlap.
 
     Every exact repeat is found. A near one is found if ``min_votes`` of ``hashes`` min-hashes of
-    any of its runs lead to the same place, which by default is 98% at the very least similarity.
+    any of its runs lead to the same place. By default, that many agree for 98% of the pairs of runs
+    that are only just similar enough.
     """
     width = min_words - shingle_words + 1
     if not (shingle_words >= 1 and width >= 2 and 0 < min_similarity <= 1 <= min_votes <= hashes):

@@ -46,8 +46,8 @@ def covered(passages):
 def cleaned(spark):
     texts = [prose(name, 30) + words + prose([name], 30) for name, (words, _) in CASES.items()]
     crowd = [prose(n, 5) + SHARED[:60] for n in range(300)]
-    found = drop_repeated_passages(frame(spark, numbered(texts + crowd) + odd_rows()))
-    return found.toArrow().to_pylist()
+    rows = numbered(texts + crowd) + numbered(["has the id of a longer text"] * 2, 100) + odd_rows()
+    return drop_repeated_passages(frame(spark, rows)).toArrow().to_pylist()
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -59,7 +59,7 @@ def test_planted_cases(cleaned, name):
 
 
 def test_every_exact_repeat_goes_and_the_counts_agree(cleaned):
-    assert len(cleaned) == len(CASES) + 300 + len(odd_rows())
+    assert len(cleaned) == len(CASES) + 302 + len(odd_rows())
     for row, exact in zip(cleaned, exact_repeats([(r["doc_id"], r["text"]) for r in cleaned])):
         words, removed = words_of(row["text"]), covered(row["passages"])
         assert exact <= removed and (exact == removed or row["doc_id"] < len(CASES))
