@@ -65,6 +65,20 @@ def _tile_links(tile: pa.Table, similarity: Fraction) -> pa.Table:
     return pa.table({"component": names.take(moved), "other_component": names.take(labels[moved])})
 
 
+def _regions(members: DataFrame) -> DataFrame:
+    """The nodes of each root that has several components, under the name of its ``region``.
+
+    A crowd has a root in every tree, each with much the same nodes. Roots whose lowest node is the
+    same are one region, so that those nodes meet a few times and not once per tree.
+    """
+    owner = F.xxhash64("component")
+    roots = members.groupBy("root").agg(
+        F.min(F.xxhash64("node")).alias("region"), (F.min(owner) < F.max(owner)).alias("split")
+    )
+    split = attach(members, roots.where("split"), ["root"])
+    return split.select("region", "node", "size", "component").distinct()
+
+
 def _contenders(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The nodes that have enough of their shingles in other components to be linked with one.
 
@@ -80,15 +94,15 @@ def _contenders(members: DataFrame, sets: DataFrame, similarity: Fraction) -> Da
 
 
 def _tiled(members: DataFrame) -> DataFrame:
-    """Each member once for each tile, which is a ``low`` and a ``high`` block of a root.
+    """Each member once for each tile, which is a ``low`` and a ``high`` block of a region.
 
-    A root's largest component is its core, and has the last blocks. They need not meet each other.
+    Its largest component is its core, and has the last blocks. They need not meet each other.
     """
     weight = F.sum(F.col("size") + _NODE_WEIGHT).alias("weight")
     regions = (
-        members.groupBy("root", "component")
+        members.groupBy("region", "component")
         .agg(weight)
-        .groupBy("root")
+        .groupBy("region")
         .agg(F.max(F.struct("weight", "component")).alias("core"), F.sum("weight").alias("total"))
         .where(F.col("total") > F.col("core.weight"))
     )
@@ -98,8 +112,9 @@ def _tiled(members: DataFrame) -> DataFrame:
     block = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
     return (
-        attach(members, regions, ["root"])
-        .select("root", "node", "component", block.alias("block"), F.explode(partners).alias("to"))
+        attach(members, regions, ["region"])
+        .withColumn("block", block)
+        .select("region", "node", "component", "block", F.explode(partners).alias("to"))
         .withColumns({"low": F.least("block", "to"), "high": F.greatest("block", "to")})
     )
 
@@ -116,7 +131,7 @@ def links_in_crowds(
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, similarity)
 
-    members = scratch.keep(members)
+    members = scratch.keep(_regions(members))
     members = scratch.keep(attach(members, _contenders(members, sets, similarity), ["node"]))
-    tiles = attach(_tiled(members), sets, ["node"]).groupBy("root", "low", "high")
+    tiles = attach(_tiled(members), sets, ["node"]).groupBy("region", "low", "high")
     return tiles.applyInArrow(compare, "component binary, other_component binary")
