@@ -16,11 +16,12 @@ from changeloom.functions.events import event_id, event_time, has_id
 from changeloom.functions.times import instant, utc_date
 from changeloom.lifecycle import job
 from changeloom.plans.joins import attach, attach_where_known, broadcast_if_small
-from changeloom.plans.lineage import materialize, materialize_measuring
+from changeloom.plans.lineage import Scratch, materialize_measuring
 from changeloom.schema import SIZE_FIELDS
 from changeloom.sources.database import Database
+from changeloom.sources.file_tables import FileTable
 from changeloom.sources.keyed import KeyedTable
-from changeloom.sources.storage import Location
+from changeloom.sources.storage import Location, Numbered
 
 TARGET_FILE_BYTES = 256 << 20
 
@@ -71,9 +72,10 @@ def archive_old_events(
 
     The backfill reads the files back without loss. Rows without an event time stay. Rows leave
     the table only after their export is complete, and a rerun exports none of them again. Files of
-    days, or of loads, without such events are not touched.
+    days, or of loads, without such events are not touched. A transactional catalog deletes the rows
+    itself; rerun a failed run there before anything else writes to the table.
     """
-    raw = database.file_table(table)
+    raw = database.table(table)
     expired = F.coalesce(event_time() < instant(cutoff), F.lit(False))
     if "event_day" in raw.read().columns:
         # This says nothing new, but it lets the export skip the partitions of later days.
@@ -82,10 +84,17 @@ def archive_old_events(
     export.make_folder()
 
     def export_then_remove(rows: DataFrame) -> DataFrame:
-        _export(rows.where(expired).drop("event_day"), export, raw.generation())
+        _export(rows.where(expired), export, raw.generation())
         return rows.where(~expired)
 
-    raw.rewrite(export_then_remove, raw.stored().where(expired))
+    if isinstance(raw, FileTable):
+        raw.rewrite(export_then_remove, raw.stored().where(expired))
+    else:
+        finished = Numbered(export / f"_finished-{raw.name}")
+        run = finished.last() + 1
+        _export(raw.read().where(expired), export, f"{raw.name}-run-{run}")
+        raw.delete(expired)
+        finished.entry(run).touch()
 
 
 def _files_since(day_folder: Location, generation: str) -> list[str]:
@@ -102,7 +111,7 @@ def _export(events: DataFrame, folder: Location, generation: str) -> None:
     A run that failed before it changed the table may have written some. Those are left out.
     """
     lines = events.select(
-        F.to_json(F.struct(*events.columns)).alias("value"),
+        F.to_json(F.struct(*events.drop("event_day").columns)).alias("value"),
         utc_date(event_time()).alias("event_day"),
     )
     days = lines.select(F.concat(F.lit("event_day="), "event_day")).distinct().collect()
@@ -146,30 +155,43 @@ def exposed_events(events: DataFrame) -> DataFrame:
     )
 
 
-@job
-def redact_hidden_fields(database: Database, table: str) -> None:
-    """Blank the summaries and user names that a wiki has hidden since they were stored.
+def _shows(field: str) -> Column:
+    return F.array_contains("exposed", field) & ~_is_hidden(field)
+
+
+def _shows_any() -> Column:
+    return F.greatest(*map(_shows, HIDEABLE_FIELDS))
 
-    A wiki hides a field by sending the event again without it, but the earlier copies still show
-    it. They get null there; no row is removed and no count changes. Only the days, or loads, with
-    such a copy are written again. The text is gone for good once their old folders are removed,
-    which ``superseded`` lists.
-    """
-    raw = database.file_table(table)
-    exposed = broadcast_if_small(materialize(exposed_events(raw.read())))
 
-    def shows(field: str) -> Column:
-        return F.array_contains("exposed", field) & ~_is_hidden(field)
+def _blanked_fields() -> dict[str, Column]:
+    return {field: F.when(_shows(field), None).otherwise(F.col(field)) for field in HIDEABLE_FIELDS}
 
-    def blanked(field: str) -> Column:
-        return F.when(shows(field), None).otherwise(F.col(field))
 
+def _redact_files(raw: FileTable, exposed: DataFrame) -> None:
     def redact(rows: DataFrame) -> DataFrame:
         identified = rows.select("*", event_id(), _place_in_file().alias("place"))
         marked = attach_where_known(identified, exposed, "meta_id", F.col("place"))
-        redacted = marked.withColumns({field: blanked(field) for field in HIDEABLE_FIELDS})
-        redacted = redacted.select(*rows.columns)
+        redacted = marked.withColumns(_blanked_fields()).select(*rows.columns)
         return redacted.hint("rebalance", "event_day") if "event_day" in rows.columns else redacted
 
     copies = attach(raw.stored().where(has_id()).select("*", event_id()), exposed, ["meta_id"])
-    raw.rewrite(redact, copies.where(F.greatest(*map(shows, HIDEABLE_FIELDS))))
+    raw.rewrite(redact, copies.where(_shows_any()))
+
+
+@job
+def redact_hidden_fields(database: Database, table: str) -> None:
+    """Blank the summaries and user names that a wiki has hidden since they were stored.
+
+    A wiki hides a field by sending the event again without it, but the earlier copies still show
+    it. They get null there; no row is removed and no count changes. A transactional catalog gets
+    one merge. Of plain files, only the days, or loads, with such a copy are written again, and the
+    text is gone for good once their old folders are removed, which ``superseded`` lists.
+    """
+    raw = database.table(table)
+    with Scratch(database.spark) as scratch:
+        exposed = scratch.keep(exposed_events(raw.read()))
+        if isinstance(raw, FileTable):
+            _redact_files(raw, broadcast_if_small(exposed))
+        else:
+            merge = exposed.mergeInto(raw.sql_name, F.col("meta.id") == F.col("meta_id"))
+            merge.whenMatched(_shows_any()).update(_blanked_fields()).merge()

@@ -5,6 +5,7 @@ import json
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -21,8 +22,10 @@ from changeloom.jobs.maintenance import (
 )
 from changeloom.jobs.upkeep import run_upkeep
 from changeloom.operators.rollup import hourly_edit_counts
+from changeloom.sources.database import Database
 from changeloom.sources.dataset import Dataset
 from changeloom.sources.file_tables import FileTable
+from changeloom.sources.tables import CatalogTable
 from changeloom.streaming.runner import UNTIL_DRAINED
 from tests.support import (
     Crash,
@@ -197,6 +200,52 @@ def test_redaction_blanks_only_what_another_copy_hides(spark, database, by_day):
     assert database.file_table("raw").generation() == generation
 
 
+def catalog_with(spark, database, events):
+    """JSON stands in for a transactional format: Spark resolves a merge, but cannot run it."""
+    events_frame(spark, events).write.saveAsTable(f"{database.name}.raw", "json", "overwrite")
+    return Database(spark, database.name, table_format="json")
+
+
+def test_redaction_is_one_merge_in_a_transactional_catalog(spark, database):
+    copies = [("1", "Ann", "rude"), ("1", "Ann", "(hidden)"), ("2", "Bo", "fine"), (None, None, "")]
+    stored = [event(meta_id=key, user=user, comment=comment) for key, user, comment in copies]
+    catalog = catalog_with(spark, database, stored)
+    with pytest.raises(Exception, match="not support.*MERGE INTO|MERGE INTO.*not support"):
+        redact_hidden_fields(catalog, "raw")
+
+    raw = catalog.read("raw")
+    with mock.patch.object(type(raw), "mergeInto", autospec=True) as merge_into:
+        matched, updated = merge_into.return_value.whenMatched, []
+
+        def run_as_a_join():
+            source, _, same_event = merge_into.call_args.args
+            rows = raw.join(source, same_event).where(*matched.call_args.args)
+            rows = rows.withColumns(*matched.return_value.update.call_args.args)
+            updated.extend(rows_of(rows.select("meta.id", "user", "comment")))
+
+        matched.return_value.update.return_value.merge = run_as_a_join
+        redact_hidden_fields(catalog, "raw")
+    assert updated == [("1", "Ann", None)]
+
+
+def test_retention_in_a_transactional_catalog_exports_each_row_once(spark, database, tmp_path):
+    old, new = event("2025-03-01T10:00:00Z", meta_id="old"), event(meta_id="new")
+    catalog = catalog_with(spark, database, [old, old, new, event(None, meta_id="untimed")])
+    arguments = catalog, "raw", str(tmp_path / "export"), datetime(2025, 3, 2)
+    with mock.patch.object(CatalogTable, "delete", side_effect=[Crash, None, None]) as delete:
+        with pytest.raises(Crash):
+            archive_old_events(*arguments)
+        archive_old_events(*arguments)
+        deleted = catalog.read("raw").where(*delete.call_args.args)
+        run_backfill(str(tmp_path / "export"), database, "restored")
+        assert rows_of(deleted.select("meta.id")) == [("old",)] * 2
+        assert_same_rows(database.read("restored"), deleted)
+
+        catalog_with(spark, database, [old, new])
+        archive_old_events(*arguments)
+    assert spark.read.text(str(tmp_path / "export")).count() == 3
+
+
 def test_days_beyond_the_calendar_are_recounted_too(spark, database, tmp_path):
     database.table("raw").append(events_frame(spark, [event()]))
     compact_by_day(database, "raw")
