@@ -100,6 +100,10 @@ class SegmentTree:
             for node in range(width - 1, 0, -1):
                 sums[node] = sums[2 * node] + sums[2 * node + 1]
 
+    def spans(self, text: str) -> bool:
+        """Whether the tree is planted and has as many characters as ``text``."""
+        return bool(self.chars and self.tokens) and self.chars[1:2] == [len(text)]
+
     def _leaf_at(self, position: int) -> tuple[int, int]:
         """The leaf that holds a character, or the nearest that exists, and where it begins."""
         position, node, begin = min(max(position, 0), self.chars[1] - 1), 1, 0
@@ -135,7 +139,8 @@ class SegmentTree:
 def _count(texts: pa.Array, trees: pa.Array, edits: pa.Array, tokenizer: Tokenizer) -> pa.Array:
     def count(encoded: bytes | None, stored: dict | None, changes: list[dict] | None) -> tuple:
         text, tree = (encoded or b"").decode(errors="replace"), SegmentTree(**stored or {})
-        if not stored:
+        if not tree.spans(text):
+            tree = SegmentTree()
             tree.plant(list(tokenizer.segments(text)))
         before, recoded = tree.tokens[1], 0
         for change in changes or []:
@@ -165,9 +170,10 @@ def count_tokens(
     """Apply ``edits`` to ``text``, and add ``n_tokens, n_tokens_before, n_recoded, token_tree``.
 
     ``tree`` is the ``token_tree`` that an earlier call gave for the same text and tokenizer. Where
-    it is null, the text is encoded once to build it. ``edits`` is of the type ``EDITS``: each
-    replaces ``length`` characters from ``start``, counted from 0 in the text that the edits before
-    it left. ``n_recoded`` is the number of characters that they caused to be encoded.
+    it is null or is for a text of another length, the text is encoded once to build it. ``edits``
+    is of the type ``EDITS``: each replaces ``length`` characters from ``start``, counted from 0 in
+    the text that the edits before it left. ``n_recoded`` is the number of characters that they
+    caused to be encoded.
 
     A null or empty text has no tokens, and stays as it is unless an edit adds to it. Length does
     not matter, and bytes that are not UTF-8 become U+FFFD. An edit is clipped to the text. One

@@ -85,3 +85,14 @@ def test_a_stored_tree_spares_encoding_the_text(tokenizer):
 
 def test_no_documents(spark, tokenizer):
     assert count_tokens(frame(spark, []), tokenizer).count() == 0
+
+
+def test_a_tree_that_does_not_fit_its_text_is_built_again(tokenizer, whole):
+    def counted(text, tree):
+        edits = pa.array([[{"start": 0, "length": 0, "replacement": "So "}]])
+        return token_counts._count(pa.array([text]), pa.array([tree]), edits, tokenizer)[0].as_py()
+
+    text = " ".join(prose("rewritten", 200))
+    outdated = counted("an earlier text", None)["token_tree"]
+    for tree in (outdated, {"chars": None, "tokens": None}, {"chars": [], "tokens": []}):
+        assert counted(text, tree)["n_tokens"] == whole(f"So {text}")
