@@ -3,10 +3,14 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
 tables ``documents``, ``labels`` and ``benchmark``. The first four return rows of their input
 unchanged. What each does with nulls, ties and repeated rows is stated by its operator.
+
+As a command, it takes that folder and one for the results, and continues an interrupted run.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.llm.decontamination import drop_contaminated
@@ -14,8 +18,10 @@ from changeloom.llm.exact_duplicates import drop_exact_duplicates
 from changeloom.llm.mixing import mix_sources
 from changeloom.llm.near_duplicates import drop_near_duplicates
 from changeloom.llm.quality import fit_quality_model
+from changeloom.llm.stages import run_stages
 from changeloom.llm.tables import CLEAN, read_ratings, read_table
 from changeloom.plans.lineage import Scratch
+from changeloom.session import start_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +78,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         before, docs = docs, scratch.keep(stage(spark, docs, sf_dir))
         scratch.release(before)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Store the result of every stage for good, and print its rows and folder."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the results; finished stages are not run again")
+    folders = parser.parse_args(arguments)
+    spark = start_session("corpus-pipeline")
+    for name, path in run_stages(spark, STAGES, folders.data, folders.output).items():
+        print(f"{name}\t{spark.read.parquet(path).count()}\t{path}")
+
+
+if __name__ == "__main__":
+    main()

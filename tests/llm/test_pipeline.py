@@ -48,6 +48,14 @@ def test_all_planted_documents_but_one_twin_go_and_the_clean_ones_stay(spark, fo
     assert sum(len(text.split()) for _, text, _ in mixed) == pytest.approx(1.5 * 3800, abs=200)
 
 
+def test_the_command_reports_each_stored_stage(spark, folder, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1::2])
+    corpus_pipeline.main([folder, str(tmp_path)])
+    report = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [line[:2] for line in report] == [["exact_dedup", "105"], ["decontamination", "104"]]
+    assert spark.read.parquet(report[-1][2]).where("doc_id IN (102, 105)").isEmpty()
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_returns_rows_of_its_input(spark, folder, name, rows):
