@@ -77,6 +77,14 @@ class Trees:
         signatures = np.concatenate([self._tokens[places] * factor for factor, places in centres])
         return signatures[signatures > 0]
 
+    def minimum_among(self, marks: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """Per tree, whether a marked token gives its min-hash to the stretch at each start."""
+        places = np.flatnonzero(self._tokens)
+        for _, hashes in self._orders():
+            minima = _sliding(np.minimum, hashes, self._width)
+            hashes[places[~marks]] = np.iinfo(np.uint32).max
+            yield (_sliding(np.minimum, hashes, self._width) == minima)[places[starts]]
+
     def windows(self) -> pa.Array:
         """The ``WINDOWS`` of each text.
 

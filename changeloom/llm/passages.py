@@ -8,6 +8,10 @@ An interval join finds the stretches on which enough hashes agree, and their tok
 The earliest holder of a signature may have only a part of a passage. Stretches that are left over
 although all their min-hashes occurred before are therefore looked up exactly, among all holders of
 their rarest signature.
+
+What is still open after that meets all earlier holders of its signatures, with one representative
+for stretches that are alike. Only stretches to which no source could add a word are spared this,
+such as those with too many tokens that nobody had before.
 """
 
 from __future__ import annotations
@@ -22,7 +26,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeloom.llm.arrays import bounds_of, distinct, find, flat, lists, ranges, structs, united
+from changeloom.llm.arrays import (
+    STEP,
+    bounds_of,
+    distinct,
+    find,
+    flat,
+    groups,
+    lists,
+    ranges,
+    run_hashes,
+    structs,
+    united,
+)
 from changeloom.llm.compact_windows import WINDOWS, Trees
 from changeloom.llm.rows import document_key, keyed, pieces, text_udf, with_fields
 from changeloom.llm.shards import dealt, summed
@@ -33,6 +49,8 @@ from changeloom.plans.lineage import Scratch, materialize
 _SPANS = "array<struct<start: int, stop: int>>"
 _SHARDS_PER_TASK = 4
 _STRETCHES_AT_ONCE = 4096
+_HOLDERS_AT_FIRST = 32
+_HOLDERS_PER_BAND = 256
 
 
 def _set_sizes(stretches: np.ndarray) -> np.ndarray:
@@ -49,11 +67,26 @@ class _Search:
     similarity: Fraction
     trees: int
 
+    def most_novel(self, repeats: int) -> int:
+        """How many different tokens of a stretch a similar one with these ``repeats`` can lack."""
+        by_size = (self.width - self.similarity * (self.width - repeats)) / (1 + self.similarity)
+        return int(min(by_size, (1 - self.similarity) * self.width))
+
     def tokens(self, texts: pa.Array) -> pa.Array:
         """Half a hash tells apart the few tokens that are compared with each other."""
         shingles, bounds = Words(texts).shingles(self.shingle_words)
         return lists(shingles.astype(np.int32), bounds)
 
+    def slices(self, texts: pa.Array, spans: pa.Array) -> pa.Array:
+        """The whole hashes of the tokens in each text's ranges of stretches."""
+        shingles, bounds = Words(texts).shingles(self.shingle_words)
+        counts = pc.list_value_length(spans).to_numpy()
+        starts, stops = (ends.to_numpy() for ends in spans.flatten().flatten())
+        firsts, lengths = np.repeat(bounds[:-1], counts), np.repeat(np.diff(bounds), counts)
+        sizes = np.maximum(np.minimum(stops + self.width - 1, lengths) - starts, 0)
+        tokens = lists(shingles[ranges(firsts + starts, sizes)], bounds_of(sizes))
+        return lists(structs(first=starts, tokens=tokens), bounds_of(counts))
+
     def _trees(self, texts: pa.Array) -> Trees:
         return Trees(*Words(texts).shingles(self.shingle_words), self.width, self.trees)
 
@@ -103,6 +136,62 @@ class _Search:
         spans = {name: (end - bounds[rows[first]]).astype(np.int32) for name, end in ends.items()}
         return lists(structs(**spans), first.searchsorted(bounds))
 
+    def _open_in(
+        self, tokens: np.ndarray, seen: np.ndarray, repeats: int, passages: list[dict] | None
+    ) -> Iterator[tuple[int, int]]:
+        novel, words = np.zeros(len(tokens), bool), self.width + self.shingle_words - 1
+        novel[np.unique(tokens, return_index=True)[1]] = True
+        novel[seen] = False
+        starts = np.flatnonzero(self._per_stretch(novel) <= self.most_novel(repeats))
+        stays = np.ones(len(tokens) + self.shingle_words - 1, bool)
+        for passage in passages or ():
+            stays[max(passage["start"], 0) : passage["stop"]] = False
+        for start, stop in zip(*united(starts, starts + self.width)):
+            marks, last = seen[(start <= seen) & (seen < stop)], stop - self.width
+            if len(marks):
+                gain = marks[0] + np.flatnonzero(stays[marks[0] : marks[-1] + self.shingle_words])
+                extends = not stays[start : last + words].all()
+                if len(gain) and (extends or marks[-1] - marks[0] + 1 >= self.width):
+                    yield max(start, gain[0] - words + 1), min(last, gain[-1]) + 1
+
+    def still_open(
+        self, slices: pa.Array, seen: pa.Array, repeats: pa.Array, passages: pa.Array
+    ) -> pa.Array:
+        """Per slice, the ranges of stretches in which some source might add to its ``passages``.
+
+        At best, a source shares all the tokens that were ``seen`` in earlier documents.
+        """
+        columns = (
+            groups(flat(column), bounds_of(pc.list_value_length(column).to_numpy()))
+            for column in (slices, seen)
+        )
+        rows = zip(*columns, repeats.to_pylist(), passages.to_pylist())
+        spans = [list(self._open_in(*row)) for row in rows]
+        return pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})))
+
+    def kinds(self, slices: pa.Array, common: pa.Array) -> pa.Array:
+        """Per slice, the stretches that could be a source, with a hash of what others see of them.
+
+        Of a token that is not among the ``common`` ones and occurs once, it matters only where it
+        stands and whether it takes a min-hash.
+        """
+        sizes, counts = (pc.list_value_length(column).to_numpy() for column in (slices, common))
+        tokens, bounds = flat(slices).view(np.uint64), bounds_of(sizes)
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        tagged = tokens + rows.astype(np.uint64)
+        _, firsts, times = np.unique(tagged, return_index=True, return_counts=True)
+        lone = np.zeros(len(tokens), bool)
+        lone[firsts[times == 1]] = True
+        lone[np.repeat(bounds[:-1], counts) + flat(common)] = False
+
+        starts = ranges(bounds[:-1], sizes - self.width + 1)
+        starts = starts[self._per_stretch(lone)[starts] <= self.most_novel(self.width)]
+        kinds = run_hashes(np.where(lone, 0, tokens), starts, self.width)
+        for taken in Trees(tokens, bounds, self.width, self.trees).minimum_among(lone, starts):
+            kinds = kinds * STEP + taken
+        places = (starts - bounds[rows[starts]]).astype(np.int32)
+        return lists(structs(place=places, kind=kinds), starts.searchsorted(bounds))
+
 
 def _repeated_signatures(texts: DataFrame, search: _Search) -> DataFrame:
     """The few signatures that more than one window has."""
@@ -142,6 +231,15 @@ def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame
     )
 
 
+def _within(windows: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The parts of ``windows`` that lie in the ``spans`` of their group."""
+    spans = spans.groupBy(*keys).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    touched = F.filter("spans", lambda s: (s.start < F.col("stop")) & (F.col("start") < s.stop))
+    ends = {"start": F.greatest("start", "span.start"), "stop": F.least("stop", "span.stop")}
+    parts = windows.join(spans, list(keys)).withColumn("span", F.explode(touched))
+    return parts.withColumns(ends).drop("spans", "span")
+
+
 def _matches(shared: DataFrame) -> DataFrame:
     """Each window with the earlier document that first has its signature, ``shift`` tokens on."""
     origins = shared.groupBy("signature").agg(
@@ -152,7 +250,7 @@ def _matches(shared: DataFrame) -> DataFrame:
         .where(F.col("origin.doc_id") < F.col("doc_id"))
         .withColumn("source_id", F.col("origin.doc_id"))
         .withColumns({"shift": F.col("origin.centre") - F.col("centre"), "votes": F.lit(1)})
-        .drop("origin", "centre")
+        .drop("origin")
     )
 
 
@@ -174,27 +272,22 @@ def _verified(candidates: DataFrame, tokens: DataFrame, search: _Search) -> Data
     return found.select("key", *ends, "source_id")
 
 
-def _left_over(matches: DataFrame, passages: DataFrame, search: _Search) -> DataFrame:
-    """The ranges of stretches that matched in all trees but lie in no passage."""
+def _left_over(matches: DataFrame, passages: DataFrame, search: _Search, depth: int) -> DataFrame:
+    """The ranges of stretches that matched in ``depth`` trees but lie in no passage."""
     last_start = F.col("stop") - (search.width + search.shingle_words - 1)
-    settled = passages.select("key.doc_id", "start", last_start + 1, F.lit(-1))
+    settled = passages.select("key.doc_id", "start", last_start + 1, F.lit(-search.trees))
     votes = matches.select("doc_id", "start", "stop", "votes").union(settled)
-    return _covered(votes, ["doc_id"], search.trees)
+    return _covered(votes, ["doc_id"], depth)
 
 
 def _places_to_look(left_over: DataFrame, matches: DataFrame, shared: DataFrame) -> DataFrame:
     """The ranges of stretches that have the rarest signature of one that is ``left_over``."""
-    span = F.struct("start", "stop")
-    spans = left_over.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
-    touched = F.filter("spans", lambda s: (s.start < F.col("stop")) & (F.col("start") < s.stop))
-    begins = F.sequence(F.greatest("start", "span.start"), F.least("stop", "span.stop") - 1)
+    windows = matches.select("doc_id", "start", "stop", "signature", "holders")
     # Among equally rare signatures, all copies of a stretch choose the same one.
     rarity = F.col("holders") + F.col("signature") / 2.0**64
     rarest = (
-        matches.select("doc_id", "start", "stop", "signature", "holders")
-        .join(spans, "doc_id")
-        .withColumn("span", F.explode(touched))
-        .withColumn("begin", F.explode(begins))
+        _within(windows, left_over, ["doc_id"])
+        .withColumn("begin", F.explode(F.sequence("start", F.col("stop") - 1)))
         .groupBy("doc_id", "begin")
         .agg(F.min_by("signature", rarity).alias("signature"))
     )
@@ -225,6 +318,81 @@ def _exact_repeats(
     return _covered(repeats, ["key", "source_id"], 1)
 
 
+def _slices(texts: DataFrame, spans: DataFrame, search: _Search) -> DataFrame:
+    """``key, first, tokens, slice``: the tokens of the stretches in each of the ``spans``."""
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    cut = text_udf(search.slices, "array<struct<first: int, tokens: array<long>>>")
+    chosen = attach(texts, broadcast_if_small(spans), ["doc_id"])
+    slices = chosen.select(document_key(), F.inline(cut("text", "spans")))
+    slices = slices.where(F.size("tokens") >= search.width)
+    return slices.withColumn("slice", F.xxhash64("key", "first"))
+
+
+def _marked(slices: DataFrame) -> DataFrame:
+    """Add the places of tokens in ``common`` with other documents, and ``seen`` in earlier ones.
+
+    No slice that has one of those tokens repeats more than ``repeats`` of its own.
+    """
+    repeats = (F.size("tokens") - F.size(F.array_distinct("tokens"))).alias("repeats")
+    each = slices.select("slice", "key.doc_id", "tokens", repeats)
+    each = each.select("*", F.posexplode("tokens").alias("place", "token")).drop("tokens")
+    ids = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+    most = F.max("repeats").alias("repeats")
+    origins = each.groupBy("token").agg(*ids, most).where("source_id < last_id")
+    earlier = F.when(F.col("source_id") < F.col("doc_id"), F.col("place"))
+    seen = F.sort_array(F.collect_list(earlier)).alias("seen")
+    marks = attach(each.drop("repeats"), origins, ["token"]).groupBy("slice")
+    return slices.join(marks.agg(F.collect_list("place").alias("common"), seen, most), "slice")
+
+
+def _still_open(marked: DataFrame, passages: DataFrame, search: _Search) -> DataFrame:
+    """The ranges of stretches in which a further source might add words to the ``passages``."""
+    found = passages.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("found"))
+    first, words = F.col("first"), F.size("tokens") + (search.shingle_words - 1)
+    near = F.filter("found", lambda p: (p.start < first + words) & (first < p.stop))
+    moved = F.transform(near, lambda p: F.struct(p.start - first, p.stop - first)).cast(_SPANS)
+    slices = marked.join(found, "key", "left").withColumn("found", moved)
+    spans = F.inline(text_udf(search.still_open, _SPANS)("tokens", "seen", "repeats", "found"))
+    ends = {name: first + F.col(name) for name in ("start", "stop")}
+    spans = slices.select("key.doc_id", "first", spans).withColumns(ends | {"votes": F.lit(1)})
+    return _covered(spans, ["doc_id"], 1)
+
+
+def _representatives(marked: DataFrame, search: _Search) -> DataFrame:
+    """The ranges of stretches that are the earliest of their kind."""
+    kinds = text_udf(search.kinds, "array<struct<place: int, kind: long>>")("tokens", "common")
+    start = (F.col("first") + F.col("place")).alias("start")
+    earliest = (
+        marked.select("key.doc_id", "first", F.inline(kinds))
+        .groupBy("kind")
+        .agg(F.min(F.struct("doc_id", start)).alias("origin"))
+        .select("origin.*")
+        .withColumns({"stop": F.col("start") + 1, "votes": F.lit(1)})
+    )
+    return _covered(earliest, ["doc_id"], 1)
+
+
+def _all_matches(windows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each window with all earlier ``sources`` of its signature, which has so many ``holders``.
+
+    The sources are dealt into bands, so that many tasks share a frequent signature.
+    """
+    bands = F.ceil(F.col("holders") / _HOLDERS_PER_BAND)
+    sources = sources.select(
+        "signature",
+        F.pmod(F.xxhash64("doc_id"), bands).alias("band"),
+        F.col("doc_id").alias("source_id"),
+        F.col("centre").alias("theirs"),
+    )
+    shift = (F.col("theirs") - F.col("centre")).alias("shift")
+    banded = windows.withColumn("band", F.explode(F.sequence(F.lit(0), bands - 1)))
+    return (
+        attach(banded, sources.hint("merge"), ["signature", "band"])
+        .where(F.col("source_id") < F.col("doc_id"))
+        .select("doc_id", "source_id", shift, "start", "stop", "votes")
+    )
+
+
 def repeated_passages(
     documents: DataFrame,
     min_words: int = 50,
@@ -241,8 +409,9 @@ def repeated_passages(
     they share, and is then at least ``min_words`` long. Passages may overlap.
 
     Every exact repeat is found. A near one is found if ``min_votes`` of ``hashes`` min-hashes of
-    any of its runs lead to the same place. By default, that many agree for 98% of the pairs of runs
-    that are only just similar enough.
+    any of its runs lead to the same place, whoever else holds them. By default, that many agree for
+    98% of the pairs of runs that are only just similar enough. Words that several documents had
+    before are listed with at least one of them.
     """
     width = min_words - shingle_words + 1
     if not (shingle_words >= 1 and width >= 2 and 0 < min_similarity <= 1 <= min_votes <= hashes):
@@ -267,11 +436,52 @@ def repeated_passages(
 
         tokens = tokens_of(candidates.select(F.explode(F.array("doc_id", "source_id"))))
         near = scratch.keep(_verified(candidates, tokens, search))
-        left_over = scratch.keep(_left_over(matches, near, search))
+        left_over = scratch.keep(_left_over(matches, near, search, hashes))
         where = scratch.keep(_places_to_look(left_over, matches, shared))
         further = tokens_of(where.select("doc_id").subtract(tokens.select("doc_id")))
         exact = _exact_repeats(left_over, where, tokens.union(further), search)
-        return materialize(near.unionByName(exact).distinct())
+        found = scratch.keep(near.unionByName(exact))
+        scratch.release(repeated, candidates, tokens, further, near, left_over, where)
+
+        unsettled = _left_over(matches, found, search, min_votes)
+        signatures = _within(matches, unsettled, ["doc_id"]).select("signature").distinct()
+        holders = scratch.keep(attach(shared, signatures, ["signature"], "left_semi"))
+        held = scratch.keep(_covered(holders.withColumn("votes", F.lit(1)), ["doc_id"], min_votes))
+        slices = scratch.keep(_slices(texts, held, search))
+        marked = scratch.keep(_marked(slices))
+        scratch.release(shared, held, slices)
+
+        def open_windows(passages: DataFrame) -> DataFrame:
+            own = matches.drop("source_id", "shift", "holders")
+            return scratch.keep(_within(own, _still_open(marked, passages, search), ["doc_id"]))
+
+        asking = open_windows(found)
+        asked = attach(holders, asking.select("signature").distinct(), ["signature"], "left_semi")
+        asked = scratch.keep(asked)
+        theirs = marked.join(asked, F.col("key.doc_id") == F.col("doc_id"), "left_semi")
+        spans = _representatives(theirs, search)
+        sources = _within(asked, spans, ["doc_id"]).select("signature", "doc_id", "centre")
+        sources = scratch.keep(sources.distinct())
+        sizes = scratch.keep(sources.groupBy("signature").agg(F.count("*").alias("holders")))
+
+        def sized(rows: DataFrame) -> DataFrame:
+            return attach(rows, sizes, ["signature"])
+
+        def compared(own: DataFrame, others: DataFrame) -> DataFrame:
+            votes = _all_matches(own, others)
+            pairs = scratch.keep(_covered(votes, ["doc_id", "source_id", "shift"], min_votes))
+            both = tokens_of(pairs.select(F.explode(F.array("doc_id", "source_id"))))
+            return scratch.keep(_verified(pairs, both, search))
+
+        # A few holders settle most of a crowd of near copies, so that only the rest meets them all.
+        if (sized(asking).agg(F.avg("holders")).first()[0] or 0) > 2 * _HOLDERS_AT_FIRST:
+            lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+            few = sized(sources).where(lot * F.col("holders") <= _HOLDERS_AT_FIRST)
+            found = found.union(compared(sized(asking), few))
+            asking = open_windows(found)
+        found = found.union(compared(sized(asking), sized(sources)))
+        earliest = F.min("source_id").alias("source_id")
+        return materialize(found.groupBy("key", "start", "stop").agg(earliest))
 
 
 def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:

@@ -38,6 +38,24 @@ def exact_repeats(rows):
         yield {n + k for n, run in own if first[hash(run)] < doc_id for k in range(50)}
 
 
+def near_repeats(words, source):
+    """The words in passages of the source, by comparing all runs of fifty with each other."""
+    own, other = runs(words, 5), runs(source, 5)
+    theirs = [set(run) for run in runs(other, 46)]
+    similar = (
+        n
+        for n, run in enumerate(map(set, runs(own, 46)))
+        if any(5 * len(run & their) >= 4 * len(run | their) for their in theirs)
+    )
+    marks = sorted({n + k for n in similar for k in range(46) if own[n + k] in other})
+    return set(range(marks[0], marks[-1] + 5)) if marks and marks[-1] - marks[0] >= 45 else set()
+
+
+def removed_words(spark, texts):
+    cleaned = drop_repeated_passages(frame(spark, numbered(texts))).select("doc_id", "passages")
+    return {doc_id: covered(passages) for doc_id, passages in cleaned.collect()}
+
+
 def covered(passages):
     return {n for passage in passages for n in range(passage["start"], passage["stop"])}
 
@@ -69,6 +87,17 @@ def test_every_exact_repeat_goes_and_the_counts_agree(cleaned):
         assert removed or row["kept_text"] == row["text"]
 
 
+def test_near_copies_go_although_fragments_hold_their_shingles_first(spark):
+    texts, copies = [], []
+    for passage, fragments in ((SPLIT, 1), (prose("quoted often", 55), 300)):
+        parts = [passage[:35], passage[25:]] * fragments + [passage, altered(passage, 30)]
+        texts += [prose(n, 30) + part + prose([n], 30) for n, part in enumerate(parts, len(texts))]
+        copies.append(len(texts) - 1)
+    expected = {n: near_repeats(texts[n], texts[n - 1]) for n in copies}
+    assert [len(words) for words in expected.values()] == [55, 55]
+    assert {n: words for n, words in removed_words(spark, texts).items() if words} == expected
+
+
 def test_no_documents(spark):
     assert drop_repeated_passages(frame(spark, [])).count() == 0
 
