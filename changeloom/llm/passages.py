@@ -115,7 +115,9 @@ class _Search:
         sizes, theirs = (pc.list_value_length(column).to_numpy() for column in (slices, sources))
         own, other = flat(slices), flat(sources)[ranges(bounds_of(theirs)[:-1], sizes)]
         bounds, rows = bounds_of(sizes), np.repeat(np.arange(len(sizes)), sizes)
-        tagged, tagged_other = (rows << 32 | tokens.view(np.uint32) for tokens in (own, other))
+        tagged = rows << 32 | own.view(np.uint32)
+        their_rows = np.repeat(np.arange(len(sizes)), theirs)
+        tagged_other = their_rows << 32 | flat(sources).view(np.uint32)
         shared = find(distinct(tagged_other), tagged) >= 0
         repeats = sizes - np.bincount(distinct(tagged) >> 32, minlength=len(sizes))
 
@@ -389,7 +391,39 @@ def _all_matches(windows: DataFrame, sources: DataFrame) -> DataFrame:
     return (
         attach(banded, sources.hint("merge"), ["signature", "band"])
         .where(F.col("source_id") < F.col("doc_id"))
-        .select("doc_id", "source_id", shift, "start", "stop", "votes")
+        .select("doc_id", "source_id", shift, "start", "stop")
+    )
+
+
+def _agreed(matches: DataFrame, min_votes: int) -> DataFrame:
+    """The ranges in which ``min_votes`` windows match one source, once for each of their shifts.
+
+    Votes count together whatever their shift, as each added or missing word changes it.
+    """
+
+    def sweep(votes: pa.Array) -> pa.Array:
+        rows = np.repeat(np.arange(len(votes)), pc.list_value_length(votes).to_numpy())
+        fields = (field.to_numpy().view(np.uint32) for field in votes.flatten().flatten())
+        shifts, starts, stops = (rows << 32 | field for field in fields)
+        points = distinct(np.concatenate([starts, stops]))
+        begun, ended = (np.sort(ends).searchsorted(points, "right") for ends in (starts, stops))
+        deep = np.flatnonzero(begun - ended >= min_votes)
+        first, beyond = (points[deep].searchsorted(ends) for ends in (starts, stops))
+        counted = first < beyond
+        shifts, numbers = np.unique(shifts[counted], return_inverse=True)
+        inner = points[deep[first[counted]]], points[deep[beyond[counted] - 1] + 1]
+        starts, stops = (numbers << 32 | ends.astype(np.uint32) for ends in inner)
+        starts, stops = united(starts, stops + 1)
+        spans = {"shift": shifts[starts >> 32], "start": starts, "stop": stops - 1}
+        bounds = (spans["shift"] >> 32).searchsorted(np.arange(len(votes) + 1))
+        return lists(structs(**{name: tag.astype(np.int32) for name, tag in spans.items()}), bounds)
+
+    spans = text_udf(sweep, "array<struct<shift: int, start: int, stop: int>>")("votes")
+    return (
+        matches.groupBy("doc_id", "source_id")
+        .agg(F.collect_list(F.struct("shift", "start", "stop")).alias("votes"))
+        .where(F.size("votes") >= min_votes)
+        .select("doc_id", "source_id", F.inline(spans))
     )
 
 
@@ -409,9 +443,9 @@ def repeated_passages(
     they share, and is then at least ``min_words`` long. Passages may overlap.
 
     Every exact repeat is found. A near one is found if ``min_votes`` of ``hashes`` min-hashes of
-    any of its runs lead to the same place, whoever else holds them. By default, that many agree for
-    98% of the pairs of runs that are only just similar enough. Words that several documents had
-    before are listed with at least one of them.
+    any of its runs lead to the same source, whoever else holds them and however its words are
+    shifted. By default, that many agree for 98% of the pairs of runs that are only just similar
+    enough. Words that several documents had before are listed with at least one of them.
     """
     width = min_words - shingle_words + 1
     if not (shingle_words >= 1 and width >= 2 and 0 < min_similarity <= 1 <= min_votes <= hashes):
@@ -452,7 +486,7 @@ def repeated_passages(
         scratch.release(shared, held, slices)
 
         def open_windows(passages: DataFrame) -> DataFrame:
-            own = matches.drop("source_id", "shift", "holders")
+            own = matches.drop("source_id", "shift", "holders", "votes")
             return scratch.keep(_within(own, _still_open(marked, passages, search), ["doc_id"]))
 
         asking = open_windows(found)
@@ -468,8 +502,7 @@ def repeated_passages(
             return attach(rows, sizes, ["signature"])
 
         def compared(own: DataFrame, others: DataFrame) -> DataFrame:
-            votes = _all_matches(own, others)
-            pairs = scratch.keep(_covered(votes, ["doc_id", "source_id", "shift"], min_votes))
+            pairs = scratch.keep(_agreed(_all_matches(own, others), min_votes))
             both = tokens_of(pairs.select(F.explode(F.array("doc_id", "source_id"))))
             return scratch.keep(_verified(pairs, both, search))
 

@@ -98,6 +98,33 @@ def test_near_copies_go_although_fragments_hold_their_shingles_first(spark):
     assert {n: words for n, words in removed_words(spark, texts).items() if words} == expected
 
 
+def shifted_copies(count, around=30):
+    """Pairs of a shortest passage and its copy, with a word added or left out in turn."""
+    texts = []
+    for n in range(count):
+        longer = prose(f"shifted {n}", 51)
+        pair = [longer[:25] + longer[26:], longer]
+        texts += pair[::-1] if n % 2 else pair
+    return [prose(n, around) + words + prose([n], around) for n, words in enumerate(texts)]
+
+
+def test_an_added_or_missing_word_does_not_split_the_votes(spark):
+    texts = shifted_copies(400)
+    expected = {n: near_repeats(texts[n], texts[n - 1]) for n in range(1, len(texts), 2)}
+    found = {n: words for n, words in removed_words(spark, texts).items() if words}
+    assert all(expected.values()) and all(words == expected[n] for n, words in found.items())
+    assert len(found) >= 0.97 * len(expected)
+
+
+def test_shifted_copies_need_no_help_from_neighbouring_runs(spark):
+    texts = shifted_copies(400, around=0)
+    expected = {n: near_repeats(texts[n], texts[n - 1]) for n in range(1, len(texts), 2)}
+    found = {n: words for n, words in removed_words(spark, texts).items() if words}
+    assert all(expected.values())
+    assert all(len(words) >= 50 and words <= expected[n] for n, words in found.items())
+    assert len(found) >= 0.97 * len(expected)
+
+
 def test_no_documents(spark):
     assert drop_repeated_passages(frame(spark, [])).count() == 0
 
