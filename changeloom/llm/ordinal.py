@@ -5,10 +5,15 @@ An example of level k has the likelihood
     sigmoid(score - lower) * sigmoid(upper - score) * (1 - exp(lower - upper))
 
 where lower and upper are the thresholds around k. The last factor keeps the thresholds in order.
+
+Beside its dense features, an example may have any number of *marks*: features that are 0 or 1,
+given as the rows and columns of their ones. No matrix is made of those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 _MAX_STEPS = 100
@@ -17,23 +22,67 @@ _TOLERANCE = 1e-5
 # The lasso's corner is rounded off within this distance of 0, and weights near it are taken for 0.
 _CORNER = 1e-3
 _THRESHOLD_RIDGE = 1e-6
+_STEP_TOLERANCE = 1e-2
+NO_MARKS = np.zeros((2, 0), np.int64)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _scores(features: np.ndarray, marks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    (rows, columns), (count, dense) = marks, features.shape
+    return features @ weights[:dense] + np.bincount(rows, weights[dense:][columns], count)
+
+
+def _solve(times: Callable, roughly_solve: Callable, wanted: np.ndarray) -> np.ndarray:
+    """The vector that ``times`` turns into ``wanted``, by preconditioned conjugate gradients."""
+    solution, rest, direction = np.zeros(len(wanted)), wanted, roughly_solve(wanted)
+    error = at_first = rest @ direction
+    for _ in wanted:
+        if error <= _STEP_TOLERANCE * at_first:
+            break
+        image = times(direction)
+        length = error / (direction @ image)
+        solution, rest = solution + length * direction, rest - length * image
+        guess = roughly_solve(rest)
+        before, error = error, rest @ guess
+        direction = guess + error / before * direction
+    return solution
+
+
+def misfit_slopes(
+    features: np.ndarray,
+    levels: np.ndarray,
+    marks: np.ndarray,
+    weights: np.ndarray,
+    thresholds: np.ndarray,
+) -> np.ndarray:
+    """How fast the misfit of each example grows with its score."""
+    scores, fences = _scores(features, marks, weights), np.array([-np.inf, *thresholds, np.inf])
+    return sigmoid(scores - fences[levels + 1]) - sigmoid(fences[levels] - scores)
+
+
 def fit_cumulative_link(
-    features: np.ndarray, levels: np.ndarray, penalty: float
+    features: np.ndarray, levels: np.ndarray, penalty: float, marks: np.ndarray = NO_MARKS
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and the ascending thresholds for examples that have every level from 0 up."""
-    width, sizes = features.shape[1], np.bincount(levels)
+    """The weights and the ascending thresholds for examples that have every level from 0 up.
+
+    The weights of the ``marks`` follow those of the ``features``.
+    """
+    (rows, columns), dense = marks, features.shape[1]
+    width, sizes = dense + columns.max(initial=-1) + 1, np.bincount(levels)
+    unmarked = np.r_[:dense, width : width + len(sizes) - 1]
     above = np.eye(len(sizes), len(sizes) - 1)[levels]
     below = np.eye(len(sizes), len(sizes) - 1, -1)[levels]
     gaps_of, between = np.diff(np.eye(len(sizes) - 1), axis=0), sizes[1:-1]
 
+    def per_weight(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([values @ features, np.bincount(columns, values[rows])])
+
     def margins(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        scores, fences = features @ point[:width], np.array([-np.inf, *point[width:], np.inf])
+        scores = _scores(features, marks, point[:width])
+        fences = np.array([-np.inf, *point[width:], np.inf])
         return scores - fences[levels], fences[levels + 1] - scores, np.diff(point[width:])
 
     def loss(point: np.ndarray) -> float:
@@ -50,16 +99,26 @@ def fit_cumulative_link(
         squeeze = np.exp(-gaps) / -np.expm1(-gaps)
         low_curve, high_curve = too_low * (1 - too_low), too_high * (1 - too_high)
         lasso = penalty * point[:width] / np.hypot(point[:width], _CORNER)
-        of_weights = features.T @ (too_high - too_low) + lasso
+        of_weights = per_weight(too_high - too_low) + lasso
         of_thresholds = too_low @ below - too_high @ above - (between * squeeze) @ gaps_of
         curves = below * low_curve[:, None] + above * high_curve[:, None]
-        weights_block = features.T @ (features * (low_curve + high_curve)[:, None])
-        weights_block += np.diag(penalty / np.hypot(point[:width], corner))
+        curve, lasso_curve = low_curve + high_curve, penalty / np.hypot(point[:width], corner)
+        weights_block = features.T @ (features * curve[:, None]) + np.diag(lasso_curve[:dense])
         thresholds_block = gaps_of.T @ (gaps_of * (between * squeeze * (1 + squeeze))[:, None])
         thresholds_block += np.diag(curves.sum(axis=0) + _THRESHOLD_RIDGE)
         mixed = -features.T @ curves
-        hessian = np.block([[weights_block, mixed], [mixed.T, thresholds_block]])
-        return np.linalg.solve(hessian, np.concatenate([of_weights, of_thresholds]))
+        inverse = np.linalg.inv(np.block([[weights_block, mixed], [mixed.T, thresholds_block]]))
+        diagonal = np.bincount(columns, curve[rows]) + lasso_curve[dense:]
+
+        def times_hessian(vector: np.ndarray) -> np.ndarray:
+            scores, moves = _scores(features, marks, vector[:width]), vector[width:]
+            weights = per_weight(curve * scores - curves @ moves) + lasso_curve * vector[:width]
+            return np.concatenate([weights, thresholds_block @ moves - scores @ curves])
+
+        def roughly_solve(vector: np.ndarray) -> np.ndarray:
+            return np.insert(inverse @ vector[unmarked], dense, vector[dense:width] / diagonal)
+
+        return _solve(times_hessian, roughly_solve, np.concatenate([of_weights, of_thresholds]))
 
     shares = np.cumsum(sizes)[:-1] / len(levels)
     point = np.concatenate([np.zeros(width), np.log(shares / (1 - shares))])

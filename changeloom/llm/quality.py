@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.llm.arrays import bounds_of, distinct, find, flat, groups, lists, structs
-from changeloom.llm.ordinal import fit_cumulative_link, sigmoid
+from changeloom.llm.ordinal import NO_MARKS, fit_cumulative_link, misfit_slopes, sigmoid
 from changeloom.llm.rows import text_udf, with_fields
 from changeloom.llm.words import SPACE_AND_SIGNS, Words
 from changeloom.plans.joins import attach, broadcast_if_small
@@ -40,7 +40,9 @@ _MEASURES = _SHARES * (len(_KNOTS) - 1)
 # Shares are taken as if a text had this many more plain words, as those of a tiny one are noise.
 _PRIOR_WORDS = 4
 _WORD_BYTES = 6
-_MIN_EXAMPLES_PER_WORD = 3
+_WORDS_AT_FIRST = 1024
+# Slopes are added up as whole multiples of this, so that their order does not matter.
+_SLOPE_UNIT = 2.0**-32
 _FEATURES = "words array<long>, shape array<double>"
 
 
@@ -121,37 +123,59 @@ class QualityModel:
         return self.grade(packed, min_grade, **options).where("kept").select("original.*")
 
 
-def _telling_words(examples: DataFrame, sizes: dict[int, int], limit: int) -> list[int]:
-    """The words whose presence depends most on the grade, by the chi-squared statistic."""
-    everyone, holders = sum(sizes.values()), F.count("*")
-    deviations = (
-        (F.count_if(F.col("grade") == grade) - holders * (size / everyone)) ** 2 / size
-        for grade, size in sizes.items()
+def _wanted_words(presences: DataFrame, known: np.ndarray, penalty: float) -> np.ndarray:
+    """The next words, steepest first, whose weight would gain more than its ``penalty`` costs."""
+    taken = presences.sparkSession.createDataFrame(pa.table({"word": known}))
+    steepest = (
+        presences.groupBy("word")
+        .agg((F.abs(F.sum("slope")) * _SLOPE_UNIT).alias("gain"))
+        .where(F.col("gain") > penalty)
+        .join(F.broadcast(taken), "word", "left_anti")
+        .orderBy(F.desc("gain"), "word")
+        .limit(max(_WORDS_AT_FIRST, len(known)))
     )
-    statistic = F.try_divide(sum(deviations), holders * (everyone - holders))
-    best = (
-        examples.select("grade", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(holders.alias("holders"), statistic.alias("statistic"))
-        .where(F.col("holders") >= _MIN_EXAMPLES_PER_WORD)
-        .orderBy(F.desc("statistic"), "word")
-        .limit(limit)
-    )
-    return sorted(row.word for row in best.collect())
+    return np.sort(np.array([row.word for row in steepest.collect()], np.int64))
+
+
+def _fit(examples: DataFrame, table: pa.Table, penalty: float) -> QualityModel:
+    """The lasso over all words of the ``examples`` in ``table``, which is ordered by ``lot``.
+
+    A word weighs 0 as long as its gradient is within the penalty. So Spark sums the gradient of
+    every word, and those beyond the penalty join the fit, until none is left.
+    """
+    spark, lots = examples.sparkSession, table["lot"].to_numpy()
+    grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
+    if len(grades) < 2:
+        return QualityModel(grades.tolist(), [], [0.0] * _MEASURES, [], [])
+    shape = flat(table["shape"]).reshape(-1, _MEASURES)
+    words, marks = np.zeros(0, np.int64), NO_MARKS
+    while True:
+        weights, thresholds = fit_cumulative_link(shape, levels, penalty, marks)
+        slopes = misfit_slopes(shape, levels, marks, weights, thresholds) / _SLOPE_UNIT
+        slopes = spark.createDataFrame(pa.table({"lot": lots, "slope": slopes.astype(np.int64)}))
+        presences = examples.join(F.broadcast(slopes), "lot").withColumn("word", F.explode("words"))
+        if not len(new := _wanted_words(presences, words, penalty)):
+            break
+        wanted = F.broadcast(spark.createDataFrame(pa.table({"word": new})))
+        held = presences.join(wanted, "word").select("lot", "word").toArrow()
+        rows, columns = find(lots, held["lot"].to_numpy()), find(new, held["word"].to_numpy())
+        rows, columns = np.divmod(np.sort(rows * len(new) + columns), len(new))
+        words, marks = np.append(words, new), np.hstack([marks, [rows, len(words) + columns]])
+
+    used = np.flatnonzero(weights[_MEASURES:])
+    used = used[np.argsort(words[used])]
+    parts = grades, thresholds, weights[:_MEASURES], words[used], weights[_MEASURES + used]
+    return QualityModel(*(part.tolist() for part in parts))
 
 
 def fit_quality_model(
-    documents: DataFrame,
-    ratings: DataFrame,
-    max_examples: int = 20_000,
-    max_words: int = 256,
-    penalty: float = 1.0,
+    documents: DataFrame, ratings: DataFrame, max_examples: int = 20_000, *, penalty: float = 1.0
 ) -> QualityModel:
     """Fit a model to ``ratings``, which have a ``doc_id`` and an integer ``grade``.
 
     The examples are the different texts and grades of at most ``max_examples`` ratings, drawn by a
-    hash of their id. Spark picks the ``max_words`` most telling words of them, so the fit holds one
-    matrix of those two sizes. ``penalty`` is the strength of the lasso that prunes them further.
+    hash of their id. Any word of them can get a weight. ``penalty`` is the strength of the lasso,
+    which alone prunes them.
 
     Ratings with a null id or grade, or without a document, are ignored. A repeated rating counts
     once, and different grades for one document each count.
@@ -164,19 +188,5 @@ def fit_quality_model(
         texts = texts.withColumn("lot", F.xxhash64("text", "grade")).dropDuplicates(["lot"])
         features = F.inline(F.array(text_udf(_describe, _FEATURES)("text")))
         examples = scratch.keep(texts.select("lot", "grade", features))
-        sizes = dict(sorted(examples.groupBy("grade").count().collect()))
-        if len(sizes) < 2:
-            return QualityModel(list(sizes), [], [0.0] * _MEASURES, [], [])
-        words = np.array(_telling_words(examples, sizes, max_words), np.int64)
-        narrowed = examples.withColumn("words", F.array_intersect("words", F.lit(words)))
-        table = scratch.keep(narrowed).orderBy("lot").limit(max_examples).toArrow()
-
-    matrix = np.zeros((len(table), _MEASURES + len(words)))
-    matrix[:, :_MEASURES] = flat(table["shape"]).reshape(-1, _MEASURES)
-    holders = table["words"].combine_chunks().value_parent_indices().to_numpy()
-    matrix[holders, _MEASURES + find(words, flat(table["words"]))] = 1
-    grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
-    weights, thresholds = fit_cumulative_link(matrix, levels, penalty)
-    used = np.flatnonzero(weights[_MEASURES:])
-    parts = grades, thresholds, weights[:_MEASURES], words[used], weights[_MEASURES + used]
-    return QualityModel(*(part.tolist() for part in parts))
+        table = examples.drop("words").orderBy("lot").limit(max_examples).toArrow()
+        return _fit(examples, table, penalty)

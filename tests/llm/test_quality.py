@@ -28,6 +28,29 @@ def test_the_fit_recovers_weights_and_thresholds():
     assert fit_cumulative_link(features, levels, penalty=500)[0][2] == 0
 
 
+def test_marks_weigh_as_dense_features_do():
+    draw = np.random.default_rng(0)
+    features, ones = draw.normal(size=(5000, 2)), draw.random((5000, 30)) < 0.1
+    both = np.hstack([features, ones])
+    levels = np.searchsorted([-1, 1], both @ draw.normal(size=32) + draw.logistic(size=5000))
+    marked = fit_cumulative_link(features, levels, 1, np.array(np.nonzero(ones)))
+    dense = fit_cumulative_link(both, levels, 1)
+    assert np.concatenate(marked) == pytest.approx(np.concatenate(dense), abs=0.01)
+
+
+def test_every_telling_word_counts_however_many_there_are(spark):
+    # The insults are made up for the test.
+    insults = [f"insult{n:04}" for n in range(1500)]
+    others = [f"kindly{n:04}" for n in range(9000)]
+    texts = [f"{word} note{n:05}" for n, word in enumerate(insults * 6 + others)]
+    grades = [(n, TOXIC if text.startswith("insult") else CLEAN) for n, text in enumerate(texts)]
+    model = fit_quality_model(frame(spark, numbered(texts)), ratings(spark, grades))
+    unseen = numbered([f"{word} note99999" for word in [*insults, "kindly9999"]])
+    kept = model.select(frame(spark, unseen), CLEAN)
+    assert rows_of(kept.select("text")) == [("kindly9999 note99999",)]
+    assert len(model.words) == len(insults)
+
+
 def test_held_out_documents(spark, large_dir):
     documents, rated = read_table(spark, large_dir, "documents"), read_ratings(spark, large_dir)
     held_out = F.pmod(F.xxhash64(F.left("text", F.lit(200))), F.lit(4)) == 0
