@@ -9,13 +9,15 @@ The earliest holder of a signature may have only a part of a passage. Stretches
 although all their min-hashes occurred before are therefore looked up exactly, among all holders of
 their rarest signature.
 
-What is still open after that meets all earlier holders of its signatures, with one representative
-for stretches that are alike. Only stretches to which no source could add a word are spared this,
-such as those with too many tokens that nobody had before.
+A stretch is still open after that if some source could add a word to what was found. Such a source
+must hold one of a few rare tokens, the stretch's *anchors*, so documents do not meet merely because
+they share a frequent passage. The earliest holders of each anchor are tried first, and what remains
+open meets all others, with one representative for stretches that are alike.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from changeloom.llm.arrays import (
     STEP,
     bounds_of,
+    changes,
     distinct,
     find,
     flat,
@@ -45,10 +48,24 @@ from changeloom.llm.shards import dealt, summed
 from changeloom.llm.words import Words
 from changeloom.plans.joins import attach, broadcast_if_small
 from changeloom.plans.lineage import Scratch, materialize
+from changeloom.plans.ordered import top_per_group
 
 _SPANS = "array<struct<start: int, stop: int>>"
+_OPEN = pa.struct(
+    {
+        "start": pa.int32(),
+        "stop": pa.int32(),
+        "anchors": pa.list_(pa.int64()),
+        "crowd": pa.int64(),
+        "needs_repeats": pa.bool_(),
+    }
+)
+_ANCHOR = ["token", "needs_repeats"]
+# What is known of a token, and how two parts of the corpus add up.
+_FACTS = {"origins": np.minimum, "holders": np.add, "repeats": np.maximum}
 _SHARDS_PER_TASK = 4
 _STRETCHES_AT_ONCE = 4096
+_TOKENS_PER_LOT = 1 << 19
 _HOLDERS_AT_FIRST = 32
 _HOLDERS_PER_BAND = 256
 
@@ -58,6 +75,19 @@ def _set_sizes(stretches: np.ndarray) -> np.ndarray:
     return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
 
 
+def _folded(opens: np.ndarray, *facts: np.ndarray) -> dict[str, np.ndarray]:
+    """The ``_FACTS`` of each run of equal tokens."""
+    firsts, folds = np.flatnonzero(opens), zip(_FACTS.items(), facts)
+    return {name: fold.reduceat(values, firsts) for (name, fold), values in folds}
+
+
+def _numbered(opens: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The number of each token's run of equal ones, back in the place that it was sorted from."""
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(opens) - 1
+    return numbers
+
+
 @dataclass(frozen=True)
 class _Search:
     """What the tasks need to know. ``width`` is the number of tokens in a stretch."""
@@ -85,7 +115,8 @@ class _Search:
         firsts, lengths = np.repeat(bounds[:-1], counts), np.repeat(np.diff(bounds), counts)
         sizes = np.maximum(np.minimum(stops + self.width - 1, lengths) - starts, 0)
         tokens = lists(shingles[ranges(firsts + starts, sizes)], bounds_of(sizes))
-        return lists(structs(first=starts, tokens=tokens), bounds_of(counts))
+        more = starts + sizes < lengths
+        return lists(structs(first=starts, tokens=tokens, more=more), bounds_of(counts))
 
     def _trees(self, texts: pa.Array) -> Trees:
         return Trees(*Words(texts).shingles(self.shingle_words), self.width, self.trees)
@@ -138,53 +169,143 @@ class _Search:
         spans = {name: (end - bounds[rows[first]]).astype(np.int32) for name, end in ends.items()}
         return lists(structs(**spans), first.searchsorted(bounds))
 
+    def _rarest(self, ranks: np.ndarray, starts: np.ndarray, spare: np.ndarray) -> np.ndarray:
+        """The places of the lowest ``ranks`` in these stretches, one more than each can spare."""
+        found = []
+        for part in np.array_split(starts, 1 + len(starts) // _STRETCHES_AT_ONCE):
+            places = part[:, None] + np.arange(self.width)
+            limits = np.take_along_axis(np.sort(ranks[places]), spare[part, None], axis=1)
+            found.append(places[ranks[places] <= limits])
+        return np.concatenate(found)
+
+    def _spare(self, firsts: np.ndarray, leeway: np.ndarray) -> np.ndarray:
+        """How many of each stretch's known tokens a source may lack; -1 if none can be similar."""
+        novel = self._per_stretch(firsts & (leeway < 0))
+        spare = np.full(len(novel), -1)
+        for most in distinct(leeway[leeway >= 0]):
+            possible = self._per_stretch(firsts & (leeway < most)) <= most
+            spare[possible] = most - novel[possible]
+        return spare
+
+    def _gains(
+        self, spare: np.ndarray, leeway: np.ndarray, stays: np.ndarray, cuts: set[int]
+    ) -> Iterator[tuple[int, int, np.ndarray]]:
+        """The first and last stretch of each longest possible passage, and the words it would add.
+
+        One that extends a passage at one of the slice's ``cuts`` may be longer than it seems.
+        """
+        seen, starts = np.flatnonzero(leeway >= 0), np.flatnonzero(spare >= 0)
+        for start, stop in zip(*united(starts, starts + self.width)):
+            if len(marks := seen[slice(*seen.searchsorted([start, stop]))]):
+                gain = marks[0] + np.flatnonzero(stays[marks[0] : marks[-1] + self.shingle_words])
+                extends = not stays[start : stop + self.shingle_words - 1].all()
+                is_long = marks[-1] - marks[0] + 1 >= self.width
+                if len(gain) and (is_long or (extends and cuts & {start, stop})):
+                    yield start, stop - self.width, gain
+
+    def _anchored(
+        self,
+        firsts: np.ndarray,
+        leeway: np.ndarray,
+        holders: np.ndarray,
+        stays: np.ndarray,
+        cuts: set[int],
+    ) -> Iterator[tuple[int, int, np.ndarray]]:
+        """The ranges of stretches around the gaps that could be filled, and their anchors' places.
+
+        A gap's anchors are the cheaper of two sets, of each of which a source needs a token. One
+        has the rarest tokens of each stretch around the gap. The other has all tokens near it up
+        to the number of holders without which no word of the gap could be added.
+        """
+        seen, words = np.flatnonzero(leeway >= 0), self.width + self.shingle_words - 1
+        spare = self._spare(firsts, leeway)
+        if not (gains := list(self._gains(spare, leeway, stays, cuts))):
+            return
+
+        levels, needed = np.frexp(holders)[1], np.zeros(len(stays), int)
+        for level in distinct(levels[seen]):
+            frequent = np.where(levels >= level, leeway, -1)
+            for *_, gain in self._gains(self._spare(firsts, frequent), frequent, stays, cuts):
+                needed[gain] = level
+        ranks = holders + np.arange(len(holders)) / len(holders)
+        ranks[~firsts | (leeway < 0)] = np.inf
+        starts = np.flatnonzero(spare >= 0)
+
+        def anchors(gap: np.ndarray) -> np.ndarray:
+            around = starts[slice(*starts.searchsorted([gap[0] - words + 1, gap[-1] + 1]))]
+            near = seen[slice(*seen.searchsorted([gap[0] - 3 * words, gap[-1] + 3 * words]))]
+            rarest = np.intersect1d(near, self._rarest(ranks, around, spare))
+            rare = near[levels[near] <= needed[gap].max()]
+            return min(rarest, rare, key=lambda places: holders[places].sum())
+
+        for start, last, gain in gains:
+            gaps = np.split(gain, 1 + np.flatnonzero(np.diff(gain) > 1))
+            places = distinct(np.concatenate([anchors(gap) for gap in gaps]))
+            yield max(start, gain[0] - words + 1), min(last, gain[-1]) + 1, places
+
     def _open_in(
-        self, tokens: np.ndarray, seen: np.ndarray, repeats: int, passages: list[dict] | None
-    ) -> Iterator[tuple[int, int]]:
-        novel, words = np.zeros(len(tokens), bool), self.width + self.shingle_words - 1
-        novel[np.unique(tokens, return_index=True)[1]] = True
-        novel[seen] = False
-        starts = np.flatnonzero(self._per_stretch(novel) <= self.most_novel(repeats))
-        stays = np.ones(len(tokens) + self.shingle_words - 1, bool)
+        self,
+        tokens: np.ndarray,
+        leeway: np.ndarray,
+        holders: np.ndarray,
+        first: int,
+        more: bool,
+        passages: list[dict] | None,
+    ) -> Iterator[tuple]:
+        seen, stays = np.flatnonzero(leeway >= 0), np.ones(len(tokens) + self.shingle_words, bool)
         for passage in passages or ():
             stays[max(passage["start"], 0) : passage["stop"]] = False
-        for start, stop in zip(*united(starts, starts + self.width)):
-            marks, last = seen[(start <= seen) & (seen < stop)], stop - self.width
-            if len(marks):
-                gain = marks[0] + np.flatnonzero(stays[marks[0] : marks[-1] + self.shingle_words])
-                extends = not stays[start : last + words].all()
-                if len(gain) and (extends or marks[-1] - marks[0] + 1 >= self.width):
-                    yield max(start, gain[0] - words + 1), min(last, gain[-1]) + 1
+        if not stays[seen[0] : seen[-1] + self.shingle_words].any():
+            return
+        firsts = np.zeros(len(tokens), bool)
+        firsts[np.unique(tokens, return_index=True)[1]] = True
+        cuts = {end for end, is_cut in ((0, first > 0), (len(tokens), more)) if is_cut}
+        usual = self.most_novel(0)
+        for most in {usual, int(leeway.max())}:
+            limited = np.minimum(leeway, most)
+            for *span, places in self._anchored(firsts, limited, holders, stays, cuts):
+                yield *span, distinct(tokens[places]), holders[places].sum(), most > usual
 
     def still_open(
-        self, slices: pa.Array, seen: pa.Array, repeats: pa.Array, passages: pa.Array
+        self, slices: pa.Array, leeway: pa.Array, holders: pa.Array, *details: pa.Array
     ) -> pa.Array:
-        """Per slice, the ranges of stretches in which some source might add to its ``passages``.
+        """Per slice, the ranges of stretches in which some source might add to its passages.
 
-        At best, a source shares all the tokens that were ``seen`` in earlier documents.
+        At best, a source shares all the tokens that earlier documents have. Each range comes with
+        its ``anchors`` and the ``crowd`` of their holders. A source that repeats its own tokens may
+        lack more of a stretch, so those have ranges of their own, marked ``needs_repeats``.
         """
-        columns = (
-            groups(flat(column), bounds_of(pc.list_value_length(column).to_numpy()))
-            for column in (slices, seen)
-        )
-        rows = zip(*columns, repeats.to_pylist(), passages.to_pylist())
-        spans = [list(self._open_in(*row)) for row in rows]
-        return pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})))
-
-    def kinds(self, slices: pa.Array, common: pa.Array) -> pa.Array:
+        bounds = bounds_of(pc.list_value_length(slices).to_numpy())
+        columns = (groups(flat(column), bounds) for column in (slices, leeway, holders))
+        rows = zip(*columns, *(column.to_pylist() for column in details))
+        return pa.array([list(self._open_in(*row)) for row in rows], pa.list_(_OPEN))
+
+    def sorted_tokens(self, slices: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All tokens in ascending order, their places, and the most repeats of a stretch there."""
+        sizes = pc.list_value_length(slices).to_numpy()
+        tokens, bounds = flat(slices).view(np.uint64), bounds_of(sizes)
+        order, rows = np.argsort(tokens, kind="stable"), np.repeat(np.arange(len(sizes)), sizes)
+        tokens, places, again = tokens[order], np.arange(len(tokens)), np.zeros(len(tokens), bool)
+        is_near = ~changes(rows[order]) & (np.diff(order, prepend=0) < self.width)
+        again[order] = is_near & ~changes(tokens)
+        before = bounds_of(again)
+        repeats = before[np.minimum(places + self.width, bounds[rows + 1])]
+        return tokens, order, repeats - before[np.maximum(places - self.width + 1, bounds[rows])]
+
+    def kinds(self, slices: pa.Array, holders: pa.Array) -> pa.Array:
         """Per slice, the stretches that could be a source, with a hash of what others see of them.
 
-        Of a token that is not among the ``common`` ones and occurs once, it matters only where it
-        stands and whether it takes a min-hash.
+        Of a token that has no other ``holders`` and occurs once, it matters only where it stands
+        and whether it takes a min-hash.
         """
-        sizes, counts = (pc.list_value_length(column).to_numpy() for column in (slices, common))
+        sizes = pc.list_value_length(slices).to_numpy()
         tokens, bounds = flat(slices).view(np.uint64), bounds_of(sizes)
         rows = np.repeat(np.arange(len(sizes)), sizes)
         tagged = tokens + rows.astype(np.uint64)
         _, firsts, times = np.unique(tagged, return_index=True, return_counts=True)
         lone = np.zeros(len(tokens), bool)
         lone[firsts[times == 1]] = True
-        lone[np.repeat(bounds[:-1], counts) + flat(common)] = False
+        lone &= flat(holders) == 1
 
         starts = ranges(bounds[:-1], sizes - self.width + 1)
         starts = starts[self._per_stretch(lone)[starts] <= self.most_novel(self.width)]
@@ -221,7 +342,8 @@ def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame
     along = Window.partitionBy(*keys).orderBy("start")
     inside, was_inside = F.col("total") >= depth, F.col("total") - F.col("change") >= depth
     return (
-        intervals.select(*keys, ends)
+        intervals.repartition(*keys)
+        .select(*keys, ends)
         .groupBy(*keys, "start")
         .agg(F.sum("change").alias("change"))
         .where(F.col("change") != 0)
@@ -321,48 +443,94 @@ def _exact_repeats(
 
 
 def _slices(texts: DataFrame, spans: DataFrame, search: _Search) -> DataFrame:
-    """``key, first, tokens, slice``: the tokens of the stretches in each of the ``spans``."""
+    """The ``tokens`` of each span's stretches, from the ``first``, and whether ``more`` follow."""
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    cut = text_udf(search.slices, "array<struct<first: int, tokens: array<long>>>")
+    cut = text_udf(search.slices, "array<struct<first: int, tokens: array<long>, more: boolean>>")
     chosen = attach(texts, broadcast_if_small(spans), ["doc_id"])
     slices = chosen.select(document_key(), F.inline(cut("text", "spans")))
     slices = slices.where(F.size("tokens") >= search.width)
-    return slices.withColumn("slice", F.xxhash64("key", "first"))
+    doc_id = F.col("key.doc_id").cast("long")
+    return slices.withColumns({"slice": F.xxhash64("key", "first"), "doc_id": doc_id})
+
 
+def _marked(slices: DataFrame, tokens: int, search: _Search) -> DataFrame:
+    """Add each token's number of ``holders``, and its ``leeway``: -1 if none of them is earlier.
 
-def _marked(slices: DataFrame) -> DataFrame:
-    """Add the places of tokens in ``common`` with other documents, and ``seen`` in earlier ones.
+    Otherwise it is how many tokens a similar stretch with this one can lack, given its repeats.
+    A token is ``repetitive`` where the slice's own repeats add to that.
 
-    No slice that has one of those tokens repeats more than ``repeats`` of its own.
+    A *lot* of documents asks the shards once for each of its tokens, so that none is a hot key.
     """
-    repeats = (F.size("tokens") - F.size(F.array_distinct("tokens"))).alias("repeats")
-    each = slices.select("slice", "key.doc_id", "tokens", repeats)
-    each = each.select("*", F.posexplode("tokens").alias("place", "token")).drop("tokens")
-    ids = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
-    most = F.max("repeats").alias("repeats")
-    origins = each.groupBy("token").agg(*ids, most).where("source_id < last_id")
-    earlier = F.when(F.col("source_id") < F.col("doc_id"), F.col("place"))
-    seen = F.sort_array(F.collect_list(earlier)).alias("seen")
-    marks = attach(each.drop("repeats"), origins, ["token"]).groupBy("slice")
-    return slices.join(marks.agg(F.collect_list("place").alias("common"), seen, most), "slice")
+    lots = max(math.ceil(tokens / _TOKENS_PER_LOT), 1)
+    most_novel = np.array([search.most_novel(n) for n in range(search.width + 1)], np.int32)
+
+    def ask(lot: pa.Table) -> pa.Table:
+        lot = lot.sort_by("doc_id")
+        hashes, order, repeats = search.sorted_tokens(lot["tokens"])
+        sizes, opens = pc.list_value_length(lot["tokens"]).to_numpy(), changes(hashes)
+        ids = np.repeat(lot["doc_id"].to_numpy(), sizes)[order]
+        holders = (opens | changes(ids)).astype(np.int64)
+        rows = dealt(hashes[opens], lots, **_folded(opens, ids, holders, repeats[order]))
+        return rows.append_column("lot", pa.repeat(lot["lot"][0], len(rows)))
+
+    def answer(rows: pa.Table) -> pa.Table:
+        hashes = flat(rows["hash"])
+        order = np.argsort(hashes)
+        opens = changes(hashes[order])
+        numbers = _numbered(opens, order)
+        facts = _folded(opens, *(flat(rows[name])[order] for name in _FACTS))
+        bounds = bounds_of(pc.list_value_length(rows["hash"]).to_numpy())
+        answers = {name: lists(values[numbers], bounds) for name, values in facts.items()}
+        return pa.table({"asker": rows["lot"], "shard": rows["shard"], **answers})
+
+    def mark(lot: pa.Table, answers: pa.Table) -> pa.Table:
+        hashes, order, own_repeats = search.sorted_tokens(lot["tokens"])
+        numbers, answers = _numbered(changes(hashes), order), answers.sort_by("shard")
+        origins, holders, repeats = (flat(answers[name])[numbers] for name in _FACTS)
+        sizes = pc.list_value_length(lot["tokens"]).to_numpy()
+        seen = origins < np.repeat(lot["doc_id"].to_numpy(), sizes)
+        marks = {
+            "holders": holders,
+            "leeway": np.where(seen, most_novel.take(repeats, mode="clip"), -1),
+            "repetitive": most_novel.take(own_repeats, mode="clip") > most_novel[0],
+        }
+        for name, values in marks.items():
+            lot = lot.append_column(name, lists(values, bounds_of(sizes)))
+        return lot
+
+    slices = slices.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(lots)))
+    arrays = ", ".join(f"{name} array<long>" for name in _FACTS)
+    asked = slices.select("lot", "doc_id", "tokens").groupBy("lot")
+    asked = asked.applyInArrow(ask, f"shard long, hash array<long>, {arrays}, lot long")
+    answered = asked.groupBy("shard").applyInArrow(answer, f"asker long, shard long, {arrays}")
+    added = "holders array<long>, leeway array<int>, repetitive array<boolean>"
+    both = slices.groupBy("lot").cogroup(answered.groupBy("asker"))
+    return both.applyInArrow(mark, f"{slices.schema.toDDL()}, {added}")
+
+
+def _among(rows: DataFrame, chosen: DataFrame, *key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``chosen``."""
+    return attach(rows, broadcast_if_small(chosen.select(*key).distinct()), key, "left_semi")
 
 
 def _still_open(marked: DataFrame, passages: DataFrame, search: _Search) -> DataFrame:
-    """The ranges of stretches in which a further source might add words to the ``passages``."""
+    """The ranges of stretches in which a holder of their ``anchors`` might add to ``passages``."""
     found = passages.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("found"))
     first, words = F.col("first"), F.size("tokens") + (search.shingle_words - 1)
     near = F.filter("found", lambda p: (p.start < first + words) & (first < p.stop))
     moved = F.transform(near, lambda p: F.struct(p.start - first, p.stop - first)).cast(_SPANS)
-    slices = marked.join(found, "key", "left").withColumn("found", moved)
-    spans = F.inline(text_udf(search.still_open, _SPANS)("tokens", "seen", "repeats", "found"))
+    slices = marked.where(F.array_max("leeway") >= 0)
+    slices = slices.join(broadcast_if_small(found), "key", "left").withColumn("found", moved)
+    fields = "start: int, stop: int, anchors: array<long>, crowd: long, needs_repeats: boolean"
+    spans = text_udf(search.still_open, f"array<struct<{fields}>>")
+    spans = F.inline(spans("tokens", "leeway", "holders", "first", "more", "found"))
     ends = {name: first + F.col(name) for name in ("start", "stop")}
-    spans = slices.select("key.doc_id", "first", spans).withColumns(ends | {"votes": F.lit(1)})
-    return _covered(spans, ["doc_id"], 1)
+    return slices.select("slice", "key.doc_id", "first", spans).withColumns(ends).drop("first")
 
 
 def _representatives(marked: DataFrame, search: _Search) -> DataFrame:
     """The ranges of stretches that are the earliest of their kind."""
-    kinds = text_udf(search.kinds, "array<struct<place: int, kind: long>>")("tokens", "common")
+    kinds = text_udf(search.kinds, "array<struct<place: int, kind: long>>")("tokens", "holders")
     start = (F.col("first") + F.col("place")).alias("start")
     earliest = (
         marked.select("key.doc_id", "first", F.inline(kinds))
@@ -374,25 +542,45 @@ def _representatives(marked: DataFrame, search: _Search) -> DataFrame:
     return _covered(earliest, ["doc_id"], 1)
 
 
-def _all_matches(windows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each window with all earlier ``sources`` of its signature, which has so many ``holders``.
-
-    The sources are dealt into bands, so that many tasks share a frequent signature.
+def _holders(
+    anchors: DataFrame, marked: DataFrame, search: _Search, scratch: Scratch, limit: int | None
+) -> DataFrame:
+    """Each anchor with the ``source_id`` of its ``limit`` earliest holders, or of all kinds."""
+    repetitive = F.col("repetitive")[F.col("place")].alias("repetitive")
+    each = marked.select("*", F.posexplode("tokens").alias("place", "token"))
+    each = each.select("slice", "key.doc_id", "first", "place", "token", repetitive)
+    serves = F.when(F.col("repetitive"), F.lit([False, True])).otherwise(F.lit([False]))
+    held = _among(each.withColumn("needs_repeats", F.explode(serves)), anchors, *_ANCHOR)
+    if limit:
+        held = top_per_group(held, _ANCHOR, ["doc_id"], limit)
+    else:
+        held, stop = scratch.keep(held), F.col("first") + F.col("place") + 1
+        spans = _representatives(_among(marked, held, "slice"), search)
+        held = held.withColumns({"start": stop - search.width, "stop": stop})
+        held = _within(held, spans, ["doc_id"])
+    return scratch.keep(held.select(*_ANCHOR, F.col("doc_id").alias("source_id")).distinct())
+
+
+def _pairs(anchors: DataFrame, sources: DataFrame) -> DataFrame:
+    """``doc_id, source_id``: each document with the earlier ``sources`` of its ``anchors``.
+
+    The sources are dealt into bands, so that many tasks share a frequent anchor.
     """
-    bands = F.ceil(F.col("holders") / _HOLDERS_PER_BAND)
-    sources = sources.select(
-        "signature",
-        F.pmod(F.xxhash64("doc_id"), bands).alias("band"),
-        F.col("doc_id").alias("source_id"),
-        F.col("centre").alias("theirs"),
-    )
+    bands = sources.groupBy(*_ANCHOR).agg(F.ceil(F.count("*") / _HOLDERS_PER_BAND).alias("bands"))
+    own, theirs = (attach(rows, bands, _ANCHOR) for rows in (anchors, sources))
+    own = own.withColumn("band", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
+    theirs = theirs.withColumn("band", F.pmod(F.xxhash64("source_id"), "bands"))
+    pairs = attach(own, theirs.hint("merge"), [*_ANCHOR, "band"])
+    return pairs.where("source_id < doc_id").select("doc_id", "source_id").distinct()
+
+
+def _matches_of(pairs: DataFrame, windows: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each window with those of its signature in the sources that its document is paired with."""
+    theirs = F.col("doc_id").alias("source_id"), F.col("centre").alias("theirs")
+    sources = _among(holders.select("signature", *theirs), pairs, "source_id")
     shift = (F.col("theirs") - F.col("centre")).alias("shift")
-    banded = windows.withColumn("band", F.explode(F.sequence(F.lit(0), bands - 1)))
-    return (
-        attach(banded, sources.hint("merge"), ["signature", "band"])
-        .where(F.col("source_id") < F.col("doc_id"))
-        .select("doc_id", "source_id", shift, "start", "stop")
-    )
+    both = attach(attach(pairs, windows, ["doc_id"]), sources, ["source_id", "signature"])
+    return both.select("doc_id", "source_id", shift, "start", "stop")
 
 
 def _agreed(matches: DataFrame, min_votes: int) -> DataFrame:
@@ -481,38 +669,28 @@ def repeated_passages(
         signatures = _within(matches, unsettled, ["doc_id"]).select("signature").distinct()
         holders = scratch.keep(attach(shared, signatures, ["signature"], "left_semi"))
         held = scratch.keep(_covered(holders.withColumn("votes", F.lit(1)), ["doc_id"], min_votes))
-        slices = scratch.keep(_slices(texts, held, search))
-        marked = scratch.keep(_marked(slices))
+        slices, size = scratch.keep_measuring(_slices(texts, held, search), F.sum(F.size("tokens")))
+        marked = scratch.keep(_marked(slices, size or 0, search))
         scratch.release(shared, held, slices)
 
-        def open_windows(passages: DataFrame) -> DataFrame:
-            own = matches.drop("source_id", "shift", "holders", "votes")
-            return scratch.keep(_within(own, _still_open(marked, passages, search), ["doc_id"]))
-
-        asking = open_windows(found)
-        asked = attach(holders, asking.select("signature").distinct(), ["signature"], "left_semi")
-        asked = scratch.keep(asked)
-        theirs = marked.join(asked, F.col("key.doc_id") == F.col("doc_id"), "left_semi")
-        spans = _representatives(theirs, search)
-        sources = _within(asked, spans, ["doc_id"]).select("signature", "doc_id", "centre")
-        sources = scratch.keep(sources.distinct())
-        sizes = scratch.keep(sources.groupBy("signature").agg(F.count("*").alias("holders")))
-
-        def sized(rows: DataFrame) -> DataFrame:
-            return attach(rows, sizes, ["signature"])
-
-        def compared(own: DataFrame, others: DataFrame) -> DataFrame:
-            pairs = scratch.keep(_agreed(_all_matches(own, others), min_votes))
-            both = tokens_of(pairs.select(F.explode(F.array("doc_id", "source_id"))))
-            return scratch.keep(_verified(pairs, both, search))
+        def compared(spans: DataFrame, limit: int | None) -> DataFrame:
+            anchors = spans.select("doc_id", "needs_repeats", F.explode("anchors").alias("token"))
+            pairs = scratch.keep(_pairs(anchors, _holders(anchors, marked, search, scratch, limit)))
+            own = _among(matches, spans, "doc_id").drop("source_id", "shift", "holders", "votes")
+            joined = _covered(spans.withColumn("votes", F.lit(1)), ["doc_id"], 1)
+            votes = _matches_of(pairs, _within(own, joined, ["doc_id"]), holders)
+            agreed = scratch.keep(_agreed(votes, min_votes))
+            both = tokens_of(agreed.select(F.explode(F.array("doc_id", "source_id"))))
+            return scratch.keep(_verified(agreed, both, search))
 
         # A few holders settle most of a crowd of near copies, so that only the rest meets them all.
-        if (sized(asking).agg(F.avg("holders")).first()[0] or 0) > 2 * _HOLDERS_AT_FIRST:
-            lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
-            few = sized(sources).where(lot * F.col("holders") <= _HOLDERS_AT_FIRST)
-            found = found.union(compared(sized(asking), few))
-            asking = open_windows(found)
-        found = found.union(compared(sized(asking), sized(sources)))
+        per_anchor = F.try_divide(F.sum("crowd"), F.sum(F.size("anchors")))
+        spans, crowd = scratch.keep_measuring(_still_open(marked, found, search), per_anchor)
+        if (crowd or 0) > 2 * _HOLDERS_AT_FIRST:
+            found = found.union(compared(spans, _HOLDERS_AT_FIRST))
+            spans = scratch.keep(_still_open(_among(marked, spans, "slice"), found, search))
+        if not spans.isEmpty():
+            found = found.union(compared(spans, None))
         earliest = F.min("source_id").alias("source_id")
         return materialize(found.groupBy("key", "start", "stop").agg(earliest))
 

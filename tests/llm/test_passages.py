@@ -1,10 +1,12 @@
 """Repeated passages go from later documents, and nothing else does."""
 
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 
 from changeloom.llm import queries
-from changeloom.llm.passages import drop_repeated_passages
+from changeloom.llm.passages import _verified, drop_repeated_passages
 from tests.llm.corpus import altered, frame, numbered, odd_rows, prose, runs, words_of
 from tests.support import rows_of
 
@@ -125,6 +127,21 @@ def test_shifted_copies_need_no_help_from_neighbouring_runs(spark):
     assert len(found) >= 0.97 * len(expected)
 
 
+def test_the_holders_of_a_frequent_passage_are_not_compared_in_all_pairs(spark):
+    texts = [[f"before{n // 2}", *SHARED[:48], f"after{(n + 1) // 2}"] for n in range(300)]
+    counts = []
+
+    def counting(candidates, *others):
+        counts.append(candidates.count())
+        return _verified(candidates, *others)
+
+    with mock.patch("changeloom.llm.passages._verified", counting):
+        found = removed_words(spark, [*texts, altered(texts[250], 25), texts[200]])
+    whole = set(range(50))
+    assert {n: words for n, words in found.items() if words} == {300: whole, 301: whole}
+    assert sum(counts) < 10 * len(texts)
+
+
 def test_no_documents(spark):
     assert drop_repeated_passages(frame(spark, [])).count() == 0
 
