@@ -1,8 +1,13 @@
-"""Which subjects are being edited, by the categories that pages are filed in."""
+"""Which subjects are being edited, by the categories that pages are filed in.
+
+A busy page is in many categories, so its edits are never paired with them. Instead an instant has a
+``place``, the number of the page's edits before it. What a category gets from a page on one day is
+then a *part*: the places from ``start`` up to ``stop``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeloom.functions.events import has_page, is_edit
@@ -10,9 +15,14 @@ from changeloom.functions.times import MINUTE, slot_number
 from changeloom.operators.timeline import timed
 from changeloom.plans.joins import attach
 from changeloom.plans.lineage import materialize
-from changeloom.plans.ordered import with_running
+from changeloom.plans.ordered import filter_by_predecessors, number_block, with_running
 from changeloom.schema import PAGE
 
+_KEY = ["event_day", "domain", "category"]
+_PAGE_DAY = [*PAGE, "event_day"]
+_PART = [*_PAGE_DAY, "start", "stop"]
+# The editors of a part with fewer edits are listed for each category that has it.
+_LARGE_PART = 128
 # The summary with which a wiki announces a change of membership. A title ends at the first "]]".
 _FILING = r"(?s)\A(?>\[\[:(.*?)\]\]) (filed here|taken out)"
 
@@ -28,35 +38,136 @@ def filings(events: DataFrame) -> DataFrame:
     )
 
 
+def _places(edits: DataFrame, filed: DataFrame) -> DataFrame:
+    """The ``place`` of each instant at which a page was edited or filed."""
+    instants = edits.unionByName(filed, allowMissingColumns=True).groupBy(*PAGE, "event_time")
+    instants = instants.agg(F.zeroifnull(F.sum("count")).alias("count"))
+    block = slot_number("event_time", MINUTE)
+    running = with_running(
+        instants, "place", "sum", F.col("count"), keys=PAGE, block=block, order=["event_time"]
+    )
+    return running.select(*PAGE, "event_time", (F.col("place") - F.col("count")).alias("place"))
+
+
+def _parts(edits: DataFrame, filed: DataFrame) -> DataFrame:
+    """Each unbroken membership of a page in a ``category``, cut into the days that have edits."""
+    keys, block = [*PAGE, "category"], slot_number("event_time", MINUTE)
+    turns = F.col("taken_out") != F.coalesce("previous_1.taken_out", F.lit(True))
+    changes = filter_by_predecessors(
+        filed, turns, keys=keys, order=["event_time", "taken_out"], blocks=[block]
+    )
+    backwards = changes.withColumn("age", -F.unix_micros("event_time"))
+    memberships = filter_by_predecessors(
+        backwards, ~F.col("taken_out"), keys=keys, order=["age", "place"], blocks=[-block]
+    )
+    ends = F.min("place").alias("start"), (F.min("place") + F.sum("count")).alias("stop")
+    overlap = {"start": F.greatest("start", "place"), "stop": F.least("stop", "previous_1.place")}
+    parts = attach(memberships, edits.groupBy(*_PAGE_DAY).agg(*ends), PAGE).withColumns(overlap)
+    return parts.where(F.col("start") < F.col("stop")).select(*_PART, "category")
+
+
+def _branches(number: str, digit: int, reach: Column) -> Column:
+    """The binary prefixes of ``number`` before each such ``digit``, as far up as ``reach`` goes.
+
+    If a < b, then a's branches for 0 and b's for 1 share exactly one; otherwise they share none.
+    """
+    levels = F.sequence(F.lit(0), F.length(F.bin(reach)) - 1)
+    return F.transform(
+        F.filter(levels, lambda level: F.getbit(number, level) == digit),
+        lambda n: F.concat_ws("/", n, F.call_function("shiftright", F.col(number), n + 1)),
+    )
+
+
+def _editor_counts(parts: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each of the different ``parts`` with its number of ``editors``, who are not listed.
+
+    It counts the visits in the part whose user's previous one, if any, lies before its start. Those
+    share one branch with the start, so running counts along the branches give the number.
+    """
+    previous, first_visit = F.col("previous"), F.array(F.lit(""))
+    of_user = Window.partitionBy(*_PAGE_DAY, "user").orderBy("place")
+    later_visit = _branches("previous", 0, previous.bitwiseXOR(F.col("place")))
+    branches = F.when(previous.isNull(), first_visit).otherwise(later_visit)
+    counted = (
+        attach(visits, parts.select(*_PAGE_DAY).distinct(), _PAGE_DAY, "left_semi")
+        .withColumn("previous", F.lag("place").over(of_user))
+        .select(*_PAGE_DAY, "place", F.explode(branches).alias("branch"))
+        .groupBy(*_PAGE_DAY, "place", "branch")
+        .count()
+    )
+    branches = F.concat(first_visit, _branches("start", 1, F.col("start")))
+    ends = F.stack(F.lit(2), "start", F.lit(-1), "stop", F.lit(1)).alias("place", "sign")
+    asking = parts.withColumn("branch", F.explode(branches)).select("*", ends)
+    running = with_running(
+        asking.unionByName(counted, allowMissingColumns=True),
+        "before",
+        "sum",
+        F.zeroifnull("count"),
+        keys=[*_PAGE_DAY, "branch"],
+        block=number_block("place"),
+        order=["place", F.isnull("sign")],
+    )
+    editors = F.sum(F.col("sign") * F.col("before")).alias("editors")
+    return running.where(F.col("sign").isNotNull()).groupBy(*_PART).agg(editors)
+
+
+def _further_editors(parts: DataFrame, visits: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``, each ``user`` who is in one of the ``parts`` but not in the ``main`` one."""
+    place = F.col("place")
+    first, last = (F.floor(end / _LARGE_PART) for end in (F.col("start"), F.col("stop") - 1))
+    blocks = parts.withColumn("block", F.explode(F.sequence(first, last)))
+    in_blocks = visits.withColumn("block", F.floor(place / _LARGE_PART))
+    listed = attach(blocks, in_blocks, [*_PAGE_DAY, "block"])
+    listed = listed.where((F.col("start") <= place) & (place < F.col("stop")))
+    listed = listed.select(*keys, "user", "main.title", "main.start", "main.stop").distinct()
+    same = [F.col(f"listed.{name}") == F.col(f"visit.{name}") for name in [*_PAGE_DAY, "user"]]
+    in_main = [*same, F.col("start") <= place, place < F.col("stop")]
+    further = listed.alias("listed").join(visits.alias("visit"), in_main, "left_anti")
+    return further.select(*keys, "user")
+
+
+def _editors(parts: DataFrame, visits: DataFrame) -> DataFrame:
+    """Numbers of ``editors`` that add up to the distinct ones of each category and day.
+
+    Its large parts are its ``core``, which is worked out once for all categories that share it. The
+    editors of the largest, ``main`` part are only counted, and the other parts add their own.
+    """
+    size, core = F.col("stop") - F.col("start"), ["event_day", "domain", "core"]
+    part = F.struct(size.alias("size"), "title", "start", "stop")
+    large, small = parts.where(size >= _LARGE_PART), parts.where(size < _LARGE_PART)
+    name = F.sha2(F.to_json(F.sort_array(F.collect_list(part))), 256)
+    cores = materialize(large.groupBy(*_KEY).agg(name.alias("core"), F.max(part).alias("main")))
+    mains = cores.select(*_KEY, "main.*")
+    of_main = attach(mains, _editor_counts(mains.select(*_PART).distinct(), visits), _PART)
+
+    others = attach(large, cores, _KEY).where(part != F.col("main")).drop("category").distinct()
+    in_core = materialize(_further_editors(others, visits, core))
+    beyond = _further_editors(attach(small, cores, _KEY, "left"), visits, [*_KEY, "core"])
+    beyond = beyond.join(in_core, [*core, "user"], "left_anti")
+    count = F.count("*").alias("editors")
+    of_core = attach(cores, in_core.groupBy(*core).agg(count), core).select(*_KEY, "editors")
+    return beyond.groupBy(*_KEY).agg(count).union(of_core).union(of_main.select(*_KEY, "editors"))
+
+
 def category_activity(events: DataFrame) -> DataFrame:
     """The edits, pages and editors of each category and day, by membership at the time of the edit.
 
-    The instants at which a page was edited are merged into the filings of each of its categories,
-    and each takes over the latest before it. So an edit meets a category once, however often the
-    page went in and out.
+    Counts are exact. An edit counts for a category once, however often the page went in and out.
     """
     filed = materialize(filings(events))
     edits = timed(events.where(is_edit() & has_page()))
-    edits = materialize(edits.groupBy(*PAGE, "event_time", "event_day", "user").count())
-    categories = filed.where(~F.col("taken_out")).select(*PAGE, "category").distinct()
-    instants = attach(edits.select(*PAGE, "event_time").distinct(), categories, PAGE)
-    is_instant = F.isnull("taken_out")
-    timeline = with_running(
-        instants.unionByName(filed, allowMissingColumns=True),
-        "latest",
-        "max",
-        F.when(~is_instant, F.struct("event_time", "taken_out")),
-        keys=[*PAGE, "category"],
-        block=slot_number("event_time", MINUTE),
-        order=["event_time", is_instant],
-    )
-    belonging = timeline.where(is_instant & ~F.col("latest.taken_out"))
+    edits = attach(edits, filed.select(*PAGE).distinct(), PAGE, "left_semi")
+    edits = materialize(edits.groupBy(*_PAGE_DAY, "event_time", "user").count())
+    places, instant = materialize(_places(edits, filed)), [*PAGE, "event_time"]
+    edits = materialize(attach(edits, places, instant).drop("event_time"))
+    parts = materialize(_parts(edits, attach(filed, places, instant)))
+    editors = _editors(parts, edits.where(F.col("user").isNotNull()).drop("count"))
     return (
-        attach(edits, belonging, [*PAGE, "event_time"])
-        .groupBy("event_day", "domain", "category")
+        parts.unionByName(editors, allowMissingColumns=True)
+        .groupBy(*_KEY)
         .agg(
-            F.sum("count").alias("edit_count"),
+            F.sum(F.col("stop") - F.col("start")).alias("edit_count"),
             F.count_distinct("title").alias("pages"),
-            F.count_distinct("user").alias("editors"),
+            F.zeroifnull(F.sum("editors")).alias("editors"),
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import Path
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.duckdb_sql import with_used
+from changeloom.plans.lineage import Scratch
 from changeloom.schema import EVENT_SCHEMA
 from changeloom.sources.topics import Topic
 from tests.awkward import SCHEMAS
@@ -145,3 +146,32 @@ def final_plan(frame: DataFrame) -> str:
     with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
         frame.collect()
         return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+
+
+def _metric_values(node, name: str) -> Iterator[int]:
+    if node.metrics().contains(name):
+        yield node.metrics().apply(name).value()
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        yield from _metric_values(node.executedPlan(), name)
+    if kind.endswith("QueryStageExec"):
+        yield from _metric_values(node.plan(), name)
+    for index in range(node.children().size()):
+        yield from _metric_values(node.children().apply(index), name)
+
+
+def rows_and_metric(query: Callable[[], DataFrame], name: str) -> tuple[list[tuple], list[int]]:
+    """The rows of a query, and a metric of each of its steps, also those behind written copies."""
+    values, keep = [], Scratch.keep
+
+    def run(frame: DataFrame) -> list[tuple]:
+        rows = rows_of(frame)
+        values.extend(_metric_values(frame._jdf.queryExecution().executedPlan(), name))
+        return rows
+
+    def run_and_keep(scratch: Scratch, frame: DataFrame) -> DataFrame:
+        run(frame)
+        return keep(scratch, frame)
+
+    with mock.patch.object(Scratch, "keep", run_and_keep):
+        return run(query()), values
