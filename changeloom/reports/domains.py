@@ -6,6 +6,8 @@ row per hour of one wiki, however many events there are.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,9 @@ from changeloom.functions.times import (
 )
 from changeloom.operators.rollup import located_hourly_counts
 from changeloom.operators.timeline import timed, with_event_time
-from changeloom.plans.lineage import materialize
+from changeloom.plans.lineage import materialize, materialize_measuring
+
+_CUBE_ROWS_PER_TASK = 50_000
 
 
 def _hours_of_domain():
@@ -127,18 +131,22 @@ def activity_cube(events: DataFrame) -> DataFrame:
 
     ``rolled_up`` has a bit for each dimension left out: 8, 4, 2 and 1 in that order. Events are
     reduced to one row per user and combination, and each user's rows are brought together before
-    they are multiplied by sixteen. Spark's own ``cube`` would shuffle all sixteen copies.
+    they are multiplied by sixteen. Spark's own ``cube`` would shuffle all sixteen copies. The
+    number of tasks follows the number of those rows, so the copies that one task holds are bounded.
     """
     bits = {"domain": 8, "type": 4, "namespace": 2, "bot": 1}
     unless_left_out = {
         name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
         for name, bit in bits.items()
     }
+    per_user = events.withColumn("domain", domain()).groupBy(*bits, "user").count()
+    per_user, rows = materialize_measuring(per_user, F.count("*"))
+    tasks = math.ceil((rows or 0) / _CUBE_ROWS_PER_TASK)
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    # Rows that fit one task need no bound, so Spark is left to choose their partitions.
+    partitioning = (max(tasks, cores), "user") if tasks > 1 else ("user",)
     return (
-        events.withColumn("domain", domain())
-        .groupBy(*bits, "user")
-        .count()
-        .repartition("user")
+        per_user.repartition(*partitioning)
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
         .withColumns(unless_left_out)
         .groupBy("rolled_up", *bits, "user")

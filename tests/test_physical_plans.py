@@ -3,15 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from changeloom.catalogue import all_queries
 from changeloom.jobs.backfill import chosen_files
 from changeloom.operators import queries
 from changeloom.operators.parse import parse_events
 from changeloom.operators.rollup import located_hourly_counts
+from changeloom.reports import domains
 from changeloom.reports.queries import activity_cube
 from changeloom.sources.dataset import Dataset
-from tests.support import final_plan
+from tests.support import event, events_frame, final_plan
 
 DECLARATIVE = {
     name: query
@@ -53,6 +55,14 @@ def test_the_cube_is_aggregated_again_before_it_is_shuffled(spark, awkward_dir):
     assert "user#" not in shuffle
 
 
+def test_the_cube_takes_more_tasks_for_more_users(spark):
+    users = spark.range(400_000).select(F.col("id").cast("string").alias("user"))
+    cube = domains.activity_cube(users.crossJoin(events_frame(spark, [event()]).drop("user")))
+    (tasks,) = re.findall(r"hashpartitioning\(user#\d+, (\d+)\)", final_plan(cube))
+    assert 400_000 / int(tasks) <= 50_000
+    assert [(row.event_count, row.users) for row in cube.collect()] == [(400_000, 400_000)] * 16
+
+
 @pytest.mark.parametrize("name", DECLARATIVE)
 def test_no_python_and_no_join_without_keys(spark, awkward_dir, name):
     plan = DECLARATIVE[name](spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
