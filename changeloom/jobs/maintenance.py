@@ -5,10 +5,9 @@ Stop the stream that writes to it first. A restarted ingest follows the new layo
 
 from __future__ import annotations
 
-import math
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,8 +38,9 @@ def _place_in_file() -> Column:
 def compact_by_day(database: Database, table: str, file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the table partitioned by ``event_day``, in files of up to about ``file_bytes``.
 
-    Each day gets as many files, and writing tasks, as its share of the rows calls for. Rows
-    without an event time are kept under a null day. No row changes.
+    Each day gets as many files as its share of the rows calls for, and each file a task of its own,
+    so the size setting also bounds what a task reads. Rows without an event time are kept under a
+    null day. No row changes.
     """
     raw = database.file_table(table)
     day = utc_date(event_time())
@@ -49,15 +49,18 @@ def compact_by_day(database: Database, table: str, file_bytes: int = TARGET_FILE
     table_bytes = max(raw.size_bytes(), 1)
     rows_per_file = max((total_rows or 0) * file_bytes // table_bytes, 1)
     files = day_sizes.select("sized_day", F.ceil(F.col("count") / rows_per_file).alias("files"))
-    tasks = max(math.ceil(table_bytes / file_bytes), database.spark.sparkContext.defaultParallelism)
+    first_task = F.sum("files").over(Window.orderBy("sized_day")) - F.col("files")
+    files, tasks = materialize_measuring(files.withColumn("first_task", first_task), F.sum("files"))
 
     def lay_out(rows: DataFrame) -> DataFrame:
         same_day = F.col("event_day").eqNullSafe(F.col("sized_day"))
+        task = F.zeroifnull(F.col("first_task") + F.pmod("spread", "files")).cast("int")
         return (
             rows.withColumns({"event_day": day, "spread": _place_in_file()})
             .join(broadcast_if_small(files), same_day, "left")
-            .repartition(tasks, "event_day", F.pmod("spread", "files"))
-            .drop("spread", "sized_day", "files")
+            .withColumn("spread", task)
+            .repartitionById(tasks or 1, "spread")
+            .drop("spread", *files.columns)
             .sortWithinPartitions("event_day", "type", "meta.domain", "meta.dt")
         )
 

@@ -69,6 +69,14 @@ def test_compaction_keeps_every_row_in_one_file_per_day(database, changes, awkwa
     assert skips_days(one_day)
 
 
+def test_no_compaction_task_gets_several_days(spark, database):
+    events = [event(f"2025-03-{day:02}") for day in range(1, 21)] + [event(None)]
+    database.table("raw").append(events_frame(spark, events * 10))
+    compact_by_day(database, "raw")
+    tasks = Counter(Path(path).name.split("-")[1] for path in database.read("raw").inputFiles())
+    assert list(tasks.values()) == [1] * len(events)
+
+
 def test_a_day_of_identical_rows_is_split_by_the_size_setting(spark, database):
     raw = database.table("raw")
     raw.append(events_frame(spark, [event()] * 900))
