@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ _STEPS = 3
 _OWN_WIKI_WEIGHT = 1.0
 _ALL_WIKIS_WEIGHT = 0.01
 _RANKS_PER_ROW = 1024
+_OFFERS_PER_TASK = 2_000_000
 # Scores are added up in whole points, so that ties do not depend on the order of the terms.
 _POINTS = 10**15
 _VOTE_POINTS = 10**6
@@ -70,36 +72,60 @@ def _in_scopes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("scope", F.explode(F.concat(communities, wikis)))
 
 
-def _popular_scores(own: DataFrame, pages: DataFrame, size: int) -> DataFrame:
-    """Score the most edited pages of each scope that a user has pages in.
-
-    A user with n pages in a scope is offered its first n + ``size``. So ``size`` of them are new
-    to the user whenever that many exist, and the offers grow only as the edits do.
-    """
+def _rankings(pages: DataFrame) -> DataFrame:
+    """The pages of each scope by popularity, as lists ``offered`` that begin at ``first_rank``."""
     scoped_pages = _in_scopes(pages).select("scope", "page", "editors")
     block = number_block("page")
     ranked = with_running(
         scoped_pages, "rank", "sum", F.lit(1), keys=["scope"], block=block, order=["page"]
     )
-    scope_sizes = scoped_pages.groupBy("scope").agg(F.sum("editors").alias("scope_size"))
+    first_rank = (F.col("rank") - (F.col("rank") - 1) % _RANKS_PER_ROW).alias("first_rank")
+    offered = F.sort_array(F.collect_list(F.struct("page", "editors"))).alias("offered")
+    return ranked.groupBy("scope", first_rank).agg(offered, F.sum("editors").alias("editors"))
 
-    last_rank, first_rank = F.col("count") + size, F.col("first_rank")
+
+def _offers(own: DataFrame, rankings: DataFrame, size: int) -> DataFrame:
+    """Lists of the most edited pages of each scope that a user has pages in.
+
+    A user with n pages in a scope is offered its first n + ``size``. So ``size`` of them are new
+    to the user whenever that many exist, and the offers grow only as the edits do.
+    """
+    scope_sizes = rankings.groupBy("scope").agg(F.sum("editors").alias("scope_size"))
+    last_rank = F.col("count") + size
     weight = F.when(F.col("scope") == "", _ALL_WIKIS_WEIGHT)
     weight = weight.when(F.col("scope").startswith("@"), _OWN_WIKI_WEIGHT).otherwise(1.0)
+    first_ranks = F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW)))
     interests = _in_scopes(own).groupBy("user", "pages", "scope").count()
-    offers = (
-        interests.withColumn(
-            "first_rank", F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW)))
-        )
-        .repartition("user", "first_rank")
-        .withColumn(
-            "rank",
-            F.explode(F.sequence(first_rank, F.least(first_rank + _RANKS_PER_ROW - 1, last_rank))),
-        )
+    interests = interests.withColumn("first_rank", first_ranks)
+    offered = F.slice("offered", 1, (last_rank - F.col("first_rank") + 1).cast("int"))
+    return (
+        attach(interests, attach(rankings, scope_sizes, ["scope"]), ["scope", "first_rank"])
+        .withColumns({"offered": offered, "weight": weight})
+        .select("user", "pages", "offered", "weight", "count", "scope_size")
     )
+
+
+def _scores(own: DataFrame, offers: DataFrame, tasks: int) -> DataFrame:
+    """The ``points`` of each page that is offered to a user and is not their ``own``.
+
+    Offers travel to their user's task as whole lists, and are taken apart and added up there. Only
+    those of a user with very many pages travel page by page, so that all tasks share them.
+    """
+    taken = own.select("user", "pages", F.array(F.struct("page", "editors")).alias("offered"))
+    busy = F.col("pages") > _RANKS_PER_ROW
+    singly = F.transform("offered", lambda offer: F.array(offer))
     chance = F.col("count") / F.col("pages") * F.col("editors") / F.col("scope_size")
-    return attach(offers, attach(ranked, scope_sizes, ["scope"]), ["scope", "rank"]).select(
-        "user", "page", (weight * chance).alias("score")
+    points = F.sum((F.col("weight") * chance * _POINTS).cast("long")).alias("points")
+    return (
+        offers.unionByName(taken, allowMissingColumns=True)
+        .withColumn("offered", F.explode(F.when(busy, singly).otherwise(F.array("offered"))))
+        .withColumn("share", F.when(busy, F.col("offered")[0]["page"]))
+        .repartition(tasks, "user", "share")
+        .select("*", F.inline("offered"))
+        .groupBy("user", "share", "page")
+        .agg(points, F.bool_or(F.isnull("weight")).alias("taken"))
+        .where(~F.col("taken"))
+        .select("user", "page", "points")
     )
 
 
@@ -115,15 +141,14 @@ def suggest_pages(edits: DataFrame, size: int = 10, min_pages: int = 3) -> DataF
         pages = scratch.keep(_pages_by_popularity(firsts))
         users = firsts.groupBy("user").agg(F.count("*").alias("pages"))
         numbered = attach(firsts, pages, PAGE).select("user", "page")
-        uptakes = scratch.keep(attach(numbered, users, ["user"]))
+        uptakes, pairs = scratch.keep_measuring(attach(numbered, users, ["user"]), F.count("*"))
         pages = _with_communities(pages, uptakes, scratch)
         own = uptakes.where(F.col("pages") >= min_pages)
-        scores = (
-            _popular_scores(attach(own, pages, ["page"]), pages, size)
-            .groupBy("user", "page")
-            .agg(F.sum((F.col("score") * _POINTS).cast("long")).alias("points"))
-            .join(own, ["user", "page"], "left_anti")
-        )
+        own = scratch.keep(attach(own, pages.drop("title", "community"), ["page"]))
+        offers = _offers(own, scratch.keep(_rankings(pages)), size)
+        most_offers = (pairs or 0) * (_STEPS + 2) * (size + 1)
+        cores = edits.sparkSession.sparkContext.defaultParallelism
+        scores = _scores(own, offers, max(math.ceil(most_offers / _OFFERS_PER_TASK), cores))
         best = top_per_group(scores, ["user"], [F.desc("points"), "page"], size)
         return materialize(attach(best, pages, ["page"]).select(user_name(), "place", *PAGE))
 

@@ -18,7 +18,7 @@ from changeloom.models.suggestions import suggest_pages
 from changeloom.operators.rollup import located_hourly_counts
 from changeloom.operators.timeline import human_page_edits, timed
 from changeloom.sources.dataset import Dataset
-from tests.support import assert_same_rows, event, events_frame, rows_of, sql_rows
+from tests.support import assert_same_rows, event, events_frame, rows_and_metric, rows_of, sql_rows
 
 SPLIT = datetime(2025, 3, 17)
 HELD_OUT_DAYS = """-- uses: raw_events
@@ -212,6 +212,15 @@ def test_someone_who_edited_nearly_everything_gets_the_rest(spark):
     assert_same_rows(suggest_pages(edits), expected)
 
 
+def test_offers_are_not_shuffled_page_by_page(spark):
+    user, step = F.floor(F.col("id") / 3), F.col("id") % 3
+    names = {"user": user, "domain": step, "title": F.pmod(F.hash("id"), F.lit(60))}
+    edits = spark.range(3000).select(*(v.cast("string").alias(name) for name, v in names.items()))
+    rows, shuffled = rows_and_metric(lambda: suggest_pages(edits, 20), "shuffleRecordsWritten")
+    assert len(rows) == 1000 * 20
+    assert max(shuffled) < 2 * len(rows)
+
+
 def test_stories_are_told_apart_and_joined_across_languages(spark):
     def burst(hour, domain, title, comment):
         subject = {"title": title, "comment": comment}
