@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from changeloom.functions.events import event_id, event_time, has_id
 from changeloom.functions.times import instant, utc_date
 from changeloom.lifecycle import job
-from changeloom.plans.joins import attach, attach_where_known, broadcast_if_small
+from changeloom.plans.joins import attach, attach_where_known, broadcast_if_small, row_bytes
 from changeloom.plans.lineage import Scratch, materialize_measuring
 from changeloom.schema import SIZE_FIELDS
 from changeloom.sources.database import Database
@@ -23,6 +23,7 @@ from changeloom.sources.keyed import KeyedTable
 from changeloom.sources.storage import Location, Numbered
 
 TARGET_FILE_BYTES = 256 << 20
+TARGET_TASK_BYTES = 256 << 20
 
 # The fields that a wiki can hide afterwards, and the text that the feed may send in their place.
 HIDEABLE_FIELDS = ("comment", "user")
@@ -35,20 +36,29 @@ def _place_in_file() -> Column:
 
 
 @job
-def compact_by_day(database: Database, table: str, file_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact_by_day(
+    database: Database,
+    table: str,
+    file_bytes: int = TARGET_FILE_BYTES,
+    task_bytes: int = TARGET_TASK_BYTES,
+) -> None:
     """Rewrite the table partitioned by ``event_day``, in files of up to about ``file_bytes``.
 
-    Each day gets as many files as its share of the rows calls for, and each file a task of its own,
-    so the size setting also bounds what a task reads. Rows without an event time are kept under a
-    null day. No row changes.
+    Each day gets as many files as its share of the rows calls for, and each file a task of its own.
+    A day gets more files where a task would otherwise read and sort over about ``task_bytes`` of
+    uncompressed rows, so raise both settings for larger files. Rows without an event time are kept
+    under a null day. No row changes.
     """
     raw = database.file_table(table)
-    day = utc_date(event_time())
-    per_day = raw.read().groupBy(day.alias("sized_day")).count()
+    events, day = raw.read(), utc_date(event_time())
+    per_day = events.groupBy(day.alias("sized_day")).agg(
+        F.count("*").alias("count"), F.sum(row_bytes(events)).alias("bytes")
+    )
     day_sizes, total_rows = materialize_measuring(per_day, F.sum("count"))
     table_bytes = max(raw.size_bytes(), 1)
     rows_per_file = max((total_rows or 0) * file_bytes // table_bytes, 1)
-    files = day_sizes.select("sized_day", F.ceil(F.col("count") / rows_per_file).alias("files"))
+    needed = F.greatest(F.col("count") / rows_per_file, F.col("bytes") / task_bytes)
+    files = day_sizes.select("sized_day", F.ceil(needed).alias("files"))
     first_task = F.sum("files").over(Window.orderBy("sized_day")) - F.col("files")
     files, tasks = materialize_measuring(files.withColumn("first_task", first_task), F.sum("files"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
@@ -62,8 +62,13 @@ def tiled_join(
     )
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About the bytes that each of ``rows`` takes in a task, where nothing is compressed."""
+    text = F.concat_ws("", *(rows[name].cast("string") for name in rows.columns))
+    return F.octet_length(text) + _ROW_OVERHEAD_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure ``rows`` and mark them for broadcast if they fit; else the join shuffles."""
-    text = F.concat_ws("", *(rows[name].cast("string") for name in rows.columns))
-    size = rows.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    size = rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
     return F.broadcast(rows) if size <= limit_bytes else rows

@@ -24,3 +24,28 @@ def test_days_are_recounted_after_a_compaction_by_small_tasks(spark, database, t
     roll_up_changed_days(database, "raw", "summary")
     expected = [(datetime(2025, 3, n), 10 + (n == 7)) for n in days]
     assert_same_rows(database.read("summary").select("event_hour", "edit_count"), expected)
+
+
+def test_a_day_that_is_small_only_on_disk_is_shared_by_several_tasks(spark, database):
+    # Made up for the test: 300 MB of edit summaries that compress to almost nothing.
+    events = spark.range(3000).crossJoin(F.broadcast(events_frame(spark, [event("2025-03-07")])))
+    events = events.toDF("copy", *events.columns[1:]).drop("copy")
+    database.table("raw").append(events.withColumn("comment", F.repeat("type", 25_000)))
+    compact_by_day(database, "raw")
+    per_task = database.read("raw").select(F.regexp_extract(F.input_file_name(), r"part-\d+", 0))
+    sizes = [row["count"] for row in per_task.toDF("task").groupBy("task").count().collect()]
+    assert len(sizes) == 2 and max(sizes) < 2000
+
+    roll_up_changed_days(database, "raw", "summary")
+    summary = database.read("summary").select("event_hour", "edit_count")
+    assert_same_rows(summary, [(datetime(2025, 3, 7), 3000)])
+
+
+def test_only_the_day_with_wide_rows_gets_more_tasks(spark, database):
+    wide = [event("2025-03-07", comment="x" * 10_000)] * 100
+    events = events_frame(spark, wide + [event("2025-03-08"), event(None)] * 100)
+    database.table("raw").append(events)
+    compact_by_day(database, "raw", task_bytes=300_000)
+    files = database.read("raw").select(F.day("event_day").alias("day"), F.input_file_name())
+    assert_same_rows(files.distinct().groupBy("day").count(), [(7, 4), (8, 1), (None, 1)])
+    assert_same_rows(database.read("raw").drop("event_day"), events)
