@@ -15,7 +15,7 @@ from changeloom.operators.parse import parse_events
 from changeloom.plans.lineage import cached, materialize, materialize_measuring
 from changeloom.schema import EVENT_SCHEMA, event_fields
 from changeloom.sources.database import Database
-from changeloom.sources.files import Layout, read_payloads, stream_payloads
+from changeloom.sources.files import Layout, packing_small_files, read_payloads, stream_payloads
 from changeloom.sources.topics import Settings, Topic
 from changeloom.streaming.runner import EVERY_MINUTE, Cadence, checkpoint_for
 
@@ -59,7 +59,8 @@ def follow_files(
     table = database.table(target_table)
     payloads = stream_payloads(database.spark, location, {"maxBytesPerTrigger": batch_bytes})
     checkpoint = checkpoint_for(checkpoint_base, table.name)
-    table.append_stream(events_for_table(payloads, table), checkpoint, cadence)
+    with packing_small_files(database.spark):
+        table.append_stream(events_for_table(payloads, table), checkpoint, cadence)
 
 
 @job

@@ -6,7 +6,8 @@ Parquet table holds one file per row, as is usual for archives of many small fil
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -19,6 +20,32 @@ from changeloom.sources.parquet import file_stream, read_parquet, stream_parquet
 
 Layout = Literal["text", "bundle"]
 
+_LISTING_TASKS = 64
+_OPEN_COST_BYTES = 128 << 10
+
+
+@contextmanager
+def packing_small_files(spark: SparkSession) -> Iterator[None]:
+    """Let each task in this block list and read many small files. The session's settings win.
+
+    By default a stream lists every file of a batch in a task of its own, up to 10,000 tasks, and
+    reads at most 32 files in one, however small they are. A stream must end inside the block,
+    because its source looks at the session again for each batch.
+    """
+    listing_tasks = max(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    defaults = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+    }
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 def stream_captures(
     spark: SparkSession,

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -322,6 +323,35 @@ def test_followed_files_are_loaded_once_however_late(feed, open_database, checkp
     assert_same_rows(loaded_ids(), [(1,), (None,), (2,), (1,)])
 
 
+def tasks_so_far(spark):
+    probe = spark.sparkContext.parallelize([0], 1)
+    return probe.map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+
+def test_many_small_followed_files_share_few_tasks(spark, feed, database, checkpoints):
+    for number in range(600):
+        land(feed / f"{number}.{'json' if number % 2 else 'jsonl'}", json.dumps({"id": number}))
+    tasks_before, settings_before = tasks_so_far(spark), spark.conf.getAll
+    follow_files(str(feed), database, "batch", checkpoints, UNTIL_DRAINED)
+    assert tasks_so_far(spark) - tasks_before < 200
+    assert len(database.read("batch").inputFiles()) <= 10
+    assert spark.conf.getAll == settings_before
+    assert_same_rows(database.read("batch").select("id"), [(number,) for number in range(600)])
+
+
+def test_followed_files_are_packed_as_the_session_asks(spark, feed, database, checkpoints):
+    for number in range(20):
+        land(feed / f"{number}.jsonl", json.dumps({"id": number}))
+    open_cost = "spark.sql.files.openCostInBytes"
+    spark.conf.set(open_cost, "1g")
+    try:
+        follow_files(str(feed), database, "batch", checkpoints, UNTIL_DRAINED)
+        assert spark.conf.get(open_cost) == "1g"
+    finally:
+        spark.conf.unset(open_cost)
+    assert len(database.read("batch").inputFiles()) == 20
+
+
 def test_one_running_ingest_serves_many_ticks_and_rollups(topic, database, checkpoints):
     with running_ingest(topic, database, "raw", checkpoints, interval_seconds=0.1) as ingest:
         catch_up(ingest)
