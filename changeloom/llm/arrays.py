@@ -39,6 +39,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def owners(bounds: np.ndarray) -> np.ndarray:
+    """For each element of the groups with these ``bounds``, the number of its group."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
 def groups(values: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     """``values`` cut at ``bounds``."""
     return [values[start:stop] for start, stop in itertools.pairwise(bounds.tolist())]
@@ -96,3 +101,20 @@ def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     return column.flatten().to_numpy()
+
+
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column of ``values`` cut at ``bounds``.
+
+    Spark copies such a value as a whole, whereas it converts an array element by element.
+    """
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a ``packed`` column, end to end, and the rows' bounds in them."""
+    rows = column.to_pylist()
+    values = np.frombuffer(b"".join(rows), dtype)
+    return values, bounds_of([len(row) for row in rows]) // values.itemsize

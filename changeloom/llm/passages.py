@@ -13,19 +13,22 @@ A stretch is still open after that if some source could add a word to what was f
 must hold one of a few rare tokens, the stretch's *anchors*, so documents do not meet merely because
 they share a frequent passage. The earliest holders of each anchor are tried first, and what remains
 open meets all others, with one representative for stretches that are alike.
+
+Windows and tokens are too many for a Spark row or array element each, so they travel packed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.llm.arrays import (
@@ -34,23 +37,26 @@ from changeloom.llm.arrays import (
     changes,
     distinct,
     find,
-    flat,
-    groups,
     lists,
+    owners,
+    packed,
     ranges,
     run_hashes,
     structs,
     united,
+    unpacked,
 )
-from changeloom.llm.compact_windows import WINDOWS, Trees
-from changeloom.llm.rows import document_key, keyed, pieces, text_udf, with_fields
-from changeloom.llm.shards import dealt, summed
+from changeloom.llm.compact_windows import Trees
+from changeloom.llm.intervals import SPANS, covered, from_spans, points, to_spans, within
+from changeloom.llm.occurrences import Recurrences
+from changeloom.llm.rows import document_key, keyed, text_udf, with_fields
+from changeloom.llm.shards import homes_of
+from changeloom.llm.votes import STRETCH, WINDOW, Votes, held, matches_in
 from changeloom.llm.words import Words
 from changeloom.plans.joins import attach, broadcast_if_small
 from changeloom.plans.lineage import Scratch, materialize
 from changeloom.plans.ordered import top_per_group
 
-_SPANS = "array<struct<start: int, stop: int>>"
 _OPEN = pa.struct(
     {
         "start": pa.int32(),
@@ -63,9 +69,10 @@ _OPEN = pa.struct(
 _ANCHOR = ["token", "needs_repeats"]
 # What is known of a token, and how two parts of the corpus add up.
 _FACTS = {"origins": np.minimum, "holders": np.add, "repeats": np.maximum}
-_SHARDS_PER_TASK = 4
+_HASH_BYTES, _HALF_HASH_BYTES = 8, 4
 _STRETCHES_AT_ONCE = 4096
 _TOKENS_PER_LOT = 1 << 19
+_STRETCHES_PER_LOT = 1 << 19
 _HOLDERS_AT_FIRST = 32
 _HOLDERS_PER_BAND = 256
 
@@ -88,6 +95,16 @@ def _numbered(opens: np.ndarray, order: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def _inside(spans: pa.Array, firsts: np.ndarray, bounds: np.ndarray, further: int) -> np.ndarray:
+    """Whether each place of slices that begin at ``firsts`` is in a span or ``further`` ones on."""
+    starts, stops = from_spans(spans)
+    slices = points(np.arange(len(spans)), firsts, firsts + np.diff(bounds))
+    rows, (starts, stops) = within(slices, covered((starts, stops + further), 1))
+    inside = np.zeros(bounds[-1], bool)
+    inside[ranges(bounds[rows] + starts - slices[0][rows], stops - starts)] = True
+    return inside
+
+
 @dataclass(frozen=True)
 class _Search:
     """What the tasks need to know. ``width`` is the number of tokens in a stretch."""
@@ -105,7 +122,7 @@ class _Search:
     def tokens(self, texts: pa.Array) -> pa.Array:
         """Half a hash tells apart the few tokens that are compared with each other."""
         shingles, bounds = Words(texts).shingles(self.shingle_words)
-        return lists(shingles.astype(np.int32), bounds)
+        return packed(shingles.astype(np.int32), bounds)
 
     def slices(self, texts: pa.Array, spans: pa.Array) -> pa.Array:
         """The whole hashes of the tokens in each text's ranges of stretches."""
@@ -114,18 +131,20 @@ class _Search:
         starts, stops = (ends.to_numpy() for ends in spans.flatten().flatten())
         firsts, lengths = np.repeat(bounds[:-1], counts), np.repeat(np.diff(bounds), counts)
         sizes = np.maximum(np.minimum(stops + self.width - 1, lengths) - starts, 0)
-        tokens = lists(shingles[ranges(firsts + starts, sizes)], bounds_of(sizes))
+        tokens = packed(shingles[ranges(firsts + starts, sizes)], bounds_of(sizes))
         more = starts + sizes < lengths
         return lists(structs(first=starts, tokens=tokens, more=more), bounds_of(counts))
 
-    def _trees(self, texts: pa.Array) -> Trees:
-        return Trees(*Words(texts).shingles(self.shingle_words), self.width, self.trees)
-
-    def windows(self, texts: pa.Array) -> pa.Array:
-        return self._trees(texts).windows()
-
-    def signatures(self, texts: pa.Array) -> np.ndarray:
-        return np.concatenate([self._trees(texts[part]).signatures() for part in pieces(texts)])
+    def windows(self, texts: pa.Array, ids: pa.Array) -> np.ndarray:
+        """Every ``WINDOW`` of these texts."""
+        found = Trees(*Words(texts).shingles(self.shingle_words), self.width, self.trees).windows()
+        signatures, centres, starts, stops = (each.to_numpy() for each in found.flatten().flatten())
+        ids = np.repeat(ids.to_numpy(), pc.list_value_length(found).to_numpy())
+        fields = signatures.view(np.uint64), ids, centres, centres + starts, centres + stops
+        windows = np.empty(len(ids), WINDOW)
+        for (name, _), values in zip(WINDOW, fields):
+            windows[name] = values
+        return windows
 
     def _per_stretch(self, marks: np.ndarray) -> np.ndarray:
         before = bounds_of(marks)
@@ -140,23 +159,24 @@ class _Search:
     def verify(self, slices: pa.Array, sources: pa.Array) -> pa.Array:
         """Per slice of tokens, the words in stretches that are similar to the source's beside them.
 
-        A source is at least as long as its slice. Stretches that are equal, or that share too few
-        tokens with the whole source, need no comparison of their sets.
+        A source is at least as long as its slice. Stretches that are equal in enough places, or
+        that share too few tokens with the whole source, need no comparison of their sets.
         """
-        sizes, theirs = (pc.list_value_length(column).to_numpy() for column in (slices, sources))
-        own, other = flat(slices), flat(sources)[ranges(bounds_of(theirs)[:-1], sizes)]
-        bounds, rows = bounds_of(sizes), np.repeat(np.arange(len(sizes)), sizes)
-        tagged = rows << 32 | own.view(np.uint32)
-        their_rows = np.repeat(np.arange(len(sizes)), theirs)
-        tagged_other = their_rows << 32 | flat(sources).view(np.uint32)
-        shared = find(distinct(tagged_other), tagged) >= 0
+        (own, bounds), (whole, theirs) = unpacked(slices, np.uint32), unpacked(sources, np.uint32)
+        sizes, rows = np.diff(bounds), owners(bounds)
+        other, tagged = whole[ranges(theirs[:-1], sizes)], rows << 32 | own
+        shared = own == other
+        shared[~shared] = find(distinct(owners(theirs) << 32 | whole), tagged[~shared]) >= 0
         repeats = sizes - np.bincount(distinct(tagged) >> 32, minlength=len(sizes))
 
         starts = ranges(bounds[:-1], np.maximum(sizes - self.width + 1, 0))
         most_overlap = self._per_stretch(shared)[starts] * self.similarity.denominator
         fewest_tokens = self.width - repeats[rows[starts]]
         starts = starts[most_overlap >= fewest_tokens * self.similarity.numerator]
-        similar = self._per_stretch(own == other)[starts] == self.width
+        unequal = self._per_stretch(own != other)[starts]
+        overlap = np.maximum(self.width - unequal - repeats[rows[starts]], 0)
+        union = overlap + 2 * unequal
+        similar = overlap * self.similarity.denominator >= union * self.similarity.numerator
         unsure = np.flatnonzero(~similar)
         for part in np.array_split(unsure, 1 + len(unsure) // _STRETCHES_AT_ONCE):
             similar[part] = self._are_similar(own, other, starts[part])
@@ -225,7 +245,10 @@ class _Search:
         levels, needed = np.frexp(holders)[1], np.zeros(len(stays), int)
         for level in distinct(levels[seen]):
             frequent = np.where(levels >= level, leeway, -1)
-            for *_, gain in self._gains(self._spare(firsts, frequent), frequent, stays, cuts):
+            left = list(self._gains(self._spare(firsts, frequent), frequent, stays, cuts))
+            if not left:
+                break
+            for *_, gain in left:
                 needed[gain] = level
         ranks = holders + np.arange(len(holders)) / len(holders)
         ranks[~firsts | (leeway < 0)] = np.inf
@@ -248,15 +271,10 @@ class _Search:
         tokens: np.ndarray,
         leeway: np.ndarray,
         holders: np.ndarray,
+        stays: np.ndarray,
         first: int,
         more: bool,
-        passages: list[dict] | None,
     ) -> Iterator[tuple]:
-        seen, stays = np.flatnonzero(leeway >= 0), np.ones(len(tokens) + self.shingle_words, bool)
-        for passage in passages or ():
-            stays[max(passage["start"], 0) : passage["stop"]] = False
-        if not stays[seen[0] : seen[-1] + self.shingle_words].any():
-            return
         firsts = np.zeros(len(tokens), bool)
         firsts[np.unique(tokens, return_index=True)[1]] = True
         cuts = {end for end, is_cut in ((0, first > 0), (len(tokens), more)) if is_cut}
@@ -266,8 +284,31 @@ class _Search:
             for *span, places in self._anchored(firsts, limited, holders, stays, cuts):
                 yield *span, distinct(tokens[places]), holders[places].sum(), most > usual
 
+    def _promising(
+        self, tokens: np.ndarray, leeway: np.ndarray, stays: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
+        """The slices that would gain a word if each stretch had the most leeway in its slice."""
+        rows, novel = owners(bounds), np.flatnonzero(leeway < 0)
+        firsts, tagged = np.zeros(len(tokens), bool), tokens[novel] + rows[novel]
+        firsts[novel[np.unique(tagged, return_index=True)[1]]] = True
+        starts = ranges(bounds[:-1], np.diff(bounds) - self.width + 1)
+        most = np.maximum.reduceat(leeway, bounds[:-1])
+        starts = starts[self._per_stretch(firsts)[starts] <= most[rows[starts]]]
+        seen = np.flatnonzero(leeway >= 0)
+        first, beyond = (seen.searchsorted(ends) for ends in united(starts, starts + self.width))
+        first, last = seen[first[first < beyond]], seen[beyond[first < beyond] - 1]
+        rows, before = rows[first], bounds_of(stays)
+        starts, stops = first + rows * self.shingle_words, last + (rows + 1) * self.shingle_words
+        return distinct(rows[before[starts] < before[stops]])
+
     def still_open(
-        self, slices: pa.Array, leeway: pa.Array, holders: pa.Array, *details: pa.Array
+        self,
+        slices: pa.Array,
+        leeway: pa.Array,
+        holders: pa.Array,
+        firsts: pa.Array,
+        more: pa.Array,
+        passages: pa.Array,
     ) -> pa.Array:
         """Per slice, the ranges of stretches in which some source might add to its passages.
 
@@ -275,16 +316,31 @@ class _Search:
         its ``anchors`` and the ``crowd`` of their holders. A source that repeats its own tokens may
         lack more of a stretch, so those have ranges of their own, marked ``needs_repeats``.
         """
-        bounds = bounds_of(pc.list_value_length(slices).to_numpy())
-        columns = (groups(flat(column), bounds) for column in (slices, leeway, holders))
-        rows = zip(*columns, *(column.to_pylist() for column in details))
-        return pa.array([list(self._open_in(*row)) for row in rows], pa.list_(_OPEN))
-
-    def sorted_tokens(self, slices: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        (tokens, bounds), firsts = unpacked(slices, np.int64), firsts.to_numpy()
+        leeway, holders = unpacked(leeway, np.int32)[0], unpacked(holders, np.int64)[0]
+        words = bounds_of(np.diff(bounds) + self.shingle_words)
+        stays, found = ~_inside(passages, firsts, words, 0), [[] for _ in range(len(slices))]
+        for row in self._promising(tokens, leeway, stays, bounds):
+            own = (column[bounds[row] : bounds[row + 1]] for column in (tokens, leeway, holders))
+            details = stays[words[row] : words[row + 1]], firsts[row], more[row].as_py()
+            found[row].extend(self._open_in(*own, *details))
+        return pa.array(found, pa.list_(_OPEN))
+
+    def offered(
+        self, slices: pa.Array, repetitive: pa.Array, firsts: pa.Array, spans: pa.Array
+    ) -> pa.Array:
+        """Per slice, the ``tokens`` of its stretches in ``spans``, and the ``repetitive`` ones."""
+        tokens, bounds = unpacked(slices, np.int64)
+        inside = _inside(spans, firsts.to_numpy(), bounds, self.width - 1)
+        marks = inside, inside & unpacked(repetitive, bool)[0]
+        tokens, repetitive = [lists(tokens[mark], bounds_of(mark)[bounds]) for mark in marks]
+        return structs(tokens=tokens, repetitive=repetitive)
+
+    def sorted_tokens(
+        self, tokens: np.ndarray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All tokens in ascending order, their places, and the most repeats of a stretch there."""
-        sizes = pc.list_value_length(slices).to_numpy()
-        tokens, bounds = flat(slices).view(np.uint64), bounds_of(sizes)
-        order, rows = np.argsort(tokens, kind="stable"), np.repeat(np.arange(len(sizes)), sizes)
+        order, rows = np.argsort(tokens, kind="stable"), owners(bounds)
         tokens, places, again = tokens[order], np.arange(len(tokens)), np.zeros(len(tokens), bool)
         is_near = ~changes(rows[order]) & (np.diff(order, prepend=0) < self.width)
         again[order] = is_near & ~changes(tokens)
@@ -298,14 +354,13 @@ class _Search:
         Of a token that has no other ``holders`` and occurs once, it matters only where it stands
         and whether it takes a min-hash.
         """
-        sizes = pc.list_value_length(slices).to_numpy()
-        tokens, bounds = flat(slices).view(np.uint64), bounds_of(sizes)
-        rows = np.repeat(np.arange(len(sizes)), sizes)
+        tokens, bounds = unpacked(slices, np.uint64)
+        sizes, rows = np.diff(bounds), owners(bounds)
         tagged = tokens + rows.astype(np.uint64)
         _, firsts, times = np.unique(tagged, return_index=True, return_counts=True)
         lone = np.zeros(len(tokens), bool)
         lone[firsts[times == 1]] = True
-        lone &= flat(holders) == 1
+        lone &= unpacked(holders, np.int64)[0] == 1
 
         starts = ranges(bounds[:-1], sizes - self.width + 1)
         starts = starts[self._per_stretch(lone)[starts] <= self.most_novel(self.width)]
@@ -316,141 +371,69 @@ class _Search:
         return lists(structs(place=places, kind=kinds), starts.searchsorted(bounds))
 
 
-def _repeated_signatures(texts: DataFrame, search: _Search) -> DataFrame:
-    """The few signatures that more than one window has."""
-    shards = _SHARDS_PER_TASK * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            signatures, counts = np.unique(search.signatures(batch["text"]), return_counts=True)
-            yield from dealt(signatures, shards, count=counts.astype(np.int32)).to_batches()
-
-    def repeated(rows: pa.Table) -> pa.Table:
-        signatures, (counts,) = summed(rows, ["count"])
-        return pa.table({"signature": signatures[counts > 1].view(np.int64)})
-
-    counted = texts.mapInArrow(count, "shard long, hash array<long>, count array<int>")
-    return counted.groupBy("shard").applyInArrow(repeated, "signature long")
-
+def _listed(spans: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Each ``key`` with its ranges as one array of ``spans``."""
+    return spans.groupBy(key).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
-def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
-    """The longest ranges in which the ``votes`` of a group's intervals add up to ``depth``.
-
-    This joins the intervals by a sweep. A group lies within one document.
-    """
-    ends = F.stack(F.lit(2), "start", "votes", "stop", -F.col("votes")).alias("start", "change")
-    along = Window.partitionBy(*keys).orderBy("start")
-    inside, was_inside = F.col("total") >= depth, F.col("total") - F.col("change") >= depth
-    return (
-        intervals.repartition(*keys)
-        .select(*keys, ends)
-        .groupBy(*keys, "start")
-        .agg(F.sum("change").alias("change"))
-        .where(F.col("change") != 0)
-        .withColumn("total", F.sum("change").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(inside != was_inside)
-        .withColumn("stop", F.lead("start").over(along))
-        .where(inside)
-        .select(*keys, "start", "stop")
-    )
 
-
-def _within(windows: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The parts of ``windows`` that lie in the ``spans`` of their group."""
-    spans = spans.groupBy(*keys).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    touched = F.filter("spans", lambda s: (s.start < F.col("stop")) & (F.col("start") < s.stop))
-    ends = {"start": F.greatest("start", "span.start"), "stop": F.least("stop", "span.stop")}
-    parts = windows.join(spans, list(keys)).withColumn("span", F.explode(touched))
-    return parts.withColumns(ends).drop("spans", "span")
-
-
-def _matches(shared: DataFrame) -> DataFrame:
-    """Each window with the earlier document that first has its signature, ``shift`` tokens on."""
-    origins = shared.groupBy("signature").agg(
-        F.min(F.struct("doc_id", "centre")).alias("origin"), F.count("*").alias("holders")
-    )
-    return (
-        attach(shared, origins, ["signature"])
-        .where(F.col("origin.doc_id") < F.col("doc_id"))
-        .withColumn("source_id", F.col("origin.doc_id"))
-        .withColumns({"shift": F.col("origin.centre") - F.col("centre"), "votes": F.lit(1)})
-        .drop("origin")
-    )
+def _held(windows: DataFrame, depth: int) -> DataFrame:
+    """Each ``doc_id`` with the ``spans`` of stretches that lie in ``depth`` of its ``windows``."""
+    spans = text_udf(partial(held, depth=depth), SPANS)("records").alias("spans")
+    return windows.select("doc_id", spans).where(F.size("spans") > 0)
 
 
 def _verified(candidates: DataFrame, tokens: DataFrame, search: _Search) -> DataFrame:
     """The passages in and around the candidate ranges. Only those slices of the texts meet."""
+
+    def from_token(first: Column, size: Column) -> Column:
+        return F.substring("tokens", first * _HALF_HASH_BYTES + 1, size)
+
     first = F.greatest(F.col("start") - search.width, -F.col("shift"), F.lit(0))
-    length = F.col("stop") + 2 * search.width - first
+    size = (F.col("stop") + 2 * search.width - first) * _HALF_HASH_BYTES
     sources = tokens.select(F.col("doc_id").alias("source_id"), "tokens")
     sliced = attach(candidates, sources, ["source_id"]).select(
         "doc_id",
         "source_id",
         first.alias("first"),
-        F.slice("tokens", first + F.col("shift") + 1, length).alias("other"),
+        from_token(first + F.col("shift"), size).alias("other"),
     )
-    own = F.slice("tokens", F.col("first") + 1, F.size("other"))
+    own = from_token(F.col("first"), F.length("other"))
     both = attach(sliced, tokens, ["doc_id"]).withColumn("own", own).drop("tokens")
-    found = both.select("*", F.inline(text_udf(search.verify, _SPANS)("own", "other")))
+    found = both.select("*", F.inline(text_udf(search.verify, SPANS)("own", "other")))
     ends = ((F.col("first") + F.col(name)).alias(name) for name in ("start", "stop"))
     return found.select("key", *ends, "source_id")
 
 
-def _left_over(matches: DataFrame, passages: DataFrame, search: _Search, depth: int) -> DataFrame:
-    """The ranges of stretches that matched in ``depth`` trees but lie in no passage."""
-    last_start = F.col("stop") - (search.width + search.shingle_words - 1)
-    settled = passages.select("key.doc_id", "start", last_start + 1, F.lit(-search.trees))
-    votes = matches.select("doc_id", "start", "stop", "votes").union(settled)
-    return _covered(votes, ["doc_id"], depth)
-
-
-def _places_to_look(left_over: DataFrame, matches: DataFrame, shared: DataFrame) -> DataFrame:
-    """The ranges of stretches that have the rarest signature of one that is ``left_over``."""
-    windows = matches.select("doc_id", "start", "stop", "signature", "holders")
-    # Among equally rare signatures, all copies of a stretch choose the same one.
-    rarity = F.col("holders") + F.col("signature") / 2.0**64
-    rarest = (
-        _within(windows, left_over, ["doc_id"])
-        .withColumn("begin", F.explode(F.sequence("start", F.col("stop") - 1)))
-        .groupBy("doc_id", "begin")
-        .agg(F.min_by("signature", rarity).alias("signature"))
-    )
-    holders = attach(shared, rarest.select("signature").distinct(), ["signature"], "left_semi")
-    return _covered(holders.withColumn("votes", F.lit(1)), ["doc_id"], 1)
+def _with_passages(windows: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add the ``spans`` of words that each document's ``passages`` cover, or null."""
+    spans = _listed(passages.select("key.doc_id", "start", "stop"))
+    return windows.join(broadcast_if_small(spans), "doc_id", "left")
 
 
 def _exact_repeats(
-    wanted: DataFrame, places: DataFrame, tokens: DataFrame, search: _Search
+    places: DataFrame, tokens: DataFrame, votes: Votes, scratch: Scratch
 ) -> DataFrame:
-    """The passages made of ``wanted`` stretches that an earlier document has in ``places``."""
-
-    def stretches(spans: DataFrame) -> DataFrame:
-        begins = F.explode(F.sequence("start", F.col("stop") - 1))
-        content = F.xxhash64(F.slice("tokens", F.col("start") + 1, search.width)).alias("hash")
-        each = attach(spans, tokens, ["doc_id"]).withColumn("start", begins)
-        fits = F.col("start") + search.width <= F.size("tokens")
-        return each.where(fits).select("doc_id", "key", "start", content)
-
-    ids = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
-    origins = stretches(places).groupBy("hash").agg(*ids).where("source_id < last_id")
-    stop = F.col("start") + (search.width + search.shingle_words - 1)
-    repeats = (
-        attach(stretches(wanted), origins, ["hash"])
-        .where(F.col("source_id") < F.col("doc_id"))
-        .withColumns({"stop": stop, "votes": F.lit(1)})
-    )
-    return _covered(repeats, ["key", "source_id"], 1)
+    """The passages made of ``wanted`` stretches that an earlier document has in its ``spans``."""
+    rows = tokens.join(broadcast_if_small(places), "doc_id")
+    rows = rows.select("tokens", "key", "spans", "wanted")
+    lot_bytes = _STRETCHES_PER_LOT * _HALF_HASH_BYTES
+    stretches = Recurrences(rows, votes.stretches, STRETCH, scratch, lot_bytes)
+    fields = "text: long, source_id: long, start: int, stop: int"
+    repeats = text_udf(votes.exact_repeats, f"array<struct<{fields}>>")("records")
+    found = stretches.by_document().select("doc_id", F.inline(repeats))
+    key = F.struct(F.col("text").alias("hash"), "doc_id").alias("key")
+    found = scratch.keep(found.select(key, "start", "stop", "source_id"))
+    stretches.release()
+    return found
 
 
 def _slices(texts: DataFrame, spans: DataFrame, search: _Search) -> DataFrame:
     """The ``tokens`` of each span's stretches, from the ``first``, and whether ``more`` follow."""
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    cut = text_udf(search.slices, "array<struct<first: int, tokens: array<long>, more: boolean>>")
+    cut = text_udf(search.slices, "array<struct<first: int, tokens: binary, more: boolean>>")
     chosen = attach(texts, broadcast_if_small(spans), ["doc_id"])
-    slices = chosen.select(document_key(), F.inline(cut("text", "spans")))
-    slices = slices.where(F.size("tokens") >= search.width)
-    doc_id = F.col("key.doc_id").cast("long")
-    return slices.withColumns({"slice": F.xxhash64("key", "first"), "doc_id": doc_id})
+    slices = chosen.select("doc_id", "key", F.inline(cut("text", "spans")))
+    slices = slices.where(F.length("tokens") >= search.width * _HASH_BYTES)
+    return slices.withColumn("slice", F.xxhash64("key", "first"))
 
 
 def _marked(slices: DataFrame, tokens: int, search: _Search) -> DataFrame:
@@ -466,44 +449,46 @@ def _marked(slices: DataFrame, tokens: int, search: _Search) -> DataFrame:
 
     def ask(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by("doc_id")
-        hashes, order, repeats = search.sorted_tokens(lot["tokens"])
-        sizes, opens = pc.list_value_length(lot["tokens"]).to_numpy(), changes(hashes)
-        ids = np.repeat(lot["doc_id"].to_numpy(), sizes)[order]
+        hashes, bounds = unpacked(lot["tokens"], np.uint64)
+        hashes, order, repeats = search.sorted_tokens(hashes, bounds)
+        ids, opens = np.repeat(lot["doc_id"].to_numpy(), np.diff(bounds))[order], changes(hashes)
         holders = (opens | changes(ids)).astype(np.int64)
-        rows = dealt(hashes[opens], lots, **_folded(opens, ids, holders, repeats[order]))
-        return rows.append_column("lot", pa.repeat(lot["lot"][0], len(rows)))
+        facts = {"hash": hashes[opens], **_folded(opens, ids, holders, repeats[order])}
+        homes, cuts = homes_of(facts["hash"], lots)
+        facts = {name: packed(values, cuts) for name, values in facts.items()}
+        return pa.table({"shard": homes, **facts, "lot": pa.repeat(lot["lot"][0], len(homes))})
 
     def answer(rows: pa.Table) -> pa.Table:
-        hashes = flat(rows["hash"])
+        hashes, bounds = unpacked(rows["hash"], np.uint64)
         order = np.argsort(hashes)
         opens = changes(hashes[order])
         numbers = _numbered(opens, order)
-        facts = _folded(opens, *(flat(rows[name])[order] for name in _FACTS))
-        bounds = bounds_of(pc.list_value_length(rows["hash"]).to_numpy())
-        answers = {name: lists(values[numbers], bounds) for name, values in facts.items()}
+        facts = _folded(opens, *(unpacked(rows[name], np.int64)[0][order] for name in _FACTS))
+        answers = {name: packed(values[numbers], bounds) for name, values in facts.items()}
         return pa.table({"asker": rows["lot"], "shard": rows["shard"], **answers})
 
     def mark(lot: pa.Table, answers: pa.Table) -> pa.Table:
-        hashes, order, own_repeats = search.sorted_tokens(lot["tokens"])
+        hashes, bounds = unpacked(lot["tokens"], np.uint64)
+        hashes, order, own_repeats = search.sorted_tokens(hashes, bounds)
         numbers, answers = _numbered(changes(hashes), order), answers.sort_by("shard")
-        origins, holders, repeats = (flat(answers[name])[numbers] for name in _FACTS)
-        sizes = pc.list_value_length(lot["tokens"]).to_numpy()
-        seen = origins < np.repeat(lot["doc_id"].to_numpy(), sizes)
+        facts = (unpacked(answers[name], np.int64)[0] for name in _FACTS)
+        origins, holders, repeats = (values[numbers] for values in facts)
+        seen = origins < np.repeat(lot["doc_id"].to_numpy(), np.diff(bounds))
         marks = {
             "holders": holders,
             "leeway": np.where(seen, most_novel.take(repeats, mode="clip"), -1),
             "repetitive": most_novel.take(own_repeats, mode="clip") > most_novel[0],
         }
         for name, values in marks.items():
-            lot = lot.append_column(name, lists(values, bounds_of(sizes)))
+            lot = lot.append_column(name, packed(values, bounds))
         return lot
 
     slices = slices.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(lots)))
-    arrays = ", ".join(f"{name} array<long>" for name in _FACTS)
+    facts = ", ".join(f"{name} binary" for name in _FACTS)
     asked = slices.select("lot", "doc_id", "tokens").groupBy("lot")
-    asked = asked.applyInArrow(ask, f"shard long, hash array<long>, {arrays}, lot long")
-    answered = asked.groupBy("shard").applyInArrow(answer, f"asker long, shard long, {arrays}")
-    added = "holders array<long>, leeway array<int>, repetitive array<boolean>"
+    asked = asked.applyInArrow(ask, f"shard long, hash binary, {facts}, lot long")
+    answered = asked.groupBy("shard").applyInArrow(answer, f"asker long, shard long, {facts}")
+    added = "holders binary, leeway binary, repetitive binary"
     both = slices.groupBy("lot").cogroup(answered.groupBy("asker"))
     return both.applyInArrow(mark, f"{slices.schema.toDDL()}, {added}")
 
@@ -515,50 +500,60 @@ def _among(rows: DataFrame, chosen: DataFrame, *key: str) -> DataFrame:
 
 def _still_open(marked: DataFrame, passages: DataFrame, search: _Search) -> DataFrame:
     """The ranges of stretches in which a holder of their ``anchors`` might add to ``passages``."""
-    found = passages.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("found"))
-    first, words = F.col("first"), F.size("tokens") + (search.shingle_words - 1)
-    near = F.filter("found", lambda p: (p.start < first + words) & (first < p.stop))
-    moved = F.transform(near, lambda p: F.struct(p.start - first, p.stop - first)).cast(_SPANS)
-    slices = marked.where(F.array_max("leeway") >= 0)
-    slices = slices.join(broadcast_if_small(found), "key", "left").withColumn("found", moved)
+    slices = marked.join(broadcast_if_small(_listed(passages, "key")), "key", "left")
     fields = "start: int, stop: int, anchors: array<long>, crowd: long, needs_repeats: boolean"
     spans = text_udf(search.still_open, f"array<struct<{fields}>>")
-    spans = F.inline(spans("tokens", "leeway", "holders", "first", "more", "found"))
-    ends = {name: first + F.col(name) for name in ("start", "stop")}
+    spans = F.inline(spans("tokens", "leeway", "holders", "first", "more", "spans"))
+    ends = {name: F.col("first") + F.col(name) for name in ("start", "stop")}
     return slices.select("slice", "key.doc_id", "first", spans).withColumns(ends).drop("first")
 
 
 def _representatives(marked: DataFrame, search: _Search) -> DataFrame:
-    """The ranges of stretches that are the earliest of their kind."""
+    """Each ``doc_id`` with the ``spans`` of stretches that are the earliest of their kind."""
+
+    def joined(starts: pa.Array) -> pa.Array:
+        places = starts.flatten().to_numpy()
+        rows = owners(bounds_of(pc.list_value_length(starts).to_numpy()))
+        found = covered(points(rows, places, places + 1), 1)
+        return to_spans(found, found[0] >> 32, len(starts))
+
     kinds = text_udf(search.kinds, "array<struct<place: int, kind: long>>")("tokens", "holders")
     start = (F.col("first") + F.col("place")).alias("start")
-    earliest = (
-        marked.select("key.doc_id", "first", F.inline(kinds))
+    return (
+        marked.select("doc_id", "first", F.inline(kinds))
         .groupBy("kind")
         .agg(F.min(F.struct("doc_id", start)).alias("origin"))
         .select("origin.*")
-        .withColumns({"stop": F.col("start") + 1, "votes": F.lit(1)})
+        .groupBy("doc_id")
+        .agg(F.collect_list("start").alias("starts"))
+        .select("doc_id", text_udf(joined, SPANS)("starts").alias("spans"))
     )
-    return _covered(earliest, ["doc_id"], 1)
 
 
 def _holders(
     anchors: DataFrame, marked: DataFrame, search: _Search, scratch: Scratch, limit: int | None
 ) -> DataFrame:
     """Each anchor with the ``source_id`` of its ``limit`` earliest holders, or of all kinds."""
-    repetitive = F.col("repetitive")[F.col("place")].alias("repetitive")
-    each = marked.select("*", F.posexplode("tokens").alias("place", "token"))
-    each = each.select("slice", "key.doc_id", "first", "place", "token", repetitive)
-    serves = F.when(F.col("repetitive"), F.lit([False, True])).otherwise(F.lit([False]))
-    held = _among(each.withColumn("needs_repeats", F.explode(serves)), anchors, *_ANCHOR)
+    offered = text_udf(search.offered, "tokens array<long>, repetitive array<long>")
+    wanted = broadcast_if_small(scratch.keep(anchors.select(*_ANCHOR).distinct()))
+
+    def anchors_in(slices: DataFrame, spans: Column) -> DataFrame:
+        both = offered("tokens", "repetitive", "first", spans).alias("both")
+        each = slices.select("slice", "doc_id", both).withColumn("plain", F.size("both.tokens"))
+        tokens = F.posexplode(F.concat("both.tokens", "both.repetitive")).alias("place", "token")
+        each = each.select("slice", "doc_id", "plain", tokens)
+        each = each.withColumn("needs_repeats", F.col("place") >= F.col("plain"))
+        return attach(each, wanted, _ANCHOR, "left_semi")
+
+    whole = F.struct("first", F.col("first") + F.length("tokens") / _HASH_BYTES)
+    found = anchors_in(marked, F.array(whole).cast(SPANS))
     if limit:
-        held = top_per_group(held, _ANCHOR, ["doc_id"], limit)
+        found = top_per_group(found, _ANCHOR, ["doc_id"], limit)
     else:
-        held, stop = scratch.keep(held), F.col("first") + F.col("place") + 1
-        spans = _representatives(_among(marked, held, "slice"), search)
-        held = held.withColumns({"start": stop - search.width, "stop": stop})
-        held = _within(held, spans, ["doc_id"])
-    return scratch.keep(held.select(*_ANCHOR, F.col("doc_id").alias("source_id")).distinct())
+        slices = _among(marked, scratch.keep(found.select("slice").distinct()), "slice")
+        spans = broadcast_if_small(scratch.keep(_representatives(slices, search)))
+        found = anchors_in(slices.join(spans, "doc_id"), F.col("spans"))
+    return scratch.keep(found.select(*_ANCHOR, F.col("doc_id").alias("source_id")).distinct())
 
 
 def _pairs(anchors: DataFrame, sources: DataFrame) -> DataFrame:
@@ -574,45 +569,21 @@ def _pairs(anchors: DataFrame, sources: DataFrame) -> DataFrame:
     return pairs.where("source_id < doc_id").select("doc_id", "source_id").distinct()
 
 
-def _matches_of(pairs: DataFrame, windows: DataFrame, holders: DataFrame) -> DataFrame:
-    """Each window with those of its signature in the sources that its document is paired with."""
-    theirs = F.col("doc_id").alias("source_id"), F.col("centre").alias("theirs")
-    sources = _among(holders.select("signature", *theirs), pairs, "source_id")
-    shift = (F.col("theirs") - F.col("centre")).alias("shift")
-    both = attach(attach(pairs, windows, ["doc_id"]), sources, ["source_id", "signature"])
-    return both.select("doc_id", "source_id", shift, "start", "stop")
-
+def _agreed(pairs: DataFrame, parts: DataFrame, holders: DataFrame, votes: Votes) -> DataFrame:
+    """The ranges in which a document's ``parts`` of windows match a source that it is paired with.
 
-def _agreed(matches: DataFrame, min_votes: int) -> DataFrame:
-    """The ranges in which ``min_votes`` windows match one source, once for each of their shifts.
-
-    Votes count together whatever their shift, as each added or missing word changes it.
+    A source's documents are dealt into bands, each of which meets the source's windows once.
     """
-
-    def sweep(votes: pa.Array) -> pa.Array:
-        rows = np.repeat(np.arange(len(votes)), pc.list_value_length(votes).to_numpy())
-        fields = (field.to_numpy().view(np.uint32) for field in votes.flatten().flatten())
-        shifts, starts, stops = (rows << 32 | field for field in fields)
-        points = distinct(np.concatenate([starts, stops]))
-        begun, ended = (np.sort(ends).searchsorted(points, "right") for ends in (starts, stops))
-        deep = np.flatnonzero(begun - ended >= min_votes)
-        first, beyond = (points[deep].searchsorted(ends) for ends in (starts, stops))
-        counted = first < beyond
-        shifts, numbers = np.unique(shifts[counted], return_inverse=True)
-        inner = points[deep[first[counted]]], points[deep[beyond[counted] - 1] + 1]
-        starts, stops = (numbers << 32 | ends.astype(np.uint32) for ends in inner)
-        starts, stops = united(starts, stops + 1)
-        spans = {"shift": shifts[starts >> 32], "start": starts, "stop": stops - 1}
-        bounds = (spans["shift"] >> 32).searchsorted(np.arange(len(votes) + 1))
-        return lists(structs(**{name: tag.astype(np.int32) for name, tag in spans.items()}), bounds)
-
-    spans = text_udf(sweep, "array<struct<shift: int, start: int, stop: int>>")("votes")
-    return (
-        matches.groupBy("doc_id", "source_id")
-        .agg(F.collect_list(F.struct("shift", "start", "stop")).alias("votes"))
-        .where(F.size("votes") >= min_votes)
-        .select("doc_id", "source_id", F.inline(spans))
+    bands = pairs.groupBy("source_id").agg(F.ceil(F.count("*") / _HOLDERS_PER_BAND).alias("bands"))
+    asking = (
+        attach(attach(pairs, bands, ["source_id"]), parts, ["doc_id"])
+        .groupBy("source_id", F.pmod(F.xxhash64("doc_id"), "bands").alias("band"))
+        .agg(F.listagg("parts").alias("parts"))
     )
+    sources = _among(holders.withColumnRenamed("doc_id", "source_id"), pairs, "source_id")
+    spans = text_udf(votes.agreed, "array<struct<doc_id: long, shift: int, start: int, stop: int>>")
+    both = attach(asking, sources, ["source_id"])
+    return both.select("source_id", F.inline(spans("parts", "records")))
 
 
 def repeated_passages(
@@ -640,46 +611,49 @@ def repeated_passages(
         raise ValueError("Need min_words > shingle_words, a similarity and min_votes <= hashes.")
     similarity = Fraction(min_similarity).limit_denominator(10_000)
     search = _Search(shingle_words, width, similarity, hashes)
-    texts = documents.select("doc_id", "text").dropna()
-    windows = texts.select("doc_id", F.inline(text_udf(search.windows, WINDOWS)("text")))
+    votes = Votes(width, min_words, hashes, min_votes)
+    texts = documents.select("doc_id", "text", document_key()).dropna()
+    id_type, key_type = (texts.schema[name].dataType.simpleString() for name in ("doc_id", "key"))
+    texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = texts.withColumn("key", F.struct("key.hash", "doc_id"))
     with Scratch(documents.sparkSession) as scratch:
-        # Most signatures occur once. Making the windows twice costs less than storing them.
-        repeated = scratch.keep(_repeated_signatures(texts, search))
-        places = {name: F.col("centre") + F.col(name) for name in ("start", "stop")}
-        shared = scratch.keep(windows.join(repeated, "signature", "left_semi")).withColumns(places)
-        matches = scratch.keep(_matches(shared))
-        candidates = scratch.keep(_covered(matches, ["doc_id", "source_id", "shift"], min_votes))
+        windows = Recurrences(texts.select("text", "doc_id"), search.windows, WINDOW, scratch)
+        shared = scratch.keep(windows.by_document())
+        fields = "source_id: long, shift: int, start: int, stop: int"
+        candidates = text_udf(votes.candidates, f"array<struct<{fields}>>")("records")
+        candidates = scratch.keep(shared.select("doc_id", F.inline(candidates)))
 
         def tokens_of(ids: DataFrame) -> DataFrame:
             wanted = broadcast_if_small(scratch.keep(ids.toDF("doc_id").distinct()))
-            chosen = attach(texts, wanted, ["doc_id"], "left_semi").select("*", document_key())
-            tokens = text_udf(search.tokens, "array<int>")("text").alias("tokens")
+            chosen = attach(texts, wanted, ["doc_id"], "left_semi")
+            tokens = text_udf(search.tokens, "binary")("text").alias("tokens")
             return scratch.keep(chosen.dropDuplicates(["key"]).select("doc_id", "key", tokens))
 
         tokens = tokens_of(candidates.select(F.explode(F.array("doc_id", "source_id"))))
         near = scratch.keep(_verified(candidates, tokens, search))
-        left_over = scratch.keep(_left_over(matches, near, search, hashes))
-        where = scratch.keep(_places_to_look(left_over, matches, shared))
+        left = text_udf(votes.left_over, f"wanted {SPANS}, rarest binary")("records", "spans")
+        left_over = with_fields(_with_passages(shared, near), left).where(F.size("wanted") > 0)
+        left_over = scratch.keep(left_over.select("doc_id", "wanted", "rarest"))
+        where = _held(windows.by_document(left_over.select("rarest")), 1)
+        where = scratch.keep(where.join(left_over.drop("rarest"), "doc_id", "left"))
         further = tokens_of(where.select("doc_id").subtract(tokens.select("doc_id")))
-        exact = _exact_repeats(left_over, where, tokens.union(further), search)
-        found = scratch.keep(near.unionByName(exact))
-        scratch.release(repeated, candidates, tokens, further, near, left_over, where)
-
-        unsettled = _left_over(matches, found, search, min_votes)
-        signatures = _within(matches, unsettled, ["doc_id"]).select("signature").distinct()
-        holders = scratch.keep(attach(shared, signatures, ["signature"], "left_semi"))
-        held = scratch.keep(_covered(holders.withColumn("votes", F.lit(1)), ["doc_id"], min_votes))
-        slices, size = scratch.keep_measuring(_slices(texts, held, search), F.sum(F.size("tokens")))
-        marked = scratch.keep(_marked(slices, size or 0, search))
-        scratch.release(shared, held, slices)
+        found = near.union(_exact_repeats(where, tokens.union(further), votes, scratch))
+        scratch.release(candidates, tokens, further, left_over, where)
+
+        unsettled = text_udf(votes.unsettled, "binary")("records", "spans").alias("signatures")
+        holders = scratch.keep(windows.by_document(_with_passages(shared, found).select(unsettled)))
+        windows.release()
+        slices = _slices(texts, scratch.keep(_held(holders, min_votes)), search)
+        slices, size = scratch.keep_measuring(slices, F.sum(F.length("tokens")))
+        marked = scratch.keep(_marked(slices, (size or 0) // _HASH_BYTES, search))
+        scratch.release(slices)
 
         def compared(spans: DataFrame, limit: int | None) -> DataFrame:
             anchors = spans.select("doc_id", "needs_repeats", F.explode("anchors").alias("token"))
             pairs = scratch.keep(_pairs(anchors, _holders(anchors, marked, search, scratch, limit)))
-            own = _among(matches, spans, "doc_id").drop("source_id", "shift", "holders", "votes")
-            joined = _covered(spans.withColumn("votes", F.lit(1)), ["doc_id"], 1)
-            votes = _matches_of(pairs, _within(own, joined, ["doc_id"]), holders)
-            agreed = scratch.keep(_agreed(votes, min_votes))
+            parts = text_udf(matches_in, "binary")("records", "spans").alias("parts")
+            own = shared.join(broadcast_if_small(_listed(spans)), "doc_id").select("doc_id", parts)
+            agreed = scratch.keep(_agreed(pairs, own, holders, votes))
             both = tokens_of(agreed.select(F.explode(F.array("doc_id", "source_id"))))
             return scratch.keep(_verified(agreed, both, search))
 
@@ -691,7 +665,8 @@ def repeated_passages(
             spans = scratch.keep(_still_open(_among(marked, spans, "slice"), found, search))
         if not spans.isEmpty():
             found = found.union(compared(spans, None))
-        earliest = F.min("source_id").alias("source_id")
+        earliest = F.min("source_id").cast(id_type).alias("source_id")
+        found = found.withColumn("key", F.col("key").cast(key_type))
         return materialize(found.groupBy("key", "start", "stop").agg(earliest))
 
 

@@ -14,13 +14,18 @@ import pyarrow as pa
 from changeloom.llm.arrays import changes, flat, lists
 
 
-def dealt(hashes: np.ndarray, shards: int, **values: np.ndarray) -> pa.Table:
-    """Ascending ``hashes`` and their ``values`` as one row of arrays per shard."""
+def homes_of(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that ascending ``hashes`` belong to, and their bounds among those."""
     homes = ((hashes >> 32) * np.uint64(shards) >> 32).view(np.int64)
     firsts = np.flatnonzero(changes(homes))
-    bounds = np.append(firsts, len(hashes))
+    return homes[firsts], np.append(firsts, len(hashes))
+
+
+def dealt(hashes: np.ndarray, shards: int, **values: np.ndarray) -> pa.Table:
+    """Ascending ``hashes`` and their ``values`` as one row of arrays per shard."""
+    homes, bounds = homes_of(hashes, shards)
     arrays = {name: lists(column, bounds) for name, column in {"hash": hashes, **values}.items()}
-    return pa.table({"shard": homes[firsts], **arrays})
+    return pa.table({"shard": homes, **arrays})
 
 
 def summed(rows: pa.Table, names: Sequence[str]) -> tuple[np.ndarray, list[np.ndarray]]:

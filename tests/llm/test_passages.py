@@ -7,6 +7,7 @@ import pytest
 
 from changeloom.llm import queries
 from changeloom.llm.passages import _verified, drop_repeated_passages
+from changeloom.plans.lineage import Scratch
 from tests.llm.corpus import altered, frame, numbered, odd_rows, prose, runs, words_of
 from tests.support import rows_of
 
@@ -142,6 +143,29 @@ def test_the_holders_of_a_frequent_passage_are_not_compared_in_all_pairs(spark):
     assert sum(counts) < 10 * len(texts)
 
 
+def test_long_copies_are_not_stored_as_a_row_per_window(spark):
+    texts = [prose(n // 2, 5000) for n in range(20)]
+    keep, counts = Scratch.keep, []
+
+    def counting(scratch, rows):
+        copy = keep(scratch, rows)
+        counts.append(copy.count())
+        return copy
+
+    with mock.patch.object(Scratch, "keep", counting):
+        found = removed_words(spark, texts)
+    assert found == {n: set(range(5000 * (n % 2))) for n in range(len(texts))}
+    assert max(counts) < 10 * len(texts)
+
+
+def test_narrow_and_negative_ids_keep_their_type_and_order(spark):
+    rows = [(doc_id, " ".join(SHARED)) for doc_id in (7, -3)]
+    found = drop_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string"))
+    found = found.select("doc_id", "n_removed", "passages.source_id")
+    assert dict(found.dtypes)["source_id"] == "array<int>"
+    assert sorted(map(tuple, found.collect())) == [(-3, 0, []), (7, 160, [-3])]
+
+
 def test_no_documents(spark):
     assert drop_repeated_passages(frame(spark, [])).count() == 0
 
